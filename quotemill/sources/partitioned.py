@@ -1,0 +1,161 @@
+"""Parquet tables that a job changes piece by piece while others read them.
+
+Plain Parquet cannot be overwritten from a query that reads it, and a failure midway would lose
+rows. Here each write goes to a new folder, and a commit lists the folders that make up every
+partition. A change therefore costs only the partitions it touches and is all or nothing.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+from typing import Literal, NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quotemill.sources.files import CommitLog, Folder, unique_name
+from quotemill.sources.scratch import persisted
+
+_PART = "part"
+
+
+class Layout(NamedTuple):
+    """How rows are assigned to partitions. The calendar or a constant bounds their number."""
+
+    name: str
+    partition: Column
+
+
+def by_period(grain: Literal["day", "month", "year"], column: str) -> Layout:
+    """One partition per day, month or year of a date or timestamp."""
+    day = F.col(column).cast("date")
+    start = day if grain == "day" else F.trunc(day, grain)
+    return Layout(f"{grain}({column})", start.cast("string"))
+
+
+def by_hash(column: str, buckets: int) -> Layout:
+    """A fixed number of partitions, by the hash of a column."""
+    return Layout(f"hash({column}, {buckets})", F.pmod(F.xxhash64(column), buckets).cast("string"))
+
+
+class PartitionedTable:
+    """A stored table whose partitions can be extended or replaced."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, layout: Layout):
+        self._spark = spark
+        self._folder = Folder(spark, root)
+        self._log = CommitLog(spark, root)
+        self._schema = StructType.fromDDL(schema)
+        self._layout = layout
+
+    def exists(self) -> bool:
+        """Whether anything was ever committed, even no rows."""
+        return self._log.latest() is not None
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The present rows of some or all partitions; later commits do not affect the result."""
+        return self._scan(self._contents(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which ``rows`` fall."""
+        return [row[0] for row in rows.select(self._layout.partition).distinct().collect()]
+
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add rows, and return the partitions that received any."""
+        contents, written = self._contents(), self._write(rows)
+        for partition, folder in written.items():
+            contents.setdefault(partition, []).append(folder)
+        self._commit(contents)
+        return list(written)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make ``rows`` the whole content of ``partitions``."""
+        contents, written = self._contents(), self._write(rows)
+        if strays := written.keys() - set(partitions):
+            raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
+        kept = {name: folders for name, folders in contents.items() if name not in partitions}
+        self._commit(kept | {name: [folder] for name, folder in written.items()})
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose keys are not stored yet in the partitions they fall into."""
+        if not self.exists():
+            return rows
+        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
+
+    def _contents(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
+        entry = self._log.latest() or {"layout": self._layout.name, "partitions": {}}
+        if entry["layout"] != self._layout.name:
+            raise ValueError(
+                f"{self._folder.path} is partitioned by {entry['layout']}, not {self._layout.name}"
+            )
+        return {
+            name: folders
+            for name, folders in entry["partitions"].items()
+            if partitions is None or name in partitions
+        }
+
+    def _scan(self, contents: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for names in contents.values() for name in names]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write uncommitted folders, one per partition. Rebalancing splits a large partition."""
+        version = f"data/{unique_name()}"
+        placed = rows.to(self._schema).withColumn(_PART, self._layout.partition)
+        writer = placed.hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.parquet(f"{self._folder.path}/{version}")
+        return {
+            name.removeprefix(f"{_PART}="): f"{version}/{name}"
+            for name in self._folder.names(version)
+            if name.startswith(f"{_PART}=")
+        }
+
+    def _commit(self, contents: dict[str, list[str]]) -> None:
+        self._log.commit({"layout": self._layout.name, "partitions": contents})
+
+
+class MergedTable(PartitionedTable):
+    """A stored table in which ``resolve`` decides between rival rows, such as versions of a bar.
+
+    Rivals must fall into the same partition, and ``resolve`` must give the same answer however
+    its input is ordered, repeated or resolved in parts. Late and replayed batches are then
+    harmless.
+
+    A table that takes many small batches sets ``max_pending``: that many are stored beside a
+    partition and resolved by readers before the partition is rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        layout: Layout,
+        resolve: Callable[[DataFrame], DataFrame],
+        max_pending: int = 0,
+    ):
+        super().__init__(spark, root, schema, layout)
+        self._resolve = resolve
+        self._max_pending = max_pending
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        contents = self._contents(partitions)
+        rows = self._scan(contents)
+        if any(len(folders) > 1 for folders in contents.values()):
+            return self._resolve(rows).to(self._schema)
+        return rows
+
+    def merge(self, rows: DataFrame) -> list[str]:
+        """Let ``rows`` compete with the stored ones, and return the partitions they touched."""
+        rows = rows.to(self._schema)
+        full = {
+            name for name, folders in self._contents().items() if len(folders) > self._max_pending
+        }
+        if not full:
+            return self.append(self._resolve(rows))
+        with persisted(rows):
+            touched = self.partitions_of(rows)
+            if full.isdisjoint(touched):
+                return self.append(self._resolve(rows))
+            stored = self._scan(self._contents(touched))
+            self.replace(self._resolve(stored.unionByName(rows)), touched)
+        return touched
