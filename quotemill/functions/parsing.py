@@ -1,46 +1,41 @@
 """Lenient typing of the quote service's texts: a bad text gives null and never an error.
 
-Each text is matched against a pattern before it is cast, because Spark's casts also accept
+Each text is screened by a pattern before it is cast, because Spark's casts also accept
 spellings that are not market data, such as ``NaN``, ``12.5d`` and ``2023-4-3``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: sign, digits before the point, digits after it, exponent.
-_DECIMAL = r"\A *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
-_DIGITS = r"\A\d++\z"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
-_MAX_BIGINT_ZEROS = 18
+_DECIMAL_CHARACTERS = r"\A[0-9.eE +-]++\z"
+_DIGITS = r"\A[0-9]++\z"
+_ZERO = r"\A *+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)? *+\z"
+_TWENTY_SIGNIFICANT_DIGITS = r"\A[ 0.+-]*+[1-9](?:\.?[0-9]){18}[0.]*+[1-9]"
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_price(text: Column) -> Column:
     """The double nearest to a decimal text, or null unless that is a finite number."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    # Only an infinity times zero is NaN. Unlike a comparison, this lets Spark cast the text once.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def parse_volume(text: Column) -> Column:
-    """The exact value of a decimal text, or null unless it is whole and fits in 64 bits."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(
-        text.rlike(_DECIMAL), _whole_number(text)
+    """The exact value of a decimal text, or null unless it is whole and fits in 64 bits.
+
+    A spelling like ``2.50E4`` goes through a decimal, which holds any number from 1 upwards with
+    at most 19 significant digits unrounded. No other number but zero can qualify.
+    """
+    exact = text.try_cast("decimal(38,19)")
+    is_held = (F.abs(parse_price(text)) >= 1) & ~text.rlike(_TWENTY_SIGNIFICANT_DIGITS)
+    return (
+        F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+        .when(text.rlike(_ZERO), 0)
+        .when(is_held & (exact % 1 == 0), exact.try_cast("bigint"))
     )
 
 
 def parse_date(text: Column) -> Column:
     """The date of a text that is exactly a real ``yyyy-MM-dd`` date, otherwise null."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
-
-
-def _whole_number(text: Column) -> Column:
-    """Respell a text like ``2.50E4`` in plain digits; a double or a decimal would round it."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4)
-    )
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    zeros = shift + F.length(whole) - F.length(digits)
-    respelled = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
-    return F.when(digits == "", 0).when(
-        zeros.between(0, _MAX_BIGINT_ZEROS), respelled.try_cast("bigint")
-    )

@@ -17,7 +17,7 @@ _ORIGINS = {"update_id": "BIGINT", "fetched_at": "TIMESTAMP_NTZ", "entry_id": "B
 
 
 class BarHistory:
-    """One stored row per symbol and trade date. A change rewrites only the months it touches."""
+    """One stored row per symbol and trade date. A change affects only the months it touches."""
 
     def __init__(self, spark: SparkSession, root: str):
         schema = ", ".join([INPUT_TABLES["price_bars"], *map(" ".join, _ORIGINS.items())])
@@ -33,9 +33,11 @@ class BarHistory:
         if not self._table.exists():
             self._table.append(_with_origin(price_bars))
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Insert or replace bars. A late or replayed version never displaces a newer one."""
-        self._table.merge(_with_origin(updates))
+    def upsert(self, *batches: DataFrame) -> None:
+        """Insert or replace bars, batch by batch. A late or replayed version displaces nothing."""
+        for updates in batches:
+            self._table.merge(_with_origin(updates))
+        self._table.compact()
 
     def backfill(self, bars: DataFrame) -> None:
         """Insert those typed entries that have no stored bar; the highest ``entry_id`` wins."""
@@ -60,11 +62,12 @@ class RunHistory:
         """The stored bars, with the first and the last run that delivered each."""
         return self._table.read().drop(*RESPONSE_ORDER)
 
-    def merge(self, responses: DataFrame) -> None:
-        """Upsert the bars of all accepted responses. Runs may come in any order, and again."""
-        bars = document_bars(distinct_documents(responses))
-        runs = dict.fromkeys(["first_run_date", "last_run_date"], F.col("run_date"))
-        self._table.merge(bars.withColumns(runs))
+    def merge(self, *runs: DataFrame) -> None:
+        """Upsert the bars of each run's responses. Runs may come in any order, and again."""
+        delivered = dict.fromkeys(["first_run_date", "last_run_date"], F.col("run_date"))
+        for responses in runs:
+            self._table.merge(document_bars(distinct_documents(responses)).withColumns(delivered))
+        self._table.compact()
 
     @staticmethod
     def _resolve(bars: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each row once, however often it was delivered."""
+    return rows.distinct()
+
+
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one that is greatest in ``order``, where null is least."""
     others = [name for name in rows.columns if name not in keys]

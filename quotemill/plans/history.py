@@ -37,8 +37,7 @@ def upsert_bar_updates(
     price_bars, updates = read_tables(spark, data_dir, "price_bars", "bar_updates")
     stored = history.BarHistory(spark, f"{output_folder(spark, output_dir)}/bar_history")
     stored.start_from(price_bars)
-    for batch in history.arrival_batches(updates, batches):
-        stored.upsert(batch)
+    stored.upsert(*history.arrival_batches(updates, batches))
     return history.with_outcome(stored.read(), price_bars).drop("fetched_at", "entry_id")
 
 
@@ -62,8 +61,7 @@ def accumulate_run_history(
     """Merge the overlapping windows of all runs, so that no old day or failed symbol is lost."""
     received = read_table(spark, data_dir, "responses")
     stored = history.RunHistory(spark, f"{output_folder(spark, output_dir)}/run_history")
-    for run_date in runs.run_dates(received):
-        stored.merge(runs.of_run(received, run_date))
+    stored.merge(*(runs.of_run(received, run_date) for run_date in runs.run_dates(received)))
     return stored.read()
 
 

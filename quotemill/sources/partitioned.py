@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.sources.files import CommitLog, Folder, unique_name
-from quotemill.sources.scratch import persisted
 
 _PART = "part"
 
@@ -120,10 +119,12 @@ class MergedTable(PartitionedTable):
     its input is ordered, repeated or resolved in parts. Late and replayed batches are then
     harmless.
 
-    A table that takes many small batches sets ``max_pending``: that many are stored beside a
-    partition and resolved by readers before the partition is rewritten.
+    A merge costs the size of its batch rather than that of the table: up to ``max_pending``
+    batches are stored beside a partition and resolved on reading before it is rewritten.
     """
 
+    max_pending = 15
+
     def __init__(
         self,
         spark: SparkSession,
@@ -131,31 +132,26 @@ class MergedTable(PartitionedTable):
         schema: str,
         layout: Layout,
         resolve: Callable[[DataFrame], DataFrame],
-        max_pending: int = 0,
     ):
         super().__init__(spark, root, schema, layout)
         self._resolve = resolve
-        self._max_pending = max_pending
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         contents = self._contents(partitions)
-        rows = self._scan(contents)
-        if any(len(folders) > 1 for folders in contents.values()):
-            return self._resolve(rows).to(self._schema)
-        return rows
+        pending = {name: contents.pop(name) for name in list(contents) if len(contents[name]) > 1}
+        if not pending:
+            return self._scan(contents)
+        resolved = self._resolve(self._scan(pending)).to(self._schema)
+        return resolved.union(self._scan(contents)) if contents else resolved
 
     def merge(self, rows: DataFrame) -> list[str]:
         """Let ``rows`` compete with the stored ones, and return the partitions they touched."""
-        rows = rows.to(self._schema)
-        full = {
-            name for name, folders in self._contents().items() if len(folders) > self._max_pending
-        }
-        if not full:
-            return self.append(self._resolve(rows))
-        with persisted(rows):
-            touched = self.partitions_of(rows)
-            if full.isdisjoint(touched):
-                return self.append(self._resolve(rows))
-            stored = self._scan(self._contents(touched))
-            self.replace(self._resolve(stored.unionByName(rows)), touched)
+        touched = self.append(self._resolve(rows.to(self._schema)))
+        self.compact(self.max_pending)
         return touched
+
+    def compact(self, tolerated: int = 0) -> None:
+        """Rewrite the partitions that have more than ``tolerated`` pending batches."""
+        due = [name for name, folders in self._contents().items() if len(folders) > 1 + tolerated]
+        if due:
+            self.replace(self.read(due), due)

@@ -11,9 +11,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# How many micro-batches may wait beside a partition before it is rewritten with them.
-MAX_PENDING_BATCHES = 15
-
 
 class StreamJob(ABC):
     """A result that is kept current from a feed, with its tables and progress under ``root``."""

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import floor_to_minutes, seconds
 from quotemill.functions.documents import ACCEPTED, THROTTLED
 from quotemill.operators import responses
-from quotemill.operators.groups import newest
+from quotemill.operators.groups import newest, without_repeats
 from quotemill.operators.ordering import OrderedGroups
 from quotemill.schemas import BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER
 from quotemill.sources.partitioned import Layout, MergedTable, PartitionedTable, by_hash, by_period
 from quotemill.sources.scratch import persisted
-from quotemill.streaming.job import MAX_PENDING_BATCHES, StreamJob
+from quotemill.streaming.job import StreamJob
 
 
 class IngestedBars(StreamJob):
@@ -25,9 +25,7 @@ class IngestedBars(StreamJob):
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         super().__init__(root)
         by_symbol, by_run = by_hash("symbol", buckets), by_period("day", "run_date")
-        self._bars = MergedTable(
-            spark, f"{root}/bars", self._BARS, by_symbol, self._resolve, MAX_PENDING_BATCHES
-        )
+        self._bars = MergedTable(spark, f"{root}/bars", self._BARS, by_symbol, self._resolve)
         self._refused = PartitionedTable(spark, f"{root}/refused", self._REFUSED, by_run)
 
     def apply(self, batch: DataFrame) -> None:
@@ -126,6 +124,4 @@ def _outcome_table(spark: SparkSession, root: str, layout: Layout) -> MergedTabl
     schema = (
         "response_id BIGINT, run_date DATE, symbol STRING, fetched_at TIMESTAMP_NTZ, status STRING"
     )
-    return MergedTable(
-        spark, f"{root}/outcomes", schema, layout, DataFrame.distinct, MAX_PENDING_BATCHES
-    )
+    return MergedTable(spark, f"{root}/outcomes", schema, layout, without_repeats)

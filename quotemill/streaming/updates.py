@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import floor_to_minutes, seconds
 from quotemill.functions.measures import daily_measures
-from quotemill.operators.groups import newest
+from quotemill.operators.groups import newest, without_repeats
 from quotemill.operators.reports import monthly_means
 from quotemill.operators.star import with_sector
 from quotemill.operators.versions import BAR_KEY, newest_versions
 from quotemill.schemas import MEASURES_DDL, UPDATE_ORDER
 from quotemill.sources.partitioned import MergedTable, PartitionedTable, by_hash, by_period
-from quotemill.streaming.job import MAX_PENDING_BATCHES, StreamJob
+from quotemill.streaming.job import StreamJob
 
 
 class EnrichedUpdates(StreamJob):
@@ -63,7 +63,6 @@ class LatestCloses(StreamJob):
             self._SCHEMA,
             by_hash("symbol", buckets),
             lambda closes: newest(closes, ["symbol"], ["latest_date", *UPDATE_ORDER]),
-            MAX_PENDING_BATCHES,
         )
 
     def apply(self, batch: DataFrame) -> None:
@@ -89,12 +88,7 @@ class MonthlyReturns(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
         self._bars = MergedTable(
-            spark,
-            f"{root}/bars",
-            self._BARS,
-            by_period("month", "trade_date"),
-            newest_versions,
-            MAX_PENDING_BATCHES,
+            spark, f"{root}/bars", self._BARS, by_period("month", "trade_date"), newest_versions
         )
         layout = by_period("month", "month_start")
         self._report = PartitionedTable(spark, f"{root}/report", self._REPORT, layout)
@@ -125,9 +119,7 @@ class MoveAlerts(StreamJob):
         super().__init__(root)
         self._threshold = threshold
         layout = by_period("month", "trade_date")
-        self._alerts = MergedTable(
-            spark, f"{root}/alerts", self._SCHEMA, layout, self._resolve, MAX_PENDING_BATCHES
-        )
+        self._alerts = MergedTable(spark, f"{root}/alerts", self._SCHEMA, layout, self._resolve)
 
     def apply(self, batch: DataFrame) -> None:
         pct = F.col("daily_change_pct")
@@ -166,12 +158,7 @@ class FeedSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
         self._seen = MergedTable(
-            spark,
-            f"{root}/seen",
-            self._SEEN,
-            by_period("day", "fetched_at"),
-            DataFrame.distinct,
-            MAX_PENDING_BATCHES,
+            spark, f"{root}/seen", self._SEEN, by_period("day", "fetched_at"), without_repeats
         )
         layout = by_period("day", "first_at")
         self._hours = PartitionedTable(spark, f"{root}/hours", self._HOURS, layout)
