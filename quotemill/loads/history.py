@@ -9,7 +9,7 @@ from quotemill.operators.groups import newest
 from quotemill.operators.responses import distinct_documents, document_bars
 from quotemill.operators.versions import BAR_KEY, newest_versions
 from quotemill.schemas import BAR_VALUES, BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER
-from quotemill.sources.outputs import write_parquet
+from quotemill.sources.outputs import write_divided
 from quotemill.sources.partitioned import MergedTable, by_period
 
 # Where a stored bar came from: a version in the update feed, a backfill entry, or neither.
@@ -102,15 +102,14 @@ def with_outcome(merged: DataFrame, original: DataFrame) -> DataFrame:
     return merged.join(before, list(BAR_KEY), "left").withColumn("outcome", outcome).drop("before")
 
 
-def trim_to_window(price_bars: DataFrame, path: str, window: int = 100) -> DataFrame:
-    """Store each symbol's latest bars as ``tier=serving`` and the rest as ``tier=history``.
+def trim_to_window(price_bars: DataFrame, path: str, window: int = 100) -> list[DataFrame]:
+    """Store each symbol's latest bars in ``<path>/serving`` and the rest in ``<path>/history``.
 
-    Returns both tables as stored, with ``tier`` and ``recency``, which is 1 for the newest bar.
+    Returns both tables as stored, with ``recency``, which is 1 for a symbol's newest bar.
     """
     recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
     ranked = price_bars.select(*BAR_KEY, recency.alias("recency"), *BAR_VALUES)
-    tier = F.when(F.col("recency") <= window, "serving").otherwise("history")
-    return write_parquet(ranked.withColumn("tier", tier), path, split_by="tier")
+    return write_divided(ranked, path, F.col("recency") <= window, ("serving", "history"))
 
 
 def _with_origin(bars: DataFrame) -> DataFrame:

@@ -1,44 +1,34 @@
-"""Setting bad rows aside, with what is needed to repair them, while the good ones go on.
-
-Each job writes two tables in a single pass, ``outcome=clean`` and ``outcome=quarantine`` under
-one path, so every row ends in exactly one of them.
-"""
+"""Setting bad rows aside, with what is needed to repair them, while the good ones go on."""
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.quality import broken_rules
 from quotemill.operators.responses import VALUE_TEXTS, with_typed_values
-from quotemill.sources.outputs import write_parquet
+from quotemill.sources.outputs import write_divided
 
 
-class Sorted(NamedTuple):
-    """The two stored tables."""
+class Checked(NamedTuple):
+    """The two stored tables, named like their folders."""
 
     clean: DataFrame
     quarantine: DataFrame
 
 
-def type_entries(entries: DataFrame, path: str) -> Sorted:
+def type_entries(entries: DataFrame, path: str) -> Checked:
     """Store entries as typed bars; those without a valid date are quarantined with their texts."""
-    texts, is_undated = ("date_text", *VALUE_TEXTS), F.col("date").isNull()
+    texts, is_dated = ("date_text", *VALUE_TEXTS), F.col("date").isNotNull()
     typed = with_typed_values(entries).withColumns(
-        {name: F.when(is_undated, F.col(name)) for name in texts}
+        {name: F.when(~is_dated, F.col(name)) for name in texts}
     )
-    stored = _sort_out(typed, is_undated, path)
-    return Sorted(stored.clean.drop(*texts), stored.quarantine)
+    clean, quarantine = write_divided(typed, path, is_dated, Checked._fields)
+    return Checked(clean.drop(*texts), quarantine)
 
 
-def validate_updates(updates: DataFrame, path: str) -> Sorted:
+def validate_updates(updates: DataFrame, path: str) -> Checked:
     """Store each update once; those that break any rule are quarantined with their ``rules``."""
-    checked = updates.distinct().withColumn("rules", broken_rules())
-    stored = _sort_out(checked, F.size("rules") > 0, path)
-    return Sorted(stored.clean.drop("rules"), stored.quarantine)
-
-
-def _sort_out(rows: DataFrame, is_bad: Column, path: str) -> Sorted:
-    outcome = F.when(is_bad, "quarantine").otherwise("clean")
-    stored = write_parquet(rows.withColumn("outcome", outcome), path, split_by="outcome")
-    return Sorted(*(stored.where(F.col("outcome") == x).drop("outcome") for x in Sorted._fields))
+    judged = updates.distinct().withColumn("rules", broken_rules())
+    clean, quarantine = write_divided(judged, path, F.size("rules") == 0, Checked._fields)
+    return Checked(clean.drop("rules"), quarantine)

@@ -7,6 +7,9 @@ from quotemill.operators.ordering import number_rows
 
 FEATURES = ("avg_move", "avg_range", "avg_log_volume")
 
+# Equal means can differ by this share through the order in which they were summed.
+_NOISE = 1e-12
+
 Centres = list[list[float]]
 
 
@@ -52,14 +55,11 @@ def cluster_risk_profiles(
 
 def _standardised(profiles: DataFrame) -> tuple[int, Column]:
     """The number of profiles, and their features at mean 0 and variance 1 (0 if constant)."""
-    moments = [
-        F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
-        for name in FEATURES
-    ]
+    moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
     count, *found = profiles.agg(F.count("*"), *moments).first()
     scaled = [
-        F.nanvl((F.col(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, found)
+        (F.col(name) - mean) / spread if count and spread > _NOISE * abs(mean) else F.lit(0.0)
+        for name, (mean, spread) in zip(FEATURES, found)
     ]
     return count, F.array(*scaled)
 

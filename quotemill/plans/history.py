@@ -70,8 +70,8 @@ def trim_to_compact_window(
 ) -> DataFrame:
     """Keep each symbol's latest bars in a serving table, and move older ones to a history table."""
     path = f"{output_folder(spark, output_dir)}/trimmed_bars"
-    tiers = history.trim_to_window(read_table(spark, data_dir, "price_bars"), path, window)
-    return tiers.where(tiers.tier == "serving").drop("tier")
+    serving, _ = history.trim_to_window(read_table(spark, data_dir, "price_bars"), path, window)
+    return serving
 
 
 def upsert_dim_company(

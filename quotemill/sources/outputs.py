@@ -1,8 +1,11 @@
 """Parquet and CSV outputs that live at a fixed path and are replaced as a whole."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quotemill.functions.dates import EXPORT_DATE_FORMAT
@@ -19,21 +22,38 @@ _CSV_OPTIONS = {
 }
 
 
-def write_parquet(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored.
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored."""
+    with _replacement(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
-    With ``split_by``, each value of that column gets a table of its own in the subfolder
-    ``<column>=<value>``, all written in one pass and replaced together.
+def write_divided(
+    rows: DataFrame, path: str, condition: Column, names: tuple[str, str]
+) -> list[DataFrame]:
+    """Replace two Parquet tables under ``path``: the rows that meet ``condition``, and the rest.
+
+    Both are written in one pass and replaced together, so each row is in exactly one of them.
+    Returns them as stored.
     """
-    writer = rows.write.format("parquet")
-    _replace(rows.sparkSession, writer.partitionBy(split_by) if split_by else writer, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    with _replacement(spark, path) as draft:
+        side = F.when(condition, 0).otherwise(1)
+        rows.withColumn("side", side).write.partitionBy("side").parquet(draft)
+        folder = Folder(spark, draft)
+        for index, name in enumerate(names):
+            if folder.exists(f"side={index}"):
+                folder.move(f"side={index}", name)
+            else:
+                rows.limit(0).write.parquet(f"{draft}/{name}")
+    return [spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name in names]
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV export at ``path``. Its files, taken in name order, keep the row order."""
-    writer = rows.write.format("csv").options(**_CSV_OPTIONS, emptyValue="")
-    _replace(rows.sparkSession, writer, path)
+    with _replacement(rows.sparkSession, path) as draft:
+        rows.write.options(**_CSV_OPTIONS, emptyValue="").csv(draft)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -48,14 +68,15 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Write beside ``path`` and swap folders afterwards, keeping the old one in ``_superseded``.
+@contextmanager
+def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to fill that then takes the place of ``path``, which is kept in ``_superseded``.
 
     Spark's overwrite mode deletes first, so a failed write would leave readers with nothing.
     """
     parent_path, name = posixpath.split(path.rstrip("/"))
     parent, version = Folder(spark, parent_path or "."), f"{name}-{unique_name()}"
-    writer.save(f"{parent.path}/_{version}")
+    yield f"{parent.path}/_{version}"
     if parent.exists(name):
         parent.move(name, f"_superseded/{version}")
     parent.move(f"_{version}", name)

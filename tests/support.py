@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import json
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from importlib import import_module
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -95,6 +98,24 @@ def unordered(rows, *columns):
     return sorted(tuples(rows, *columns), key=lambda row: [(x is not None, x) for x in row])
 
 
+class Crash(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def crashing(owner, method, on_call):
+    """Make the given call (from 1) of a method raise :class:`Crash` instead of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def fragile(*arguments, **keywords):
+        if next(calls) == on_call:
+            raise Crash
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, method, fragile):
+        yield
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""
@@ -108,6 +129,11 @@ def settings(spark, changes):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def statement(job):
+    """The DuckDB statement of a job's result, or None."""
+    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+
+
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:
@@ -138,9 +164,9 @@ def assert_same_sequence(actual, expected):
             np.testing.assert_array_equal(found.to_pylist(), wanted.to_pylist(), err_msg=name)
 
 
-def assert_matches_sql(result, sql, data_dir):
-    """A job's result equals a statement's, also in order if the statement ends with one."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(actual, sql, data_dir):
+    """An Arrow table equals a statement's result, also in order if the statement ends with one."""
+    expected = run_sql(sql, data_dir)
     assert_same_rows(actual, expected)
     last_line = sql.splitlines()[-1]
     if last_line.startswith("ORDER BY "):

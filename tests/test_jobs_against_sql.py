@@ -1,20 +1,39 @@
 """Every job that has a DuckDB statement must return exactly what the statement returns."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quotemill.cli import jobs
-from tests.support import assert_matches_sql
-
-
-def statement(job):
-    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
-
-
-STATED = [pytest.param(job, id=name) for name, job in jobs().items() if statement(job)]
-
-
-@pytest.mark.parametrize("job", STATED)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), statement(job), awkward_dir)
+from quotemill.loads.refresh import EmptyRunError
+from tests.support import assert_matches_sql, statement
+
+STATED = [name for name, job in jobs().items() if statement(job)]
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' coming results. Jobs this small mostly wait, so several run at once."""
+    selected = {
+        test.callspec.params["name"] for test in request.session.items if test.module is request.module
+    }
+    pool = ThreadPoolExecutor(6)
+    yield {
+        name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)
+        for name, job in jobs().items()
+        if name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(results, data_dir, empty_dir, name):
+    if (name, data_dir) == ("refresh_warehouse", empty_dir):
+        assert isinstance(results[name].exception(), EmptyRunError)
+    else:
+        assert_matches_sql(results[name].result(), statement(jobs()[name]), data_dir)
