@@ -62,22 +62,13 @@ def metadata(body: Column) -> Column:
 
 
 def series(body: Column) -> Column:
-    """A document's map from date text to its five value texts; null without a series object.
-
-    One entry that is not an object voids the direct parse of the whole map. Only such documents
-    are read a second time, entry by entry.
-    """
-    bar = _texts(BAR_FIELDS)
-    entry_texts = _member(body, SERIES_KEY, MapType(StringType(), StringType()))
-    return F.coalesce(
-        _member(body, SERIES_KEY, MapType(StringType(), bar)),
-        F.transform_values(entry_texts, lambda _, entry: F.from_json(entry, bar)),
-    )
+    """A document's map from date text to its five value texts; null without a series object."""
+    return _series(body, _texts(BAR_FIELDS))
 
 
-def distinct_keys(parsed: Column) -> Column:
-    """The keys of a parsed JSON object, each once; none for null."""
-    return F.array_distinct(F.coalesce(F.map_keys(parsed), F.array()))
+def date_keys(body: Column) -> Column:
+    """The keys of a document's series, each once. Skipping the values makes this much cheaper."""
+    return F.array_distinct(F.coalesce(F.map_keys(_series(body, StructType())), F.array()))
 
 
 def distinct_entries(parsed: Column) -> Column:
@@ -99,6 +90,15 @@ def distinct_entries(parsed: Column) -> Column:
     return F.when(has_repeats, without_repeats).otherwise(F.map_entries(parsed))
 
 
+def _series(body: Column, entry: StructType) -> Column:
+    """Parse the series, falling back on its entries one by one if any of them is no object."""
+    entry_texts = _member(body, SERIES_KEY, MapType(StringType(), StringType()))
+    return F.coalesce(
+        _member(body, SERIES_KEY, MapType(StringType(), entry)),
+        F.transform_values(entry_texts, lambda _, text: F.from_json(text, entry)),
+    )
+
+
 def _member(body: Column, key: str, declared: DataType) -> Column:
     return F.from_json(body, StructType([StructField(key, declared)]))[key]
 

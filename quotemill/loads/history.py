@@ -39,11 +39,10 @@ class BarHistory:
             self._table.merge(_with_origin(updates))
         self._table.compact()
 
-    def backfill(self, bars: DataFrame) -> None:
-        """Insert those typed entries that have no stored bar; the highest ``entry_id`` wins."""
-        dated = bars.withColumnRenamed("date", "trade_date")
-        candidates = newest(dated, BAR_KEY, ["entry_id"])
-        self._table.append(_with_origin(self._table.missing(candidates, BAR_KEY)))
+    def backfill(self, bars: DataFrame) -> DataFrame:
+        """Insert and return the typed entries that have no stored bar; the last entry wins."""
+        candidates = newest(bars.withColumnRenamed("date", "trade_date"), BAR_KEY, ["entry_id"])
+        return self._table.last_added(self._table.insert_missing(_with_origin(candidates), BAR_KEY))
 
 
 class RunHistory:

@@ -14,9 +14,9 @@ from quotemill.loads.archive import document_archive
 from quotemill.loads.quarantine import type_entries
 from quotemill.loads.star import StarLoad, export_tables
 from quotemill.operators.reports import STANDING_REPORTS
-from quotemill.operators.responses import document_entries, newest_documents
-from quotemill.operators.runs import of_run, row_counts
-from quotemill.operators.star import Star, flat_view, registered
+from quotemill.operators.responses import document_entries
+from quotemill.operators.runs import company_documents, of_run, row_counts
+from quotemill.operators.star import Star, flat_view
 from quotemill.session import run_together
 from quotemill.sources.outputs import write_csv, write_parquet
 from quotemill.sources.scratch import checkpoint
@@ -55,8 +55,8 @@ class Run:
     sectors: DataFrame
 
     def documents(self) -> DataFrame:
-        """Each company's newest document in this run. Companies that failed simply have none."""
-        return registered(newest_documents(of_run(self.responses, self.run_date)), self.companies)
+        """The documents that this run loads."""
+        return company_documents(of_run(self.responses, self.run_date), self.companies)
 
     def load(self, bars: DataFrame, warehouse: Warehouse) -> StarLoad:
         """The load that makes this run's bars the content of the warehouse.
@@ -103,7 +103,8 @@ def refresh(run: Run, to: Destinations) -> Refreshed:
     documents = checkpoint(run.documents())
     document_archive(spark, to.archive).merge(documents)
 
-    bars, rejected = type_entries(document_entries(documents), f"{to.entries}/{run.run_date}")
+    entries = document_entries(documents.select("response_id", "symbol", "body"))
+    bars, rejected = type_entries(entries, f"{to.entries}/{run.run_date}")
     star = run.load(bars, Warehouse(spark, to.warehouse)).publish()
 
     flat = flat_view(star.joined())

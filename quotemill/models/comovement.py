@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.models.tiles import correlate, part_size, tiles_within
-from quotemill.models.vectors import (
-    MAX_MATRIX_CELLS,
-    fingerprint,
-    first_copies,
-    return_vectors,
-    with_buckets,
-)
+from quotemill.models.vectors import MAX_MATRIX_CELLS, first_copies, return_vectors, with_buckets
 from quotemill.operators.components import connected_components
 from quotemill.session import ship_with_tasks
 
@@ -75,9 +69,9 @@ def comovement_groups(
 
     roots = connected_components(tiles.applyInArrow(link, "a STRING, b STRING"))
     groups = originals.join(roots, F.col("symbol") == F.col("node"), "left").select(
-        fingerprint().alias("series"), F.coalesce("root", "symbol").alias("group_symbol")
+        "digest", F.coalesce("root", "symbol").alias("group_symbol")
     )
-    members = vectors.select("symbol", fingerprint().alias("series")).join(groups, "series")
+    members = vectors.join(groups, "digest")
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.models.evaluation import Evaluated, mean_scores
-from quotemill.operators.series import daily_returns, history, preceding_bars
+from quotemill.operators.series import daily_returns, history
 from quotemill.operators.star import trading_dates
 from quotemill.sources.scratch import checkpoint
 
@@ -54,7 +54,7 @@ def predict_big_move(bars: DataFrame, threshold: float = 2.0) -> Evaluated:
     examples = (
         daily_returns(bars)
         .withColumn("big_move", F.abs("pct") >= threshold)
-        .withColumn("baseline", F.avg(happened).over(preceding_bars(MIN_EARLIER_BARS)))
+        .withColumn("baseline", _preceding_mean(happened, MIN_EARLIER_BARS))
     )
     training, test = _split_examples(bars, examples, F.abs("pct"))
 
@@ -75,23 +75,29 @@ def _split_examples(
     bars: DataFrame, examples: DataFrame, move: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test rows with ``size``, the log of ``move``, and its past means as features."""
-    all_earlier = history().rowsBetween(Window.unboundedPreceding, -1)
-    spans = [preceding_bars(1), preceding_bars(5), preceding_bars(MIN_EARLIER_BARS), all_earlier]
-    described = (
-        examples.withColumn("size", F.log1p(F.least(move, F.lit(_GREATEST_CREDIBLE_MOVE))))
-        .withColumns(
-            {
-                "features": F.array(*(F.avg("size").over(span) for span in spans)),
-                "age": F.row_number().over(history()),
-            }
-        )
-        .where(F.col("age") > MIN_EARLIER_BARS)
+    size, n_earlier = F.col("size"), F.row_number().over(history()) - 1
+    sized = examples.withColumn("size", F.log1p(F.least(move, F.lit(_GREATEST_CREDIBLE_MOVE))))
+    recent = [_preceding_mean(size, count) for count in (1, 5, MIN_EARLIER_BARS)]
+    features = F.array(*recent, F.try_divide(_earlier_total(size), n_earlier))
+    described = sized.withColumns({"features": features, "n_earlier": n_earlier}).where(
+        F.col("n_earlier") >= MIN_EARLIER_BARS
     )
     dates, stored = trading_dates(bars), checkpoint(described)
     is_test = F.col("date") >= (dates[-math.ceil(len(dates) / 5)] if dates else None)
     return stored.where(~is_test), stored.where(is_test)
 
 
+def _earlier_total(value: Column) -> Column:
+    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0.0))
+
+
+def _preceding_mean(value: Column, count: int) -> Column:
+    """A sliding mean as the difference of two running totals, which is safe for small values."""
+    total = _earlier_total(value)
+    return (total - F.lag(total, count).over(history())) / count
+
+
 def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
 

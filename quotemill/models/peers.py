@@ -71,7 +71,7 @@ def _cell_centres(vectors: ReturnVectors, seed: int) -> np.ndarray:
 
 
 def _in_one_bucket(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("bucket", F.lit(0))
+    return vectors.select("symbol", "vector", F.lit(0).alias("bucket"))
 
 
 def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:

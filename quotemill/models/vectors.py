@@ -1,5 +1,6 @@
 """Each symbol's returns as a unit vector, so that dot products are Pearson correlations."""
 
+import hashlib
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
@@ -7,24 +8,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.series import daily_returns
 from quotemill.operators.star import trading_dates
 from quotemill.session import ship_with_tasks
-from quotemill.sources.scratch import checkpoint
+from quotemill.sources.scratch import written
 
 ship_with_tasks(__name__)
 
 # No matrix that a task builds or receives has more cells than this: 32 MB of doubles.
 MAX_MATRIX_CELLS = 2048 * 2048
 
+_SCHEMA = "symbol STRING, vector ARRAY<DOUBLE>, digest BINARY"
+
 Batches = Iterator[pa.RecordBatch]
 
 
 class ReturnVectors(NamedTuple):
-    """``count`` rows of ``symbol`` and ``vector``, with one coordinate for each of ``dates``."""
+    """``count`` rows of ``symbol``, ``vector`` and ``digest``, which is equal for exact copies.
+
+    A vector has one coordinate for each of ``dates``.
+    """
 
     rows: DataFrame
     count: int
@@ -43,18 +49,13 @@ def return_vectors(bars: DataFrame, min_days: int = 60) -> ReturnVectors:
         .where("qualifies")
     )
     spread_out = partial(_unit_vectors, np.array(dates, dtype="datetime64[D]"))
-    rows = checkpoint(series.mapInArrow(spread_out, "symbol STRING, vector ARRAY<DOUBLE>"))
+    rows = written(series.mapInArrow(spread_out, _SCHEMA))
     return ReturnVectors(rows, rows.count(), dates)
 
 
-def fingerprint() -> Column:
-    """A 128-bit stand-in for ``vector``, by which to group exact copies."""
-    return F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("upper", "lower")))
-
-
 def first_copies(vectors: DataFrame, count: int) -> DataFrame:
     """Of each set of symbols with the very same vector, the ``count`` that sort first."""
-    place = F.row_number().over(Window.partitionBy(fingerprint()).orderBy("symbol"))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("symbol"))
     return vectors.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
@@ -63,8 +64,7 @@ def with_buckets(
 ) -> DataFrame:
     """Add ``buckets``: the ids that ``choose`` makes of a vector's products with ``directions``."""
     assign = partial(_assign_buckets, directions, choose)
-    schema = "symbol STRING, vector ARRAY<DOUBLE>, buckets ARRAY<BIGINT>"
-    return checkpoint(vectors.mapInArrow(assign, schema))
+    return written(vectors.mapInArrow(assign, f"{_SCHEMA}, buckets ARRAY<BIGINT>"))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -96,7 +96,10 @@ def _unit_vectors(calendar: np.ndarray, batches: Batches) -> Batches:
             matrix /= np.abs(matrix).max(axis=1, keepdims=True)
             matrix -= matrix.mean(axis=1, keepdims=True)
             matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-            yield pa.record_batch({"symbol": piece["symbol"], "vector": _to_lists(matrix)})
+            digests = [hashlib.sha256(vector).digest() for vector in matrix]
+            yield pa.record_batch(
+                {"symbol": piece["symbol"], "vector": _to_lists(matrix), "digest": digests}
+            )
 
 
 def _assign_buckets(

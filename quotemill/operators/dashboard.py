@@ -12,7 +12,7 @@ from quotemill.operators.star import registered
 
 Months = Collection[tuple[int, int]]
 
-_DRAW_BUCKET_BITS = 12
+_DRAW_BUCKET_BITS = 13
 
 
 def close_series(bars: DataFrame, companies: DataFrame) -> DataFrame:
@@ -80,16 +80,15 @@ def stratified_extract(
 
     Each bar draws a number from the hash of its key, and a stratum's lowest draws win. Rather
     than sort a stratum, the draws are counted in buckets; the counts say how many bars each
-    bucket has to give, and only buckets that give any are ranked.
+    bucket has to give, and only buckets that give any are ranked. All draws beyond twice the
+    sampled share go into one last bucket, which only a small stratum ever gets to.
     """
     stratum = ["sector", "month"]
     draw = F.xxhash64(F.lit(seed), "symbol", "date")
+    last_bucket = F.lit(2 * 2**_DRAW_BUCKET_BITS // one_in)
+    bucket = F.least(F.shiftrightunsigned(draw, 64 - _DRAW_BUCKET_BITS), last_bucket)
     drawn = sector_bars.withColumns(
-        {
-            "month": F.trunc("date", "month"),
-            "draw": draw,
-            "bucket": F.shiftright(draw, 64 - _DRAW_BUCKET_BITS),
-        }
+        {"month": F.trunc("date", "month"), "draw": draw, "bucket": bucket}
     )
 
     buckets = Window.partitionBy(*stratum).orderBy("bucket")

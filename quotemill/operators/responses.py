@@ -6,6 +6,7 @@ within a row, without a shuffle.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,7 @@ RETRY_AFTER_SECONDS = 60
 
 def with_status(responses: DataFrame) -> DataFrame:
     """Add each response's ``status``."""
-    status = json.response_status(F.col("http_status"), F.col("body"))
-    return responses.withColumn("status", _computed_once(status))
+    return responses.withColumn("status", _status())
 
 
 def accepted(responses: DataFrame) -> DataFrame:
@@ -45,39 +45,28 @@ def newest_documents(responses: DataFrame, keys: Sequence[str] = ("symbol",)) ->
 
 def classify(responses: DataFrame) -> DataFrame:
     """One row per response: its status, and whether it is accepted and holds any entry."""
-    n_entries = F.when(F.col("status") == json.ACCEPTED, F.size(json.series(F.col("body"))))
-    has_series = (F.coalesce(n_entries, F.lit(0)) > 0).alias("has_series")
+    has_entries = F.size(json.date_keys(F.col("body"))) > 0
+    has_series = ((F.col("status") == json.ACCEPTED) & has_entries).alias("has_series")
     screened = with_status(responses)
     return screened.select("response_id", "run_date", "symbol", "status", has_series).distinct()
 
 
-def with_series(documents: DataFrame) -> DataFrame:
-    """Replace each ``body`` by its parsed ``series``."""
-    return documents.withColumn("series", _computed_once(json.series(F.col("body")))).drop("body")
+def with_any_bar(documents: DataFrame) -> DataFrame:
+    """The documents whose series has at least one valid date."""
+    keys = json.date_keys(F.col("body"))
+    return documents.where(F.exists(keys, lambda key: parse_date(key).isNotNull()))
 
 
-def with_any_bar(parsed: DataFrame) -> DataFrame:
-    """The parsed documents whose series has at least one valid date."""
-    return parsed.where(F.exists(F.map_keys("series"), lambda key: parse_date(key).isNotNull()))
-
-
-def unnest_series(parsed: DataFrame) -> DataFrame:
+def document_entries(documents: DataFrame) -> DataFrame:
     """One row per entry: the document's other columns, ``date_text`` and the five value texts."""
-    carried = [name for name in parsed.columns if name != "series"]
-    entries = parsed.select(*carried, F.inline(json.distinct_entries(F.col("series"))))
-    texts = [F.col("value")[raw].alias(f"{name}_text") for name, raw in json.BAR_FIELDS.items()]
-    return entries.select(*carried, F.col("key").alias("date_text"), *texts)
+    carried = [name for name in documents.columns if name != "body"]
+    series, entries, texts = _unnesting_steps()
+    return documents.select(*carried, series).select(*carried, entries).select(*carried, *texts)
 
 
 def with_typed_values(entries: DataFrame) -> DataFrame:
     """Add ``date`` and the five values, each null where its text is bad."""
-    return entries.withColumns(
-        {
-            "date": parse_date(F.col("date_text")),
-            **{name: parse_price(F.col(f"{name}_text")) for name in PRICES},
-            "volume": parse_volume(F.col("volume_text")),
-        }
-    )
+    return entries.withColumns(_typed_values())
 
 
 def typed_bars(entries: DataFrame) -> DataFrame:
@@ -91,11 +80,6 @@ def undated(entries: DataFrame) -> DataFrame:
     return entries.where(parse_date(F.col("date_text")).isNull())
 
 
-def document_entries(documents: DataFrame) -> DataFrame:
-    """The entries of every document, under the symbol that was asked for."""
-    return unnest_series(with_series(documents))
-
-
 def document_bars(documents: DataFrame) -> DataFrame:
     """The bars of every document, under the symbol that was asked for."""
     return typed_bars(document_entries(documents))
@@ -104,11 +88,11 @@ def document_bars(documents: DataFrame) -> DataFrame:
 def metadata_audit(responses: DataFrame) -> DataFrame:
     """Compare each document's symbol and newest date with what its metadata claims."""
     claims = accepted(responses).withColumn("claims", json.metadata(F.col("body")))
-    dated = with_series(claims).select(
+    dated = claims.select(
         "response_id",
         "symbol",
         *(F.col("claims")[raw].alias(name) for name, raw in json.METADATA_FIELDS.items()),
-        F.transform(json.distinct_keys(F.col("series")), parse_date).alias("dates"),
+        F.transform(json.date_keys(F.col("body")), parse_date).alias("dates"),
     )
     newest_date = F.array_max("dates")
     date_matches = F.col("last_refreshed").startswith(newest_date.cast("string"))
@@ -142,6 +126,31 @@ def refetch_worklist(responses: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+# The expressions below take long to build from Python, and streams need them for every batch.
+
+
+@cache
+def _status() -> Column:
+    return _computed_once(json.response_status(F.col("http_status"), F.col("body")))
+
+
+@cache
+def _unnesting_steps() -> tuple[Column, Column, list[Column]]:
+    series = _computed_once(json.series(F.col("body"))).alias("series")
+    entries = F.inline(json.distinct_entries(F.col("series")))
+    texts = [F.col("value")[raw].alias(f"{name}_text") for name, raw in json.BAR_FIELDS.items()]
+    return series, entries, [F.col("key").alias("date_text"), *texts]
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    return {
+        "date": parse_date(F.col("date_text")),
+        **{name: parse_price(F.col(f"{name}_text")) for name in PRICES},
+        "volume": parse_volume(F.col("volume_text")),
+    }
+
+
 def _computed_once(value: Column) -> Column:
     """Keep a costly expression from being copied into every filter on its result."""
     return F.explode(F.array(value))

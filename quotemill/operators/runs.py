@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.functions import documents as json
 from quotemill.functions.parsing import parse_date
 from quotemill.operators.groups import newest
-from quotemill.operators.responses import accepted, document_bars, with_status
+from quotemill.operators.responses import accepted, document_bars, newest_documents, with_status
 from quotemill.operators.star import registered
 from quotemill.schemas import BAR_VALUES, RESPONSE_ORDER
 from quotemill.sources.scratch import checkpoint
@@ -26,6 +26,11 @@ def of_run(responses: DataFrame, run_date: date) -> DataFrame:
     return responses.where(F.col("run_date") == run_date)
 
 
+def company_documents(responses: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each company's newest document of each run. Companies that failed simply have none."""
+    return registered(newest_documents(responses, ["run_date", "symbol"]), companies)
+
+
 def run_differences(responses: DataFrame, earlier: date | None, later: date | None) -> DataFrame:
     """The bars that a later run added, dropped or restated, for symbols answered in both runs.
 
@@ -66,7 +71,7 @@ def stage_counts(responses: DataFrame, companies: DataFrame) -> DataFrame:
     Each body is cut down to its valid dates as it is read, so no document is ever shuffled.
     """
     is_accepted = F.col("status") == json.ACCEPTED
-    keys = json.distinct_keys(json.series(F.col("body")))
+    keys = json.date_keys(F.col("body"))
     answers = (
         with_status(responses)
         .select(

@@ -50,9 +50,8 @@ def backfill_missing_bars(
     stored = history.BarHistory(spark, f"{folder}/bar_history")
     stored.start_from(price_bars)
     write_parquet(responses.undated(entries), f"{folder}/undated_entries")
-    stored.backfill(responses.typed_bars(entries))
-    backfilled = stored.read().dropna(subset="entry_id")
-    return backfilled.select("symbol", "trade_date", "entry_id", *BAR_VALUES)
+    inserted = stored.backfill(responses.typed_bars(entries))
+    return inserted.select("symbol", "trade_date", "entry_id", *BAR_VALUES)
 
 
 def accumulate_run_history(

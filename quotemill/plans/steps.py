@@ -18,14 +18,12 @@ from quotemill.sources.tables import read_bars, read_bars_with, read_table, read
 
 def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each symbol's newest document: which response it is, and its number of entries."""
-    documents = responses.newest_documents(read_table(spark, data_dir, "responses"))
-    return _entry_counts(responses.with_series(documents))
+    return _entry_counts(responses.newest_documents(read_table(spark, data_dir, "responses")))
 
 
 def drop_empty_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the documents that remain when those with a missing or empty series are dropped."""
-    counted = _entry_counts(responses.with_series(_documents(spark, data_dir)))
-    return counted.where(F.col("n_entries") > 0)
+    return _entry_counts(_documents(spark, data_dir)).where(F.col("n_entries") > 0)
 
 
 def unnest_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +242,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.distinct_documents(read_table(spark, data_dir, "responses"))
 
 
-def _entry_counts(parsed: DataFrame) -> DataFrame:
-    n_entries = F.size(json.distinct_keys(F.col("series"))).cast("bigint")
-    return parsed.select("symbol", "response_id", "run_date", n_entries.alias("n_entries"))
+def _entry_counts(documents: DataFrame) -> DataFrame:
+    n_entries = F.size(json.date_keys(F.col("body"))).cast("bigint")
+    return documents.select("symbol", "response_id", "run_date", n_entries.alias("n_entries"))
 
 
 def _typed_texts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

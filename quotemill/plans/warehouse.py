@@ -1,6 +1,7 @@
 """Building, loading, refreshing and exporting the star."""
 
 import logging
+from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date
 from functools import reduce
@@ -21,6 +22,8 @@ from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RUN_INPUTS = ("responses", "companies", "sectors")
+
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the company dimension, with keys in registry order and a default sector."""
@@ -49,7 +52,7 @@ def refresh_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Turn a run, by default the latest, into archive, star, reports and exports; return facts."""
-    inputs = read_tables(spark, data_dir, "responses", "companies", "sectors")
+    inputs = read_tables(spark, data_dir, *_RUN_INPUTS)
     run = Run(run_date or inputs[0].agg(F.max("run_date")).first()[0], *inputs)
     return refresh(run, Destinations.under(output_folder(spark, output_dir))).star.fact_stock_prices
 
@@ -59,8 +62,7 @@ def refresh_empty_guard(
 ) -> DataFrame:
     """Load all runs in order, keeping the last good warehouse whenever one has no bars."""
     warehouse, outcomes = _warehouse(spark, output_dir), []
-    for run in _runs(spark, data_dir):
-        bars = written(document_bars(run.documents()))
+    for run, bars in _runs_with_bars(spark, data_dir):
         n_symbols, n_bars = bars.agg(F.count_distinct("symbol"), F.count("*")).first()
         try:
             run.load(bars, warehouse).publish()
@@ -83,20 +85,21 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rehearsal has a warehouse of its own, which starts out with the run before the latest.
     """
-    warehouse = _warehouse(spark, None)
-    last_runs = [(run, written(document_bars(run.documents()))) for run in _runs(spark, data_dir)[-2:]]
-    earlier, latest = last_runs[:-1], last_runs[-1:]
+    warehouse, recent = _warehouse(spark, None), _runs_with_bars(spark, data_dir, last=2)
 
-    def attempt(step, run_bars: list[tuple[Run, DataFrame]]) -> None:
-        for run, bars in run_bars:
+    def loads(chosen: list[tuple[Run, DataFrame]]) -> Iterator[star_loads.StarLoad]:
+        for run, bars in chosen:
             with suppress(EmptyRunError):
-                step(run.load(bars, warehouse))
+                yield run.load(bars, warehouse)
 
-    attempt(star_loads.StarLoad.publish, earlier)
-    attempt(star_loads.StarLoad.stage_dates, latest)
+    for earlier in loads(recent[:-1]):
+        earlier.publish()
+    for interrupted in loads(recent[-1:]):
+        interrupted.stage_dates()
     stopped = _served_symbols(warehouse, "stopped")
-    attempt(star_loads.StarLoad.publish, latest)
-    attempt(star_loads.StarLoad.publish, latest)
+    for restarted in loads(recent[-1:]):
+        for _ in ("restart", "rerun"):
+            restarted.publish()
     return stopped.unionByName(_served_symbols(warehouse, "restarted"))
 
 
@@ -157,9 +160,15 @@ def export_flat_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_csv(spark, path, EXPORTS["flat_view"])
 
 
-def _runs(spark: SparkSession, data_dir: str) -> list[Run]:
-    responses, *registry = read_tables(spark, data_dir, "responses", "companies", "sectors")
-    return [Run(run_date, responses, *registry) for run_date in runs.run_dates(responses)]
+def _runs_with_bars(
+    spark: SparkSession, data_dir: str, last: int | None = None
+) -> list[tuple[Run, DataFrame]]:
+    """All runs or the last few, oldest first, with their bars from one pass over the responses."""
+    responses, companies, sectors = read_tables(spark, data_dir, *_RUN_INPUTS)
+    dates = runs.run_dates(responses)[-last if last else 0 :]
+    documents = runs.company_documents(responses.where(F.col("run_date").isin(dates)), companies)
+    bars = written(document_bars(documents.select("run_date", "symbol", "body")))
+    return [(Run(day, responses, companies, sectors), runs.of_run(bars, day)) for day in dates]
 
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:

@@ -13,22 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.sources.files import CommitLog, Folder, unique_name
+from quotemill.sources.scratch import persisted
 
 _PART = "part"
 
 
 class Layout(NamedTuple):
-    """How rows are assigned to partitions. The calendar or a constant bounds their number."""
+    """How rows are assigned to partitions. The calendar or a constant bounds their number.
+
+    With a coarse layout there are so few that every task may write its own file to each.
+    """
 
     name: str
     partition: Column
+    is_coarse: bool = False
 
 
 def by_period(grain: Literal["day", "month", "year"], column: str) -> Layout:
     """One partition per day, month or year of a date or timestamp."""
     day = F.col(column).cast("date")
     start = day if grain == "day" else F.trunc(day, grain)
-    return Layout(f"{grain}({column})", start.cast("string"))
+    return Layout(f"{grain}({column})", start.cast("string"), is_coarse=grain == "year")
 
 
 def by_hash(column: str, buckets: int) -> Layout:
@@ -54,10 +59,6 @@ class PartitionedTable:
         """The present rows of some or all partitions; later commits do not affect the result."""
         return self._scan(self._contents(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self._layout.partition).distinct().collect()]
-
     def append(self, rows: DataFrame) -> list[str]:
         """Add rows, and return the partitions that received any."""
         contents, written = self._contents(), self._write(rows)
@@ -66,6 +67,19 @@ class PartitionedTable:
         self._commit(contents)
         return list(written)
 
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Append the rows whose keys their partition lacks; return the partitions that got any."""
+        if not self.exists():
+            return self.append(rows)
+        with persisted(rows):
+            touched = rows.select(self._layout.partition).distinct().collect()
+            stored = self.read([row[0] for row in touched])
+            return self.append(rows.join(stored, list(keys), "left_anti"))
+
+    def last_added(self, partitions: Collection[str]) -> DataFrame:
+        """The rows that each of ``partitions`` received with its latest write."""
+        return self._scan({name: found[-1:] for name, found in self._contents(partitions).items()})
+
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
         contents, written = self._contents(), self._write(rows)
@@ -74,12 +88,6 @@ class PartitionedTable:
         kept = {name: folders for name, folders in contents.items() if name not in partitions}
         self._commit(kept | {name: [folder] for name, folder in written.items()})
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose keys are not stored yet in the partitions they fall into."""
-        if not self.exists():
-            return rows
-        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
-
     def _contents(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
         entry = self._log.latest() or {"layout": self._layout.name, "partitions": {}}
         if entry["layout"] != self._layout.name:
@@ -97,11 +105,13 @@ class PartitionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write uncommitted folders, one per partition. Rebalancing splits a large partition."""
+        """Write uncommitted folders, one per partition."""
         version = f"data/{unique_name()}"
         placed = rows.to(self._schema).withColumn(_PART, self._layout.partition)
-        writer = placed.hint("rebalance", _PART).write.partitionBy(_PART)
-        writer.parquet(f"{self._folder.path}/{version}")
+        if not self._layout.is_coarse:
+            # Gathers a small partition into one file, and still splits a large one among tasks.
+            placed = placed.hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(f"{self._folder.path}/{version}")
         return {
             name.removeprefix(f"{_PART}="): f"{version}/{name}"
             for name in self._folder.names(version)

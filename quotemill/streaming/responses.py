@@ -31,11 +31,11 @@ class IngestedBars(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         is_accepted = F.col("status") == ACCEPTED
         with persisted(responses.with_status(batch)) as screened:
-            refused = screened.where(~is_accepted).distinct()
-            self._refused.append(self._refused.missing(refused, ["response_id"]))
-            parsed = responses.with_any_bar(responses.with_series(screened.where(is_accepted)))
-            entries = responses.unnest_series(newest(parsed, ["symbol"], RESPONSE_ORDER))
-            self._bars.merge(responses.typed_bars(entries))
+            refused = without_repeats(screened.where(~is_accepted))
+            self._refused.insert_missing(refused, ["response_id"])
+            documents = responses.with_any_bar(screened.where(is_accepted))
+            latest = newest(documents, ["symbol"], RESPONSE_ORDER)
+            self._bars.merge(responses.document_bars(latest))
 
     def current(self) -> DataFrame:
         return self._bars.read().drop("fetched_at")

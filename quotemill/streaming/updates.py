@@ -34,13 +34,13 @@ class EnrichedUpdates(StreamJob):
         self._updates = PartitionedTable(spark, f"{root}/updates", self._SCHEMA, layout)
 
     def apply(self, batch: DataFrame) -> None:
-        new = self._updates.missing(batch.distinct(), ["update_id"])
-        enriched = with_sector(new.join(self._companies, "symbol", "left"), self._sectors)
+        looked_up = without_repeats(batch).join(self._companies, "symbol", "left")
         registration = {
             "is_registered": F.col("is_registered").isNotNull(),
             "sector": F.when(F.col("is_registered"), F.col("sector")),
         }
-        self._updates.append(enriched.withColumns(registration | daily_measures()))
+        enriched = with_sector(looked_up, self._sectors).withColumns(registration)
+        self._updates.insert_missing(enriched.withColumns(daily_measures()), ["update_id"])
 
     def current(self) -> DataFrame:
         return self._updates.read().drop("fetched_at")

@@ -68,9 +68,9 @@ def test_a_removal_that_overtakes_its_listing_is_remembered(spark, tmp_path):
 
 
 def test_a_second_backfill_inserts_nothing_and_stored_bars_stay(spark, awkward_dir, tmp_path):
-    for _ in range(2):
-        inserted = history.backfill_missing_bars(spark, awkward_dir, str(tmp_path))
-        assert_matches_sql(inserted.toArrow(), history_sql.BACKFILL_MISSING_BARS, awkward_dir)
+    first, second = (history.backfill_missing_bars(spark, awkward_dir, str(tmp_path)) for _ in "12")
+    assert_matches_sql(first.toArrow(), history_sql.BACKFILL_MISSING_BARS, awkward_dir)
+    assert second.count() == 0
     original = read_table(spark, awkward_dir, "price_bars")
     kept = BarHistory(spark, f"{tmp_path}/bar_history").read().where("entry_id IS NULL")
     assert unordered(kept, *original.columns) == unordered(original)
@@ -100,4 +100,5 @@ def test_serving_and_history_hold_every_bar_once_after_a_rerun(spark, awkward_di
     older = spark.read.parquet(f"{tmp_path}/trimmed_bars/history")
     original = read_table(spark, awkward_dir, "price_bars")
     assert unordered(serving.unionByName(older), *original.columns) == unordered(original)
-    assert serving.agg(F.max("recency")).first()[0] == window
+    kept, held = (unordered(bars.groupBy("symbol").count()) for bars in (serving, original))
+    assert kept == [(symbol, min(n_bars, window)) for symbol, n_bars in held]
