@@ -1,5 +1,8 @@
 """Expressions that read the quote service's JSON documents."""
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
@@ -21,39 +24,44 @@ BAR_FIELDS = {
 ACCEPTED = "accepted"
 THROTTLED = "throttled"
 
+# A key that no body can contain, so that none can imitate the frame it is checked in.
+_FRAME_KEY = uuid4().hex
+
 
 def response_status(http_status: Column, body: Column) -> Column:
     """The first that applies of http_error, malformed, api_error, throttled and accepted.
 
-    An error or throttle key counts at the top level only, and whatever its value.
+    An error or throttle key counts at the top level only, and whatever its value. Documents make
+    up nearly all bytes, so they are recognised first, in one reading.
     """
-    markers = F.array_intersect(F.lit([ERROR_KEY, THROTTLE_KEY]), F.json_object_keys(body))
-    meanings = F.map_from_arrays(F.lit([ERROR_KEY, THROTTLE_KEY]), F.lit(["api_error", THROTTLED]))
     return (
         F.when(http_status.isNull() | http_status.between(400, 599), "http_error")
+        .when(is_json_object(body, without=(ERROR_KEY, THROTTLE_KEY)), ACCEPTED)
         .when(~is_json_object(body), "malformed")
-        .otherwise(F.coalesce(meanings[F.get(markers, 0)], F.lit(ACCEPTED)))
+        .when(F.array_contains(F.json_object_keys(body), ERROR_KEY), "api_error")
+        .otherwise(THROTTLED)
     )
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the whole text is one object in standard JSON; false for null.
+def is_json_object(text: Column, without: Sequence[str] = ()) -> Column:
+    """Whether the whole text is one standard JSON object that lacks the keys ``without``.
 
     Spark's JSON functions stop after the first value and overlook whatever follows. Setting the
-    text inside a frame makes them read it to the end.
+    text inside a frame makes them read it to the end: only a sound text comes back as the frame
+    around ``{}``. Unwanted keys are read as variants, which show even when their value is null.
     """
+    opening, closing = f'{{"{_FRAME_KEY}":[', f',{{"{_FRAME_KEY}":true}}]}}'
+    fields = ", ".join([f"`{_FRAME_KEY}`: BOOLEAN", *(f"`{key}`: VARIANT" for key in without)])
     framed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        "values ARRAY<STRUCT<>>, closed BOOLEAN, unreadable STRING",
+        F.concat(F.lit(opening), text, F.lit(closing)),
+        f"`{_FRAME_KEY}` ARRAY<STRUCT<{fields}>>, unreadable STRING",
         {
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": "false",
             "columnNameOfCorruptRecord": "unreadable",
         },
     )
-    return F.to_json(framed, {"ignoreNullFields": "true"}).eqNullSafe(
-        '{"values":[{}],"closed":true}'
-    )
+    return F.to_json(framed, {"ignoreNullFields": "true"}).eqNullSafe(opening + "{}" + closing)
 
 
 def metadata(body: Column) -> Column:

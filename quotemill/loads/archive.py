@@ -6,16 +6,16 @@ from pyspark.sql import SparkSession
 
 from quotemill.operators.groups import newest
 from quotemill.schemas import RESPONSE_ORDER
-from quotemill.sources.partitioned import MergedTable, by_hash
+from quotemill.sources.incremental import MergedTable
 
 _SCHEMA = "symbol STRING, response_id BIGINT, run_date DATE, fetched_at TIMESTAMP_NTZ, body STRING"
 
 
-def document_archive(spark: SparkSession, root: str, buckets: int = 8) -> MergedTable:
+def document_archive(spark: SparkSession, root: str) -> MergedTable:
     """Open the archive. Merging documents replaces those of the same symbols and older runs.
 
-    Documents are rows in a fixed number of buckets, since a file or folder per symbol would
-    swamp the file system of a large market.
+    Documents are rows of a table, since a file or folder per symbol would swamp the file system
+    of a large market.
     """
     resolve = partial(newest, keys=["symbol"], order=["run_date", *RESPONSE_ORDER])
-    return MergedTable(spark, root, _SCHEMA, by_hash("symbol", buckets), resolve)
+    return MergedTable(spark, root, _SCHEMA, ["symbol"], resolve)

@@ -7,7 +7,7 @@ from quotemill.operators.ordering import number_rows
 from quotemill.operators.registry import EDIT_ORDER
 from quotemill.operators.star import dim_company, sector_or_unknown
 from quotemill.schemas import STAR_TABLES
-from quotemill.sources.partitioned import MergedTable, by_hash
+from quotemill.sources.incremental import MergedTable
 
 _EDIT = "STRUCT<edited_at: TIMESTAMP_NTZ, edit_id: BIGINT>"
 _SCHEMA = (
@@ -22,8 +22,8 @@ class CompanyDimension:
     the listing that it ended arrives later.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self._table = MergedTable(spark, root, _SCHEMA, by_hash("symbol", buckets), _resolve)
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = MergedTable(spark, root, _SCHEMA, ["symbol"], _resolve)
 
     def read(self) -> DataFrame:
         """Every company that was ever listed, and whether it still is."""
@@ -31,7 +31,7 @@ class CompanyDimension:
 
     def start_from(self, companies: DataFrame, sectors: DataFrame) -> None:
         """Store the registry's starting state, unless the dimension exists already."""
-        if not self._table.exists():
+        if self._table.version() == 0:
             never = F.lit(None).cast(_EDIT)
             unedited = {"is_active": F.lit(True), "described_by": never, "last_edit": never}
             self._table.append(dim_company(companies, sectors).withColumns(unedited))
@@ -49,7 +49,8 @@ class CompanyDimension:
             edit.alias("last_edit"),
         )
         per_symbol = _resolve(changes).drop("symbol_id")
-        self._table.merge(per_symbol.join(self._new_ids(edits.where(lists)), "symbol", "left"))
+        new_ids = self._new_ids(edits.where(lists))
+        self._table.merge_resolved(per_symbol.join(new_ids, "symbol", "left"))
 
     def _new_ids(self, listings: DataFrame) -> DataFrame:
         known = self.read()

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from quotemill.operators.groups import newest
 from quotemill.operators.responses import distinct_documents, document_bars
 from quotemill.operators.versions import BAR_KEY, newest_versions
-from quotemill.schemas import BAR_VALUES, BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER
+from quotemill.schemas import BAR_VALUES, BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER, UPDATE_ORDER
+from quotemill.sources.incremental import MergedTable, Period
 from quotemill.sources.outputs import write_divided
-from quotemill.sources.partitioned import MergedTable, by_period
 
-# Where a stored bar came from: a version in the update feed, a backfill entry, or neither.
-_ORIGINS = {"update_id": "BIGINT", "fetched_at": "TIMESTAMP_NTZ", "entry_id": "BIGINT"}
+# Where a stored bar came from: a version in the update feed, a backfill entry, or neither. An
+# update also keeps the values that were stored before any update, if there were some.
+_ORIGINS = {
+    "update_id": "BIGINT",
+    "fetched_at": "TIMESTAMP_NTZ",
+    "entry_id": "BIGINT",
+    "replaced": f"STRUCT<{BAR_VALUES_DDL}>",
+}
 
 
 class BarHistory:
@@ -21,28 +27,53 @@ class BarHistory:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = ", ".join([INPUT_TABLES["price_bars"], *map(" ".join, _ORIGINS.items())])
-        layout = by_period("month", "trade_date")
-        self._table = MergedTable(spark, root, schema, layout, newest_versions)
+        by_month = Period("month", "trade_date")
+        self._table = MergedTable(spark, root, schema, BAR_KEY, self._resolve, by_month)
 
     def read(self) -> DataFrame:
         """The stored bars with their origin."""
         return self._table.read()
 
+    def outcomes(self) -> DataFrame:
+        """The stored bars, and whether updates inserted, updated or left each one unchanged."""
+        is_same = F.col("update_id").isNull() | F.col("replaced").eqNullSafe(F.struct(*BAR_VALUES))
+        outcome = (
+            F.when(is_same, "unchanged")
+            .when(F.col("replaced").isNull(), "inserted")
+            .otherwise("updated")
+        )
+        return self.read().select(*BAR_KEY, *BAR_VALUES, "update_id", outcome.alias("outcome"))
+
     def start_from(self, price_bars: DataFrame) -> None:
         """Store the initial bars, unless the history exists already."""
-        if not self._table.exists():
+        if self._table.version() == 0:
             self._table.append(_with_origin(price_bars))
 
     def upsert(self, *batches: DataFrame) -> None:
         """Insert or replace bars, batch by batch. A late or replayed version displaces nothing."""
         for updates in batches:
-            self._table.merge(_with_origin(updates))
+            self._table.merge_resolved(_with_origin(newest_versions(updates)))
         self._table.compact()
 
     def backfill(self, bars: DataFrame) -> DataFrame:
         """Insert and return the typed entries that have no stored bar; the last entry wins."""
         candidates = newest(bars.withColumnRenamed("date", "trade_date"), BAR_KEY, ["entry_id"])
-        return self._table.last_added(self._table.insert_missing(_with_origin(candidates), BAR_KEY))
+        return self._table.scan(self._table.insert_missing(_with_origin(candidates), BAR_KEY))
+
+    @staticmethod
+    def _resolve(bars: DataFrame) -> DataFrame:
+        is_update = F.col("update_id").isNotNull()
+        version = F.struct(*BAR_VALUES, *UPDATE_ORDER, "entry_id")
+        original = F.when(is_update, F.col("replaced")).otherwise(F.struct(*BAR_VALUES))
+        return (
+            bars.groupBy(*BAR_KEY)
+            .agg(
+                F.max_by(version, F.struct(*UPDATE_ORDER)).alias("newest"),
+                F.max(original).alias("original"),
+            )
+            .select(*BAR_KEY, "newest.*", "original")
+            .withColumn("replaced", F.when(is_update, F.col("original")))
+        )
 
 
 class RunHistory:
@@ -54,8 +85,8 @@ class RunHistory:
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        layout = by_period("year", "date")
-        self._table = MergedTable(spark, root, self._SCHEMA, layout, self._resolve)
+        keys, by_year = ("symbol", "date"), Period("year", "date")
+        self._table = MergedTable(spark, root, self._SCHEMA, keys, self._resolve, by_year)
 
     def read(self) -> DataFrame:
         """The stored bars, with the first and the last run that delivered each."""
@@ -90,17 +121,6 @@ def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     return [updates.where(~earlier & by_now) for earlier, by_now in pairwise(cuts)]
 
 
-def with_outcome(merged: DataFrame, original: DataFrame) -> DataFrame:
-    """Add ``outcome``: whether a bar is inserted, updated or unchanged against ``original``."""
-    before = original.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
-    outcome = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == F.struct(*BAR_VALUES), "unchanged")
-        .otherwise("updated")
-    )
-    return merged.join(before, list(BAR_KEY), "left").withColumn("outcome", outcome).drop("before")
-
-
 def trim_to_window(price_bars: DataFrame, path: str, window: int = 100) -> list[DataFrame]:
     """Store each symbol's latest bars in ``<path>/serving`` and the rest in ``<path>/history``.
 

@@ -2,9 +2,11 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from quotemill.loads.archive import document_archive
 from quotemill.loads.quarantine import type_entries
 from quotemill.loads.star import StarLoad, export_tables
 from quotemill.operators.reports import STANDING_REPORTS
-from quotemill.operators.responses import document_entries
-from quotemill.operators.runs import company_documents, of_run, row_counts
-from quotemill.operators.star import Star, flat_view
+from quotemill.operators.responses import document_bars, document_entries, newest_documents
+from quotemill.operators.runs import of_run, row_counts
+from quotemill.operators.star import Star, flat_view, registered
 from quotemill.session import run_together
 from quotemill.sources.outputs import write_csv, write_parquet
-from quotemill.sources.scratch import checkpoint
+from quotemill.sources.scratch import written
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,16 +49,19 @@ class Destinations:
 
 @dataclass(frozen=True)
 class Run:
-    """One nightly run and the registry it is loaded against; ``responses`` may hold other runs."""
+    """One nightly run and the companies it is loaded for; ``responses`` may hold other runs."""
 
     run_date: date
     responses: DataFrame
-    companies: DataFrame
-    sectors: DataFrame
+    dim_company: DataFrame
 
     def documents(self) -> DataFrame:
-        """The documents that this run loads."""
-        return company_documents(of_run(self.responses, self.run_date), self.companies)
+        """Each company's newest document of this run. Companies that failed simply have none."""
+        return registered(newest_documents(of_run(self.responses, self.run_date)), self.dim_company)
+
+    def bars(self) -> DataFrame:
+        """The bars of those documents, parsed once into the shared folder."""
+        return written(document_bars(self.documents().select("symbol", "body")))
 
     def load(self, bars: DataFrame, warehouse: Warehouse) -> StarLoad:
         """The load that makes this run's bars the content of the warehouse.
@@ -66,58 +71,62 @@ class Run:
         if bars.isEmpty():
             raise EmptyRunError(f"the run of {self.run_date} gave no bars")
         measured = bars.withColumns(daily_measures())
-        return StarLoad(
-            warehouse, measured, self.companies, self.sectors, self._load_id(), self.run_date
-        )
+        return StarLoad(warehouse, measured, self.dim_company, self._load_id, self.run_date)
 
+    @cached_property
     def _load_id(self) -> str:
         """A fingerprint of the inputs, which is cheap because an id stands for its response.
 
         A restart thus finds its staged tables, while late answers or a changed registry start a
         new load instead of mixing with the old one.
         """
-        inputs = [
-            of_run(self.responses, self.run_date).select("response_id"),
-            self.companies,
-            self.sectors,
-        ]
-        hashes = [rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in inputs]
-        total = reduce(DataFrame.union, hashes).agg(F.sum(F.col("hash").cast("decimal(28,0)")))
-        return f"{self.run_date}-{hashlib.sha256(str(total.first()[0]).encode()).hexdigest()[:16]}"
+        answers = of_run(self.responses, self.run_date).select(F.xxhash64("response_id"))
+        hashes = answers.union(self.dim_company.select(F.xxhash64("*"))).toDF("hash")
+        total = hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0]
+        return f"{self.run_date}-{hashlib.sha256(str(total).encode()).hexdigest()[:16]}"
 
 
-@dataclass(frozen=True)
-class Refreshed:
+class Refreshed(NamedTuple):
     """What a refresh published, and how many rows reached each stage."""
 
     star: Star
     row_counts: dict[str, int]
 
 
+class RunOutcome(NamedTuple):
+    """What a run gave, and what the warehouse served after it."""
+
+    run_date: date
+    n_symbols: int
+    n_bars: int
+    published: bool
+    served_run_date: date | None
+    served_bars: int | None
+
+
 def refresh(run: Run, to: Destinations) -> Refreshed:
     """Rebuild the warehouse and everything that is served from it out of one run.
 
     After a failure at any point, call it again with the same arguments.
     """
     spark = run.responses.sparkSession
-    documents = checkpoint(run.documents())
-    document_archive(spark, to.archive).merge(documents)
+    archive = document_archive(spark, to.archive)
+    documents = archive.scan(archive.merge_resolved(run.documents()))
 
     entries = document_entries(documents.select("response_id", "symbol", "body"))
     bars, rejected = type_entries(entries, f"{to.entries}/{run.run_date}")
     star = run.load(bars, Warehouse(spark, to.warehouse)).publish()
 
-    flat = flat_view(star.joined())
-    stages = {"documents": documents, "quarantined": rejected, **star.tables(), "flat_view": flat}
-    *_, counts = run_together(
+    ingested, exported, n_flat_rows, _ = run_together(
         spark,
-        partial(write_reports, star, to.reports),
+        row_counts({"documents": documents, "quarantined": rejected}).collect,
         partial(export_tables, star, to.exports),
-        partial(write_csv, flat, f"{to.exports}/flat_view"),
-        row_counts(stages).collect,
+        partial(write_csv, flat_view(star.joined()), f"{to.exports}/flat_view"),
+        partial(write_reports, star, to.reports),
     )
-    log.info("published the run of %s with rows %s", run.run_date, dict(counts))
-    return Refreshed(star, dict(counts))
+    counts = {**dict(ingested), **exported, "flat_view": n_flat_rows}
+    log.info("published the run of %s with rows %s", run.run_date, counts)
+    return Refreshed(star, counts)
 
 
 def write_reports(star: Star, reports_dir: str) -> None:
@@ -129,3 +138,32 @@ def write_reports(star: Star, reports_dir: str) -> None:
         write_parquet(rows, f"{reports_dir}/{report.__name__}")
 
     run_together(facts.sparkSession, *(partial(write, report) for report in STANDING_REPORTS))
+
+
+def load_in_order(runs: Sequence[Run], warehouse: Warehouse) -> list[RunOutcome]:
+    """Publish the star of each run in turn. A run without bars is reported and passed over.
+
+    Staged tables are out of readers' sight, so the runs are prepared side by side.
+    """
+    prepared = run_together(warehouse.spark, *(partial(_prepare, run, warehouse) for run in runs))
+    outcomes = []
+    for run, (n_symbols, n_bars, load) in zip(runs, prepared):
+        if load:
+            load.publish()
+        else:
+            log.warning("the run of %s gave no bars; the warehouse stays as it is", run.run_date)
+        served_bars = warehouse.read().fact_stock_prices.count() if warehouse.load_id() else None
+        served = warehouse.run_date(), served_bars
+        outcomes.append(RunOutcome(run.run_date, n_symbols, n_bars, load is not None, *served))
+    return outcomes
+
+
+def _prepare(run: Run, warehouse: Warehouse) -> tuple[int, int, StarLoad | None]:
+    """A run's numbers of symbols and bars, and its staged load if it has any."""
+    bars = run.bars()
+    n_symbols, n_bars = bars.agg(F.count_distinct("symbol"), F.count("*")).first()
+    if n_bars == 0:
+        return 0, 0, None
+    load = run.load(bars, warehouse)
+    load.stage()
+    return n_symbols, n_bars, load

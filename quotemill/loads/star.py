@@ -32,26 +32,29 @@ class StarLoad:
 
     warehouse: Warehouse
     bars: DataFrame
-    companies: DataFrame
-    sectors: DataFrame
+    dim_company: DataFrame
     load_id: str = field(default_factory=unique_name)
     run_date: date | None = None
 
     def stage_companies(self) -> DataFrame:
         """Store the company dimension out of readers' sight."""
-        build = partial(star.dim_company, self.companies, self.sectors)
-        return self.warehouse.stage(self.load_id, "dim_company", build)
+        return self.warehouse.stage(self.load_id, "dim_company", self.dim_company)
 
     def stage_dates(self) -> DataFrame:
         """Store the date dimension out of readers' sight."""
-        return self.warehouse.stage(self.load_id, "dim_date", partial(star.dim_date, self.bars))
+        return self.warehouse.stage(self.load_id, "dim_date", star.dim_date(self.bars))
+
+    def stage(self) -> None:
+        """Store whichever of the three tables are lacking out of readers' sight."""
+        if not self.warehouse.is_staged(self.load_id):
+            dimensions = run_together(self.warehouse.spark, self.stage_companies, self.stage_dates)
+            facts = star.fact_stock_prices(self.bars, *dimensions)
+            self.warehouse.stage(self.load_id, "fact_stock_prices", facts)
 
     def publish(self) -> star.Star:
         """Stage whatever is lacking, switch readers to the three tables, and return them."""
         if self.warehouse.load_id() != self.load_id:
-            dimensions = run_together(self.warehouse.spark, self.stage_companies, self.stage_dates)
-            build = partial(star.fact_stock_prices, self.bars, *dimensions)
-            self.warehouse.stage(self.load_id, "fact_stock_prices", build)
+            self.stage()
             self.warehouse.publish(self.load_id, self.run_date)
         return self.warehouse.read()
 
@@ -62,7 +65,7 @@ def append_new_dates(warehouse: Warehouse, updates: DataFrame) -> int:
     Dates and facts become visible in one commit, so a rerun after any stop adds nothing twice.
     Returns the greatest ``date_id`` from before the call.
     """
-    stored = warehouse.read()
+    base_id, stored = warehouse.load_id(), warehouse.read()
     last_id, last_date = stored.dim_date.agg(F.count("*"), F.max("full_date")).first()
     later = updates.where(F.col("trade_date") > last_date) if last_date else updates
     bars = (
@@ -71,11 +74,11 @@ def append_new_dates(warehouse: Warehouse, updates: DataFrame) -> int:
         .withColumns(daily_measures())
     )
     load_id = unique_name()
-    dates = warehouse.stage(load_id, "dim_date", partial(star.dim_date, bars, after_id=last_id))
+    dates = warehouse.stage(load_id, "dim_date", star.dim_date(bars, after_id=last_id))
     if not dates.isEmpty():
-        build = partial(star.fact_stock_prices, bars, stored.dim_company, dates)
-        warehouse.stage(load_id, "fact_stock_prices", build)
-        warehouse.extend(load_id, ["dim_date", "fact_stock_prices"])
+        facts = star.fact_stock_prices(bars, stored.dim_company, dates)
+        warehouse.stage(load_id, "fact_stock_prices", facts)
+        warehouse.extend(base_id, load_id, ["dim_date", "fact_stock_prices"])
     return last_id
 
 
@@ -84,10 +87,10 @@ def in_export_order(table: str, rows: DataFrame) -> DataFrame:
     return rows.orderBy(*(F.asc_nulls_last(name) for name in _EXPORT_ORDER[table]))
 
 
-def export_tables(tables: star.Star, export_dir: str) -> None:
-    """Replace the CSV exports ``<export_dir>/<table>`` of the fact and both dimensions."""
-    writes = [
-        partial(write_csv, in_export_order(name, rows), f"{export_dir}/{name}")
+def export_tables(tables: star.Star, export_dir: str) -> dict[str, int]:
+    """Replace the CSV exports ``<export_dir>/<table>``, and return their numbers of rows."""
+    writes = {
+        name: partial(write_csv, in_export_order(name, rows), f"{export_dir}/{name}")
         for name, rows in tables.tables().items()
-    ]
-    run_together(tables.dim_company.sparkSession, *writes)
+    }
+    return dict(zip(writes, run_together(tables.dim_company.sparkSession, *writes.values())))

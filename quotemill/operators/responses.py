@@ -15,7 +15,7 @@ from quotemill.functions import documents as json
 from quotemill.functions.dates import seconds
 from quotemill.functions.parsing import parse_date, parse_price, parse_volume
 from quotemill.operators.groups import newest
-from quotemill.operators.ordering import number_within
+from quotemill.operators.ordering import OrderedGroups, number_within
 from quotemill.schemas import BAR_VALUES, PRICES, RESPONSE_ORDER
 
 VALUE_TEXTS = tuple(f"{name}_text" for name in BAR_VALUES)
@@ -126,6 +126,30 @@ def refetch_worklist(responses: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def retry_matches(outcomes: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """Each throttle notice with the success that it was ``recovered_by``, and ``wait_seconds``.
+
+    ``outcomes`` holds every accepted and throttled response once. Rather than pair them all up,
+    this walks back through each symbol's run, carrying the nearest success. Within one instant
+    notices come first, so that a simultaneous success does not count.
+    """
+    is_success = F.col("status") == json.ACCEPTED
+    walked = OrderedGroups(outcomes, ["run_date", "symbol"]).scan(
+        outcomes,
+        [F.desc("fetched_at"), is_success, F.desc("response_id")],
+        preceding={"success": F.when(is_success, F.struct(*RESPONSE_ORDER))},
+    )
+    wait = F.col("success.fetched_at") - F.col("fetched_at")
+    in_time = wait <= seconds(max_wait_seconds)
+    return walked.where(~is_success).select(
+        "run_date",
+        "response_id",
+        "symbol",
+        F.when(in_time, F.col("success.response_id")).alias("recovered_by"),
+        F.when(in_time, wait.cast("bigint")).alias("wait_seconds"),
+    )
+
+
 # The expressions below take long to build from Python, and streams need them for every batch.
 
 

@@ -38,7 +38,7 @@ def upsert_bar_updates(
     stored = history.BarHistory(spark, f"{output_folder(spark, output_dir)}/bar_history")
     stored.start_from(price_bars)
     stored.upsert(*history.arrival_batches(updates, batches))
-    return history.with_outcome(stored.read(), price_bars).drop("fetched_at", "entry_id")
+    return stored.outcomes()
 
 
 def backfill_missing_bars(

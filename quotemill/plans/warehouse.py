@@ -1,8 +1,5 @@
 """Building, loading, refreshing and exporting the star."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import suppress
 from datetime import date
 from functools import reduce
 
@@ -10,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.loads import star as star_loads
-from quotemill.loads.refresh import Destinations, EmptyRunError, Run, refresh
+from quotemill.loads.refresh import Destinations, Run, load_in_order, refresh
 from quotemill.operators import runs, star
-from quotemill.operators.responses import document_bars
 from quotemill.schemas import BAR_VALUES, EXPORTS, MEASURES, STAR_TABLES
-from quotemill.session import small_table
+from quotemill.session import run_together, small_table
 from quotemill.sources.outputs import read_csv, write_csv
-from quotemill.sources.scratch import output_folder, written
+from quotemill.sources.scratch import output_folder
 from quotemill.sources.tables import read_bars, read_table, read_tables
 from quotemill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-_RUN_INPUTS = ("responses", "companies", "sectors")
+_RUN_OUTCOMES = (
+    "run_date DATE, n_symbols BIGINT, n_bars BIGINT, published BOOLEAN, served_run_date DATE, "
+    "served_bars BIGINT"
+)
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +49,9 @@ def refresh_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Turn a run, by default the latest, into archive, star, reports and exports; return facts."""
-    inputs = read_tables(spark, data_dir, *_RUN_INPUTS)
-    run = Run(run_date or inputs[0].agg(F.max("run_date")).first()[0], *inputs)
+    responses = read_table(spark, data_dir, "responses")
+    run_date = run_date or responses.agg(F.max("run_date")).first()[0]
+    run = Run(run_date, responses, dim_company(spark, data_dir))
     return refresh(run, Destinations.under(output_folder(spark, output_dir))).star.fact_stock_prices
 
 
@@ -61,46 +59,32 @@ def refresh_empty_guard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all runs in order, keeping the last good warehouse whenever one has no bars."""
-    warehouse, outcomes = _warehouse(spark, output_dir), []
-    for run, bars in _runs_with_bars(spark, data_dir):
-        n_symbols, n_bars = bars.agg(F.count_distinct("symbol"), F.count("*")).first()
-        try:
-            run.load(bars, warehouse).publish()
-        except EmptyRunError as error:
-            log.warning("%s; the warehouse stays as it is", error)
-        served_run = warehouse.run_date()
-        served_bars = warehouse.read().fact_stock_prices.count() if served_run else None
-        published = served_run == run.run_date
-        outcomes.append((run.run_date, n_symbols, n_bars, published, served_run, served_bars))
-    return small_table(
-        spark,
-        outcomes,
-        "run_date DATE, n_symbols BIGINT, n_bars BIGINT, published BOOLEAN, "
-        "served_run_date DATE, served_bars BIGINT",
-    )
+    outcomes = load_in_order(_runs(spark, data_dir), _warehouse(spark, output_dir))
+    return small_table(spark, outcomes, _RUN_OUTCOMES)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: show what readers see while the latest load is stopped, and after it.
 
     The rehearsal has a warehouse of its own, which starts out with the run before the latest.
+    Every step opens it anew, and so knows only what is stored.
     """
-    warehouse, recent = _warehouse(spark, None), _runs_with_bars(spark, data_dir, last=2)
-
-    def loads(chosen: list[tuple[Run, DataFrame]]) -> Iterator[star_loads.StarLoad]:
-        for run, bars in chosen:
-            with suppress(EmptyRunError):
-                yield run.load(bars, warehouse)
-
-    for earlier in loads(recent[:-1]):
-        earlier.publish()
-    for interrupted in loads(recent[-1:]):
-        interrupted.stage_dates()
-    stopped = _served_symbols(warehouse, "stopped")
-    for restarted in loads(recent[-1:]):
+    folder, recent = output_folder(spark, None), _runs(spark, data_dir)[-2:]
+    parsed = list(zip(recent, run_together(spark, *(run.bars for run in recent))))
+    earlier, latest = (
+        [(run, bars) for run, bars in part if not bars.isEmpty()]
+        for part in (parsed[:-1], parsed[-1:])
+    )
+
+    for run, bars in earlier:
+        run.load(bars, _warehouse(spark, folder)).publish()
+    for run, bars in latest:
+        run.load(bars, _warehouse(spark, folder)).stage_dates()
+    stopped = _served_symbols(_warehouse(spark, folder), "stopped")
+    for run, bars in latest:
         for _ in ("restart", "rerun"):
-            restarted.publish()
-    return stopped.unionByName(_served_symbols(warehouse, "restarted"))
+            run.load(bars, _warehouse(spark, folder)).publish()
+    return stopped.unionByName(_served_symbols(_warehouse(spark, folder), "restarted"))
 
 
 def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +96,9 @@ def load_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "quotemill"
 ) -> DataFrame:
     """Store the star as named tables, reload it to prove that loads replace, and describe it."""
-    warehouse = _warehouse(spark, output_dir)
+    warehouse, companies = _warehouse(spark, output_dir), dim_company(spark, data_dir)
     for _ in ("load", "reload"):
-        _history_load(spark, data_dir, warehouse).publish()
+        star_loads.StarLoad(warehouse, read_bars(spark, data_dir), companies).publish()
         warehouse.register(database)
     described = [_describe(name, spark.table(f"{database}.{name}")) for name in STAR_TABLES]
     return reduce(DataFrame.unionByName, described)
@@ -160,30 +144,21 @@ def export_flat_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_csv(spark, path, EXPORTS["flat_view"])
 
 
-def _runs_with_bars(
-    spark: SparkSession, data_dir: str, last: int | None = None
-) -> list[tuple[Run, DataFrame]]:
-    """All runs or the last few, oldest first, with their bars from one pass over the responses."""
-    responses, companies, sectors = read_tables(spark, data_dir, *_RUN_INPUTS)
-    dates = runs.run_dates(responses)[-last if last else 0 :]
-    documents = runs.company_documents(responses.where(F.col("run_date").isin(dates)), companies)
-    bars = written(document_bars(documents.select("run_date", "symbol", "body")))
-    return [(Run(day, responses, companies, sectors), runs.of_run(bars, day)) for day in dates]
+def _runs(spark: SparkSession, data_dir: str) -> list[Run]:
+    """All runs, oldest first."""
+    responses, companies = read_table(spark, data_dir, "responses"), dim_company(spark, data_dir)
+    return [Run(run_date, responses, companies) for run_date in runs.run_dates(responses)]
 
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, Destinations.under(output_folder(spark, output_dir)).warehouse)
 
 
-def _history_load(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> star_loads.StarLoad:
-    registry = read_tables(spark, data_dir, "companies", "sectors")
-    return star_loads.StarLoad(warehouse, read_bars(spark, data_dir), *registry)
-
-
 def _loaded_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     warehouse = _warehouse(spark, output_dir)
     if warehouse.load_id() is None:
-        _history_load(spark, data_dir, warehouse).publish()
+        bars, companies = read_bars(spark, data_dir), dim_company(spark, data_dir)
+        star_loads.StarLoad(warehouse, bars, companies).publish()
     return warehouse
 
 

@@ -5,7 +5,9 @@ There is deliberately no delete: the library leaves superseded output in place.
 
 import json
 import posixpath
+import re
 from datetime import datetime, timezone
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,12 +18,16 @@ def unique_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
+def as_pattern(path: str) -> str:
+    """A file pattern that matches exactly ``path``."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path_class = self._hadoop.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(path)
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._system.makeQualified(root).toString()
@@ -30,12 +36,16 @@ class Folder:
         """Whether a file or folder lies at the relative path ``name``."""
         return self._system.exists(self._at(name))
 
-    def names(self, subfolder: str = ".") -> list[str]:
-        """The sorted names in a subfolder; none if it is missing."""
-        if not self.exists(subfolder):
-            return []
-        children = self._system.listStatus(self._at(subfolder))
-        return sorted(child.getPath().getName() for child in children)
+    def is_empty(self, name: str) -> bool:
+        """Whether ``name`` is a folder with nothing in it."""
+        return not self._system.listStatusIterator(self._at(name)).hasNext()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a pattern such as ``data/*/*.json``."""
+        found = self._system.globStatus(self._path_class(f"{as_pattern(self.path)}/{pattern}"))
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in found or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
@@ -66,25 +76,35 @@ class Folder:
 
 
 class CommitLog:
-    """Numbered JSON files in ``<root>/_commits``, of which the last tells readers what is current.
+    """Numbered JSON files in a folder's ``_commits``, of which the last says what is current.
 
     Data is written to new folders first and becomes visible in one step, when an entry names it.
     A log has one writer at a time and any number of readers.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._folder = Folder(spark, f"{root}/_commits")
-
-    def latest(self) -> dict | None:
-        """The newest entry, or None before the first commit."""
-        entries = self._entries()
-        return json.loads(self._folder.read_text(entries[-1])) if entries else None
-
-    def commit(self, entry: dict) -> None:
-        """Make ``entry`` the newest."""
-        entries = self._entries()
-        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
-        self._folder.write_text(f"{number:012d}.json", json.dumps(entry, indent=1))
-
-    def _entries(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        entries = folder.matching("_commits/*.json")
+        self._known_version = int(PurePosixPath(entries[-1]).stem) if entries else 0
+
+    def latest(self) -> dict:
+        """The newest entry with its ``version``; before the first commit, only a version of 0."""
+        version = self._known_version
+        while self._folder.exists(self._name(version + 1)):
+            version += 1
+        self._known_version = version
+        if version == 0:
+            return {"version": 0}
+        return json.loads(self._folder.read_text(self._name(version)))
+
+    def commit(self, base: dict, **changes) -> None:
+        """Follow the entry ``base`` with a changed copy.
+
+        Raises ``FileExistsError`` if another writer got there first, rather than undo its work.
+        """
+        entry = base | changes | {"version": base["version"] + 1}
+        self._folder.write_text(self._name(entry["version"]), json.dumps(entry, indent=1))
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"_commits/{version:012d}.json"

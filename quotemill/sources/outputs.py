@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -50,10 +50,13 @@ def write_divided(
     return [spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name in names]
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV export at ``path``. Its files, taken in name order, keep the row order."""
+def write_csv(rows: DataFrame, path: str) -> int:
+    """Replace the CSV export at ``path`` and count its rows, whose order the file names keep."""
+    counter = Observation()
+    counted = rows.observe(counter, F.count(F.lit(1)).alias("n_rows"))
     with _replacement(rows.sparkSession, path) as draft:
-        rows.write.options(**_CSV_OPTIONS, emptyValue="").csv(draft)
+        counted.write.options(**_CSV_OPTIONS, emptyValue="").csv(draft)
+    return counter.get["n_rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -76,6 +79,8 @@ def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
     """
     parent_path, name = posixpath.split(path.rstrip("/"))
     parent, version = Folder(spark, parent_path or "."), f"{name}-{unique_name()}"
+    if parent.exists(name) and not parent.exists(f"{name}/_SUCCESS") and not parent.is_empty(name):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
     yield f"{parent.path}/_{version}"
     if parent.exists(name):
         parent.move(name, f"_superseded/{version}")

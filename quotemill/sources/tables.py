@@ -1,11 +1,10 @@
 """The input tables: ``<name>.parquet`` in one folder, each a file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.measures import daily_measures
 from quotemill.schemas import INPUT_TABLES
+from quotemill.sources.files import Folder, as_pattern
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,10 +35,12 @@ def stream_table(
 
     ``files_per_batch`` divides a long backlog, so that a stop loses only one batch of work.
     """
-    # The file source takes a plain path for a folder; written as a pattern it can be a file too.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
+    # The file source takes a plain path for a folder. Written as a pattern it can be a file too,
+    # but then Spark would wait in silence for a misspelt one.
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {name}.parquet")
     return (
         spark.readStream.schema(INPUT_TABLES[name])
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder}/{{{name}.parquet}}")
+        .parquet(f"{as_pattern(data_dir)}/{{{name}.parquet}}")
     )

@@ -5,7 +5,7 @@ dimensions. A load stages its tables under ``loads/<load id>``, out of sight, an
 switches readers to all of them.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._log = CommitLog(spark, root)
+        self._log = CommitLog(self._folder)
 
     def load_id(self) -> str | None:
         """The id of the load that readers see; None while nothing is published."""
-        return (self._log.latest() or {}).get("load_id")
+        return self._log.latest().get("load_id")
 
     def run_date(self) -> date | None:
         """The nightly run that readers see, if the published load came from one."""
-        text = (self._log.latest() or {}).get("run_date")
+        text = self._log.latest().get("run_date")
         return date.fromisoformat(text) if text else None
 
     def read(self) -> Star:
@@ -37,37 +37,49 @@ class Warehouse:
         folders = self._published()["tables"]
         return Star(**{table: self._scan(table, folders[table]) for table in STAR_TABLES})
 
-    def stage(self, load_id: str, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, load_id: str, table: str, rows: DataFrame) -> DataFrame:
         """Store one table of a load, unless an earlier attempt completed it, and return it."""
         folder = self._staged(load_id, table)
         if folder is None:
             folder = f"loads/{load_id}/{table}/{unique_name()}"
-            build().write.parquet(f"{self._folder.path}/{folder}")
+            rows.write.parquet(f"{self._folder.path}/{folder}")
             self._folder.write_text(f"loads/{load_id}/{table}.done", folder)
         return self._scan(table, [folder])
 
+    def is_staged(self, load_id: str) -> bool:
+        """Whether all three tables of a load are complete."""
+        return all(self._staged(load_id, table) for table in STAR_TABLES)
+
     def publish(self, load_id: str, run_date: date | None = None) -> None:
         """Replace everything that readers see by a load whose three tables are staged."""
         tables = self._require_staged(load_id, STAR_TABLES)
-        self._log.commit(
-            {"load_id": load_id, "run_date": run_date and run_date.isoformat(), "tables": tables}
-        )
-
-    def extend(self, load_id: str, tables: Iterable[str]) -> None:
-        """Add the staged rows of some tables to those that readers see."""
-        entry = self._published()
-        for table, folders in self._require_staged(load_id, tables).items():
-            entry["tables"][table] += folders
-        self._log.commit({**entry, "load_id": load_id})
+        run = run_date and run_date.isoformat()
+        self._log.commit(self._log.latest(), load_id=load_id, run_date=run, tables=tables)
+
+    def extend(self, base_id: str, load_id: str, tables: Iterable[str]) -> None:
+        """Add the staged rows of some tables to the load ``base_id``, whose keys they continue."""
+        base = self._published()
+        if base["load_id"] != base_id:
+            raise RuntimeError(f"load {base_id} was replaced while it was being extended")
+        staged = self._require_staged(load_id, tables)
+        extended = {name: found + staged.get(name, []) for name, found in base["tables"].items()}
+        self._log.commit(base, load_id=load_id, tables=extended)
+
+    def superseded(self) -> list[str]:
+        """The folders that the published load does not need. Ask while no load is unfinished."""
+        tables = self._published()["tables"].values()
+        needed = {folder.split("/")[1] for folders in tables for folder in folders}
+        found = (name.split("/")[1] for name in self._folder.matching("loads/*"))
+        return [f"{self._folder.path}/loads/{load}" for load in found if load not in needed]
 
     def register(self, database: str) -> None:
         """Make the published tables readable as ``<database>.<table>`` in Spark's catalog.
 
         A catalog changes one table at a time, so call this while no SQL user is starting a join.
         """
+        root = _quoted(self._folder.path)
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {_quoted(self._folder.path)}",
-            {"name": database},
+            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {root}", {"name": database}
         )
         for table, folders in self._published()["tables"].items():
             name = {"name": f"{database}.{table}"}
@@ -79,7 +91,7 @@ class Warehouse:
 
     def _published(self) -> dict:
         entry = self._log.latest()
-        if entry is None:
+        if entry["version"] == 0:
             raise FileNotFoundError(f"no load has been published in {self._folder.path}")
         return entry
 

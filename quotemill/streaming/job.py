@@ -1,16 +1,22 @@
 """What all streaming jobs share.
 
-The feeds repeat rows and deliver corrections months late, and none may be dropped. That rules
-out watermarks, and without them Spark's state store would have to hold the whole feed for ever.
-So the state of these jobs lies in partitioned tables, of which a micro-batch opens only the
-partitions that its rows fall into.
+The feeds repeat rows and deliver corrections months late, and none may be dropped, which rules
+out watermarks. Spark's state store is therefore used only for state of a fixed size per bar. Jobs
+that must remember every id keep it in tables divided by time, of which a micro-batch opens only
+the periods that its rows fall into.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.operators.groups import newest
+from quotemill.sources.incremental import MergedTable, Period
+
 
 class StreamJob(ABC):
     """A result that is kept current from a feed, with its tables and progress under ``root``."""
@@ -18,25 +24,51 @@ class StreamJob(ABC):
     def __init__(self, root: str):
         self._progress_dir = f"{root}/progress"
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        """The streaming part of the work. An aggregate passes on the groups that changed."""
+        return feed
+
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Fold one micro-batch into the stored tables.
+    def store(self, batch: DataFrame) -> None:
+        """Fold one transformed micro-batch into the stored tables.
 
-        After a stop Spark delivers the unfinished batch again, so applying a batch twice, even
-        in part, must equal applying it once.
+        After a stop Spark delivers the unfinished batch again, so storing a batch twice, even in
+        part, must equal storing it once.
         """
 
     @abstractmethod
     def current(self) -> DataFrame:
-        """The result over everything applied so far."""
+        """The result over everything stored so far."""
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Follow ``feed`` from where the last query stopped, with a trigger of ``writeStream``."""
-        writer = feed.writeStream.option("checkpointLocation", self._progress_dir)
-        writer = writer.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = (
+            self.transform(feed)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", self._progress_dir)
+            .foreachBatch(lambda batch, _: self.store(batch))
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(feed, availableNow=True).awaitTermination()
         return self.current()
+
+
+class Summaries:
+    """Stored figures that are derived from another table, and derived anew when that changes."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], period: Period
+    ):
+        resolve = partial(newest, keys=keys, order=["as_of"])
+        self._table = MergedTable(spark, root, f"{schema}, as_of BIGINT", keys, resolve, period)
+
+    def renew(self, rows: DataFrame, as_of: int) -> None:
+        """Replace the figures of some keys by ``rows``, derived from version ``as_of``."""
+        self._table.merge_resolved(rows.withColumn("as_of", F.lit(as_of)))
+
+    def read(self) -> DataFrame:
+        """The newest figures of every key."""
+        return self._table.read().drop("as_of")

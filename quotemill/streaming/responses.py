@@ -1,17 +1,20 @@
 """Streaming jobs on the quote service's responses, as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import floor_to_minutes, seconds
+from quotemill.functions.dates import floor_to_minutes
 from quotemill.functions.documents import ACCEPTED, THROTTLED
 from quotemill.operators import responses
 from quotemill.operators.groups import newest, without_repeats
-from quotemill.operators.ordering import OrderedGroups
 from quotemill.schemas import BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER
-from quotemill.sources.partitioned import Layout, MergedTable, PartitionedTable, by_hash, by_period
-from quotemill.sources.scratch import persisted
-from quotemill.streaming.job import StreamJob
+from quotemill.session import run_together
+from quotemill.sources.incremental import AppendTable, MergedTable, Period
+from quotemill.streaming.job import StreamJob, Summaries
+
+_BY_RUN = Period("day", "run_date")
 
 
 class IngestedBars(StreamJob):
@@ -22,20 +25,23 @@ class IngestedBars(StreamJob):
     )
     _REFUSED = f"{INPUT_TABLES['responses']}, status STRING"
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        by_symbol, by_run = by_hash("symbol", buckets), by_period("day", "run_date")
-        self._bars = MergedTable(spark, f"{root}/bars", self._BARS, by_symbol, self._resolve)
-        self._refused = PartitionedTable(spark, f"{root}/refused", self._REFUSED, by_run)
+        self._bars = MergedTable(spark, f"{root}/bars", self._BARS, ["symbol"], self._resolve)
+        self._refused = AppendTable(spark, f"{root}/refused", self._REFUSED, _BY_RUN)
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return responses.with_status(feed)
 
-    def apply(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame) -> None:
         is_accepted = F.col("status") == ACCEPTED
-        with persisted(responses.with_status(batch)) as screened:
-            refused = without_repeats(screened.where(~is_accepted))
-            self._refused.insert_missing(refused, ["response_id"])
-            documents = responses.with_any_bar(screened.where(is_accepted))
-            latest = newest(documents, ["symbol"], RESPONSE_ORDER)
-            self._bars.merge(responses.document_bars(latest))
+        latest = newest(responses.with_any_bar(batch.where(is_accepted)), ["symbol"], RESPONSE_ORDER)
+        refused = without_repeats(batch.where(~is_accepted))
+        run_together(
+            batch.sparkSession,
+            partial(self._bars.merge_resolved, responses.document_bars(latest)),
+            partial(self._refused.insert_missing, refused, ["response_id"]),
+        )
 
     def current(self) -> DataFrame:
         return self._bars.read().drop("fetched_at")
@@ -55,22 +61,26 @@ class IngestedBars(StreamJob):
 class FetchHealth(StreamJob):
     """Exact numbers of responses and symbols per status and ten minutes of fetching."""
 
+    _SEEN = "window_start TIMESTAMP_NTZ, response_id BIGINT, status STRING, symbol STRING"
     _COUNTS = "window_start TIMESTAMP_NTZ, status STRING, n_responses BIGINT, n_symbols BIGINT"
+    _GROUP = ("window_start", "status")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        self._outcomes = _outcome_table(spark, root, by_period("day", "fetched_at"))
-        layout = by_period("day", "window_start")
-        self._counts = PartitionedTable(spark, f"{root}/counts", self._COUNTS, layout)
-
-    def apply(self, batch: DataFrame) -> None:
-        days = self._outcomes.merge(responses.with_status(batch))
-        counts = (
-            self._outcomes.read(days)
-            .groupBy(floor_to_minutes(F.col("fetched_at"), 10).alias("window_start"), "status")
-            .agg(F.count("*").alias("n_responses"), F.count_distinct("symbol").alias("n_symbols"))
+        key, by_day = ("window_start", "response_id"), Period("day", "window_start")
+        self._seen = MergedTable(spark, f"{root}/seen", self._SEEN, key, without_repeats, by_day)
+        self._counts = Summaries(spark, f"{root}/counts", self._COUNTS, self._GROUP, by_day)
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        window_start = floor_to_minutes(F.col("fetched_at"), 10).alias("window_start")
+        return responses.with_status(feed).select(window_start, "response_id", "status", "symbol")
+
+    def store(self, batch: DataFrame) -> None:
+        touched = self._seen.touched_groups(self._seen.merge(batch), self._GROUP)
+        counts = touched.groupBy(*self._GROUP).agg(
+            F.count("*").alias("n_responses"), F.count_distinct("symbol").alias("n_symbols")
         )
-        self._counts.replace(counts, days)
+        self._counts.renew(counts, as_of=self._seen.version())
 
     def current(self) -> DataFrame:
         return self._counts.read()
@@ -79,49 +89,28 @@ class FetchHealth(StreamJob):
 class RetryMatches(StreamJob):
     """Every throttle notice, with the first success of its symbol and run that soon followed."""
 
+    _SEEN = (
+        "run_date DATE, response_id BIGINT, symbol STRING, fetched_at TIMESTAMP_NTZ, status STRING"
+    )
     _MATCHES = (
-        "response_id BIGINT, symbol STRING, recovered_by BIGINT, wait_seconds BIGINT, run_date DATE"
+        "run_date DATE, response_id BIGINT, symbol STRING, recovered_by BIGINT, wait_seconds BIGINT"
     )
 
     def __init__(self, spark: SparkSession, root: str, max_wait_seconds: int = 600):
         super().__init__(root)
         self._max_wait_seconds = max_wait_seconds
-        by_run = by_period("day", "run_date")
-        self._outcomes = _outcome_table(spark, root, by_run)
-        self._matches = PartitionedTable(spark, f"{root}/matches", self._MATCHES, by_run)
+        key = ("run_date", "response_id")
+        self._seen = MergedTable(spark, f"{root}/seen", self._SEEN, key, without_repeats, _BY_RUN)
+        self._matches = Summaries(spark, f"{root}/matches", self._MATCHES, key, _BY_RUN)
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        screened = responses.with_status(feed).drop("body")
+        return screened.where(F.col("status").isin(ACCEPTED, THROTTLED))
 
-    def apply(self, batch: DataFrame) -> None:
-        relevant = responses.with_status(batch).where(F.col("status").isin(ACCEPTED, THROTTLED))
-        runs = self._outcomes.merge(relevant)
-        self._matches.replace(self._match(self._outcomes.read(runs)), runs)
+    def store(self, batch: DataFrame) -> None:
+        touched = self._seen.touched_groups(self._seen.merge(batch), ["run_date", "symbol"])
+        matches = responses.retry_matches(touched, self._max_wait_seconds)
+        self._matches.renew(matches, as_of=self._seen.version())
 
     def current(self) -> DataFrame:
         return self._matches.read().drop("run_date")
-
-    def _match(self, outcomes: DataFrame) -> DataFrame:
-        """Walk back in time carrying the nearest success, rather than pair up all responses.
-
-        Within one instant notices come first, so that a simultaneous success does not count.
-        """
-        is_success = F.col("status") == ACCEPTED
-        walked = OrderedGroups(outcomes, ["run_date", "symbol"]).scan(
-            outcomes,
-            [F.desc("fetched_at"), is_success, F.desc("response_id")],
-            preceding={"success": F.when(is_success, F.struct(*RESPONSE_ORDER))},
-        )
-        wait = F.col("success.fetched_at") - F.col("fetched_at")
-        in_time = wait <= seconds(self._max_wait_seconds)
-        return walked.where(~is_success).withColumns(
-            {
-                "recovered_by": F.when(in_time, F.col("success.response_id")),
-                "wait_seconds": F.when(in_time, wait.cast("bigint")),
-            }
-        )
-
-
-def _outcome_table(spark: SparkSession, root: str, layout: Layout) -> MergedTable:
-    """Each response once, with its status and without its body."""
-    schema = (
-        "response_id BIGINT, run_date DATE, symbol STRING, fetched_at TIMESTAMP_NTZ, status STRING"
-    )
-    return MergedTable(spark, f"{root}/outcomes", schema, layout, without_repeats)

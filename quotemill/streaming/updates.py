@@ -1,5 +1,7 @@
 """Streaming jobs on the feed of bar updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from quotemill.operators.groups import newest, without_repeats
 from quotemill.operators.reports import monthly_means
 from quotemill.operators.star import with_sector
 from quotemill.operators.versions import BAR_KEY, newest_versions
-from quotemill.schemas import MEASURES_DDL, UPDATE_ORDER
-from quotemill.sources.partitioned import MergedTable, PartitionedTable, by_hash, by_period
-from quotemill.streaming.job import StreamJob
+from quotemill.schemas import MEASURES, MEASURES_DDL, UPDATE_ORDER
+from quotemill.sources.incremental import AppendTable, MergedTable, Period
+from quotemill.streaming.job import StreamJob, Summaries
+
+_BY_FETCH_DAY = Period("day", "fetched_at")
 
 
 class EnrichedUpdates(StreamJob):
@@ -30,17 +34,19 @@ class EnrichedUpdates(StreamJob):
         super().__init__(root)
         self._companies = companies.select("symbol", F.lit(True).alias("is_registered"))
         self._sectors = sectors
-        layout = by_period("day", "fetched_at")
-        self._updates = PartitionedTable(spark, f"{root}/updates", self._SCHEMA, layout)
+        self._updates = AppendTable(spark, f"{root}/updates", self._SCHEMA, _BY_FETCH_DAY)
 
-    def apply(self, batch: DataFrame) -> None:
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return _measured(feed, "close", *MEASURES)
+
+    def store(self, batch: DataFrame) -> None:
         looked_up = without_repeats(batch).join(self._companies, "symbol", "left")
         registration = {
             "is_registered": F.col("is_registered").isNotNull(),
             "sector": F.when(F.col("is_registered"), F.col("sector")),
         }
         enriched = with_sector(looked_up, self._sectors).withColumns(registration)
-        self._updates.insert_missing(enriched.withColumns(daily_measures()), ["update_id"])
+        self._updates.insert_missing(enriched, ["update_id"])
 
     def current(self) -> DataFrame:
         return self._updates.read().drop("fetched_at")
@@ -54,50 +60,59 @@ class LatestCloses(StreamJob):
         "update_id BIGINT"
     )
 
-    def __init__(self, spark: SparkSession, root: str, companies: DataFrame, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, companies: DataFrame):
         super().__init__(root)
         self._companies = companies.select("symbol", "company_name")
-        self._closes = MergedTable(
-            spark,
-            f"{root}/closes",
-            self._SCHEMA,
-            by_hash("symbol", buckets),
-            lambda closes: newest(closes, ["symbol"], ["latest_date", *UPDATE_ORDER]),
-        )
+        resolve = partial(newest, keys=["symbol"], order=["latest_date", *UPDATE_ORDER])
+        self._closes = MergedTable(spark, f"{root}/closes", self._SCHEMA, ["symbol"], resolve)
 
-    def apply(self, batch: DataFrame) -> None:
-        names = {"trade_date": "latest_date", "close": "latest_close"}
-        self._closes.merge(batch.where(F.col("close").isNotNull()).withColumnsRenamed(names))
+    def transform(self, feed: DataFrame) -> DataFrame:
+        closes = feed.select(*BAR_KEY, "close", *UPDATE_ORDER).where(F.col("close").isNotNull())
+        return closes.withColumnsRenamed({"trade_date": "latest_date", "close": "latest_close"})
+
+    def store(self, batch: DataFrame) -> None:
+        self._closes.merge(batch)
 
     def current(self) -> DataFrame:
         return self._companies.join(self._closes.read(), "symbol")
 
 
 class MonthlyReturns(StreamJob):
-    """Monthly means over the newest version of every bar; a batch renews the months it touches."""
+    """Monthly means over the newest version of every bar.
+
+    A batch renews the means of just those symbols and months for which it has a version.
+    """
 
     _BARS = (
-        "symbol STRING, trade_date DATE, close DOUBLE, daily_change_pct DOUBLE, "
+        "symbol STRING, trade_date DATE, month_start DATE, close DOUBLE, daily_change_pct DOUBLE, "
         "fetched_at TIMESTAMP_NTZ, update_id BIGINT"
     )
     _REPORT = (
-        "symbol STRING, year INT, month INT, n_days BIGINT, avg_daily_return_pct DOUBLE, "
-        "avg_close DOUBLE, month_start DATE"
+        "symbol STRING, month_start DATE, year INT, month INT, n_days BIGINT, "
+        "avg_daily_return_pct DOUBLE, avg_close DOUBLE"
     )
+    _GROUP = ("symbol", "month_start")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
+        by_trade, by_start = Period("month", "trade_date"), Period("month", "month_start")
         self._bars = MergedTable(
-            spark, f"{root}/bars", self._BARS, by_period("month", "trade_date"), newest_versions
+            spark, f"{root}/bars", self._BARS, BAR_KEY, newest_versions, by_trade
         )
-        layout = by_period("month", "month_start")
-        self._report = PartitionedTable(spark, f"{root}/report", self._REPORT, layout)
-
-    def apply(self, batch: DataFrame) -> None:
-        months = self._bars.merge(batch.withColumns(daily_measures()))
-        means = monthly_means(self._bars.read(months).withColumnRenamed("trade_date", "date"))
-        added = {"n_days": F.col("n_bars"), "month_start": F.make_date("year", "month", F.lit(1))}
-        self._report.replace(means.withColumns(added), months)
+        self._report = Summaries(spark, f"{root}/report", self._REPORT, self._GROUP, by_start)
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        versions = _measured(feed, "close", "daily_change_pct")
+        return versions.withColumn("month_start", F.trunc("trade_date", "month"))
+
+    def store(self, batch: DataFrame) -> None:
+        touched = self._bars.touched_groups(self._bars.merge(batch), self._GROUP)
+        means = (
+            monthly_means(touched.withColumnRenamed("trade_date", "date"))
+            .withColumnRenamed("n_bars", "n_days")
+            .withColumn("month_start", F.make_date("year", "month", F.lit(1)))
+        )
+        self._report.renew(means, as_of=self._bars.version())
 
     def current(self) -> DataFrame:
         return self._report.read().drop("month_start")
@@ -106,7 +121,8 @@ class MonthlyReturns(StreamJob):
 class MoveAlerts(StreamJob):
     """One alert per bar that moved ``threshold`` percent from its open, and where it stands now.
 
-    Quiet bars keep a row without an alert, because the version that raises one may come late.
+    The version that raises an alert may come late, so Spark's state follows quiet bars too. Only
+    raised alerts are stored, which keeps their table small.
     """
 
     _SCHEMA = (
@@ -118,27 +134,28 @@ class MoveAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, threshold: float = 5.0):
         super().__init__(root)
         self._threshold = threshold
-        layout = by_period("month", "trade_date")
-        self._alerts = MergedTable(spark, f"{root}/alerts", self._SCHEMA, layout, self._resolve)
+        self._alerts = MergedTable(spark, f"{root}/alerts", self._SCHEMA, BAR_KEY, self._per_bar)
 
-    def apply(self, batch: DataFrame) -> None:
+    def transform(self, feed: DataFrame) -> DataFrame:
         pct = F.col("daily_change_pct")
         alert = F.struct(F.col("fetched_at").alias("alert_at"), "update_id", pct.alias("alert_pct"))
-        versions = batch.withColumns(daily_measures()).select(
+        versions = feed.withColumns(daily_measures()).select(
             *BAR_KEY,
             F.when(F.abs(pct) >= self._threshold, alert).alias("alert"),
             F.struct(*UPDATE_ORDER, pct.alias("last_pct")).alias("newest"),
         )
-        self._alerts.merge(versions)
+        return self._per_bar(versions)
+
+    def store(self, batch: DataFrame) -> None:
+        self._alerts.merge_resolved(batch.where(F.col("alert").isNotNull()))
 
     def current(self) -> DataFrame:
-        raised = self._alerts.read().where(F.col("alert").isNotNull())
-        return raised.select(
+        return self._alerts.read().select(
             *BAR_KEY, "alert.update_id", "alert.alert_at", "alert.alert_pct", "newest.last_pct"
         )
 
     @staticmethod
-    def _resolve(versions: DataFrame) -> DataFrame:
+    def _per_bar(versions: DataFrame) -> DataFrame:
         return versions.groupBy(*BAR_KEY).agg(
             F.min("alert").alias("alert"), F.max("newest").alias("newest")
         )
@@ -152,29 +169,36 @@ class FeedSessions(StreamJob):
     however often it is polled.
     """
 
-    _SEEN = "update_id BIGINT, symbol STRING, fetched_at TIMESTAMP_NTZ"
-    _HOURS = "symbol STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, n_updates BIGINT"
+    _SEEN = "symbol STRING, hour TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, update_id BIGINT"
+    _HOURS = (
+        "symbol STRING, hour TIMESTAMP_NTZ, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, "
+        "n_updates BIGINT"
+    )
+    _GROUP = ("symbol", "hour")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
         self._seen = MergedTable(
-            spark, f"{root}/seen", self._SEEN, by_period("day", "fetched_at"), without_repeats
+            spark, f"{root}/seen", self._SEEN, UPDATE_ORDER, without_repeats, _BY_FETCH_DAY
         )
-        layout = by_period("day", "first_at")
-        self._hours = PartitionedTable(spark, f"{root}/hours", self._HOURS, layout)
+        by_day = Period("day", "hour")
+        self._hours = Summaries(spark, f"{root}/hours", self._HOURS, self._GROUP, by_day)
 
-    def apply(self, batch: DataFrame) -> None:
-        days = self._seen.merge(batch)
-        hours = self._seen.read(days).groupBy("symbol", floor_to_minutes(F.col("fetched_at"), 60))
-        summaries = hours.agg(
+    def transform(self, feed: DataFrame) -> DataFrame:
+        hour = floor_to_minutes(F.col("fetched_at"), 60).alias("hour")
+        return feed.select("symbol", hour, *UPDATE_ORDER)
+
+    def store(self, batch: DataFrame) -> None:
+        touched = self._seen.touched_groups(self._seen.merge(batch), self._GROUP)
+        hours = touched.groupBy(*self._GROUP).agg(
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
             F.count("*").alias("n_updates"),
         )
-        self._hours.replace(summaries, days)
+        self._hours.renew(hours, as_of=self._seen.version())
 
     def current(self) -> DataFrame:
-        by_time = Window.partitionBy("symbol").orderBy("first_at")
+        by_time = Window.partitionBy("symbol").orderBy("hour")
         continues = F.col("first_at") <= F.lag("last_at").over(by_time) + seconds(3600)
         return (
             self._hours.read()
@@ -183,3 +207,8 @@ class FeedSessions(StreamJob):
             .groupBy("symbol", "session_start")
             .agg(F.max("last_at").alias("session_end"), F.sum("n_updates").alias("n_updates"))
         )
+
+
+def _measured(feed: DataFrame, *figures: str) -> DataFrame:
+    """What identifies and orders each version, and the named values or measures."""
+    return feed.withColumns(daily_measures()).select(*BAR_KEY, *UPDATE_ORDER, *figures)

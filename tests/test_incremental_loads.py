@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.loads.archive import document_archive
 from quotemill.loads.companies import CompanyDimension
-from quotemill.loads.history import BarHistory, RunHistory, arrival_batches, with_outcome
+from quotemill.loads.history import BarHistory, RunHistory, arrival_batches
 from quotemill.operators.responses import accepted
 from quotemill.plans import history, history_sql, ingest, ingest_sql, quality
 from quotemill.sources.tables import read_table, read_tables
@@ -23,8 +23,7 @@ def test_bar_updates_in_any_order(spark, awkward_dir, tmp_path):
     for nightly in (batches[:2], batches[2:]):
         stored.start_from(price_bars)
         stored.upsert(*nightly)
-    result = with_outcome(stored.read(), price_bars).drop("fetched_at", "entry_id")
-    assert_matches_sql(result.toArrow(), history_sql.UPSERT_BAR_UPDATES, awkward_dir)
+    assert_matches_sql(stored.outcomes().toArrow(), history_sql.UPSERT_BAR_UPDATES, awkward_dir)
 
 
 def test_arrival_batches_hold_every_update_in_order(spark, awkward_dir):

@@ -7,7 +7,7 @@ import pytest
 from quotemill.loads.archive import document_archive
 from quotemill.loads.refresh import Destinations, EmptyRunError, Run, refresh
 from quotemill.loads.star import StarLoad, append_new_dates
-from quotemill.operators.responses import document_bars
+from quotemill.operators.star import dim_company
 from quotemill.plans import warehouse as warehouse_jobs
 from quotemill.schemas import EXPORTS
 from quotemill.sources.files import Folder
@@ -48,11 +48,11 @@ SECOND_BARS = [("ACE", day(2), 9.0), ("ZED", day(1), 15.0), ("ZED", day(2), 16.0
 
 def run_of(spark, run_date, responses=RESPONSES, companies=COMPANIES):
     registry = table(spark, "companies", companies), table(spark, "sectors", [("ZED", "Tech")])
-    return Run(run_date, table(spark, "responses", responses), *registry)
+    return Run(run_date, table(spark, "responses", responses), dim_company(*registry))
 
 
 def publish(run, warehouse):
-    run.load(document_bars(run.documents()), warehouse).publish()
+    run.load(run.bars(), warehouse).publish()
 
 
 def served(warehouse):
@@ -162,13 +162,13 @@ def test_the_restart_rehearsal_with_missing_and_empty_runs(spark, tmp_path, run_
 def test_new_dates_are_appended_once_and_reach_sql_users(spark, tmp_path):
     warehouse, run = Warehouse(spark, str(tmp_path / "the team's star")), run_of(spark, FIRST)
     history = bars_of(spark, [("ZED", day(1), 1.0, 1.0, 1.0, 1.0, 1)])
-    StarLoad(warehouse, history, run.companies, run.sectors).publish()
+    StarLoad(warehouse, history, run.dim_company).publish()
     versions = [("ZED", 1), ("ACE", 5), ("ACE", 5), ("UNLISTED", 3)]
-    updates = table(
-        spark,
-        "bar_updates",
-        [(n, s, day(d), at(n), at(0), 1.0, 1.0, 1.0, n + 5.0, 1) for n, (s, d) in enumerate(versions)],
-    )
+    rows = [
+        (n, symbol, day(number), at(n), at(0), 1.0, 1.0, 1.0, n + 5.0, 1)
+        for n, (symbol, number) in enumerate(versions)
+    ]
+    updates = table(spark, "bar_updates", rows)
     with crashing(Warehouse, "stage", on_call=2), pytest.raises(Crash):
         append_new_dates(warehouse, updates)
     assert warehouse.read().dim_date.count() == 1
@@ -180,3 +180,15 @@ def test_new_dates_are_appended_once_and_reach_sql_users(spark, tmp_path):
         "FROM appended.fact_stock_prices JOIN appended.dim_date USING (date_id)"
     )
     assert unordered(facts) == [(1, 1, day(1), 1.0), (2, 2, day(5), 7.0)]
+
+
+def test_dates_are_not_appended_to_a_star_that_was_replaced_meanwhile(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    publish(run_of(spark, FIRST), warehouse)
+    first_id = warehouse.load_id()
+    warehouse.stage("late", "dim_date", warehouse.read().dim_date)
+    publish(run_of(spark, SECOND), warehouse)
+    with pytest.raises(RuntimeError, match="was replaced"):
+        warehouse.extend(first_id, "late", ["dim_date"])
+    assert served(warehouse) == SECOND_BARS
+    assert [Path(folder).name for folder in warehouse.superseded()] == [first_id, "late"]

@@ -20,11 +20,13 @@ SCREENING = [
     (200, '{"Note": 1, "Error Message": 2}', "api_error", False),
     (200, '{"Note": null}', "throttled", False),
     (200, GOOD[:-1] + ', "Note": {}}', "throttled", False),
+    (200, '{"Note": {"twice": 1, "twice": 2}}', "throttled", False),
     *[
         (200, body, "malformed", False)
         for body in (
             *(None, "", "null", "[]", "[{}]", '"{}"', "<html>", GOOD[:-1], GOOD[:40], GOOD + "}"),
             *("{} {}", "{},{}", '{},"a":1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}'),
+            *("{}]}", '{}],"x":[{}', '{"Note": tru}', '{"Note": [1}', '{"a": {"b": [1'),
         )
     ],
 ]

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,9 +13,9 @@ from quotemill.operators.groups import newest
 from quotemill.plans import warehouse
 from quotemill.session import small_table
 from quotemill.sources import scratch
-from quotemill.sources.files import CommitLog
+from quotemill.sources.files import CommitLog, Folder
+from quotemill.sources.incremental import AppendTable, MergedTable, Period
 from quotemill.sources.outputs import read_csv, write_csv, write_parquet
-from quotemill.sources.partitioned import MergedTable, PartitionedTable, by_hash, by_period
 from quotemill.sources.raw_files import land_documents, read_documents
 from tests import awkward_market
 from tests.support import Crash, crashing, day, settings, unordered
@@ -26,13 +27,9 @@ def versions(spark, *rows):
     return small_table(spark, [(day(number), version) for number, version in rows], VERSIONS)
 
 
-def version_table(spark, root):
+def version_table(spark, root, period=Period("month", "day")):
     return MergedTable(
-        spark,
-        str(root),
-        VERSIONS,
-        by_period("month", "day"),
-        lambda rows: newest(rows, ["day"], ["version"]),
+        spark, str(root), VERSIONS, ["day"], lambda rows: newest(rows, ["day"], ["version"]), period
     )
 
 
@@ -56,7 +53,7 @@ def test_merged_table_reads_the_same_before_and_after_it_is_rewritten(spark, tmp
     pending = table.read()
     table.compact()
     assert unordered(pending) == unordered(table.read()) == [(day(0), 3), (day(1), 1), (day(40), 1)]
-    assert len(list(tmp_path.glob("data/*/part=2024-02-01"))) == 1
+    assert len(list(tmp_path.glob("data/*/period=2024-02-01"))) == 1
 
 
 def test_pending_batches_stay_within_their_limit(spark, tmp_path):
@@ -77,19 +74,51 @@ def test_an_uncommitted_write_is_invisible(spark, tmp_path):
     assert unordered(table.read()) == [(day(0), 1)]
 
 
-def test_replacing_can_empty_a_partition_but_not_reach_beyond_it(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), VERSIONS, by_period("day", "day"))
-    table.append(versions(spark, (0, 1), (1, 1)))
-    table.replace(versions(spark), ["2024-01-01"])
-    with pytest.raises(ValueError, match="outside"):
-        table.replace(versions(spark, (1, 2)), ["2024-01-01"])
-    assert unordered(table.read()) == [(day(1), 1)]
+def test_only_the_groups_that_a_batch_touched_are_read_again(spark, tmp_path):
+    table = version_table(spark, tmp_path)
+    table.merge(versions(spark, (0, 5), (1, 1), (40, 1)))
+    added = table.merge(versions(spark, (0, 2), (70, 1)))
+    assert unordered(table.touched_groups(added, ["day"])) == [(day(0), 5), (day(70), 1)]
+    table.compact()
+    assert {(day(0), 5), (day(70), 1)} <= set(unordered(table.touched_groups(added, ["day"])))
 
 
-def test_a_table_cannot_be_opened_with_another_layout(spark, tmp_path):
-    PartitionedTable(spark, str(tmp_path), VERSIONS, by_hash("day", 2)).append(versions(spark))
-    with pytest.raises(ValueError, match="partitioned by"):
-        PartitionedTable(spark, str(tmp_path), VERSIONS, by_hash("day", 3)).read()
+@pytest.mark.parametrize("period", [None, Period("month", "day")])
+def test_superseded_folders_are_all_that_readers_no_longer_open(spark, tmp_path, period):
+    table = version_table(spark, tmp_path, period)
+    table.merge(versions(spark, (0, 1), (40, 1)))
+    assert table.superseded() == []
+    table.merge(versions(spark, (0, 2)))
+    table.compact()
+    opened = [Path(urlparse(file).path).parent for file in table.read().inputFiles()]
+    superseded = {Path(urlparse(folder).path) for folder in table.superseded()}
+    assert len(superseded) == 2 and superseded == set(tmp_path.glob("data/*/*/")) - set(opened)
+
+
+def test_a_second_writer_cannot_undo_a_commit(spark, tmp_path):
+    first, second = (CommitLog(Folder(spark, str(tmp_path))) for _ in range(2))
+    base = second.latest()
+    first.commit(first.latest(), writer="first")
+    with pytest.raises(FileExistsError):
+        second.commit(base, writer="second")
+    assert second.latest() == {"version": 1, "writer": "first"}
+
+
+def test_a_table_cannot_be_opened_with_another_period(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), VERSIONS, Period("month", "day")).append(versions(spark))
+    for period in (None, Period("day", "day")):
+        with pytest.raises(ValueError, match="divided by"):
+            AppendTable(spark, str(tmp_path), VERSIONS, period).read()
+
+
+def test_an_output_does_not_take_the_place_of_foreign_files(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "notes.txt").write_text("keep")
+    assert write_csv(spark.range(2), str(tmp_path / "empty")) == 2
+    for taken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(2), str(taken))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_an_output_is_replaced_whole_and_survives_a_failed_write(spark, tmp_path):

@@ -1,14 +1,15 @@
 """Streams must reach the batch result however their rows arrive and wherever they are stopped."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill.plans import ingest_sql, streams
-from quotemill.sources.partitioned import MergedTable
-from quotemill.sources.tables import stream_table
 from quotemill.sources.files import CommitLog
+from quotemill.sources.incremental import MergedTable
+from quotemill.sources.tables import stream_table
 from quotemill.streaming.responses import IngestedBars
-from quotemill.streaming.updates import FeedSessions, MoveAlerts
+from quotemill.streaming.updates import FeedSessions
 from tests import awkward_market
 from tests.support import (
     assert_matches_sql,
@@ -45,7 +46,9 @@ def update(update_id, second, close=10.0):
 
 
 @pytest.mark.parametrize(("job", "feed", "commits"), JOBS)
-def test_shuffled_deliveries_a_crash_and_a_redelivery(spark, tmp_path, monkeypatch, job, feed, commits):
+def test_shuffled_deliveries_a_crash_and_a_redelivery(
+    spark, tmp_path, monkeypatch, job, feed, commits
+):
     monkeypatch.setattr(MergedTable, "max_pending", 1)
     tables, data_dir, output_dir = awkward_market.tables(), str(tmp_path), f"{tmp_path}/output"
     rows = tables.pop(feed)
@@ -56,7 +59,8 @@ def test_shuffled_deliveries_a_crash_and_a_redelivery(spark, tmp_path, monkeypat
     assert_matches_sql(job(spark, data_dir, output_dir).toArrow(), statement(job), data_dir)
 
     deliver(tmp_path, feed, rows[1::3])
-    with crashing(CommitLog, "commit", commits), pytest.raises(StreamingQueryException, match="Crash"):
+    stopped = pytest.raises(StreamingQueryException, match="Crash")
+    with crashing(CommitLog, "commit", commits), stopped:
         job(spark, data_dir, output_dir)
 
     deliver(tmp_path, feed, rows[2::3] + rows[0::3])
@@ -78,19 +82,40 @@ def test_a_running_query_lets_a_late_update_join_two_sessions(spark, tmp_path):
 
 
 def test_an_alert_is_corrected_by_earlier_and_newer_versions(spark, tmp_path):
-    job, states = MoveAlerts(spark, str(tmp_path)), []
-    for version in (update(1, 50, 10.1), update(2, 30, 11.0), update(3, 10, 9.5), update(4, 99, None)):
-        job.apply(table(spark, "bar_updates", [version]))
-        states.append(unordered(job.current(), "update_id", "alert_pct", "last_pct"))
+    versions = [update(1, 50, 10.1), update(2, 30, 11.0), update(3, 10, 9.5), update(4, 99, None)]
+    states = []
+    for version in versions:
+        deliver(tmp_path, "bar_updates", [version])
+        alerts = streams.stream_move_alerts(spark, str(tmp_path), f"{tmp_path}/output")
+        states.append(unordered(alerts, "update_id", "alert_pct", "last_pct"))
     assert states == [[], [(2, 10.0, 1.0)], [(3, -5.0, 1.0)], [(3, -5.0, None)]]
 
 
 def test_refused_responses_are_kept_once_when_a_batch_is_replayed(spark, awkward_dir, tmp_path):
     job = IngestedBars(spark, str(tmp_path))
     for _ in range(2):
-        job.apply(table(spark, "responses", awkward_market.tables()["responses"]))
+        job.store(job.transform(table(spark, "responses", awkward_market.tables()["responses"])))
     expected = (
         f"SELECT response_id, status FROM ({ingest_sql.CLASSIFY_RESPONSES}) "
         "WHERE status <> 'accepted'"
     )
-    assert_matches_sql(job.refused().select("response_id", "status").toArrow(), expected, awkward_dir)
+    refused = job.refused().select("response_id", "status")
+    assert_matches_sql(refused.toArrow(), expected, awkward_dir)
+
+
+def test_a_correction_rewrites_only_the_mean_of_its_symbol_and_month(spark, tmp_path):
+    def report_rows_written():
+        streams.stream_monthly_returns(spark, str(tmp_path), f"{tmp_path}/output")
+        files = tmp_path.glob("output/streams/monthly_returns/report/data/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    rows = awkward_market.tables()["bar_updates"]
+    deliver(tmp_path, "bar_updates", rows)
+    before = report_rows_written()
+    deliver(tmp_path, "bar_updates", [(10**7, *rows[0][1:])])
+    assert report_rows_written() == before + 1 > 20
+
+
+def test_a_missing_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="bar_updates"):
+        streams.stream_feed_sessions(spark, str(tmp_path / "misspelt"))
