@@ -1,18 +1,27 @@
 """Groups of symbols that move almost as one, such as share classes and trackers."""
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quotemill.models.tiles import correlate, part_size, tiles_within
+from quotemill.models.tiles import (
+    Tile,
+    in_one_bucket,
+    part_size,
+    tiles_between,
+    tiles_of_parts,
+    tiles_within,
+)
 from quotemill.models.vectors import MAX_MATRIX_CELLS, first_copies, return_vectors, with_buckets
 from quotemill.operators.components import connected_components
 from quotemill.session import ship_with_tasks
+from quotemill.sources.scratch import written
 
 ship_with_tasks(__name__)
 
@@ -20,6 +29,8 @@ ship_with_tasks(__name__)
 _COMPARISONS_PER_MOVE = 500
 # How often a random hyperplane leaves two unrelated stocks on the same side.
 _CHANCE_AGREEMENT = 0.58
+# This many bands are enough to tie most of a large group together.
+_SCOUTING_BANDS = 4
 
 
 class Hashing(NamedTuple):
@@ -58,30 +69,53 @@ def comovement_groups(
     hash bucket are compared, which overlooks a link with at most ``miss_chance``; 0 rules that
     out at any size.
     """
-    vectors, count, dates = return_vectors(bars)
-    hashing = cheapest_hashing(count, len(dates), threshold, miss_chance)
+    vectors = return_vectors(bars)
+    hashing = cheapest_hashing(vectors.count, len(vectors.dates), threshold, miss_chance)
+    size, links_in = part_size(vectors), partial(_links_in, threshold=threshold)
     # Exact copies would crowd every bucket they are in, so one stands for all of them.
-    originals = first_copies(vectors, 1)
-    tiles = tiles_within(_bucketed(originals, hashing, len(dates), seed), part_size(len(dates)))
-
-    def link(rows: pa.Table) -> pa.Table:
-        return _spanning_links(rows, threshold)
-
-    roots = connected_components(tiles.applyInArrow(link, "a STRING, b STRING"))
+    originals = first_copies(vectors.rows, 1)
+    if hashing.bits == 0:
+        links = links_in(tiles_within(in_one_bucket(originals), size))
+    else:
+        shape = hashing.bits * hashing.bands, len(vectors.dates)
+        planes = np.random.default_rng(seed).normal(size=shape)
+        hashed = with_buckets(originals, planes, partial(_band_keys, hashing.bits))
+        links = _links_in_buckets(hashed, size, links_in)
+
+    roots = connected_components(links)
     groups = originals.join(roots, F.col("symbol") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "symbol").alias("group_symbol")
     )
-    members = vectors.join(groups, "digest")
+    members = vectors.rows.join(groups, "digest")
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
 
 
-def _bucketed(vectors: DataFrame, hashing: Hashing, n_dates: int, seed: int) -> DataFrame:
-    if hashing.bits == 0:
-        return vectors.withColumn("bucket", F.lit(0))
-    planes = np.random.default_rng(seed).normal(size=(hashing.bits * hashing.bands, n_dates))
-    hashed = with_buckets(vectors, planes, partial(_band_keys, hashing.bits))
-    return hashed.select("symbol", "vector", F.explode("buckets").alias("bucket"))
+def _links_in_buckets(
+    hashed: DataFrame, size: int, links_in: Callable[[GroupedData], DataFrame]
+) -> DataFrame:
+    """Enough links to connect every linked pair that shares one of its ``buckets``.
+
+    A large group, such as the trackers of one index, crowds a bucket in every band. Such crowds
+    are found first, at linear cost. The members of a bucket's leading crowd are connected
+    already, so they meet only its other symbols and never each other.
+    """
+    scouting = F.explode(F.slice("buckets", 1, _SCOUTING_BANDS)).alias("bucket")
+    scouted = tiles_of_parts(hashed.select("symbol", "vector", scouting), size)
+    known = connected_components(links_in(scouted)).toDF("symbol", "crowd")
+    crowds = known.groupBy("crowd").count().where(F.col("count") > size)
+    members = hashed.join(known.join(crowds, "crowd", "left_semi"), "symbol", "left").select(
+        "symbol", "vector", "crowd", F.explode("buckets").alias("bucket")
+    )
+    shares = members.dropna(subset="crowd").groupBy("bucket", "crowd").count()
+    leaders = written(shares.groupBy("bucket").agg(F.max_by("crowd", "count").alias("leader")))
+
+    placed = members.join(leaders, "bucket", "left")
+    leads = (F.col("crowd") == F.col("leader")).eqNullSafe(True)
+    others, leading = placed.where(~leads), placed.where(leads)
+    among_others = links_in(tiles_within(others, size))
+    with_crowds = links_in(tiles_between(others.dropna(subset="leader"), leading, size))
+    return known.union(among_others).union(with_crowds)
 
 
 def _band_keys(bits: int, products: np.ndarray) -> np.ndarray:
@@ -89,18 +123,25 @@ def _band_keys(bits: int, products: np.ndarray) -> np.ndarray:
     return sides @ (1 << np.arange(bits)) + (np.arange(sides.shape[1]) << bits)
 
 
-def _spanning_links(rows: pa.Table, threshold: float) -> pa.Table:
+def _links_in(grouped: GroupedData, threshold: float) -> DataFrame:
+    def link(rows: pa.Table) -> pa.Table:
+        return _spanning_links(Tile.of(rows), threshold)
+
+    return grouped.applyInArrow(link, "a STRING, b STRING")
+
+
+def _spanning_links(tile: Tile, threshold: float) -> pa.Table:
     """Tie each symbol to the least one it is connected with in a tile: one link, not all."""
-    tile = correlate(rows)
-    row, column = np.nonzero(tile.correlations >= threshold)
-    a, b = tile.left[row], tile.right[column]
     places = np.arange(len(tile.symbols))
     root = places.copy()
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-        a, b = root[a], root[b]
+    for left, correlations in tile.correlations():
+        row, column = np.nonzero(correlations >= threshold)
+        a, b = root[left[row]], root[tile.right[column]]
+        while (apart := a != b).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
     tied = root != places
     return pa.table({"a": tile.symbols.filter(tied), "b": tile.symbols.take(root[tied])})

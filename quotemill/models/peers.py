@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.models.tiles import correlate, part_size, tiles_between
+from quotemill.models.tiles import Tile, in_one_bucket, part_size, tiles_between
 from quotemill.models.vectors import (
     MAX_MATRIX_CELLS,
     ReturnVectors,
@@ -40,18 +40,18 @@ _TRAINING_SYMBOLS_PER_CELL = 32
 def similar_stocks(
     bars: DataFrame, n_peers: int = 5, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """``n_peers`` peers per symbol with their true correlations, of which ``recall`` are the best."""
+    """``n_peers`` peers per symbol with true correlations; the share ``recall`` are the best."""
     vectors = return_vectors(bars)
-    search = partial(_best_peers, n_peers=n_peers, size=part_size(len(vectors.dates)))
+    search = partial(_best_peers, n_peers=n_peers, size=part_size(vectors))
     # Further copies of a series can never be chosen, since ties go to the symbols that sort first.
     candidates = first_copies(vectors.rows, n_peers + 1)
     if vectors.count <= FULL_SEARCH_SYMBOLS:
-        return search(_in_one_bucket(vectors.rows), _in_one_bucket(candidates))
+        return search(in_one_bucket(vectors.rows), in_one_bucket(candidates))
 
     centres = _cell_centres(vectors, seed)
     residents = _in_nearest_cells(candidates, centres, 1)
     trial = checkpoint(_about(_TRIAL_SYMBOLS, vectors, seed + 1))
-    true_peers = search(_in_one_bucket(trial), _in_one_bucket(residents))
+    true_peers = search(in_one_bucket(trial), in_one_bucket(residents))
     visits = _visits_needed(trial, true_peers, residents, centres, recall)
     log.info("each symbol visits %d of %d cells", visits, len(centres))
     return search(_in_nearest_cells(vectors.rows, centres, visits), residents)
@@ -70,10 +70,6 @@ def _cell_centres(vectors: ReturnVectors, seed: int) -> np.ndarray:
     return np.array(model.clusterCenters())
 
 
-def _in_one_bucket(vectors: DataFrame) -> DataFrame:
-    return vectors.select("symbol", "vector", F.lit(0).alias("bucket"))
-
-
 def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     assigned = with_buckets(vectors, centres, partial(_greatest_columns, count))
     return assigned.select("symbol", "vector", F.explode("buckets").alias("bucket"))
@@ -84,7 +80,11 @@ def _greatest_columns(count: int, products: np.ndarray) -> np.ndarray:
 
 
 def _visits_needed(
-    trial: DataFrame, true_peers: DataFrame, residents: DataFrame, centres: np.ndarray, recall: float
+    trial: DataFrame,
+    true_peers: DataFrame,
+    residents: DataFrame,
+    centres: np.ndarray,
+    recall: float,
 ) -> int:
     """How many of their nearest cells hold the share ``recall`` of the trial symbols' peers."""
     nearest_first = with_buckets(trial, centres, lambda products: np.argsort(-products, axis=1))
@@ -112,21 +112,22 @@ def _best_peers(seekers: DataFrame, candidates: DataFrame, n_peers: int, size: i
 
 def _tile_peers(rows: pa.Table, n_peers: int) -> pa.Table:
     """The best ``n_peers`` of a tile's right side for each symbol on its left."""
-    symbols, left, right, correlations = correlate(rows)
-    identity = symbols.combine_chunks().dictionary_encode().indices.to_numpy()
-    correlations[identity[left, None] == identity[right]] = -np.inf
-    seekers = np.arange(len(left))
-    best = np.empty((min(n_peers, len(right)), len(left)), dtype=np.int64)
-    values = np.empty(best.shape)
-    for place in range(len(best)):
-        best[place] = correlations.argmax(axis=1)
-        values[place] = correlations[seekers, best[place]]
-        correlations[seekers, best[place]] = -np.inf
+    tile = Tile.of(rows)
+    identity = tile.symbols.combine_chunks().dictionary_encode().indices.to_numpy()
+    best = np.zeros((len(tile.symbols), n_peers), dtype=np.int64)
+    values = np.full(best.shape, -np.inf)
+    for seekers, correlations in tile.correlations():
+        correlations[identity[seekers, None] == identity[tile.right]] = -np.inf
+        for place in range(n_peers):
+            greatest = np.arange(len(seekers)), correlations.argmax(axis=1)
+            best[seekers, place] = tile.right[greatest[1]]
+            values[seekers, place] = correlations[greatest]
+            correlations[greatest] = -np.inf
     found = np.isfinite(values)
     return pa.table(
         {
-            "symbol": symbols.take(np.broadcast_to(left, best.shape)[found]),
-            "peer": symbols.take(right[best[found]]),
+            "symbol": tile.symbols.take(np.nonzero(found)[0]),
+            "peer": tile.symbols.take(best[found]),
             # Equal series must tie, whatever the last bits of their products.
             "correlation": values[found].round(12),
         }

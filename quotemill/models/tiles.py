@@ -1,10 +1,11 @@
 """Comparing the vectors that share a bucket, without ever making a row per pair.
 
 A bucket is cut into parts of bounded size, and a *tile* brings two parts together in one task,
-where a single matrix product compares them. A crowded bucket thus becomes many ordinary tasks.
+where matrix products compare them. A crowded bucket thus becomes many ordinary tasks.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,25 +13,62 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quotemill.models.vectors import MAX_MATRIX_CELLS, to_matrix
-from quotemill.session import ship_with_tasks
+from quotemill.models.vectors import MAX_MATRIX_CELLS, ReturnVectors, to_matrix
+from quotemill.session import ship_with_tasks, shuffle_partitions
 from quotemill.sources.scratch import written
 
 ship_with_tasks(__name__)
 
+# Smaller parts would take longer to send than to compare.
+_SMALLEST_PART = 256
+
 
 class Tile(NamedTuple):
-    """Sorted symbols, the places of the two sides among them, and the sides' correlations."""
+    """Sorted symbols with their vectors, and the places of the two sides among them."""
 
     symbols: pa.ChunkedArray
+    vectors: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    correlations: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Tile":
+        """Inside a task: the tile that a group of rows makes."""
+        rows = rows.sort_by("symbol")
+        sides = (np.flatnonzero(rows[side].to_numpy()) for side in ("is_left", "is_right"))
+        return cls(rows["symbol"], to_matrix(rows["vector"]), *sides)
+
+    def correlations(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some left places at a time, with a row of correlations to the right side for each."""
+        if len(self.right) == 0:
+            return
+        others, step = self.vectors[self.right].T, max(1, MAX_MATRIX_CELLS // len(self.right))
+        for start in range(0, len(self.left), step):
+            places = self.left[start : start + step]
+            yield places, self.vectors[places] @ others
+
+
+def part_size(vectors: ReturnVectors) -> int:
+    """How many vectors a part may hold.
+
+    A vector is sent to one tile for each part of its bucket. Parts are therefore as large as
+    memory allows, unless that would leave tasks without a tile.
+    """
+    parts_for_all_tasks = math.sqrt(2 * shuffle_partitions(vectors.rows.sparkSession))
+    shared_out = max(_SMALLEST_PART, math.ceil(vectors.count / parts_for_all_tasks))
+    return max(1, min(shared_out, MAX_MATRIX_CELLS // max(len(vectors.dates), 1)))
 
 
-def part_size(n_dates: int) -> int:
-    """How many vectors a part may hold, so that both it and a tile's product stay bounded."""
-    return max(1, min(math.isqrt(MAX_MATRIX_CELLS), MAX_MATRIX_CELLS // max(n_dates, 1)))
+def in_one_bucket(vectors: DataFrame) -> DataFrame:
+    """Vectors as the members of a single bucket, for a market small enough to compare in full."""
+    return vectors.select("symbol", "vector", F.lit(0).alias("bucket"))
+
+
+def tiles_of_parts(members: DataFrame, size: int) -> GroupedData:
+    """Tiles in which ``members`` meet only their own part of a ``bucket``, at linear cost."""
+    parted = members.join(_crowded(members, size, parts=F.lit(True)), "bucket", "left")
+    sides = dict.fromkeys(["is_left", "is_right"], F.lit(True))
+    return parted.withColumns({"part": _own_part("parts"), **sides}).groupBy("bucket", "part")
 
 
 def tiles_within(members: DataFrame, size: int) -> GroupedData:
@@ -65,14 +103,6 @@ def tiles_between(left: DataFrame, right: DataFrame, size: int) -> GroupedData:
     return placed.groupBy("bucket", "row", "column")
 
 
-def correlate(rows: pa.Table) -> Tile:
-    """Inside a task: compare the two sides of one tile."""
-    rows = rows.sort_by("symbol")
-    vectors = to_matrix(rows["vector"])
-    left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("is_left", "is_right"))
-    return Tile(rows["symbol"], left, right, vectors[left] @ vectors[right].T)
-
-
 def _crowded(members: DataFrame, size: int, **sides: Column) -> DataFrame:
     """For the buckets that need more than one part, how many each named side needs."""
     parts = [F.ceil(F.count_if(side) / size).alias(name) for name, side in sides.items()]
@@ -80,7 +110,7 @@ def _crowded(members: DataFrame, size: int, **sides: Column) -> DataFrame:
 
 
 def _own_part(parts: Column | str) -> Column:
-    return F.pmod(F.xxhash64("symbol"), F.greatest(parts, F.lit(1)))
+    return F.pmod(F.xxhash64("symbol", "bucket"), F.greatest(parts, F.lit(1)))
 
 
 def _every_part(parts: Column | str) -> Column:

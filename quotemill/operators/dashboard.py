@@ -9,6 +9,7 @@ from quotemill.functions.means import rounded_mean
 from quotemill.operators.ordering import number_rows
 from quotemill.operators.reports import daily_swings, latest_date
 from quotemill.operators.star import registered
+from quotemill.sources.scratch import written
 
 Months = Collection[tuple[int, int]]
 
@@ -95,7 +96,7 @@ def stratified_extract(
     size = F.sum("count").over(Window.partitionBy(*stratum))
     quota = F.greatest(F.ceil(size / one_in), F.least(size, F.lit(at_least)))
     in_lower_buckets = F.sum("count").over(buckets) - F.col("count")
-    open_places = (
+    open_places = written(
         drawn.groupBy(*stratum, "bucket")
         .count()
         .withColumns({"places": quota - in_lower_buckets, "weight": size / quota})

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import checkpoint
 
 # A group of up to this many rows is quicker to sort in one task than to slice.
@@ -56,7 +57,7 @@ class OrderedGroups:
     def __init__(self, population: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         self._group = F.xxhash64(*keys)
-        partitions = int(population.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(population.sparkSession)
         sizes = population.groupBy(self._group).count().where(F.col("count") > SMALL_GROUP_ROWS)
         self._large = [row[0] for row in sizes.orderBy(F.desc("count")).take(partitions)]
 
@@ -66,19 +67,26 @@ class OrderedGroups:
         order: Order,
         totals: Mapping[str, Column] | None = None,
         preceding: Mapping[str, Column] | None = None,
+        distinct: bool = False,
     ) -> DataFrame:
         """Walk through each group of ``rows`` in ``order`` and add a column per given name.
 
         ``totals`` are sums of non-null integers up to and including the row. ``preceding``
-        values are the last non-null ones before the row.
+        values are the last non-null ones before the row. With ``distinct``, rows that tie in
+        ``order`` must be copies, and count as one.
         """
         totals, preceding = totals or {}, preceding or {}
-        running = _running(Window.partitionBy(*self._keys).orderBy(*order), totals, preceding)
+        window, is_large = Window.partitionBy(*self._keys).orderBy(*order), self._is_large()
+        small, large = rows.where(~is_large), rows.where(is_large)
+        if distinct:
+            small, large = _first_of_ties(small, window), large.distinct()
+        walked = small.withColumns(_running(window, totals, preceding))
         if not self._large:
-            return rows.withColumns(running)
-        is_large = self._group.isin(self._large)
-        large = self._scan_slices(rows.where(is_large), order, totals, preceding)
-        return rows.where(~is_large).withColumns(running).unionByName(large)
+            return walked
+        return walked.unionByName(self._scan_slices(large, order, totals, preceding))
+
+    def _is_large(self) -> Column:
+        return self._group.isin(self._large) if self._large else F.lit(False)
 
     def _scan_slices(
         self,
@@ -105,7 +113,7 @@ class OrderedGroups:
             *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in preceding),
         )
         # At most one row per shuffle partition plus one per large group.
-        carries = F.broadcast(summaries.select(F.struct(*piece).alias("_piece"), carried.alias("_in")))
+        carries = F.broadcast(summaries.select(F.struct(*piece), carried).toDF("_piece", "_in"))
 
         within = _running(Window.partitionBy(*piece).orderBy("_place"), totals, preceding)
         joined = sliced.withColumns({**within, "_piece": F.struct(*piece)}).join(carries, "_piece")
@@ -126,6 +134,12 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(ordered.withColumns(positions))
 
 
+def _first_of_ties(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Drop copies inside the window that is needed anyway, instead of in a shuffle of their own."""
+    is_first = F.rank().over(window) == F.row_number().over(window)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def _running(
     window: WindowSpec, totals: Mapping[str, Column], preceding: Mapping[str, Column]
 ) -> dict[str, Column]:

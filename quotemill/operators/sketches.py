@@ -55,7 +55,7 @@ def heavy_symbols(updates: DataFrame, one_in: int = 200) -> DataFrame:
     """
     month = [F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month")]
     counts = updates.groupBy(*month, "symbol").agg(F.count("*").alias("approx_rows"))
-    totals = updates.groupBy(*month).agg(F.count("*").alias("total_rows"))
+    totals = counts.groupBy("year", "month").agg(F.sum("approx_rows").alias("total_rows"))
     return counts.join(F.broadcast(totals), ["year", "month"]).where(
         F.col("approx_rows") * one_in >= F.col("total_rows")
     )

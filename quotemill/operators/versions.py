@@ -35,10 +35,11 @@ def union_series(price_bars: DataFrame, updates: DataFrame) -> DataFrame:
 def revision_log(updates: DataFrame) -> DataFrame:
     """One row per version that differs from the version before it, naming what it changed."""
     versions = OrderedGroups(updates, BAR_KEY).scan(
-        updates.drop("received_at").distinct(),
+        updates.drop("received_at"),
         UPDATE_ORDER,
         totals={"version": F.lit(1)},
         preceding={"previous": F.struct("update_id", *BAR_VALUES)},
+        distinct=True,
     )
     previous = F.col("previous")
     changed = [F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in BAR_VALUES]

@@ -38,6 +38,11 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session shares a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows. Sent as Arrow, they need no Python workers to read."""
     declared = StructType.fromDDL(schema)

@@ -13,6 +13,7 @@ from quotemill.operators.star import with_sector
 from quotemill.operators.versions import BAR_KEY, newest_versions
 from quotemill.schemas import MEASURES, MEASURES_DDL, UPDATE_ORDER
 from quotemill.sources.incremental import AppendTable, MergedTable, Period
+from quotemill.sources.scratch import written
 from quotemill.streaming.job import StreamJob, Summaries
 
 _BY_FETCH_DAY = Period("day", "fetched_at")
@@ -32,20 +33,15 @@ class EnrichedUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, companies: DataFrame, sectors: DataFrame):
         super().__init__(root)
-        self._companies = companies.select("symbol", F.lit(True).alias("is_registered"))
-        self._sectors = sectors
+        self._sectors = written(with_sector(companies.select("symbol"), sectors))
         self._updates = AppendTable(spark, f"{root}/updates", self._SCHEMA, _BY_FETCH_DAY)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return _measured(feed, "close", *MEASURES)
 
     def store(self, batch: DataFrame) -> None:
-        looked_up = without_repeats(batch).join(self._companies, "symbol", "left")
-        registration = {
-            "is_registered": F.col("is_registered").isNotNull(),
-            "sector": F.when(F.col("is_registered"), F.col("sector")),
-        }
-        enriched = with_sector(looked_up, self._sectors).withColumns(registration)
+        looked_up = without_repeats(batch).join(self._sectors, "symbol", "left")
+        enriched = looked_up.withColumn("is_registered", F.col("sector").isNotNull())
         self._updates.insert_missing(enriched, ["update_id"])
 
     def current(self) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import comovement, factors, peers, tiles
+from quotemill.operators.components import connected_components
 from tests.support import bars_with_returns, tuples, unordered
 
 N_DAYS = 120
@@ -16,7 +17,7 @@ N_DAYS = 120
 
 @pytest.fixture(scope="module")
 def returns():
-    """Six sectors, a chain of near copies, a crowd of exact copies, and series that don't count."""
+    """Six sectors, a chain, crowds of exact and of near copies, and series that don't count."""
     draw = np.random.default_rng(8)
     market, sectors = draw.normal(size=N_DAYS), draw.normal(size=(6, N_DAYS))
     series = {f"S{n}": market / 2 + sectors[n % 6] + draw.normal(size=N_DAYS) for n in range(400)}
@@ -24,6 +25,9 @@ def returns():
     for n in draw.permutation(30):
         series[f"chain {n}"] = link = 0.95 * link + 0.28 * draw.normal(size=N_DAYS)
     series |= {f"copy {n}": series["S1"] for n in range(150)}
+    index = draw.normal(size=N_DAYS)
+    series |= {f"tracker {n}": index + 0.05 * draw.normal(size=N_DAYS) for n in range(130)}
+    series |= {f"follower {n}": index + 0.47 * draw.normal(size=N_DAYS) for n in range(20)}
     series = {symbol: values.round(2).tolist() for symbol, values in series.items()}
     series["steady with gaps"] = [1.0] * 60 + [None] * 60
     return series, {"short": series["S2"][:59], "steady": [1.0] * N_DAYS, "still": [0.0] * 70}
@@ -71,9 +75,8 @@ def test_hashing_keeps_its_promise_and_is_subquadratic():
 
 
 def test_a_crowded_bucket_becomes_many_bounded_tiles(spark):
-    members = spark.range(1_000).select(
-        F.lit(0).alias("bucket"), F.col("id").cast("string").alias("symbol"), F.lit([1.0]).alias("vector")
-    )
+    vectors = spark.range(1_000).select(F.col("id").cast("string"), F.lit([1.0]))
+    members = tiles.in_one_bucket(vectors.toDF("symbol", "vector"))
 
     def size_of(rows: pa.Table) -> pa.Table:
         return pa.table({"size": [rows.num_rows]})
@@ -82,6 +85,24 @@ def test_a_crowded_bucket_becomes_many_bounded_tiles(spark):
     assert len(sizes) == 55 and sizes[-1][0] < 260
 
 
+def test_the_members_of_a_large_group_are_not_all_compared_with_each_other(spark):
+    n_members, comparisons = 2_000, []
+    hashed = spark.range(n_members + 10).select(
+        F.col("id").cast("string").alias("symbol"),
+        F.array(F.when(F.col("id") < n_members, 1.0).otherwise(0.0)).alias("vector"),
+        F.lit(list(range(20))).alias("buckets"),
+    )
+
+    def counted_links(grouped):
+        cells = grouped.agg((F.count_if("is_left") * F.count_if("is_right")).alias("cells"))
+        comparisons.append(cells.agg(F.sum("cells")).first()[0])
+        return comovement._links_in(grouped, 0.9)
+
+    roots = connected_components(comovement._links_in_buckets(hashed, 50, counted_links))
+    assert tuples(roots.groupBy("root").count()) == [("0", n_members - 1)]
+    assert sum(comparisons) < n_members**2 / 4
+
+
 def test_a_full_search_finds_exactly_the_best_peers(bars, truth, small_tiles):
     symbols, vectors = truth
     correlations = (vectors @ vectors.T).round(10) - 9 * np.eye(len(symbols))
