@@ -24,14 +24,14 @@ from quotemill.plans import (
 from quotemill.session import start_session
 from quotemill.sources.outputs import write_csv, write_parquet
 
-_JOB_MODULES = (warehouse, ingest, reports, quality, history, market, series, models, streams, steps)
+_MODULES = (warehouse, ingest, reports, quality, history, market, series, models, streams, steps)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in :mod:`quotemill.plans`."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in _MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

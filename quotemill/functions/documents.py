@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
+from quotemill.functions.parsing import parse_date
+
 # Keys of the quote service's documents.
 ERROR_KEY = "Error Message"
 THROTTLE_KEY = "Note"
@@ -79,6 +81,11 @@ def date_keys(body: Column) -> Column:
     return F.array_distinct(F.coalesce(F.map_keys(_series(body, StructType())), F.array()))
 
 
+def has_bar(body: Column) -> Column:
+    """Whether a document's series has at least one valid date."""
+    return F.exists(date_keys(body), lambda key: parse_date(key).isNotNull())
+
+
 def distinct_entries(parsed: Column) -> Column:
     """The (key, value) entries of a parsed JSON object, keeping the last of a repeated key."""
     keys, values = F.map_keys(parsed), F.map_values(parsed)

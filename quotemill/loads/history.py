@@ -5,9 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.groups import newest
 from quotemill.operators.responses import distinct_documents, document_bars
-from quotemill.operators.versions import BAR_KEY, newest_versions
+from quotemill.operators.versions import BAR_KEY, last_entries, newest_versions
 from quotemill.schemas import BAR_VALUES, BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER, UPDATE_ORDER
 from quotemill.sources.incremental import MergedTable, Period
 from quotemill.sources.outputs import write_divided
@@ -57,8 +56,8 @@ class BarHistory:
 
     def backfill(self, bars: DataFrame) -> DataFrame:
         """Insert and return the typed entries that have no stored bar; the last entry wins."""
-        candidates = newest(bars.withColumnRenamed("date", "trade_date"), BAR_KEY, ["entry_id"])
-        return self._table.scan(self._table.insert_missing(_with_origin(candidates), BAR_KEY))
+        inserted = self._table.insert_missing(_with_origin(last_entries(bars)), BAR_KEY)
+        return self._table.scan(inserted)
 
     @staticmethod
     def _resolve(bars: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.models.evaluation import Evaluated, mean_scores
-from quotemill.operators.series import daily_returns, history
+from quotemill.operators.series import daily_returns, earlier_bars, history
 from quotemill.operators.star import trading_dates
 from quotemill.sources.scratch import checkpoint
 
@@ -88,8 +88,7 @@ def _split_examples(
 
 
 def _earlier_total(value: Column) -> Column:
-    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0.0))
+    return F.coalesce(F.sum(value).over(earlier_bars()), F.lit(0.0))
 
 
 def _preceding_mean(value: Column, count: int) -> Column:

@@ -38,7 +38,8 @@ def infer_sector(
     known = F.col("known_sector")
     guesses = (F.col("predicted_sector"), F.lit(commonest[0].sector if commonest else None))
     hits = (known.eqNullSafe(guess) for guess in guesses)
-    return Evaluated(predictions, mean_scores(predictions.where(known.isNotNull()), "accuracy", *hits))
+    scores = mean_scores(predictions.where(known.isNotNull()), "accuracy", *hits)
+    return Evaluated(predictions, scores)
 
 
 def _profiles(labelled_moves: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The datasets behind the dashboard's charts, cards and tables."""
 
 from collections.abc import Collection, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.means import rounded_mean
@@ -35,11 +36,7 @@ def return_by_company(
     A selection is a collection of (year, month) pairs, or None for all months. One pass over the
     bars answers all selections.
     """
-    month = F.year("date") * 100 + F.month("date")
-    names = [
-        F.lit(name) if months is None else F.when(month.isin([y * 100 + m for y, m in months]), name)
-        for name, months in selections.items()
-    ]
+    names = [F.when(_is_in(months), name) for name, months in selections.items()]
     means = (
         bars.withColumn("selection", F.explode(F.array(*names)))
         .where(F.col("selection").isNotNull())
@@ -110,3 +107,9 @@ def stratified_extract(
         .where(F.col("place") <= F.col("places"))
         .select("symbol", "date", "sector", "close", "volume", "weight")
     )
+
+
+def _is_in(months: Months | None) -> Column:
+    if months is None:
+        return F.lit(True)
+    return F.trunc("date", "month").isin([date(year, month, 1) for year, month in months])

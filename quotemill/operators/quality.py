@@ -7,10 +7,9 @@ from quotemill.functions.means import TICKS_PER_UNIT, ticks
 from quotemill.operators.reports import latest_date
 from quotemill.operators.series import daily_returns, history
 from quotemill.operators.star import trading_days
+from quotemill.operators.versions import BAR_KEY, last_entries
 from quotemill.schemas import BAR_VALUES, PRICES
 
-SPLIT_FACTORS = (2.0, 3.0, 4.0, 5.0, 10.0, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10)
-
 
 def broken_rules() -> Column:
     """The names of the rules that a row's prices and volume break; empty for a sound bar."""
@@ -62,16 +61,28 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
     return steps.where(F.col("n_days") > 0)
 
 
-def suspected_splits(bars: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """The bars that open near a simple fraction or multiple of the previous close."""
-    jumps = bars.where((F.col("open") > 0) & (F.col("close") > 0)).select(
-        "symbol",
-        "date",
-        F.lag("date").over(history()).alias("previous_date"),
-        (F.lag("close").over(history()) / F.col("open")).alias("ratio"),
+def disagreements(extract_bars: DataFrame, price_bars: DataFrame) -> DataFrame:
+    """The stored bars for which the last backfill entry has other values, and which ones.
+
+    A text that could not be read contradicts nothing, but a value that is not stored counts.
+    """
+    stored = price_bars.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("stored"))
+    differing = [
+        F.when(F.col(name).isNotNull() & ~F.col(name).eqNullSafe(F.col("stored")[name]), name)
+        for name in BAR_VALUES
+    ]
+    return (
+        last_entries(extract_bars)
+        .join(stored, list(BAR_KEY))
+        .select(
+            *BAR_KEY,
+            "entry_id",
+            F.concat_ws(",", *differing).alias("differing_fields"),
+            F.col("stored.close").alias("stored_close"),
+            F.col("close").alias("extract_close"),
+        )
+        .where(F.col("differing_fields") != "")
     )
-    fits = [F.when(F.abs(F.col("ratio") / f - 1) <= tolerance, f) for f in SPLIT_FACTORS]
-    return jumps.withColumn("split_factor", F.coalesce(*fits)).dropna(subset="split_factor")
 
 
 def price_outliers(bars: DataFrame, min_days: int = 30, deviations: int = 6) -> DataFrame:

@@ -27,7 +27,8 @@ def registry_states(companies: DataFrame, sectors: DataFrame, edits: DataFrame)
 def company_history(companies: DataFrame, sectors: DataFrame, edits: DataFrame) -> DataFrame:
     """One dated version per unbroken period in which a symbol kept its name and sector."""
     symbols = OrderedGroups(edits, ["symbol"])
-    states = newest(registry_states(companies, sectors, edits), ["symbol", "edited_at"], ["edit_id"])
+    events = registry_states(companies, sectors, edits)
+    states = newest(events, ["symbol", "edited_at"], ["edit_id"])
     forwards, backwards = [F.asc_nulls_first("edited_at")], [F.desc_nulls_last("edited_at")]
 
     compared = symbols.scan(states, forwards, preceding={"previous": F.col("state")})

@@ -69,12 +69,10 @@ def daily_swings(bars: DataFrame, key: str = "symbol") -> DataFrame:
 
 def volatility_ranking(bars: DataFrame, companies: DataFrame, key: str = "symbol") -> DataFrame:
     """Companies by the size of their daily swings, the most volatile first."""
+    swings = daily_swings(bars, key)
     return (
-        daily_swings(bars, key)
-        .join(companies, key)
-        .select(
-            "symbol", "company_name", "avg_daily_range", "avg_abs_change_pct", "max_single_day_range"
-        )
+        swings.join(companies, key)
+        .select("symbol", "company_name", *swings.drop(key).columns)
         .orderBy(F.desc_nulls_last("avg_abs_change_pct"), "symbol")
     )
 

@@ -51,12 +51,6 @@ def classify(responses: DataFrame) -> DataFrame:
     return screened.select("response_id", "run_date", "symbol", "status", has_series).distinct()
 
 
-def with_any_bar(documents: DataFrame) -> DataFrame:
-    """The documents whose series has at least one valid date."""
-    keys = json.date_keys(F.col("body"))
-    return documents.where(F.exists(keys, lambda key: parse_date(key).isNotNull()))
-
-
 def document_entries(documents: DataFrame) -> DataFrame:
     """One row per entry: the document's other columns, ``date_text`` and the five value texts."""
     carried = [name for name in documents.columns if name != "body"]

@@ -21,11 +21,36 @@ def run_dates(responses: DataFrame) -> list[date]:
     return sorted(row[0] for row in responses.select("run_date").distinct().collect())
 
 
+def latest_run_date(responses: DataFrame) -> date | None:
+    """The date of the last run, if there was any."""
+    return responses.agg(F.max("run_date")).first()[0]
+
+
 def of_run(responses: DataFrame, run_date: date) -> DataFrame:
     """The responses that one run received."""
     return responses.where(F.col("run_date") == run_date)
 
 
+def unloaded_companies(run_responses: DataFrame, companies: DataFrame) -> DataFrame:
+    """The companies for which one run gives no bar, with the ``reason`` and the deciding response.
+
+    The reason is 'not_asked', 'no_bars' if the newest document has none, or else the status of
+    the last attempt.
+    """
+    is_accepted = F.col("status") == json.ACCEPTED
+    failure = F.when(~is_accepted, F.col("status")).when(~json.has_bar(F.col("body")), "no_bars")
+    answers = with_status(run_responses).select(
+        "symbol", *RESPONSE_ORDER, is_accepted.alias("is_accepted"), failure.alias("failure")
+    )
+    deciding = newest(answers, ["symbol"], ["is_accepted", *RESPONSE_ORDER])
+    reason = F.when(F.col("response_id").isNull(), "not_asked").otherwise(F.col("failure"))
+    return (
+        companies.join(deciding, "symbol", "left")
+        .select("symbol", "company_name", reason.alias("reason"), "response_id", "fetched_at")
+        .dropna(subset="reason")
+    )
+
+
 def run_differences(responses: DataFrame, earlier: date | None, later: date | None) -> DataFrame:
     """The bars that a later run added, dropped or restated, for symbols answered in both runs.
 
@@ -53,11 +78,9 @@ def run_differences(responses: DataFrame, earlier: date | None, later: date | No
         .when(F.col("new_date").isNull(), "dropped")
         .when(F.greatest(*differs), "restated")
     )
-    return (
-        pairs.withColumn("difference", difference)
-        .dropna(subset="difference")
-        .select("symbol", "date", "difference", "old_close", "new_close", "old_volume", "new_volume")
-    )
+    shown = ("old_close", "new_close", "old_volume", "new_volume")
+    compared = pairs.select("symbol", "date", difference.alias("difference"), *shown)
+    return compared.dropna(subset="difference")
 
 
 def stage_counts(responses: DataFrame, companies: DataFrame) -> DataFrame:

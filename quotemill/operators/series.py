@@ -25,6 +25,11 @@ def so_far() -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def earlier_bars() -> WindowSpec:
+    """All of a symbol's bars before the current one."""
+    return history().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def last_bars(count: int) -> WindowSpec:
     """A symbol's last ``count`` bars, the current one included."""
     return history().rowsBetween(1 - count, Window.currentRow)

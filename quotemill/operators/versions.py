@@ -4,12 +4,13 @@ Polling has no limit, so one symbol or even one bar may hold much of the feed. N
 sorts such a group in a single task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import floor_to_minutes
 from quotemill.operators.groups import newest
 from quotemill.operators.ordering import OrderedGroups
-from quotemill.schemas import BAR_VALUES, UPDATE_ORDER
+from quotemill.schemas import BAR_VALUES, PRICES, UPDATE_ORDER
 
 BAR_KEY = ("symbol", "trade_date")
 
@@ -19,6 +20,11 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return newest(updates, BAR_KEY, UPDATE_ORDER)
 
 
+def last_entries(extract_bars: DataFrame) -> DataFrame:
+    """The most recently loaded backfill entry of every bar, with its date as ``trade_date``."""
+    return newest(extract_bars.withColumnRenamed("date", "trade_date"), BAR_KEY, ["entry_id"])
+
+
 def union_series(price_bars: DataFrame, updates: DataFrame) -> DataFrame:
     """All rows of the history and the feed, numbered per symbol; a stored bar leads its day."""
     stacked = price_bars.withColumn("source", F.lit("price_bars")).unionByName(
@@ -51,6 +57,47 @@ def revision_log(updates: DataFrame) -> DataFrame:
         previous["close"].alias("previous_close"),
         "close",
         F.concat_ws(",", *changed).alias("changed_fields"),
-        (F.col("fetched_at").cast("date") > F.col("trade_date")).alias("is_restatement"),
+        (_fetch_day() > F.col("trade_date")).alias("is_restatement"),
     )
     return log.where(F.col("changed_fields") != "")
+
+
+def hourly_bars(updates: DataFrame) -> DataFrame:
+    """Each symbol's bars by the clock hour, from the closes polled during their own trading day.
+
+    Polled volumes are the day's total so far, so an hour's volume is how far it raised the total.
+    """
+    time = F.struct(*UPDATE_ORDER)
+    hours = (
+        updates.where((_fetch_day() == F.col("trade_date")) & (F.col("close") > 0))
+        .groupBy(*BAR_KEY, floor_to_minutes(F.col("fetched_at"), 60).alias("hour_start"))
+        .agg(
+            F.min_by("close", time).alias("open"),
+            F.max("close").alias("high"),
+            F.min("close").alias("low"),
+            F.max_by("close", time).alias("close"),
+            F.max(F.greatest("volume", F.lit(0))).alias("total"),
+        )
+    )
+    trading_day = Window.partitionBy(*BAR_KEY).orderBy("hour_start")
+    volume = F.col("total") - F.lag("total", default=0).over(trading_day)
+    return hours.withColumn("total", F.max("total").over(trading_day)).select(
+        "symbol", "hour_start", *PRICES, volume.alias("volume")
+    )
+
+
+def feed_latency(updates: DataFrame, late_after_seconds: int = 60) -> DataFrame:
+    """Per day of fetching: how many updates were repeated or late, and their delays in arriving."""
+    deliveries = updates.groupBy("update_id", "fetched_at", "received_at").count()
+    delay = (F.col("received_at") - F.col("fetched_at")).cast("bigint")
+    return deliveries.groupBy(_fetch_day().alias("date")).agg(
+        F.count("*").alias("n_updates"),
+        F.sum(F.col("count") - 1).alias("n_repeats"),
+        F.count_if(delay > late_after_seconds).alias("n_late"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
+def _fetch_day() -> Column:
+    return F.col("fetched_at").cast("date")

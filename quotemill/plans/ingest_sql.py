@@ -4,6 +4,7 @@ from quotemill.plans.shared_sql import (
     ENTRIES,
     MEASURE_COLUMNS,
     NEWEST_RESPONSE,
+    RUN_BARS,
     SCREENED,
     SERIES_PATH,
     TYPED_COLUMNS,
@@ -24,6 +25,17 @@ SELECT run_date, symbol, n_throttled, fetched_at + INTERVAL 60 SECONDS AS retry_
     row_number() OVER (PARTITION BY run_date ORDER BY list_position) AS queue_position
 FROM last_answers JOIN companies USING (symbol) WHERE status = 'throttled'"""
 
+UNLOADED_COMPANIES = f"""WITH {RUN_BARS}, loaded AS (
+    SELECT symbol FROM run_bars JOIN runs USING (run_date) WHERE recency = 1
+), deciding AS (
+    SELECT * FROM screened JOIN runs USING (run_date) WHERE recency = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol
+        ORDER BY status = 'accepted' DESC, fetched_at DESC, response_id DESC) = 1
+)
+SELECT symbol, company_name,
+    coalesce(replace(status, 'accepted', 'no_bars'), 'not_asked') AS reason, response_id, fetched_at
+FROM companies ANTI JOIN loaded USING (symbol) LEFT JOIN deciding USING (symbol)"""
+
 PAYLOAD_METADATA_AUDIT = f"""WITH {ENTRIES}, claims AS (
     SELECT response_id, symbol, doc ->> '$."Meta Data"."2. Symbol"' AS meta_symbol,
         doc ->> '$."Meta Data"."3. Last Refreshed"' AS last_refreshed

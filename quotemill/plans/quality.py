@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.loads.quarantine import validate_updates
-from quotemill.operators import quality, sketches
+from quotemill.operators import quality, sketches, splits, versions
+from quotemill.operators.responses import typed_bars
 from quotemill.sources.scratch import output_folder
-from quotemill.sources.tables import read_bars, read_bars_with, read_table
+from quotemill.sources.tables import read_bars, read_bars_with, read_table, read_tables
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag overnight jumps that look like share splits, which distort means of raw prices."""
-    return quality.suspected_splits(read_bars(spark, data_dir))
+    return splits.suspected_splits(read_bars(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,17 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_outliers(read_bars(spark, data_dir))
 
 
+def reconcile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored bars that the backfill extracts contradict; a backfill would not say."""
+    entries, price_bars = read_tables(spark, data_dir, "text_bars", "price_bars")
+    return quality.disagreements(typed_bars(entries), price_bars)
+
+
+def feed_latency(spark: SparkSession, data_dir: str, late_after_seconds: int = 60) -> DataFrame:
+    """Measure for each day how late and how often repeated the feed's updates arrived."""
+    return versions.feed_latency(read_table(spark, data_dir, "bar_updates"), late_after_seconds)
+
+
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many symbols and bars the feed touched per day, per month and overall."""
     return sketches.feed_coverage(read_table(spark, data_dir, "bar_updates"))

@@ -1,6 +1,6 @@
 """The data checks in DuckDB's SQL."""
 
-from quotemill.plans.shared_sql import BARS, VALUES, VERSIONS, ticks
+from quotemill.plans.shared_sql import BARS, TYPED_COLUMNS, VALUES, VERSIONS, ticks
 
 STAR_INTEGRITY_AUDIT = """WITH traded AS (
     SELECT symbol, count(*) AS n_bars, max(trade_date) AS last_date FROM price_bars GROUP BY ALL
@@ -56,6 +56,30 @@ PRICE_OUTLIERS = f"""WITH {BARS}, exact AS (
 SELECT symbol, date, pct, middle / 10000 AS median_pct, spread / 10000 AS mad
 FROM exact JOIN spreads USING (symbol) WHERE spread > 0 AND abs(ticks - middle) > 6 * spread"""
 
+RECONCILE_BACKFILL = f"""WITH extracts AS (
+    SELECT * RENAME (date AS trade_date)
+    FROM (SELECT symbol, entry_id, {TYPED_COLUMNS} FROM text_bars)
+    QUALIFY entry_id = max(entry_id) OVER (PARTITION BY symbol, date)
+)
+SELECT symbol, trade_date, entry_id,
+    concat_ws(',', if(coalesce(e.open, s.open) IS DISTINCT FROM s.open, 'open', NULL),
+        if(coalesce(e.high, s.high) IS DISTINCT FROM s.high, 'high', NULL),
+        if(coalesce(e.low, s.low) IS DISTINCT FROM s.low, 'low', NULL),
+        if(coalesce(e.close, s.close) IS DISTINCT FROM s.close, 'close', NULL),
+        if(coalesce(e.volume, s.volume) IS DISTINCT FROM s.volume, 'volume', NULL)
+    ) AS differing_fields, s.close AS stored_close, e.close AS extract_close
+FROM extracts e JOIN price_bars s USING (symbol, trade_date) WHERE differing_fields <> ''"""
+
+FEED_LATENCY = """WITH deliveries AS (
+    SELECT fetched_at::DATE AS date, date_sub('second', fetched_at, received_at) AS delay,
+        row_number() OVER (PARTITION BY update_id) = 1 AS is_first
+    FROM bar_updates
+)
+SELECT date, count(*) FILTER (is_first) AS n_updates, count(*) FILTER (NOT is_first) AS n_repeats,
+    count(*) FILTER (is_first AND delay > 60) AS n_late,
+    avg(delay) FILTER (is_first) AS avg_delay_seconds, max(delay) AS max_delay_seconds
+FROM deliveries GROUP BY ALL"""
+
 APPROX_HEAVY_SYMBOLS = """WITH counts AS (
     SELECT year(fetched_at)::INT AS year, month(fetched_at)::INT AS month, symbol,
         count(*) AS approx_rows

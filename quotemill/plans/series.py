@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import series, smoothing
-from quotemill.sources.tables import read_bars, read_bars_with
+from quotemill.operators import series, smoothing, splits, versions
+from quotemill.sources.tables import read_bars, read_bars_with, read_table
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +11,16 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.period_bars(read_bars(spark, data_dir))
 
 
+def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build hourly bars from the prices that the feed polled during each trading day."""
+    return versions.hourly_bars(read_table(spark, data_dir, "bar_updates"))
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate prices and volumes in today's shares, so that they compare across splits."""
+    return splits.split_adjusted_bars(read_bars(spark, data_dir))
+
+
 def close_to_close_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add what an open-to-close change misses: overnight gap, daily return and a rebased close."""
     return series.close_to_close_returns(read_bars(spark, data_dir))

@@ -10,6 +10,32 @@ SELECT symbol, grain, date_trunc(grain, date)::DATE AS period_start, arg_min(ope
     sum(volume)::BIGINT AS volume, count(*) AS n_bars
 FROM (SELECT *, unnest(['week', 'month', 'quarter']) AS grain FROM bars) GROUP BY ALL"""
 
+HOURLY_BARS = """WITH hours AS (
+    SELECT symbol, date_trunc('hour', fetched_at) AS hour_start,
+        first(close ORDER BY fetched_at, update_id) AS open, max(close) AS high, min(close) AS low,
+        last(close ORDER BY fetched_at, update_id) AS close, max(volume) AS total
+    FROM bar_updates WHERE fetched_at::DATE = trade_date AND close > 0 GROUP BY ALL
+)
+SELECT * EXCLUDE (total), greatest(0, total - greatest(0, max(total) OVER earlier)) AS volume
+FROM hours WINDOW earlier AS (PARTITION BY symbol, hour_start::DATE ORDER BY hour_start
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+SPLIT_ADJUSTED_BARS = f"""WITH {BARS}, jumps AS (
+    SELECT symbol, date, lag(close) OVER history / open AS overnight,
+        lag(open) OVER history / close AS around
+    FROM bars WHERE open > 0 AND close > 0 WINDOW {_HISTORY}
+), splits AS (
+    SELECT * FROM (
+        SELECT *, unnest([2, 3, 4, 5, 10, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10]) AS factor FROM jumps
+    ) WHERE abs(overnight / factor - 1) <= 0.05 AND abs(around / factor - 1) <= 0.25
+), adjustments AS (
+    SELECT b.symbol, b.date, coalesce(product(factor), 1) AS adjustment
+    FROM bars b LEFT JOIN splits s ON s.symbol = b.symbol AND s.date > b.date GROUP BY ALL
+)
+SELECT symbol, date, adjustment, open / adjustment AS open, high / adjustment AS high,
+    low / adjustment AS low, close / adjustment AS close, volume * adjustment AS volume
+FROM bars JOIN adjustments USING (symbol, date)"""
+
 CLOSE_TO_CLOSE_RETURNS = f"""WITH {BARS}
 SELECT symbol, date, lag(date) OVER history AS previous_date,
     lag(close) OVER history AS previous_close, 100 * (close / previous_close - 1) AS return_pct,

@@ -28,7 +28,8 @@ def drop_empty_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show one row per document and distinct date key, valid or not."""
-    return responses.document_entries(_documents(spark, data_dir)).select("response_id", "date_text")
+    entries = responses.document_entries(_documents(spark, data_dir))
+    return entries.select("response_id", "date_text")
 
 
 def rename_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from quotemill.operators import runs, star
 from quotemill.schemas import BAR_VALUES, EXPORTS, MEASURES, STAR_TABLES
 from quotemill.session import run_together, small_table
 from quotemill.sources.outputs import read_csv, write_csv
+from quotemill.sources.raw_files import read_as_responses
 from quotemill.sources.scratch import output_folder
 from quotemill.sources.tables import read_bars, read_table, read_tables
 from quotemill.sources.warehouse import Warehouse
@@ -46,11 +47,23 @@ def flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    documents_dir: str | None = None,
 ) -> DataFrame:
-    """Turn a run, by default the latest, into archive, star, reports and exports; return facts."""
-    responses = read_table(spark, data_dir, "responses")
-    run_date = run_date or responses.agg(F.max("run_date")).first()[0]
+    """Turn a run, by default the latest, into archive, star, reports and exports; return facts.
+
+    With ``documents_dir``, the run is that folder of ``<symbol>_raw.json`` files, by default
+    dated today, and no table of responses is needed.
+    """
+    if documents_dir:
+        run_date = run_date or date.today()
+        responses = read_as_responses(spark, documents_dir, run_date)
+    else:
+        responses = read_table(spark, data_dir, "responses")
+        run_date = run_date or runs.latest_run_date(responses)
     run = Run(run_date, responses, dim_company(spark, data_dir))
     return refresh(run, Destinations.under(output_folder(spark, output_dir))).star.fact_stock_prices
 

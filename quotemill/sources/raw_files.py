@@ -1,6 +1,7 @@
 """A folder of raw quote documents, one ``<symbol>_raw.json`` file per symbol."""
 
 from collections.abc import Iterator
+from datetime import date, datetime, timezone
 from functools import partial
 
 import pyarrow as pa
@@ -44,6 +45,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.url_decode(stem).alias("symbol"), "body")
 
 
+def read_as_responses(spark: SparkSession, path: str, run_date: date) -> DataFrame:
+    """The files as responses that one run fetched just now; ids follow from symbol and content."""
+    read_at = f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}"
+    return read_documents(spark, path).select(
+        F.xxhash64("symbol", "body").alias("response_id"),
+        F.lit(run_date).alias("run_date"),
+        "symbol",
+        F.lit(read_at).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        "body",
+    )
+
+
 def _file_name(symbol: Column) -> Column:
     return F.regexp_replace(F.concat(F.url_encode(symbol), F.lit(_SUFFIX)), r"\A(?=[._])", _VISIBLE)
 

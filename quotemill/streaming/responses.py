@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import floor_to_minutes
-from quotemill.functions.documents import ACCEPTED, THROTTLED
+from quotemill.functions.documents import ACCEPTED, THROTTLED, has_bar
 from quotemill.operators import responses
 from quotemill.operators.groups import newest, without_repeats
 from quotemill.schemas import BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER
@@ -35,7 +35,8 @@ class IngestedBars(StreamJob):
 
     def store(self, batch: DataFrame) -> None:
         is_accepted = F.col("status") == ACCEPTED
-        latest = newest(responses.with_any_bar(batch.where(is_accepted)), ["symbol"], RESPONSE_ORDER)
+        documents = batch.where(is_accepted & has_bar(F.col("body")))
+        latest = newest(documents, ["symbol"], RESPONSE_ORDER)
         refused = without_repeats(batch.where(~is_accepted))
         run_together(
             batch.sparkSession,

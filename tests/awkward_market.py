@@ -11,7 +11,10 @@ from tests.support import document, entry
 
 REGISTERED = ["ZED", "ACE", "ace", " ACE", "BRK.B", "X-P", "Ünø", "a/b%20+c", "_U", ".D", "007", ""]
 SPECIAL = ["FLAT", "TWIN", "STALE", "NOOPEN", "SINK"]
-NAMES = [None, "", " padded ", 'A "quoted", name', "back\\slash\\", "two\nlines", "c\rr\r\nlf", "株式"]
+NAMES = [
+    *(None, "", " padded ", 'A "quoted", name', "back\\slash\\"),
+    *("two\nlines", "c\rr\r\nlf", "株式"),
+]
 SECTORS = [None, "", "All", "Unknown", "Tech", "Tech", "Tech ", "tech", "Café, Bar"]
 NUMBER_TEXTS = [
     *("12.5", "12.5000", "13.005", "7", "007", "0", "-3.25", "+4.", ".5", " 8 ", "1e3", "2.50E1"),

@@ -78,7 +78,8 @@ def bars_with_returns(spark, returns):
 def write_rows(path, name, rows):
     """Write rows of an input table to one Parquet file."""
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name]))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder, **rows):

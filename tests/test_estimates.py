@@ -37,7 +37,8 @@ def test_quantiles_of_small_and_odd_groups(spark, awkward_dir):
 def test_quantiles_of_a_group_far_larger_than_its_sketch(spark):
     values = np.random.default_rng(6).standard_t(2, size=100_000)
     rows = [("Tech", day(0), value) for value in values.tolist()]
-    (row,) = return_quantiles(small_table(spark, rows, "sector STRING, date DATE, pct DOUBLE")).collect()
+    returns = small_table(spark, rows, "sector STRING, date DATE, pct DOUBLE")
+    (row,) = return_quantiles(returns).collect()
     assert_quantiles(row, values)
 
 
@@ -71,7 +72,9 @@ def test_the_sample_fills_every_quota_with_real_bars(spark, awkward_dir):
     bars = run_sql(warehouse_sql.FLAT_VIEW, awkward_dir).to_pylist()
     whole = {tuple(bar[c] for c in ("symbol", "date", "sector", "close", "volume")) for bar in bars}
     sample = unordered(reports.sample_dashboard_extract(spark, awkward_dir))
-    sizes, drawn = (Counter((row[2], f"{row[1]:%Y-%m}") for row in rows) for rows in (whole, sample))
+    sizes, drawn = (
+        Counter((row[2], f"{row[1]:%Y-%m}") for row in rows) for rows in (whole, sample)
+    )
     assert len(set(sample)) == len(sample) and {row[:5] for row in sample} <= whole
     assert drawn == {stratum: min(size, 20) for stratum, size in sizes.items()}
     assert math.isclose(sum(row[5] for row in sample), len(whole))

@@ -46,7 +46,8 @@ def test_documents_are_archived_in_any_order(spark, awkward_dir, tmp_path):
     for batch in scrambled(read_table(spark, awkward_dir, "responses"), "response_id"):
         archive.merge(accepted(batch))
     expected = f"SELECT symbol, response_id FROM ({ingest_sql.ARCHIVE_PAYLOADS})"
-    assert_matches_sql(archive.read().select("symbol", "response_id").toArrow(), expected, awkward_dir)
+    archived = archive.read().select("symbol", "response_id")
+    assert_matches_sql(archived.toArrow(), expected, awkward_dir)
 
 
 def test_registry_edits_in_batches_and_again(spark, awkward_dir, tmp_path):
@@ -78,7 +79,8 @@ def test_a_second_backfill_inserts_nothing_and_stored_bars_stay(spark, awkward_d
 def test_rejected_texts_are_quarantined_as_they_came(spark, awkward_dir, tmp_path):
     rejected = ingest.parse_text_bars(spark, awkward_dir, str(tmp_path)).where("rejected")
     originals = read_table(spark, awkward_dir, "text_bars").join(rejected, "entry_id", "left_semi")
-    assert unordered(spark.read.parquet(f"{tmp_path}/undated_entries")) == unordered(originals) != []
+    quarantined = spark.read.parquet(f"{tmp_path}/undated_entries")
+    assert unordered(quarantined) == unordered(originals) != []
 
 
 def test_every_update_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
@@ -93,7 +95,9 @@ def test_every_update_is_either_clean_or_quarantined(spark, awkward_dir, tmp_pat
 
 
 @pytest.mark.parametrize("window", [1, 100])
-def test_serving_and_history_hold_every_bar_once_after_a_rerun(spark, awkward_dir, tmp_path, window):
+def test_serving_and_history_hold_every_bar_once_after_a_rerun(
+    spark, awkward_dir, tmp_path, window
+):
     for _ in range(2):
         serving = history.trim_to_compact_window(spark, awkward_dir, str(tmp_path), window)
     older = spark.read.parquet(f"{tmp_path}/trimmed_bars/history")

@@ -19,9 +19,8 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected jobs' coming results. Jobs this small mostly wait, so several run at once."""
-    selected = {
-        test.callspec.params["name"] for test in request.session.items if test.module is request.module
-    }
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = {test.callspec.params["name"] for test in tests}
     pool = ThreadPoolExecutor(6)
     yield {
         name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)

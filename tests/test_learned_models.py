@@ -72,7 +72,8 @@ def test_forecasts_cover_the_right_rows_of_odd_tables(spark, awkward_dir):
     ranges["baseline"] = ranges.groupby("symbol").actual.shift()
     moves = history.dropna(subset="daily_change_pct").copy()
     moves["actual"] = (moves.daily_change_pct.abs() >= 2) * 1.0
-    moves["baseline"] = moves.groupby("symbol").actual.transform(lambda x: x.shift().rolling(20).mean())
+    by_symbol = moves.groupby("symbol").actual
+    moves["baseline"] = by_symbol.transform(lambda x: x.shift().rolling(20).mean())
 
     cases = [(forecasts.forecast_next_range, ranges, 1e3), (forecasts.predict_big_move, moves, 1)]
     for forecast, rows, greatest in cases:
@@ -87,8 +88,9 @@ def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, forecast):
     draw = np.random.default_rng(9)
     returns = {f"S{n}": garch_series(draw, 100) for n in range(20)}
     rewritten = {symbol: series[:80] + [30.0] * 20 for symbol, series in returns.items()}
+    is_first_test_day = F.col("date") == day(80)
     before, after = (
-        unordered(forecast(bars_with_returns(spark, market)).predictions.where(F.col("date") == day(80)))
+        unordered(forecast(bars_with_returns(spark, market)).predictions.where(is_first_test_day))
         for market in (returns, rewritten)
     )
     assert len(before) == 20
@@ -196,7 +198,8 @@ def test_regimes_find_planted_spells_in_each_sector(spark):
     listed = registry(spark, labels | {"steady": "Steady", "once": None})
     days = regimes.market_regimes(bars, *listed).toPandas().sort_values("date").groupby("sector")
 
-    assert days.size().to_dict() == {"All": 200, "Banks": 200, "Mines": 200, "Steady": 200, "Unknown": 1}
+    n_days = {"All": 200, "Banks": 200, "Mines": 200, "Steady": 200, "Unknown": 1}
+    assert days.size().to_dict() == n_days
     for sector, spell in spells.items():
         found = days.get_group(sector)
         assert np.mean((found.regime == "stressed") == [n in spell for n in range(200)]) >= 0.98

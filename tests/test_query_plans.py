@@ -54,6 +54,7 @@ def test_nothing_that_grows_with_the_market_meets_in_one_place(spark, awkward_di
     "job",
     [
         series.period_bars,
+        series.split_adjusted_bars,
         series.close_to_close_returns,
         series.moving_average_signals,
         series.rolling_volatility,

@@ -120,6 +120,18 @@ def test_a_run_without_bars_touches_nothing_that_is_served(spark, after_two_refr
     assert list(map(files_in, folders)) == before
 
 
+def test_a_folder_of_raw_documents_can_stand_in_for_the_responses(spark, tmp_path):
+    data_dir, raw = write_tables(tmp_path, companies=COMPANIES), tmp_path / "raw"
+    raw.mkdir()
+    (raw / "ACE_raw.json").write_text('{"Note": "wait"}')
+    for close in (11, 12):
+        (raw / "ZED_raw.json").write_text(closes_document(close))
+        facts = warehouse_jobs.refresh_warehouse(spark, data_dir, data_dir, FIRST, str(raw))
+        assert tuples(facts, "symbol_id", "close") == [(1, close)]
+    archived = document_archive(spark, Destinations.under(data_dir).archive).read()
+    assert tuples(archived, "symbol", "body") == [("ZED", closes_document(12))]
+
+
 @pytest.mark.parametrize("failing_write", [1, 3, 4], ids=["dimension", "fact", "commit"])
 def test_a_stopped_load_is_invisible_and_resumes_from_its_tables(spark, tmp_path, failing_write):
     warehouse = Warehouse(spark, str(tmp_path))

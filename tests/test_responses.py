@@ -33,7 +33,8 @@ SCREENING = [
 
 
 def answers(spark, *bodies):
-    return table(spark, "responses", [(n, day(0), "A", at(n), 200, b) for n, b in enumerate(bodies)])
+    rows = [(n, day(0), "A", at(n), 200, body) for n, body in enumerate(bodies)]
+    return table(spark, "responses", rows)
 
 
 def test_every_kind_of_response_gets_its_status_once(spark):
@@ -89,4 +90,7 @@ def test_only_companies_left_throttled_are_requested_again(spark):
     listed = ["URGENT", "FAILED", "RECOVERED", "TWICE"]
     companies = table(spark, "companies", [(n, symbol, None) for n, symbol in enumerate(listed)])
     worklist = responses.refetch_worklist(table(spark, "responses", rows * 2), companies)
-    assert unordered(worklist) == [(day(0), "TWICE", 2, at(130), 2), (day(0), "URGENT", 1, at(560), 1)]
+    assert unordered(worklist) == [
+        (day(0), "TWICE", 2, at(130), 2),
+        (day(0), "URGENT", 1, at(560), 1),
+    ]

@@ -60,7 +60,8 @@ REPORTS = {
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    return bars_of(spark, BARS), table(spark, "companies", COMPANIES), table(spark, "sectors", SECTORS)
+    registry = table(spark, "companies", COMPANIES), table(spark, "sectors", SECTORS)
+    return bars_of(spark, BARS), *registry
 
 
 @pytest.fixture(scope="module")
