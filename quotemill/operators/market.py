@@ -14,6 +14,9 @@ from quotemill.operators.reports import monthly_means
 from quotemill.operators.series import daily_returns, history, positive_closes
 from quotemill.operators.star import registered, with_sector
 
+# How a date's month, quarter, year and all time are named.
+_PERIOD_PATTERNS = ("yyyy-MM", "yyyy-'Q'Q", "yyyy", "'all'")
+
 
 def by_sector(rows: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """The rows of registered symbols, each with its ``sector``."""
@@ -43,21 +46,31 @@ def best_company_per_month(bars: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def sector_calendar_rollup(bars: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Totals of every sector and of the market by month, quarter, year and all time."""
+    """Totals of every sector and of the market by month, quarter, year and all time.
+
+    A company is counted in its first month of each period, which needs no distinct count. A total
+    volume beyond 64 bits is null.
+    """
     months = bars.groupBy("symbol", F.trunc("date", "month").alias("start")).agg(
         F.count("*").alias("n_bars"),
-        F.sum("volume").alias("volume"),
+        F.sum(F.col("volume").cast("decimal(19,0)")).alias("volume"),
         tally(F.col("daily_change_pct")).alias("returns"),
     )
-    periods = [F.date_format("start", pattern) for pattern in ("yyyy-MM", "yyyy-'Q'Q", "yyyy")]
+    month_before = F.lag("start").over(Window.partitionBy("symbol").orderBy("start"))
+
+    def period(pattern: str) -> Column:
+        name, name_before = (F.date_format(month, pattern) for month in ("start", "before"))
+        return F.struct(name.alias("period"), (~name.eqNullSafe(name_before)).alias("is_first"))
+
+    linked = by_sector(months.withColumn("before", month_before), companies, sectors)
+    periods = linked.select("*", F.inline(F.array(*map(period, _PERIOD_PATTERNS))))
     return (
-        with_market_scope(by_sector(months, companies, sectors))
-        .withColumn("period", F.explode(F.array(*periods, F.lit("all"))))
+        with_market_scope(periods)
         .groupBy("scope", "sector", "period")
         .agg(
             F.sum("n_bars").alias("n_bars"),
-            F.count_distinct("symbol").alias("num_companies"),
-            F.sum("volume").alias("total_volume"),
+            F.count_if("is_first").alias("num_companies"),
+            F.sum("volume").try_cast("bigint").alias("total_volume"),
             pooled_mean(F.col("returns"), 3).alias("avg_daily_return_pct"),
         )
     )
@@ -106,7 +119,10 @@ def daily_top_movers(bars: DataFrame, companies: DataFrame, places: int = 10) ->
 
 
 def market_breadth(bars: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each day's rising, falling and flat companies, and the running advance-decline line."""
+    """Each day's rising, falling and flat companies, and the running advance-decline line.
+
+    A volume beyond 64 bits is null.
+    """
     change, traded = F.col("daily_change"), F.greatest("volume", F.lit(0))
     days = (
         registered(bars.where(change.isNotNull()), companies)
@@ -115,8 +131,8 @@ def market_breadth(bars: DataFrame, companies: DataFrame) -> DataFrame:
             F.count_if(change > 0).alias("n_up"),
             F.count_if(change < 0).alias("n_down"),
             F.count_if(change == 0).alias("n_flat"),
-            F.sum(F.when(change > 0, traded).otherwise(0)).alias("up_volume"),
-            F.sum(F.when(change < 0, traded).otherwise(0)).alias("down_volume"),
+            F.try_sum(F.when(change > 0, traded).otherwise(0)).alias("up_volume"),
+            F.try_sum(F.when(change < 0, traded).otherwise(0)).alias("down_volume"),
         )
     )
     line = F.sum(F.col("n_up") - F.col("n_down")).over(Window.orderBy("date"))

@@ -54,7 +54,10 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 def period_bars(
     bars: DataFrame, grains: tuple[str, ...] = ("week", "month", "quarter")
 ) -> DataFrame:
-    """Roll daily bars up into one bar per symbol, grain and calendar period, skipping nulls."""
+    """Roll daily bars up into one bar per symbol, grain and calendar period, skipping nulls.
+
+    A volume beyond 64 bits is null.
+    """
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
         for grain in grains
@@ -67,7 +70,7 @@ def period_bars(
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))).alias("close"),
-            F.sum("volume").alias("volume"),
+            F.try_sum("volume").alias("volume"),
             F.count("*").alias("n_bars"),
         )
     )

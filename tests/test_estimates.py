@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quotemill.operators.dashboard import stratified_extract
 from quotemill.operators.sketches import PERCENTILES, feed_coverage, return_quantiles
