@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.responses import distinct_documents, document_bars
+from quotemill.operators.responses import accepted, document_bars
 from quotemill.operators.versions import BAR_KEY, last_entries, newest_versions
 from quotemill.schemas import BAR_VALUES, BAR_VALUES_DDL, INPUT_TABLES, RESPONSE_ORDER, UPDATE_ORDER
 from quotemill.sources.incremental import MergedTable, Period
@@ -50,9 +50,7 @@ class BarHistory:
 
     def upsert(self, *batches: DataFrame) -> None:
         """Insert or replace bars, batch by batch. A late or replayed version displaces nothing."""
-        for updates in batches:
-            self._table.merge_resolved(_with_origin(newest_versions(updates)))
-        self._table.compact()
+        self._table.merge_backlog(_with_origin(newest_versions(updates)) for updates in batches)
 
     def backfill(self, bars: DataFrame) -> DataFrame:
         """Insert and return the typed entries that have no stored bar; the last entry wins."""
@@ -94,9 +92,8 @@ class RunHistory:
     def merge(self, *runs: DataFrame) -> None:
         """Upsert the bars of each run's responses. Runs may come in any order, and again."""
         delivered = dict.fromkeys(["first_run_date", "last_run_date"], F.col("run_date"))
-        for responses in runs:
-            self._table.merge(document_bars(distinct_documents(responses)).withColumns(delivered))
-        self._table.compact()
+        bars = (document_bars(accepted(responses)).withColumns(delivered) for responses in runs)
+        self._table.merge_backlog(map(self._resolve, bars))
 
     @staticmethod
     def _resolve(bars: DataFrame) -> DataFrame:

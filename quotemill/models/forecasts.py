@@ -54,7 +54,7 @@ def predict_big_move(bars: DataFrame, threshold: float = 2.0) -> Evaluated:
     examples = (
         daily_returns(bars)
         .withColumn("big_move", F.abs("pct") >= threshold)
-        .withColumn("baseline", _preceding_mean(happened, MIN_EARLIER_BARS))
+        .withColumn("baseline", _recent_mean(_earlier_total(happened), MIN_EARLIER_BARS))
     )
     training, test = _split_examples(bars, examples, F.abs("pct"))
 
@@ -75,12 +75,19 @@ def _split_examples(
     bars: DataFrame, examples: DataFrame, move: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test rows with ``size``, the log of ``move``, and its past means as features."""
-    size, n_earlier = F.col("size"), F.row_number().over(history()) - 1
-    sized = examples.withColumn("size", F.log1p(F.least(move, F.lit(_GREATEST_CREDIBLE_MOVE))))
-    recent = [_preceding_mean(size, count) for count in (1, 5, MIN_EARLIER_BARS)]
-    features = F.array(*recent, F.try_divide(_earlier_total(size), n_earlier))
-    described = sized.withColumns({"features": features, "n_earlier": n_earlier}).where(
-        F.col("n_earlier") >= MIN_EARLIER_BARS
+    size = F.log1p(F.least(move, F.lit(_GREATEST_CREDIBLE_MOVE)))
+    n_earlier, total = F.col("n_earlier"), F.col("total")
+    running = {
+        "n_earlier": F.row_number().over(history()) - 1,
+        "total": _earlier_total(F.col("size")),
+    }
+    recent = [_recent_mean(total, count) for count in (1, 5, MIN_EARLIER_BARS)]
+    described = (
+        examples.withColumn("size", size)
+        .withColumns(running)
+        .withColumn("features", F.array(*recent, F.try_divide(total, n_earlier)))
+        .where(n_earlier >= MIN_EARLIER_BARS)
+        .drop(*running)
     )
     dates, stored = trading_dates(bars), checkpoint(described)
     is_test = F.col("date") >= (dates[-math.ceil(len(dates) / 5)] if dates else None)
@@ -91,9 +98,8 @@ def _earlier_total(value: Column) -> Column:
     return F.coalesce(F.sum(value).over(earlier_bars()), F.lit(0.0))
 
 
-def _preceding_mean(value: Column, count: int) -> Column:
-    """A sliding mean as the difference of two running totals, which is safe for small values."""
-    total = _earlier_total(value)
+def _recent_mean(total: Column, count: int) -> Column:
+    """A sliding mean as the growth of a running total, which is safe for small values."""
     return (total - F.lag(total, count).over(history())) / count
 
 

@@ -82,8 +82,11 @@ def _cluster_means(
 
 
 def _nearest(centres: Centres) -> Column:
-    def scored(centre: Column, index: Column) -> Column:
-        gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(FEATURES))]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), index.alias("index"))
+    """The cluster whose centre is nearest to a row's ``point``; the lowest on ties."""
 
-    return F.array_min(F.transform(F.lit(centres), scored))["index"]
+    def distance(centre: list[float]) -> Column:
+        gaps = [f"(point[{axis}] - double('{mean!r}'))" for axis, mean in enumerate(centre)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    distances = F.array(*map(distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

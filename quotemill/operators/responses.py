@@ -5,7 +5,6 @@ A *document* is an accepted response, an *entry* one date key of its series with
 within a row, without a shuffle.
 """
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +37,9 @@ def distinct_documents(responses: DataFrame) -> DataFrame:
     return accepted(responses).dropDuplicates(["response_id"])
 
 
-def newest_documents(responses: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """The most recently fetched document per key."""
-    return newest(accepted(responses), keys, RESPONSE_ORDER)
+def newest_documents(responses: DataFrame) -> DataFrame:
+    """The most recently fetched document of every symbol."""
+    return newest(accepted(responses), ["symbol"], RESPONSE_ORDER)
 
 
 def classify(responses: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Building, loading, refreshing and exporting the star."""
 
+from contextlib import suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.loads import star as star_loads
-from quotemill.loads.refresh import Destinations, Run, load_in_order, refresh
+from quotemill.loads.refresh import Destinations, EmptyRunError, Run, load_in_order, refresh
 from quotemill.operators import runs, star
 from quotemill.schemas import BAR_VALUES, EXPORTS, MEASURES, STAR_TABLES
 from quotemill.session import run_together, small_table
@@ -80,24 +81,26 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: show what readers see while the latest load is stopped, and after it.
 
     The rehearsal has a warehouse of its own, which starts out with the run before the latest.
-    Every step opens it anew, and so knows only what is stored.
     """
-    folder, recent = output_folder(spark, None), _runs(spark, data_dir)[-2:]
-    parsed = list(zip(recent, run_together(spark, *(run.bars for run in recent))))
-    earlier, latest = (
-        [(run, bars) for run, bars in part if not bars.isEmpty()]
-        for part in (parsed[:-1], parsed[-1:])
-    )
-
-    for run, bars in earlier:
-        run.load(bars, _warehouse(spark, folder)).publish()
-    for run, bars in latest:
-        run.load(bars, _warehouse(spark, folder)).stage_dates()
-    stopped = _served_symbols(_warehouse(spark, folder), "stopped")
-    for run, bars in latest:
+    warehouse = _warehouse(spark, None)
+
+    def load_of(run: Run) -> star_loads.StarLoad | None:
+        with suppress(EmptyRunError):
+            return run.load(run.bars(), warehouse)
+        return None
+
+    loads = run_together(spark, *(partial(load_of, run) for run in _runs(spark, data_dir)[-2:]))
+    earlier, latest = [None, None, *loads][-2:]
+    if earlier:
+        earlier.publish()
+    if latest:
+        latest.stage_dates()
+    stopped = _served_symbols(warehouse, "stopped")
+    if latest:
+        # A load keeps its progress only in the warehouse, so this goes on from the stored table.
         for _ in ("restart", "rerun"):
-            run.load(bars, _warehouse(spark, folder)).publish()
-    return stopped.unionByName(_served_symbols(_warehouse(spark, folder), "restarted"))
+            latest.publish()
+    return stopped.unionByName(_served_symbols(warehouse, "restarted"))
 
 
 def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ rows. Here each write goes to a new folder, and a commit lists the folders that
 A change is therefore all or nothing, and costs only the periods that it touches.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.session import run_together
 from quotemill.sources.files import CommitLog, Folder, unique_name
 from quotemill.sources.scratch import persisted
 
@@ -60,8 +62,7 @@ class AppendTable:
     def append(self, rows: DataFrame) -> Folders:
         """Add rows, and return the folders that hold them."""
         base, added = self._latest(), self._write(self._gathered(rows))
-        extended = {start: base["folders"].get(start, []) + new for start, new in added.items()}
-        self._log.commit(base, folders=base["folders"] | extended)
+        self._commit_addition(base, added)
         return added
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Folders:
@@ -90,6 +91,10 @@ class AppendTable:
             )
         return entry
 
+    def _commit_addition(self, base: dict, added: Folders) -> None:
+        extended = {start: base["folders"].get(start, []) + new for start, new in added.items()}
+        self._log.commit(base, folders=base["folders"] | extended)
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring a small period's rows into one file, and still split a large one among tasks.
 
@@ -156,6 +161,16 @@ class MergedTable(AppendTable):
         self.compact(self.max_pending)
         return added
 
+    def merge_backlog(self, batches: Iterable[DataFrame]) -> None:
+        """Merge resolved batches one after another, and rewrite the periods that they touched.
+
+        Uncommitted folders are out of readers' sight, so the batches are written side by side.
+        """
+        writes = [partial(self._write, self._gathered(rows)) for rows in batches]
+        for added in run_together(self._spark, *writes):
+            self._commit_addition(self._latest(), added)
+        self.compact()
+
     def touched_groups(self, added: Folders, group: Sequence[str]) -> DataFrame:
         """The present rows of whole groups, among them every group that has a row in ``added``.
 
