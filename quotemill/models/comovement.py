@@ -26,7 +26,7 @@ from quotemill.sources.scratch import written
 ship_with_tasks(__name__)
 
 # Moving a vector to a bucket costs about as much as this many comparisons inside a tile.
-_COMPARISONS_PER_MOVE = 500
+_COMPARISONS_PER_MOVE = 2_500
 # How often a random hyperplane leaves two unrelated stocks on the same side.
 _CHANCE_AGREEMENT = 0.58
 # This many bands are enough to tie most of a large group together.
@@ -43,7 +43,7 @@ class Hashing(NamedTuple):
 def cheapest_hashing(n_symbols: int, n_dates: int, threshold: float, miss_chance: float) -> Hashing:
     """The least work that lets a pair at the threshold go unseen with at most ``miss_chance``.
 
-    The agreement of a pair is Charikar's 1 - angle / pi (2002). Up to about 150,000 symbols it
+    The agreement of a pair is Charikar's 1 - angle / pi (2002). Up to about 650,000 symbols it
     is cheapest to use no hyperplanes, which can miss nothing.
     """
     agreement, options = 1 - math.acos(threshold) / math.pi, [Hashing(bits=0, bands=1)]

@@ -33,8 +33,12 @@ log = logging.getLogger(__name__)
 # Up to this many symbols, building cells costs more than it saves.
 FULL_SEARCH_SYMBOLS = 16_384
 
+# Sending a vector to a cell costs about as much as comparing it with this many symbols there, so
+# smaller cells, of which it would have to visit more, save nothing.
+SYMBOLS_PER_CELL = 2_048
+
 _TRIAL_SYMBOLS = 512
-_TRAINING_SYMBOLS_PER_CELL = 32
+_TRAINING_SYMBOLS_PER_CELL = 256
 
 
 def similar_stocks(
@@ -63,7 +67,8 @@ def _about(count: int, vectors: ReturnVectors, seed: int) -> DataFrame:
 
 
 def _cell_centres(vectors: ReturnVectors, seed: int) -> np.ndarray:
-    cells = max(2, min(2 * math.isqrt(vectors.count), MAX_MATRIX_CELLS // len(vectors.dates)))
+    useful = min(vectors.count // SYMBOLS_PER_CELL, 2 * math.isqrt(vectors.count))
+    cells = max(2, min(useful, MAX_MATRIX_CELLS // len(vectors.dates)))
     training = _about(cells * _TRAINING_SYMBOLS_PER_CELL, vectors, seed)
     clustering = KMeans(k=cells, initMode="random", maxIter=5, distanceMeasure="cosine", seed=seed)
     model = clustering.fit(training.select(array_to_vector("vector").alias("features")))

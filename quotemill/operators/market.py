@@ -13,6 +13,7 @@ from quotemill.operators.ordering import number_within
 from quotemill.operators.reports import monthly_means
 from quotemill.operators.series import daily_returns, history, positive_closes
 from quotemill.operators.star import registered, with_sector
+from quotemill.sources.scratch import checkpoint
 
 # How a date's month, quarter, year and all time are named.
 _PERIOD_PATTERNS = ("yyyy-MM", "yyyy-'Q'Q", "yyyy", "'all'")
@@ -33,7 +34,8 @@ def with_market_scope(sector_rows: DataFrame) -> DataFrame:
 def best_company_per_month(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """The companies with each month's greatest rounded mean return, and how many competed."""
     mean = F.col("avg_daily_return_pct")
-    means = registered(monthly_means(bars), companies).where(mean.isNotNull())
+    competing = registered(monthly_means(bars), companies).where(mean.isNotNull())
+    means = checkpoint(competing.drop("n_bars", "avg_close"))
     months = means.groupBy("year", "month").agg(
         F.max(mean).alias("avg_daily_return_pct"), F.count("*").alias("n_companies")
     )

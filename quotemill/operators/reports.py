@@ -19,8 +19,8 @@ def latest_date(bars: DataFrame) -> Column:
 
 
 def on_latest_date(bars: DataFrame) -> DataFrame:
-    """The bars of the latest date in the whole table."""
-    return bars.where(F.col("date") == latest_date(bars))
+    """The bars of the latest date in the whole table, looked up first so the scan can skip."""
+    return bars.where(F.col("date") == bars.agg(F.max("date")).first()[0])
 
 
 def latest_close(bars: DataFrame, companies: DataFrame, key: str = "symbol") -> DataFrame:

@@ -72,9 +72,7 @@ def trading_dates(bars: DataFrame) -> list[date]:
 
 def dim_company(companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """One row per registered company, whether or not it has bars."""
-    return with_sector(company_keys(companies), sectors).select(
-        "symbol_id", "symbol", "company_name", "sector"
-    )
+    return _described(company_keys(companies), sectors)
 
 
 def dim_date(bars: DataFrame, after_id: int = 0) -> DataFrame:
@@ -104,8 +102,9 @@ def fact_stock_prices(bars: DataFrame, keyed_companies: DataFrame, dates: DataFr
 
 def build_star(bars: DataFrame, companies: DataFrame, sectors: DataFrame) -> Star:
     """The three tables for ``bars``, without storing them."""
-    listed, dates = dim_company(companies, sectors), dim_date(bars)
-    return Star(listed, dates, fact_stock_prices(bars, listed, dates))
+    # Facts take the keys from before the join with sectors, where Spark still knows their size.
+    keyed, dates = company_keys(companies), dim_date(bars)
+    return Star(_described(keyed, sectors), dates, fact_stock_prices(bars, keyed, dates))
 
 
 def flat_view(company_bars: DataFrame) -> DataFrame:
@@ -120,3 +119,8 @@ def flat_view(company_bars: DataFrame) -> DataFrame:
         )
         .orderBy("date", "symbol")
     )
+
+
+def _described(keyed_companies: DataFrame, sectors: DataFrame) -> DataFrame:
+    described = with_sector(keyed_companies, sectors)
+    return described.select("symbol_id", "symbol", "company_name", "sector")

@@ -12,6 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+COMMITS = "_commits"
+
 
 def unique_name() -> str:
     """A name that no other write uses and that sorts by time."""
@@ -40,6 +42,11 @@ class Folder:
         """Whether ``name`` is a folder with nothing in it."""
         return not self._system.listStatusIterator(self._at(name)).hasNext()
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside."""
+        children = self._system.listStatus(self._at("."))
+        return [child.getPath().getName() for child in children if child.isDirectory()]
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern such as ``data/*/*.json``."""
         found = self._system.globStatus(self._path_class(f"{as_pattern(self.path)}/{pattern}"))
@@ -84,7 +91,7 @@ class CommitLog:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        entries = folder.matching("_commits/*.json")
+        entries = folder.matching(f"{COMMITS}/*.json")
         self._known_version = int(PurePosixPath(entries[-1]).stem) if entries else 0
 
     def latest(self) -> dict:
@@ -107,4 +114,4 @@ class CommitLog:
 
     @staticmethod
     def _name(version: int) -> str:
-        return f"_commits/{version:012d}.json"
+        return f"{COMMITS}/{version:012d}.json"

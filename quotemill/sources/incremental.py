@@ -76,12 +76,6 @@ class AppendTable:
                 folders = _only(folders, {start for (start,) in starts})
             return self.append(incoming.join(self.scan(folders), list(keys), "left_anti"))
 
-    def superseded(self) -> list[str]:
-        """The folders that the present rows do not need. Ask while nothing is being written."""
-        needed = {name for names in self._latest()["folders"].values() for name in names}
-        found = self._folder.matching(f"data/*/{_PERIOD}=*")
-        return [f"{self._folder.path}/{name}" for name in found if name not in needed]
-
     def _latest(self) -> dict:
         division = " of ".join(self._period) if self._period else "nothing"
         entry = {"divided_by": division, "folders": {}} | self._log.latest()

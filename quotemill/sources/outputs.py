@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType, StructType
 from quotemill.functions.dates import EXPORT_DATE_FORMAT
 from quotemill.sources.files import Folder, unique_name
 
+SUPERSEDED = "_superseded"
+
 # Standard CSV: a header, quotes doubled inside quotes, outer spaces kept.
 _CSV_OPTIONS = {
     "header": True,
@@ -83,5 +85,5 @@ def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
         raise FileExistsError(f"{path} holds something other than an earlier output")
     yield f"{parent.path}/_{version}"
     if parent.exists(name):
-        parent.move(name, f"_superseded/{version}")
+        parent.move(name, f"{SUPERSEDED}/{version}")
     parent.move(f"_{version}", name)

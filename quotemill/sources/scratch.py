@@ -6,23 +6,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.files import unique_name
+from quotemill.sources.files import Folder, unique_name
 
 _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``.
+    """The folder named in ``spark.checkpoint.dir``, which checkpoints are made to go to.
 
     Only a session on a single machine may leave the setting out, and gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (in_use and in_use.startswith(Folder(spark, configured).path)):
+            context.setCheckpointDir(configured)
+        return configured
+    if not in_use:
+        if not context.master.startswith("local"):
             raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quotemill-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:

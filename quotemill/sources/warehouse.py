@@ -34,7 +34,7 @@ class Warehouse:
 
     def read(self) -> Star:
         """The published tables. They stay as they are when a later load is published."""
-        folders = self._published()["tables"]
+        folders = self._published()["folders"]
         return Star(**{table: self._scan(table, folders[table]) for table in STAR_TABLES})
 
     def stage(self, load_id: str, table: str, rows: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ class Warehouse:
         """Replace everything that readers see by a load whose three tables are staged."""
         tables = self._require_staged(load_id, STAR_TABLES)
         run = run_date and run_date.isoformat()
-        self._log.commit(self._log.latest(), load_id=load_id, run_date=run, tables=tables)
+        self._log.commit(self._log.latest(), load_id=load_id, run_date=run, folders=tables)
 
     def extend(self, base_id: str, load_id: str, tables: Iterable[str]) -> None:
         """Add the staged rows of some tables to the load ``base_id``, whose keys they continue."""
@@ -62,15 +62,8 @@ class Warehouse:
         if base["load_id"] != base_id:
             raise RuntimeError(f"load {base_id} was replaced while it was being extended")
         staged = self._require_staged(load_id, tables)
-        extended = {name: found + staged.get(name, []) for name, found in base["tables"].items()}
-        self._log.commit(base, load_id=load_id, tables=extended)
-
-    def superseded(self) -> list[str]:
-        """The folders that the published load does not need. Ask while no load is unfinished."""
-        tables = self._published()["tables"].values()
-        needed = {folder.split("/")[1] for folders in tables for folder in folders}
-        found = (name.split("/")[1] for name in self._folder.matching("loads/*"))
-        return [f"{self._folder.path}/loads/{load}" for load in found if load not in needed]
+        extended = {name: found + staged.get(name, []) for name, found in base["folders"].items()}
+        self._log.commit(base, load_id=load_id, folders=extended)
 
     def register(self, database: str) -> None:
         """Make the published tables readable as ``<database>.<table>`` in Spark's catalog.
@@ -81,7 +74,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {root}", {"name": database}
         )
-        for table, folders in self._published()["tables"].items():
+        for table, folders in self._published()["folders"].items():
             name = {"name": f"{database}.{table}"}
             pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
             location = f"LOCATION {_quoted(f'{self._folder.path}/{pattern}')}"

@@ -12,6 +12,7 @@ from quotemill.plans import warehouse as warehouse_jobs
 from quotemill.schemas import EXPORTS
 from quotemill.sources.files import Folder
 from quotemill.sources.outputs import read_csv
+from quotemill.sources.retention import superseded_folders
 from quotemill.sources.warehouse import Warehouse
 from tests.support import (
     Crash,
@@ -111,6 +112,13 @@ def test_reports_and_exports_show_only_the_last_run(spark, after_two_refreshes):
     assert unordered(exports["flat_view"], "symbol", "date", "close") == SECOND_BARS
 
 
+def test_only_the_earlier_run_s_output_can_be_expired(spark, after_two_refreshes):
+    root = str(Path(after_two_refreshes[0].warehouse).parent)
+    exports, reports, load = (path.split(f"{root}/")[1] for path in superseded_folders(spark, root))
+    assert (exports, reports) == ("exports/_superseded", "reports/_superseded")
+    assert load.startswith(f"warehouse/loads/{FIRST}")
+
+
 def test_a_run_without_bars_touches_nothing_that_is_served(spark, after_two_refreshes):
     places, _ = after_two_refreshes
     folders = (places.warehouse, places.reports, places.exports)
@@ -203,4 +211,3 @@ def test_dates_are_not_appended_to_a_star_that_was_replaced_meanwhile(spark, tmp
     with pytest.raises(RuntimeError, match="was replaced"):
         warehouse.extend(first_id, "late", ["dim_date"])
     assert served(warehouse) == SECOND_BARS
-    assert [Path(folder).name for folder in warehouse.superseded()] == [first_id, "late"]

@@ -116,6 +116,7 @@ def test_a_full_search_finds_exactly_the_best_peers(bars, truth, small_tiles):
 
 def test_a_search_by_cells_reaches_its_recall(bars, truth, small_tiles, monkeypatch, caplog):
     monkeypatch.setattr(peers, "FULL_SEARCH_SYMBOLS", 0)
+    monkeypatch.setattr(peers, "SYMBOLS_PER_CELL", 1)
     symbols, vectors = truth
     correlations = vectors @ vectors.T - 9 * np.eye(len(symbols))
     with caplog.at_level("INFO", peers.log.name):

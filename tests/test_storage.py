@@ -17,6 +17,7 @@ from quotemill.sources.files import CommitLog, Folder
 from quotemill.sources.incremental import AppendTable, MergedTable, Period
 from quotemill.sources.outputs import read_csv, write_csv, write_parquet
 from quotemill.sources.raw_files import land_documents, read_documents
+from quotemill.sources.retention import superseded_folders
 from tests import awkward_market
 from tests.support import Crash, crashing, day, settings, unordered
 
@@ -87,11 +88,11 @@ def test_only_the_groups_that_a_batch_touched_are_read_again(spark, tmp_path):
 def test_superseded_folders_are_all_that_readers_no_longer_open(spark, tmp_path, period):
     table = version_table(spark, tmp_path, period)
     table.merge(versions(spark, (0, 1), (40, 1)))
-    assert table.superseded() == []
+    assert superseded_folders(spark, str(tmp_path)) == []
     table.merge(versions(spark, (0, 2)))
     table.compact()
     opened = [Path(urlparse(file).path).parent for file in table.read().inputFiles()]
-    superseded = {Path(urlparse(folder).path) for folder in table.superseded()}
+    superseded = {Path(urlparse(path).path) for path in superseded_folders(spark, str(tmp_path))}
     assert len(superseded) == 2 and superseded == set(tmp_path.glob("data/*/*/")) - set(opened)
 
 
@@ -131,7 +132,7 @@ def test_an_output_is_replaced_whole_and_survives_a_failed_write(spark, tmp_path
 
 
 def test_csv_is_standard_and_keeps_every_text(spark, tmp_path):
-    texts = [*awkward_market.NAMES, "#hash", '"', '\\"', "\n", " ", "null", "x" * 50_000]
+    texts = [*awkward_market.NAMES, "#hash", '"', '\\"', "\n", "\r", " ", "null", "x" * 50_000]
     rows = [(text, number, day(0)) for number, text in enumerate(texts)]
     schema, path = "text STRING, n INT, day DATE", str(tmp_path / "texts")
     write_csv(small_table(spark, rows, schema), path)
@@ -172,6 +173,12 @@ def test_scratch_output_goes_to_the_configured_folder(spark):
     assert scratch.output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_checkpoints_return_to_the_configured_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert scratch.checkpoint(spark.range(3)).count() == 3
+    assert not list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
