@@ -26,6 +26,19 @@ from quotemill.sources.outputs import write_csv, write_parquet
 
 _MODULES = (warehouse, ingest, reports, quality, history, market, series, models, streams, steps)
 
+# What the optional parameters of jobs mean; each becomes an option of the jobs that have it.
+_OPTIONS = {
+    "batches": "into how many batches the updates are divided",
+    "database": "the catalog database in which the tables are registered",
+    "documents_dir": "a folder of raw JSON documents to load instead of the responses",
+    "late_after_seconds": "the delay beyond which an update is late",
+    "output_dir": "where the job keeps its tables; without it, a new scratch folder",
+    "recent_months": "how many of the latest months are recent",
+    "run_date": "the nightly run, as yyyy-mm-dd",
+    "seed": "which sample is drawn",
+    "window": "how many bars of each symbol are kept for serving",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in :mod:`quotemill.plans`."""
@@ -63,14 +76,19 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=date.fromisoformat if kind is date else kind,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            _add_option(command, parameter)
         sinks = command.add_mutually_exclusive_group()
         sinks.add_argument("--parquet", metavar="PATH", help="store the result as Parquet")
         sinks.add_argument("--csv", metavar="PATH", help="store the result as CSV")
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+    default_note = "" if parameter.default is None else " (default: %(default)s)"
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=date.fromisoformat if kind is date else kind,
+        default=parameter.default,
+        help=_OPTIONS.get(parameter.name, "") + default_note,
+    )

@@ -1,18 +1,24 @@
 """The daily patterns that explain most of the market's common movement."""
 
+from functools import partial
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.models.vectors import Batches, ReturnVectors, return_vectors, to_matrix
+from quotemill.session import ship_with_tasks, shuffle_partitions, small_table
 
-from quotemill.models.vectors import ReturnVectors, return_vectors
-from quotemill.session import small_table
+ship_with_tasks(__name__)
 
-# Up to this many dates their square matrix is summed in one pass. For a longer calendar Spark
-# iterates on matrix-vector products and never forms it.
+# Up to this many dates, their whole square matrix is summed in one pass over the symbols.
 ONE_PASS_DATES = 2048
 
+# Following some more directions than are wanted makes the wanted ones settle in fewer passes.
+_SPARE_DIRECTIONS = 32
+_SETTLED = 1e-7
+
 
 def return_factors(bars: DataFrame, n_factors: int = 3) -> DataFrame:
     """The leading principal directions of the return vectors, one row per factor and date.
@@ -31,11 +37,34 @@ def return_factors(bars: DataFrame, n_factors: int = 3) -> DataFrame:
 
 
 def _leading_directions(vectors: ReturnVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues of the vectors' summed outer product, descending, and their eigenvectors."""
-    features = vectors.rows.select(array_to_vector("vector").alias("features"))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(features))
-    if len(vectors.dates) > ONE_PASS_DATES:
-        decomposition = matrix.computeSVD(count, rCond=0.0)
-        return decomposition.s.toArray() ** 2, decomposition.V.toArray().T
-    values, columns = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
-    return values[::-1][:count], columns.T[::-1][:count]
+    """Eigenvalues of the vectors' summed outer product, descending, and their eigenvectors.
+
+    This is subspace iteration, which is exact at once if its basis spans all dates.
+    """
+    n_dates = len(vectors.dates)
+    width = n_dates if n_dates <= ONE_PASS_DATES else min(n_dates, count + _SPARE_DIRECTIONS)
+    image, previous = np.random.default_rng(0).normal(size=(n_dates, width)), np.zeros(count)
+    while True:
+        basis = np.linalg.qr(image)[0]
+        image = _outer_product_times(vectors.rows, basis)
+        values, rotations = np.linalg.eigh(basis.T @ image)
+        leading = values[::-1][:count]
+        if width == n_dates or np.abs(leading - previous).max() <= _SETTLED * leading[0]:
+            return leading, (basis @ rotations).T[::-1][:count]
+        previous = leading
+
+
+def _outer_product_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """The vectors' summed outer product times ``basis``. Its size depends only on the calendar."""
+    tasks = vectors.select("vector").coalesce(shuffle_partitions(vectors.sparkSession))
+    parts = tasks.mapInArrow(partial(_partial_product, basis), "cell BIGINT, value DOUBLE")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return cells.sort_by("cell")["value"].to_numpy().reshape(basis.shape)
+
+
+def _partial_product(basis: np.ndarray, batches: Batches) -> Batches:
+    total = np.zeros(basis.shape)
+    for batch in batches:
+        matrix = to_matrix(batch["vector"])
+        total += matrix.T @ (matrix @ basis)
+    yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})

@@ -31,7 +31,7 @@ ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 # Up to this many symbols, building cells costs more than it saves.
-FULL_SEARCH_SYMBOLS = 16_384
+FULL_SEARCH_SYMBOLS = 32_768
 
 # Sending a vector to a cell costs about as much as comparing it with this many symbols there, so
 # smaller cells, of which it would have to visit more, save nothing.

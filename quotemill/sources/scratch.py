@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.files import Folder, unique_name
 
+log = logging.getLogger(__name__)
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -31,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """``requested`` if given, otherwise a new place in the shared folder."""
-    return requested or f"{shared_folder(spark)}/output-{unique_name()}"
+    folder = requested or f"{shared_folder(spark)}/output-{unique_name()}"
+    log.info("storing output in %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

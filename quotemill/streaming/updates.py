@@ -1,6 +1,6 @@
 """Streaming jobs on the feed of bar updates."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,9 +33,14 @@ class EnrichedUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, companies: DataFrame, sectors: DataFrame):
         super().__init__(root)
-        self._sectors = written(with_sector(companies.select("symbol"), sectors))
+        self._registry = with_sector(companies.select("symbol"), sectors)
         self._updates = AppendTable(spark, f"{root}/updates", self._SCHEMA, _BY_FETCH_DAY)
 
+    @cached_property
+    def _sectors(self) -> DataFrame:
+        """The sector of every company, joined once for all batches."""
+        return written(self._registry)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         return _measured(feed, "close", *MEASURES)
 

@@ -10,6 +10,7 @@ from quotemill.cli import jobs
 from quotemill.models import forecasts, garch, regimes, risk_profiles, sectors
 from quotemill.plans import models
 from quotemill.sources.tables import read_bars
+from tests.shapes import assert_has_shape
 from tests.support import (
     bars_of,
     bars_with_returns,
@@ -45,7 +46,9 @@ def garch_series(draw, n_days, omega=0.2, alpha=0.12, beta=0.8):
 
 @pytest.mark.parametrize("name", [name for name, job in jobs().items() if not statement(job)])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).count() == 0
+    rows = jobs()[name](spark, empty_dir).toArrow()
+    assert rows.num_rows == 0
+    assert_has_shape(rows, name)
 
 
 @pytest.mark.parametrize(
