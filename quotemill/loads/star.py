@@ -37,8 +37,14 @@ class StarLoad:
     run_date: date | None = None
 
     def stage_companies(self) -> DataFrame:
-        """Store the company dimension out of readers' sight."""
-        return self.warehouse.stage(self.load_id, "dim_company", self.dim_company)
+        """Store the company dimension out of readers' sight.
+
+        Raises ``ValueError`` if it lists a symbol twice, which would double that symbol's facts.
+        """
+        stored = self.warehouse.stage(self.load_id, "dim_company", self.dim_company)
+        if repeated := stored.groupBy("symbol").count().where(F.col("count") > 1).first():
+            raise ValueError(f"the registry lists {repeated.symbol!r} more than once")
+        return stored
 
     def stage_dates(self) -> DataFrame:
         """Store the date dimension out of readers' sight."""

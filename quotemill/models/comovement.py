@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quotemill.models.tiles import (
     Tile,
-    in_one_bucket,
     part_size,
     tiles_between,
+    tiles_of_all,
     tiles_of_parts,
     tiles_within,
 )
@@ -75,7 +75,7 @@ def comovement_groups(
     # Exact copies would crowd every bucket they are in, so one stands for all of them.
     originals = first_copies(vectors.rows, 1)
     if hashing.bits == 0:
-        links = links_in(tiles_within(in_one_bucket(originals), size))
+        links = links_in(tiles_of_all(originals, vectors.count, size))
     else:
         shape = hashing.bits * hashing.bands, len(vectors.dates)
         planes = np.random.default_rng(seed).normal(size=shape)

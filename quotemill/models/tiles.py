@@ -73,16 +73,12 @@ def tiles_of_parts(members: DataFrame, size: int) -> GroupedData:
 
 def tiles_within(members: DataFrame, size: int) -> GroupedData:
     """Tiles in which every two ``members`` of a ``bucket`` meet."""
-    parted = members.join(_crowded(members, size, parts=F.lit(True)), "bucket", "left")
-    own, other = _own_part("parts"), F.col("other")
-    placed = parted.withColumn("other", _every_part("parts")).select(
-        *("bucket", "symbol", "vector"),
-        F.least(own, other).alias("row"),
-        F.greatest(own, other).alias("column"),
-        (own <= other).alias("is_left"),
-        (own >= other).alias("is_right"),
-    )
-    return placed.groupBy("bucket", "row", "column")
+    return _paired_parts(members.join(_crowded(members, size, parts=F.lit(True)), "bucket", "left"))
+
+
+def tiles_of_all(vectors: DataFrame, count: int, size: int) -> GroupedData:
+    """Tiles in which every two of up to ``count`` vectors meet."""
+    return _paired_parts(in_one_bucket(vectors).withColumn("parts", F.lit(math.ceil(count / size))))
 
 
 def tiles_between(left: DataFrame, right: DataFrame, size: int) -> GroupedData:
@@ -103,6 +99,19 @@ def tiles_between(left: DataFrame, right: DataFrame, size: int) -> GroupedData:
     return placed.groupBy("bucket", "row", "column")
 
 
+def _paired_parts(parted: DataFrame) -> GroupedData:
+    """One tile for each of a bucket's ``parts`` with itself and with every other."""
+    own, other = _own_part("parts"), F.col("other")
+    placed = parted.withColumn("other", _every_part("parts")).select(
+        *("bucket", "symbol", "vector"),
+        F.least(own, other).alias("row"),
+        F.greatest(own, other).alias("column"),
+        (own <= other).alias("is_left"),
+        (own >= other).alias("is_right"),
+    )
+    return placed.groupBy("bucket", "row", "column")
+
+
 def _crowded(members: DataFrame, size: int, **sides: Column) -> DataFrame:
     """For the buckets that need more than one part, how many each named side needs."""
     parts = [F.ceil(F.count_if(side) / size).alias(name) for name, side in sides.items()]

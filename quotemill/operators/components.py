@@ -27,7 +27,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
     moved = edges.join(least, "root", "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -9,14 +9,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, on which no result may depend."""
+    """A session that retries tasks like a cluster, in a time zone that no result may depend on."""
     scratch = tmp_path_factory.mktemp("spark")
     session = start_session(
-        "local[*]",
+        "local[*,4]",
         {
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.log.level": "ERROR",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -154,6 +154,15 @@ def test_a_stopped_load_is_invisible_and_resumes_from_its_tables(spark, tmp_path
     assert len(list(tmp_path.glob(f"loads/{SECOND}*/*/*/_SUCCESS"))) == 3 + (failing_write < 4)
 
 
+def test_a_registry_that_lists_a_symbol_twice_is_not_published(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    run = run_of(spark, FIRST, companies=[*COMPANIES, (20, "ZED", "Zed again")])
+    for _ in ("attempt", "retry"):
+        with pytest.raises(ValueError, match="'ZED' more than once"):
+            publish(run, warehouse)
+    assert warehouse.load_id() is None
+
+
 def test_a_rerun_loads_again_only_if_its_inputs_changed(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     publish(run_of(spark, FIRST), warehouse)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models import comovement, factors, peers, tiles
 from quotemill.operators.components import connected_components
+from quotemill.session import small_table
 from tests.support import bars_with_returns, tuples, unordered
 
 N_DAYS = 120
@@ -75,14 +76,15 @@ def test_hashing_keeps_its_promise_and_is_subquadratic():
 
 
 def test_a_crowded_bucket_becomes_many_bounded_tiles(spark):
-    vectors = spark.range(1_000).select(F.col("id").cast("string"), F.lit([1.0]))
-    members = tiles.in_one_bucket(vectors.toDF("symbol", "vector"))
+    rows = [(0, str(n), [1.0]) for n in range(1_000)]
+    members = small_table(spark, rows, "bucket INT, symbol STRING, vector ARRAY<DOUBLE>")
 
     def size_of(rows: pa.Table) -> pa.Table:
         return pa.table({"size": [rows.num_rows]})
 
-    sizes = unordered(tiles.tiles_within(members, 100).applyInArrow(size_of, "size BIGINT"))
-    assert len(sizes) == 55 and sizes[-1][0] < 260
+    for grouped in (tiles.tiles_within(members, 100), tiles.tiles_of_all(members, 1_000, 100)):
+        sizes = unordered(grouped.applyInArrow(size_of, "size BIGINT"))
+        assert len(sizes) == 55 and sizes[-1][0] < 260
 
 
 def test_the_members_of_a_large_group_are_not_all_compared_with_each_other(spark):
