@@ -10,8 +10,13 @@ from datetime import datetime, timezone
 from pathlib import PurePosixPath
 from uuid import uuid4
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from quotemill.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 COMMITS = "_commits"
 
 
@@ -25,6 +30,13 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A qualified Hadoop path as a file system and a path that Python tasks can use."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 

@@ -5,13 +5,12 @@ from datetime import date, datetime, timezone
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.session import ship_with_tasks, small_table
-from quotemill.sources.files import Folder
+from quotemill.sources.files import Folder, in_task
 
 ship_with_tasks(__name__)
 
@@ -63,10 +62,7 @@ def _file_name(symbol: Column) -> Column:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if folder.startswith("file:"):
-        system, root = pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        system, root = pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    system, root = in_task(folder)
     system.create_dir(root)
     draft = f"{root}/.draft-{TaskContext.get().taskAttemptId()}"
     for batch in batches:
