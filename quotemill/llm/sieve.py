@@ -1,0 +1,53 @@
+"""Keeping texts out of a shuffle when few of them have a partner in a join.
+
+A sieve is a bitmap of fixed size in which each key sets one bit. It never rejects a key that was
+put in. As it fills up it lets more of the others through, which costs time but changes no result.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.sources.scratch import written
+
+# 64-bit words in the bitmap: the bound on what is broadcast or collected.
+_WORDS = 1 << 19
+
+
+def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those whose ``key`` may be in ``wanted``, and those where it is not.
+
+    ``wanted`` has one column, of the same type as ``key``. Neither side is shuffled.
+    """
+    bitmap = written(_bitmap(wanted, F.xxhash64(wanted[0])))
+    hashed = F.xxhash64(key)
+    packed = rows.select(F.struct("*").alias("row"), _word(hashed), _bit(hashed).alias("bit"))
+    marked = packed.join(F.broadcast(bitmap), "word", "left")
+    passes = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
+    return marked.where(passes).select("row.*"), marked.where(~passes).select("row.*")
+
+
+class Sieve:
+    """The bitmap of a column of 64-bit hashes, for use inside tasks."""
+
+    def __init__(self, rows: DataFrame, hashes: str):
+        found = _bitmap(rows, F.col(hashes)).toArrow()
+        self._words = np.zeros(_WORDS, np.int64)
+        self._words[found["word"].to_numpy()] = found["bits"].to_numpy()
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each signed hash may be one of the column's."""
+        return (self._words[(hashes >> 6) & (_WORDS - 1)] >> (hashes & 63)) & 1 == 1
+
+
+def _bitmap(rows: DataFrame, hashed: Column) -> DataFrame:
+    return rows.groupBy(_word(hashed)).agg(F.bit_or(_bit(hashed)).alias("bits"))
+
+
+def _word(hashed: Column) -> Column:
+    return F.shiftright(hashed, 6).bitwiseAND(_WORDS - 1).alias("word")
+
+
+def _bit(hashed: Column) -> Column:
+    place = hashed.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
