@@ -8,6 +8,7 @@ than with its diameter, and it needs only minima and joins, so no neighbourhood
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.skew import salted_join
 from quotemill.sources.scratch import checkpoint
 
 
@@ -19,21 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")]
     edges = checkpoint(links.select(*ends).where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(_large_star(edges), edges))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = edges.join(least, "root", "left")
+    moved = salted_join(edges, least, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, same_nodes: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    others = edges.join(least, "node").where(F.col("root") != F.col("least"))
+    paired = salted_join(edges, least, "node", counted=same_nodes)
+    others = paired.where(F.col("root") != F.col("least"))
     return least.union(others.select("root", "least")).toDF("node", "root").distinct()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.means import rounded_mean
-from quotemill.operators.ordering import number_rows
+from quotemill.operators.ordering import rank_rows
 from quotemill.operators.reports import daily_swings, latest_date
 from quotemill.operators.star import registered
 from quotemill.sources.scratch import written
@@ -37,15 +37,7 @@ def return_by_company(
     bars answers all selections.
     """
     names = [F.when(_is_in(months), name) for name, months in selections.items()]
-    means = (
-        bars.withColumn("selection", F.explode(F.array(*names)))
-        .where(F.col("selection").isNotNull())
-        .groupBy("selection", "symbol")
-        .agg(
-            F.count("*").alias("n_bars"),
-            rounded_mean(F.col("daily_change_pct"), 3).alias("avg_daily_return_pct"),
-        )
-    )
+    means = _mean_returns(bars, F.array(*names))
     return means.join(companies, "symbol").select(*means.columns)
 
 
@@ -64,11 +56,20 @@ def range_ranking(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Companies ranked by mean daily range; ties share a rank and leave a gap, nulls come last."""
     columns = ["symbol", "company_name", "avg_daily_range"]
     means = daily_swings(bars).join(companies, "symbol").select(*columns)
-    placed = number_rows(means, [F.desc_nulls_last("avg_daily_range"), "symbol"], "place")
-    # Inside a struct, null means match each other in the join.
-    tied = placed.withColumn("tie", F.struct("avg_daily_range"))
-    ranks = tied.groupBy("tie").agg(F.min("place").alias("range_rank"))
-    return tied.join(ranks, "tie").select(*columns, "range_rank")
+    widest_first = [F.desc_nulls_last("avg_daily_range"), "symbol"]
+    return rank_rows(means, "avg_daily_range", widest_first, "range_rank")
+
+
+def datasets_of_flat_view(flat_view: DataFrame) -> dict[str, DataFrame]:
+    """All four datasets by name, from the flat view alone; every month is a selection."""
+    companies = written(flat_view.select("symbol", "company_name").distinct())
+    periods = F.array(F.lit("all"), F.date_format("date", "yyyy-MM"))
+    return {
+        "close_series": close_series(flat_view, companies),
+        "return_by_company": _mean_returns(flat_view, periods),
+        "latest_close_kpi": latest_close_kpi(flat_view, companies),
+        "range_ranking": range_ranking(flat_view, companies),
+    }
 
 
 def stratified_extract(
@@ -109,6 +110,18 @@ def stratified_extract(
     )
 
 
+def _mean_returns(bars: DataFrame, selections: Column) -> DataFrame:
+    return (
+        bars.withColumn("selection", F.explode(selections))
+        .where(F.col("selection").isNotNull())
+        .groupBy("selection", "symbol")
+        .agg(
+            F.count("*").alias("n_bars"),
+            rounded_mean(F.col("daily_change_pct"), 3).alias("avg_daily_return_pct"),
+        )
+    )
+
+
 def _is_in(months: Months | None) -> Column:
     if months is None:
         return F.lit(True)

@@ -21,14 +21,28 @@ Order = Sequence[Column | str]
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 without gaps in ``order``."""
-    sliced = _slice(rows, order)
-    summaries = sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
-    shifts, next_number = [0] * (1 + max((row[0] for row in summaries), default=0)), 1
-    for index, first_place, size in sorted(summaries):
-        shifts[index] = next_number - first_place
-        next_number += size
-    shift = F.lit(shifts).cast("array<bigint>")[F.col("_slice")]
-    return sliced.select(*rows.columns, (F.col("_place") + shift).alias(name))
+    return _numbered_slices(rows, order).select(*rows.columns, F.col("_number").alias(name))
+
+
+def rank_rows(rows: DataFrame, value: str, order: Order, name: str) -> DataFrame:
+    """Add the column ``name``: the number in ``order`` of the first row with the same ``value``.
+
+    ``order`` starts with ``value`` and tells all rows apart, so that even a huge tie is sliced.
+    """
+    numbered = _numbered_slices(rows, order).withColumn("_tie", F.struct(value))
+    # Only the last tie of a slice can go on in the next, so this has a row per slice at most.
+    carried = (
+        numbered.groupBy("_slice", "_tie")
+        .agg(F.min("_number").alias("_first"))
+        .groupBy("_slice")
+        .agg(F.max_by("_tie", "_first").alias("_tie"), F.max("_first").alias("_first"))
+        .groupBy("_tie")
+        .agg(F.min("_first").alias("_first"))
+    )
+    first_in_slice = F.min("_number").over(Window.partitionBy("_slice", "_tie"))
+    return numbered.join(F.broadcast(carried), "_tie", "left").select(
+        *rows.columns, F.least("_first", first_in_slice).alias(name)
+    )
 
 
 def number_within(rows: DataFrame, period: str, order: Order) -> DataFrame:
@@ -124,6 +138,17 @@ class OrderedGroups:
         )
 
 
+def _numbered_slices(rows: DataFrame, order: Order) -> DataFrame:
+    sliced = _slice(rows, order)
+    summaries = sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
+    shifts, next_number = [0] * (1 + max((row[0] for row in summaries), default=0)), 1
+    for index, first_place, size in sorted(summaries):
+        shifts[index] = next_number - first_place
+        next_number += size
+    shift = F.lit(shifts).cast("array<bigint>")[F.col("_slice")]
+    return sliced.withColumn("_number", F.col("_place") + shift)
+
+
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows into numbered ``_slice``s, in which ``_place`` counts up without gaps.
 

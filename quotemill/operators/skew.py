@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 
 from quotemill.session import shuffle_partitions, small_table
 
-# Fewer rows than this are not worth a task of their own.
-SMALLEST_PIECE_ROWS = 250
+# Fewer rows than this are not worth a piece of their own.
+SMALLEST_PIECE_ROWS = 100
+# Pieces are dealt by hash, so they must be small for the tasks to get about equally much.
+_PIECES_PER_TASK = 4
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)``, with the frequent keys of ``rows`` shared among tasks.
 
-    A key with more than one task's fair share, the null key included, is cut into pieces of that
-    size, and its rows of ``table`` are repeated for each piece. The keys are counted first, so
-    ``rows`` is evaluated twice. ``how`` is an inner join or one of the left joins.
+    ``how`` is an inner join or one of the left joins. If ``table`` is too large for Spark to
+    broadcast, the keys are counted first: in ``rows``, or in ``counted`` if that has the same keys
+    for less. A key with more than one task's fair share, the null key included, is cut into small
+    pieces, and its rows of ``table`` are repeated for each piece.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    pieces = _pieces_of_frequent_keys(rows, keys)
+    pieces = [] if _fits_a_broadcast(table) else _pieces_of_frequent_keys(counted or rows, keys)
     if not pieces:
         return rows.join(table, keys, how)
 
@@ -41,11 +48,19 @@ def salted_join(
     return salted(rows, own_piece).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    """The same comparison of the estimated size with the session's threshold that Spark makes."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def _pieces_of_frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(tasks + 1)
     if not largest:
         return []
-    share = max(largest[0]["count"] / tasks, SMALLEST_PIECE_ROWS)
-    return [(key, math.ceil(count / share)) for key, count in largest[1:] if count > share]
+    fair_share = largest[0]["count"] / tasks
+    piece = max(fair_share / _PIECES_PER_TASK, SMALLEST_PIECE_ROWS)
+    return [(key, math.ceil(n / piece)) for key, n in largest[1:] if n > max(fair_share, piece)]

@@ -3,20 +3,26 @@
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill.operators import ordering
+from quotemill.operators import ordering, skew
 from quotemill.operators.components import connected_components
-from quotemill.plans import history, streams
+from quotemill.plans import history, models, reports, streams, warehouse
 from quotemill.session import small_table
 from tests.support import assert_matches_sql, settings, statement, tuples, unordered
 
 
 @pytest.fixture(autouse=True)
 def many_slices(spark, monkeypatch):
-    """Treat tiny groups as large, and keep Spark from joining their slices together again."""
+    """Treat tiny groups and tables as large, and keep Spark from joining slices together again."""
     monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 3)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    monkeypatch.setattr(skew, "SMALLEST_PIECE_ROWS", 3)
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, as_if_large):
         yield
 
 
@@ -52,6 +58,29 @@ def test_even_a_group_of_identical_rows_is_spread_over_tasks(spark):
     assert max(tasks.count(task) for task in set(tasks)) < 15_000
 
 
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_no_task_of_a_salted_join_gets_a_hot_key_or_all_nulls(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(9_000).withColumn("key", key)
+    table = spark.range(6_000).select(F.col("id").cast("int").alias("key"), F.lit(1).alias("one"))
+    joined = skew.salted_join(rows, table, "key", how).checkpoint()
+    assert unordered(joined) == unordered(rows.join(table, "key", how))
+    assert largest_task(joined) < 3_000
+
+
+def test_a_tie_of_a_third_of_the_rows_is_ranked_in_several_tasks(spark):
+    value = F.when(F.col("id") % 3 == 0, 1_000).when(F.col("id") % 9 > 1, F.col("id") % 2_000)
+    rows = spark.range(9_000).withColumn("value", value)
+    ranked = ordering.rank_rows(rows, "value", [F.desc("value"), "id"], "rank").checkpoint()
+    in_one_task = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))
+    assert unordered(ranked) == unordered(in_one_task)
+    assert largest_task(ranked) < 3_000
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -59,9 +88,13 @@ def test_even_a_group_of_identical_rows_is_spread_over_tasks(spark):
         history.bar_revision_log,
         history.company_history,
         streams.stream_retry_matching,
+        streams.stream_enrich_updates,
+        warehouse.export_tables_csv,
+        reports.range_ranking,
+        models.comovement_groups,
     ],
 )
-def test_slicing_changes_no_result(spark, awkward_dir, job):
+def test_slicing_and_salting_change_no_result(spark, awkward_dir, job):
     assert_matches_sql(job(spark, awkward_dir).toArrow(), statement(job), awkward_dir)
 
 
