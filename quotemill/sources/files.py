@@ -54,6 +54,10 @@ class Folder:
         """Whether ``name`` is a folder with nothing in it."""
         return not self._system.listStatusIterator(self._at(name)).hasNext()
 
+    def size(self, name: str) -> int:
+        """How many bytes the files under ``name`` hold."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside."""
         children = self._system.listStatus(self._at("."))

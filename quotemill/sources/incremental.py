@@ -22,6 +22,8 @@ Folders = dict[str, list[str]]
 
 _PERIOD = "period"
 _ALL_TIME = "all"
+# Rewriting a folder is worth it when the folders after it hold this share of its bytes.
+_FAIR_SHARE = 0.25
 
 
 class Period(NamedTuple):
@@ -59,10 +61,14 @@ class AppendTable:
         paths = [f"{self._folder.path}/{name}" for names in folders.values() for name in names]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> Folders:
-        """Add rows, and return the folders that hold them."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Folders:
+        """Add rows, and return the folders that hold them.
+
+        A stream's batch that comes again after a stop, with the same ``batch_id``, is added once.
+        """
         base, added = self._latest(), self._write(self._gathered(rows))
-        self._commit_addition(base, added)
+        if batch_id is None or batch_id != base.get("batch_id"):
+            self._commit_addition(base | {"batch_id": batch_id}, added)
         return added
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Folders:
@@ -118,7 +124,8 @@ class MergedTable(AppendTable):
     harmless.
 
     A merge costs the size of its batch rather than that of the table: up to ``max_pending``
-    batches are stored beside a period and resolved on reading before it is rewritten.
+    batches are stored beside a period and resolved on reading. Then they are combined, and the
+    period's older rows are rewritten with them only once the batches are a fair share of those.
     """
 
     max_pending = 15
@@ -140,10 +147,15 @@ class MergedTable(AppendTable):
 
     def read(self) -> DataFrame:
         """The present rows, with all rivalries resolved."""
-        settled, pending = _by_pending(self._latest()["folders"], tolerated=0)
-        if not pending:
-            return self.scan(settled)
-        return self._beside(settled, self._resolve(self.scan(pending)))
+        return self._resolved(self._latest()["folders"], F.lit(True))
+
+    def read_near(self, added: Folders, condition: Column) -> DataFrame:
+        """The present rows that meet ``condition`` in the periods that a write ``added`` to.
+
+        The condition reaches the scan, which skips the files that cannot meet it. It must hold
+        for all rivals of a row or for none.
+        """
+        return self._resolved(_only(self._latest()["folders"], added), condition)
 
     def merge(self, rows: DataFrame) -> Folders:
         """Let ``rows`` compete with each other and with the stored ones."""
@@ -152,35 +164,36 @@ class MergedTable(AppendTable):
     def merge_resolved(self, rows: DataFrame) -> Folders:
         """Like :meth:`merge`, without the shuffle, for rows that have no rival in their batch."""
         added = self.append(rows)
-        self.compact(self.max_pending)
+        self._combine_pending()
         return added
 
     def merge_backlog(self, batches: Iterable[DataFrame]) -> None:
-        """Merge resolved batches one after another, and rewrite the periods that they touched.
+        """Merge resolved batches one after another.
 
         Uncommitted folders are out of readers' sight, so the batches are written side by side.
         """
         writes = [partial(self._write, self._gathered(rows)) for rows in batches]
         for added in run_together(self._spark, *writes):
             self._commit_addition(self._latest(), added)
-        self.compact()
-
-    def touched_groups(self, added: Folders, group: Sequence[str]) -> DataFrame:
-        """The present rows of whole groups, among them every group that has a row in ``added``.
+        self._combine_pending()
 
-        A group must lie within one period.
-        """
-        settled, pending = _by_pending(_only(self._latest()["folders"], added), tolerated=0)
-        if not pending:
-            return self.scan(settled)
-        groups = self.scan(_only(added, pending)).select(*group).distinct()
-        members = self.scan(pending).join(groups, list(group), "left_semi")
-        return self._beside(settled, self._resolve(members))
+    def compact(self) -> None:
+        """Rewrite every period that has pending batches, so that reading needs no shuffle."""
+        base = self._latest()
+        self._rewrite(base, _by_pending(base["folders"], tolerated=0)[1])
 
-    def compact(self, tolerated: int = 0) -> None:
-        """Rewrite the periods that have more than ``tolerated`` pending batches."""
+    def _combine_pending(self) -> None:
         base = self._latest()
-        kept, due = _by_pending(base["folders"], tolerated)
+        due = _by_pending(base["folders"], self.max_pending)[1]
+        self._rewrite(base, {start: self._worth_rewriting(names) for start, names in due.items()})
+
+    def _worth_rewriting(self, names: list[str]) -> list[str]:
+        sizes = [self._folder.size(name) for name in names]
+        outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= _FAIR_SHARE * size)
+        return names[next(outgrown, -2) :]
+
+    def _rewrite(self, base: dict, due: Folders) -> None:
+        """Replace the last folders of some periods by one each."""
         if not due:
             return
         rows = self.scan(due)
@@ -188,11 +201,19 @@ class MergedTable(AppendTable):
             # One shuffle both brings rivals together and leaves each task few periods to write.
             others = [key for key in self._keys if key != self._period.column]
             rows = rows.repartitionByRange(self._period.column, *others)
-        self._log.commit(base, folders=kept | self._write(self._resolve(rows)))
-
-    def _beside(self, settled: Folders, resolved: DataFrame) -> DataFrame:
-        rows = resolved.to(self._schema)
-        return rows.union(self.scan(settled)) if settled else rows
+        combined = self._write(self._resolve(rows))
+        replaced = {
+            start: base["folders"][start][: -len(names)] + combined.get(start, [])
+            for start, names in due.items()
+        }
+        self._log.commit(base, folders=base["folders"] | replaced)
+
+    def _resolved(self, folders: Folders, condition: Column) -> DataFrame:
+        settled, pending = _by_pending(folders, tolerated=0)
+        if not pending:
+            return self.scan(settled).where(condition)
+        rows = self._resolve(self.scan(pending).where(condition)).to(self._schema)
+        return rows.union(self.scan(settled).where(condition)) if settled else rows
 
 
 def _only(folders: Folders, starts: Collection[str]) -> Folders:

@@ -6,6 +6,9 @@ from quotemill.functions.measures import daily_measures
 from quotemill.schemas import INPUT_TABLES
 from quotemill.sources.files import Folder, as_pattern
 
+# By default Spark skips, in silence, a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -31,7 +34,7 @@ def read_bars_with(spark: SparkSession, data_dir: str, *names: str) -> list[Data
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first.
+    """Read an input table as a stream of its files, oldest first and however late they come.
 
     ``files_per_batch`` divides a long backlog, so that a stop loses only one batch of work.
     """
@@ -41,6 +44,6 @@ def stream_table(
         raise FileNotFoundError(f"{data_dir} has no {name}.parquet")
     return (
         spark.readStream.schema(INPUT_TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         .parquet(f"{as_pattern(data_dir)}/{{{name}.parquet}}")
     )

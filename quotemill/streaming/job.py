@@ -1,9 +1,8 @@
 """What all streaming jobs share.
 
 The feeds repeat rows and deliver corrections months late, and none may be dropped, which rules
-out watermarks. Spark's state store is therefore used only for state of a fixed size per bar. Jobs
-that must remember every id keep it in tables divided by time, of which a micro-batch opens only
-the periods that its rows fall into.
+out watermarks. Jobs whose state has a fixed size per key keep it in Spark's state store. The others
+keep it in tables divided by time, of which a micro-batch reads only the minutes around its rows.
 """
 
 from abc import ABC, abstractmethod
@@ -29,7 +28,7 @@ class StreamJob(ABC):
         return feed
 
     @abstractmethod
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one transformed micro-batch into the stored tables.
 
         After a stop Spark delivers the unfinished batch again, so storing a batch twice, even in
@@ -46,7 +45,7 @@ class StreamJob(ABC):
             self.transform(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self._progress_dir)
-            .foreachBatch(lambda batch, _: self.store(batch))
+            .foreachBatch(self.store)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -57,7 +56,7 @@ class StreamJob(ABC):
 
 
 class Summaries:
-    """Stored figures that are derived from another table, and derived anew when that changes."""
+    """Stored figures that are derived from other state, and derived anew when that changes."""
 
     def __init__(
         self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], period: Period

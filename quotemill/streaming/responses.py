@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import floor_to_minutes
@@ -33,7 +33,7 @@ class IngestedBars(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         return responses.with_status(feed)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("status") == ACCEPTED
         documents = batch.where(is_accepted & has_bar(F.col("body")))
         latest = newest(documents, ["symbol"], RESPONSE_ORDER)
@@ -76,8 +76,11 @@ class FetchHealth(StreamJob):
         window_start = floor_to_minutes(F.col("fetched_at"), 10).alias("window_start")
         return responses.with_status(feed).select(window_start, "response_id", "status", "symbol")
 
-    def store(self, batch: DataFrame) -> None:
-        touched = self._seen.touched_groups(self._seen.merge(batch), self._GROUP)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        added = self._seen.merge(batch)
+        windows = _distinct(self._seen.scan(added), F.col("window_start").cast("string"))
+        starts = [F.lit(start).cast("timestamp_ntz") for start in windows]
+        touched = self._seen.read_near(added, F.col("window_start").isin(starts))
         counts = touched.groupBy(*self._GROUP).agg(
             F.count("*").alias("n_responses"), F.count_distinct("symbol").alias("n_symbols")
         )
@@ -88,10 +91,15 @@ class FetchHealth(StreamJob):
 
 
 class RetryMatches(StreamJob):
-    """Every throttle notice, with the first success of its symbol and run that soon followed."""
+    """Every throttle notice, with the first success of its symbol and run that soon followed.
+
+    Time is cut into slots as long as the longest wait. A response can then change only the notices
+    of its own slot and the one before, and those depend on no slot beyond the next.
+    """
 
     _SEEN = (
-        "run_date DATE, response_id BIGINT, symbol STRING, fetched_at TIMESTAMP_NTZ, status STRING"
+        "run_date DATE, slot BIGINT, response_id BIGINT, symbol STRING, fetched_at TIMESTAMP_NTZ, "
+        "status STRING"
     )
     _MATCHES = (
         "run_date DATE, response_id BIGINT, symbol STRING, recovered_by BIGINT, wait_seconds BIGINT"
@@ -100,18 +108,31 @@ class RetryMatches(StreamJob):
     def __init__(self, spark: SparkSession, root: str, max_wait_seconds: int = 600):
         super().__init__(root)
         self._max_wait_seconds = max_wait_seconds
-        key = ("run_date", "response_id")
-        self._seen = MergedTable(spark, f"{root}/seen", self._SEEN, key, without_repeats, _BY_RUN)
+        key, timed = ("run_date", "response_id"), ("run_date", "slot", "response_id")
+        self._seen = MergedTable(spark, f"{root}/seen", self._SEEN, timed, without_repeats, _BY_RUN)
         self._matches = Summaries(spark, f"{root}/matches", self._MATCHES, key, _BY_RUN)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        screened = responses.with_status(feed).drop("body")
+        elapsed = (F.col("fetched_at") - F.lit("0001-01-01").cast("timestamp_ntz")).cast("bigint")
+        slot = F.floor(elapsed / max(self._max_wait_seconds, 1))
+        screened = responses.with_status(feed).drop("body").withColumn("slot", slot)
         return screened.where(F.col("status").isin(ACCEPTED, THROTTLED))
 
-    def store(self, batch: DataFrame) -> None:
-        touched = self._seen.touched_groups(self._seen.merge(batch), ["run_date", "symbol"])
-        matches = responses.retry_matches(touched, self._max_wait_seconds)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        added = self._seen.merge(batch)
+        slots = _distinct(self._seen.scan(added), F.col("slot"))
+        changed, needed = (
+            F.col("slot").isin({slot + step for slot in slots for step in steps})
+            for steps in ((-1, 0), (-1, 0, 1))
+        )
+        nearby = self._seen.read_near(added, needed & (changed | (F.col("status") == ACCEPTED)))
+        matches = responses.retry_matches(nearby, self._max_wait_seconds)
         self._matches.renew(matches, as_of=self._seen.version())
 
     def current(self) -> DataFrame:
         return self._matches.read().drop("run_date")
+
+
+def _distinct(rows: DataFrame, time: Column) -> list:
+    """The values of a coarse time, which the calendar bounds."""
+    return [row[0] for row in rows.select(time).distinct().collect()]

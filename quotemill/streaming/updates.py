@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import floor_to_minutes, seconds
 from quotemill.functions.measures import daily_measures
-from quotemill.operators.groups import newest, without_repeats
+from quotemill.operators.groups import newest
 from quotemill.operators.reports import monthly_means
+from quotemill.operators.skew import salted_join
 from quotemill.operators.star import with_sector
-from quotemill.operators.versions import BAR_KEY, newest_versions
+from quotemill.operators.versions import BAR_KEY
 from quotemill.schemas import MEASURES, MEASURES_DDL, UPDATE_ORDER
 from quotemill.sources.incremental import AppendTable, MergedTable, Period
-from quotemill.sources.scratch import written
+from quotemill.sources.scratch import persisted, written
 from quotemill.streaming.job import StreamJob, Summaries
 
 _BY_FETCH_DAY = Period("day", "fetched_at")
 
 
 class EnrichedUpdates(StreamJob):
-    """Every update exactly once, with its sector and daily measures.
-
-    Repeats of an update carry the same ``fetched_at``, so however late one arrives it only has
-    to be looked up among the ids of its own day.
-    """
+    """Every update exactly once, with its sector and daily measures."""
 
     _SCHEMA = (
         "update_id BIGINT, symbol STRING, trade_date DATE, is_registered BOOLEAN, sector STRING, "
@@ -42,12 +39,13 @@ class EnrichedUpdates(StreamJob):
         return written(self._registry)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return _measured(feed, "close", *MEASURES)
+        return _measured(feed, "close", *MEASURES).dropDuplicates(["update_id"])
 
-    def store(self, batch: DataFrame) -> None:
-        looked_up = without_repeats(batch).join(self._sectors, "symbol", "left")
-        enriched = looked_up.withColumn("is_registered", F.col("sector").isNotNull())
-        self._updates.insert_missing(enriched, ["update_id"])
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch):
+            looked_up = salted_join(batch, self._sectors, "symbol", "left")
+            enriched = looked_up.withColumn("is_registered", F.col("sector").isNotNull())
+            self._updates.append(enriched, batch_id)
 
     def current(self) -> DataFrame:
         return self._updates.read().drop("fetched_at")
@@ -71,7 +69,7 @@ class LatestCloses(StreamJob):
         closes = feed.select(*BAR_KEY, "close", *UPDATE_ORDER).where(F.col("close").isNotNull())
         return closes.withColumnsRenamed({"trade_date": "latest_date", "close": "latest_close"})
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self._closes.merge(batch)
 
     def current(self) -> DataFrame:
@@ -81,13 +79,10 @@ class LatestCloses(StreamJob):
 class MonthlyReturns(StreamJob):
     """Monthly means over the newest version of every bar.
 
-    A batch renews the means of just those symbols and months for which it has a version.
+    Spark's state has a row per symbol and month, with a place for each day's newest version. A
+    batch renews the means of just those rows for which it has a version.
     """
 
-    _BARS = (
-        "symbol STRING, trade_date DATE, month_start DATE, close DOUBLE, daily_change_pct DOUBLE, "
-        "fetched_at TIMESTAMP_NTZ, update_id BIGINT"
-    )
     _REPORT = (
         "symbol STRING, month_start DATE, year INT, month INT, n_days BIGINT, "
         "avg_daily_return_pct DOUBLE, avg_close DOUBLE"
@@ -96,24 +91,26 @@ class MonthlyReturns(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        by_trade, by_start = Period("month", "trade_date"), Period("month", "month_start")
-        self._bars = MergedTable(
-            spark, f"{root}/bars", self._BARS, BAR_KEY, newest_versions, by_trade
-        )
+        by_start = Period("month", "month_start")
         self._report = Summaries(spark, f"{root}/report", self._REPORT, self._GROUP, by_start)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        versions = _measured(feed, "close", "daily_change_pct")
-        return versions.withColumn("month_start", F.trunc("trade_date", "month"))
+        version = F.struct(*UPDATE_ORDER, "close", "daily_change_pct")
+        days = [F.max(F.when(F.col("day") == day, version)) for day in range(1, 32)]
+        return (
+            _measured(feed, "close", "daily_change_pct")
+            .withColumn("day", F.dayofmonth("trade_date"))
+            .groupBy("symbol", F.trunc("trade_date", "month").alias("date"))
+            .agg(F.array_compact(F.array(*days)).alias("bars"))
+        )
 
-    def store(self, batch: DataFrame) -> None:
-        touched = self._bars.touched_groups(self._bars.merge(batch), self._GROUP)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         means = (
-            monthly_means(touched.withColumnRenamed("trade_date", "date"))
+            monthly_means(batch.select("symbol", "date", F.inline("bars")))
             .withColumnRenamed("n_bars", "n_days")
             .withColumn("month_start", F.make_date("year", "month", F.lit(1)))
         )
-        self._report.renew(means, as_of=self._bars.version())
+        self._report.renew(means, as_of=batch_id)
 
     def current(self) -> DataFrame:
         return self._report.read().drop("month_start")
@@ -147,7 +144,7 @@ class MoveAlerts(StreamJob):
         )
         return self._per_bar(versions)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self._alerts.merge_resolved(batch.where(F.col("alert").isNotNull()))
 
     def current(self) -> DataFrame:
@@ -170,7 +167,6 @@ class FeedSessions(StreamJob):
     however often it is polled.
     """
 
-    _SEEN = "symbol STRING, hour TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, update_id BIGINT"
     _HOURS = (
         "symbol STRING, hour TIMESTAMP_NTZ, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, "
         "n_updates BIGINT"
@@ -179,24 +175,20 @@ class FeedSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        self._seen = MergedTable(
-            spark, f"{root}/seen", self._SEEN, UPDATE_ORDER, without_repeats, _BY_FETCH_DAY
-        )
         by_day = Period("day", "hour")
         self._hours = Summaries(spark, f"{root}/hours", self._HOURS, self._GROUP, by_day)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         hour = floor_to_minutes(F.col("fetched_at"), 60).alias("hour")
-        return feed.select("symbol", hour, *UPDATE_ORDER)
-
-    def store(self, batch: DataFrame) -> None:
-        touched = self._seen.touched_groups(self._seen.merge(batch), self._GROUP)
-        hours = touched.groupBy(*self._GROUP).agg(
+        updates = feed.select("symbol", hour, *UPDATE_ORDER).dropDuplicates(["update_id"])
+        return updates.groupBy(*self._GROUP).agg(
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
             F.count("*").alias("n_updates"),
         )
-        self._hours.renew(hours, as_of=self._seen.version())
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._hours.renew(batch, as_of=batch_id)
 
     def current(self) -> DataFrame:
         by_time = Window.partitionBy("symbol").orderBy("hour")

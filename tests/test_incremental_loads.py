@@ -1,5 +1,6 @@
 """Reruns, replays and the order of batches must not change what the loads store."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from quotemill.loads.history import BarHistory, RunHistory, arrival_batches
 from quotemill.operators.responses import accepted
 from quotemill.plans import history, history_sql, ingest, ingest_sql, quality
 from quotemill.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, at, table, unordered
+from tests.support import assert_matches_sql, at, day, table, unordered
 
 
 def scrambled(rows, id_column):
@@ -26,6 +27,16 @@ def test_bar_updates_in_any_order(spark, awkward_dir, tmp_path):
     assert_matches_sql(stored.outcomes().toArrow(), history_sql.UPSERT_BAR_UPDATES, awkward_dir)
 
 
+def test_one_update_writes_one_row(spark, tmp_path):
+    stored = BarHistory(spark, str(tmp_path))
+    bars = [(str(number), day(0), 1.0, 1.0, 1.0, 1.0, 1) for number in range(500)]
+    stored.start_from(table(spark, "price_bars", bars))
+    update = (1, "7", day(0), at(0), at(0), 2.0, 2.0, 2.0, 2.0, 2)
+    stored.upsert(table(spark, "bar_updates", [update]))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 501
+    assert unordered(stored.outcomes().where("outcome = 'updated'"), "symbol") == [("7",)]
+
+
 def test_arrival_batches_hold_every_update_in_order(spark, awkward_dir):
     updates = read_table(spark, awkward_dir, "bar_updates")
     batches = [unordered(batch, "received_at") for batch in arrival_batches(updates, 3)]

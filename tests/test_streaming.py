@@ -1,14 +1,18 @@
 """Streams must reach the batch result however their rows arrive and wherever they are stopped."""
 
+import os
+import re
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill.plans import ingest_sql, streams
 from quotemill.sources.files import CommitLog
-from quotemill.sources.incremental import MergedTable
+from quotemill.sources.incremental import AppendTable, MergedTable
 from quotemill.sources.tables import stream_table
-from quotemill.streaming.responses import IngestedBars
+from quotemill.streaming.responses import FetchHealth, IngestedBars, RetryMatches
 from quotemill.streaming.updates import FeedSessions
 from tests import awkward_market
 from tests.support import (
@@ -29,16 +33,21 @@ JOBS = [
     (streams.stream_retry_matching, "responses", 2),
     (streams.stream_enrich_updates, "bar_updates", 1),
     (streams.stream_latest_close, "bar_updates", 1),
-    (streams.stream_monthly_returns, "bar_updates", 2),
+    (streams.stream_monthly_returns, "bar_updates", 1),
     (streams.stream_move_alerts, "bar_updates", 1),
-    (streams.stream_feed_sessions, "bar_updates", 2),
+    (streams.stream_feed_sessions, "bar_updates", 1),
 ]
 
 
 def deliver(data_dir, feed, rows):
+    """Add a file that, like a moved backlog, looks a year older than the one before it."""
     folder = data_dir / f"{feed}.parquet"
     folder.mkdir(exist_ok=True)
-    write_rows(folder / f"{len(list(folder.iterdir()))}.parquet", feed, rows)
+    number = len(list(folder.iterdir()))
+    draft = data_dir / "draft"
+    write_rows(draft, feed, rows)
+    os.utime(draft, (time.time() - number * 365 * 86_400,) * 2)
+    draft.rename(folder / f"{number}.parquet")
 
 
 def update(update_id, second, close=10.0):
@@ -93,8 +102,9 @@ def test_an_alert_is_corrected_by_earlier_and_newer_versions(spark, tmp_path):
 
 def test_refused_responses_are_kept_once_when_a_batch_is_replayed(spark, awkward_dir, tmp_path):
     job = IngestedBars(spark, str(tmp_path))
+    batch = job.transform(table(spark, "responses", awkward_market.tables()["responses"]))
     for _ in range(2):
-        job.store(job.transform(table(spark, "responses", awkward_market.tables()["responses"])))
+        job.store(batch, batch_id=0)
     expected = (
         f"SELECT response_id, status FROM ({ingest_sql.CLASSIFY_RESPONSES}) "
         "WHERE status <> 'accepted'"
@@ -116,6 +126,36 @@ def test_a_correction_rewrites_only_the_mean_of_its_symbol_and_month(spark, tmp_
     assert report_rows_written() == before + 1 > 20
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_enrich_updates, streams.stream_monthly_returns, streams.stream_feed_sessions],
+)
+def test_a_batch_with_keyed_state_opens_no_stored_table(spark, tmp_path, job):
+    for name in ("companies", "sectors"):
+        write_rows(tmp_path / f"{name}.parquet", name, [])
+    for number in range(2):
+        deliver(tmp_path, "bar_updates", [update(number, number)])
+        # The one scan is that of the result.
+        with crashing(AppendTable, "scan", on_call=2):
+            job(spark, str(tmp_path), f"{tmp_path}/output")
+
+
+@pytest.mark.parametrize(("kind", "n_read"), [(FetchHealth, 11), (RetryMatches, 21)])
+def test_a_small_batch_reads_only_the_minutes_around_it(
+    spark, tmp_path, monkeypatch, capsys, kind, n_read
+):
+    notices = [(n, day(0), "A", at(60 * n), 200, '{"Note": 1}') for n in range(1_000)]
+    job, reads, read_near = kind(spark, str(tmp_path)), [], MergedTable.read_near
+    monkeypatch.setattr(
+        MergedTable, "read_near", lambda *given: reads.append(read_near(*given)) or reads[-1]
+    )
+    for batch_id, rows in enumerate([notices, [(-1, day(0), "A", at(30_001), 200, "{}")]]):
+        job.store(job.transform(table(spark, "responses", rows)), batch_id)
+    reads[-1].explain("formatted")
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\((slot|window)", capsys.readouterr().out)
+    assert reads[-1].count() == n_read
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bar_updates"):
         streams.stream_feed_sessions(spark, str(tmp_path / "misspelt"))
