@@ -1,4 +1,9 @@
-"""Groups of symbols that move almost as one, such as share classes and trackers."""
+"""Groups of symbols that move almost as one, such as share classes and trackers.
+
+Random hyperplanes give each symbol hash buckets and a short signature (Charikar, 2002). Only the
+signatures go to the buckets, where those that nearly agree are tied into neighbourhoods. The full
+series are then fetched for the symbols that have any neighbour, and decide every link.
+"""
 
 import math
 from collections.abc import Callable
@@ -10,23 +15,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quotemill.models.tiles import (
-    Tile,
-    part_size,
-    tiles_between,
-    tiles_of_all,
-    tiles_of_parts,
-    tiles_within,
+from quotemill.models.tiles import Tile, part_size, tiles_between, tiles_of_parts, tiles_within
+from quotemill.models.vectors import (
+    MAX_MATRIX_CELLS,
+    Batches,
+    first_copies,
+    in_pieces,
+    return_vectors,
+    to_lists,
+    to_matrix,
 )
-from quotemill.models.vectors import MAX_MATRIX_CELLS, first_copies, return_vectors, with_buckets
 from quotemill.operators.components import connected_components
+from quotemill.operators.skew import salted_join
 from quotemill.session import ship_with_tasks
 from quotemill.sources.scratch import written
 
 ship_with_tasks(__name__)
 
-# Moving a vector to a bucket costs about as much as this many comparisons inside a tile.
-_COMPARISONS_PER_MOVE = 2_500
+SIGNATURE_BITS = 1024
+
+# Smaller buckets would need so many more bands that moving the signatures would cost more.
+_SYMBOLS_PER_BUCKET = 64
 # How often a random hyperplane leaves two unrelated stocks on the same side.
 _CHANCE_AGREEMENT = 0.58
 # This many bands are enough to tie most of a large group together.
@@ -34,30 +43,34 @@ _SCOUTING_BANDS = 4
 
 
 class Hashing(NamedTuple):
-    """Vectors share a bucket if they agree on all ``bits`` random hyperplanes of any band."""
+    """Vectors share a bucket if they agree on all ``bits`` random hyperplanes of any band.
+
+    There they are neighbours if their signatures differ in at most ``differences`` places.
+    """
 
     bits: int
     bands: int
+    differences: int
 
 
-def cheapest_hashing(n_symbols: int, n_dates: int, threshold: float, miss_chance: float) -> Hashing:
-    """The least work that lets a pair at the threshold go unseen with at most ``miss_chance``.
+def plan_hashing(n_symbols: int, threshold: float, miss_chance: float) -> Hashing:
+    """Buckets of steady size, with which a pair at the threshold goes unseen with ``miss_chance``.
 
-    The agreement of a pair is Charikar's 1 - angle / pi (2002). Up to about 650,000 symbols it
-    is cheapest to use no hyperplanes, which can miss nothing.
+    Half of that chance is spent on the bands, and half on the signatures.
     """
-    agreement, options = 1 - math.acos(threshold) / math.pi, [Hashing(bits=0, bands=1)]
-    for bits in range(1, 33 if miss_chance else 0):
-        miss_per_band = max(1 - agreement**bits, miss_chance)
-        bands = math.ceil(math.log(miss_chance) / math.log(miss_per_band))
-        if bits * bands * n_dates <= MAX_MATRIX_CELLS:
-            options.append(Hashing(bits, bands))
-
-    def work(option: Hashing) -> float:
-        comparisons = n_symbols * _CHANCE_AGREEMENT**option.bits / 2
-        return option.bands * (_COMPARISONS_PER_MOVE + comparisons)
+    if not (0 < miss_chance < 1 and 0 < threshold < 1):
+        raise ValueError("the threshold and the chance of a miss must lie between 0 and 1")
+    agreement = 1 - math.acos(threshold) / math.pi
+    bits = max(1, math.ceil(math.log(_SYMBOLS_PER_BUCKET / max(n_symbols, 1), _CHANCE_AGREEMENT)))
+    bands = math.ceil(math.log(miss_chance / 2, 1 - agreement**bits))
 
-    return min(options, key=work)
+    differences, beyond = SIGNATURE_BITS + 1, 0.0
+    while beyond <= miss_chance / 2:
+        differences -= 1
+        ways = math.log(math.comb(SIGNATURE_BITS, differences))
+        odds = differences * math.log((1 - agreement) / agreement)
+        beyond += math.exp(ways + odds + SIGNATURE_BITS * math.log(agreement))
+    return Hashing(bits, bands, differences)
 
 
 def comovement_groups(
@@ -65,30 +78,54 @@ def comovement_groups(
 ) -> DataFrame:
     """Each symbol's group: all that a chain of correlations of at least ``threshold`` reaches.
 
-    Every link is verified on the full series. In a very large market only symbols that share a
-    hash bucket are compared, which overlooks a link with at most ``miss_chance``; 0 rules that
-    out at any size.
+    Every link is verified on the full series. A true link is overlooked with at most
+    ``miss_chance``, in a market of any size.
     """
     vectors = return_vectors(bars)
-    hashing = cheapest_hashing(vectors.count, len(vectors.dates), threshold, miss_chance)
-    size, links_in = part_size(vectors), partial(_links_in, threshold=threshold)
+    hashing, size = plan_hashing(vectors.count, threshold, miss_chance), part_size(vectors)
     # Exact copies would crowd every bucket they are in, so one stands for all of them.
-    originals = first_copies(vectors.rows, 1)
-    if hashing.bits == 0:
-        links = links_in(tiles_of_all(originals, vectors.count, size))
-    else:
-        shape = hashing.bits * hashing.bands, len(vectors.dates)
-        planes = np.random.default_rng(seed).normal(size=shape)
-        hashed = with_buckets(originals, planes, partial(_band_keys, hashing.bits))
-        links = _links_in_buckets(hashed, size, links_in)
-
-    roots = connected_components(links)
-    groups = originals.join(roots, F.col("symbol") == F.col("node"), "left").select(
+    originals = written(first_copies(vectors.rows, 1))
+
+    signed = originals.mapInArrow(
+        partial(_sign, hashing, len(vectors.dates), seed),
+        "symbol STRING, vector BINARY, buckets ARRAY<BIGINT>",
+    )
+    nearly_agree = 1 - (2 * hashing.differences + 1) / SIGNATURE_BITS
+    near = _roots(written(signed), min(size, MAX_MATRIX_CELLS // SIGNATURE_BITS), nearly_agree)
+    neighbourhoods = near.union(near.select("root", "root").distinct()).select(
+        "symbol", F.array(F.xxhash64("root")).alias("buckets")
+    )
+    roots = _roots(written(originals.join(neighbourhoods, "symbol")), size, threshold)
+
+    groups = originals.join(roots, "symbol", "left").select(
         "digest", F.coalesce("root", "symbol").alias("group_symbol")
     )
-    members = vectors.rows.join(groups, "digest")
+    members = written(salted_join(vectors.rows.select("symbol", "digest"), groups, "digest"))
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
+    return salted_join(members, sizes, "group_symbol").select("symbol", *sizes.columns)
+
+
+def _sign(hashing: Hashing, n_dates: int, seed: int, batches: Batches) -> Batches:
+    """Hyperplanes are drawn from the seed a band at a time, so they are never all in memory."""
+    for batch in batches:
+        for piece in in_pieces(batch, SIGNATURE_BITS + hashing.bands):
+            matrix, draw = to_matrix(piece["vector"]), np.random.default_rng(seed)
+            planes = (draw.normal(size=(n_dates, 64)) for _ in range(SIGNATURE_BITS // 64))
+            sides = [matrix @ some > 0 for some in planes]
+            buckets = np.empty((len(matrix), hashing.bands), np.int64)
+            for band in range(hashing.bands):
+                above = matrix @ draw.normal(size=(n_dates, hashing.bits)) > 0
+                buckets[:, band] = above @ (1 << np.arange(hashing.bits)) + (band << hashing.bits)
+            signatures = list(map(bytes, np.packbits(np.hstack(sides), axis=1)))
+            yield pa.record_batch(
+                {"symbol": piece["symbol"], "vector": signatures, "buckets": to_lists(buckets)}
+            )
+
+
+def _roots(hashed: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The least symbol that each one reaches by links inside buckets, unless it is that itself."""
+    links = _links_in_buckets(hashed, size, partial(_links_in, threshold=threshold))
+    return connected_components(links).toDF("symbol", "root")
 
 
 def _links_in_buckets(
@@ -104,13 +141,16 @@ def _links_in_buckets(
     scouted = tiles_of_parts(hashed.select("symbol", "vector", scouting), size)
     known = connected_components(links_in(scouted)).toDF("symbol", "crowd")
     crowds = known.groupBy("crowd").count().where(F.col("count") > size)
-    members = hashed.join(known.join(crowds, "crowd", "left_semi"), "symbol", "left").select(
+    in_crowds = written(salted_join(known, crowds, "crowd", "left_semi"))
+    members = hashed.join(in_crowds, "symbol", "left").select(
         "symbol", "vector", "crowd", F.explode("buckets").alias("bucket")
     )
+    if in_crowds.isEmpty():
+        return links_in(tiles_within(members, size))
+
     shares = members.dropna(subset="crowd").groupBy("bucket", "crowd").count()
     leaders = written(shares.groupBy("bucket").agg(F.max_by("crowd", "count").alias("leader")))
-
-    placed = members.join(leaders, "bucket", "left")
+    placed = salted_join(members, leaders, "bucket", "left")
     leads = (F.col("crowd") == F.col("leader")).eqNullSafe(True)
     others, leading = placed.where(~leads), placed.where(leads)
     among_others = links_in(tiles_within(others, size))
@@ -118,11 +158,6 @@ def _links_in_buckets(
     return known.union(among_others).union(with_crowds)
 
 
-def _band_keys(bits: int, products: np.ndarray) -> np.ndarray:
-    sides = (products > 0).reshape(len(products), -1, bits)
-    return sides @ (1 << np.arange(bits)) + (np.arange(sides.shape[1]) << bits)
-
-
 def _links_in(grouped: GroupedData, threshold: float) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         return _spanning_links(Tile.of(rows), threshold)

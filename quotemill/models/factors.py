@@ -12,12 +12,10 @@ from quotemill.session import ship_with_tasks, shuffle_partitions, small_table
 
 ship_with_tasks(__name__)
 
-# Up to this many dates, their whole square matrix is summed in one pass over the symbols.
-ONE_PASS_DATES = 2048
-
 # Following some more directions than are wanted makes the wanted ones settle in fewer passes.
-_SPARE_DIRECTIONS = 32
-_SETTLED = 1e-7
+_SPARE_DIRECTIONS = 29
+# A factor has settled when its residual is this share of its own eigenvalue, or mere rounding.
+_SETTLED, _ROUNDING = 1e-4, 1e-13
 
 
 def return_factors(bars: DataFrame, n_factors: int = 3) -> DataFrame:
@@ -39,19 +37,23 @@ def return_factors(bars: DataFrame, n_factors: int = 3) -> DataFrame:
 def _leading_directions(vectors: ReturnVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues of the vectors' summed outer product, descending, and their eigenvectors.
 
-    This is subspace iteration, which is exact at once if its basis spans all dates.
+    Each pass searches the span of the directions so far, their residuals and their predecessors
+    (Knyazev's locally optimal block method, 2001), so no matrix of all pairs of dates is built.
     """
-    n_dates = len(vectors.dates)
-    width = n_dates if n_dates <= ONE_PASS_DATES else min(n_dates, count + _SPARE_DIRECTIONS)
-    image, previous = np.random.default_rng(0).normal(size=(n_dates, width)), np.zeros(count)
+    n_dates, width = len(vectors.dates), count + _SPARE_DIRECTIONS
+    span = np.random.default_rng(0).normal(size=(n_dates, 3 * width))
+    previous = np.zeros((n_dates, 0))
     while True:
-        basis = np.linalg.qr(image)[0]
+        basis = np.linalg.qr(span)[0]
         image = _outer_product_times(vectors.rows, basis)
         values, rotations = np.linalg.eigh(basis.T @ image)
-        leading = values[::-1][:count]
-        if width == n_dates or np.abs(leading - previous).max() <= _SETTLED * leading[0]:
-            return leading, (basis @ rotations).T[::-1][:count]
-        previous = leading
+        values, rotations = values[::-1][:width], rotations[:, ::-1][:, :width]
+        directions = basis @ rotations
+        residuals = image @ rotations - directions * values
+        tolerances = _SETTLED * values + _ROUNDING * vectors.count
+        if (np.linalg.norm(residuals, axis=0) <= tolerances)[:count].all():
+            return values[:count], directions.T[:count]
+        span, previous = np.hstack([directions, residuals, previous]), directions
 
 
 def _outer_product_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:

@@ -20,21 +20,20 @@ from quotemill.sources.scratch import checkpoint
 
 MIN_EARLIER_BARS = 20
 
-# Larger moves, in percent, are mostly bad prices; features count them as this much.
-_GREATEST_CREDIBLE_MOVE = 100.0
 
-
-def forecast_next_range(bars: DataFrame) -> Evaluated:
+def forecast_next_range(bars: DataFrame, credible_pct: float = 100.0) -> Evaluated:
     """Forecast each test day's high-low range as a percentage of its open.
 
-    Fitting logarithms aims at the median, which is what an absolute error rewards.
+    Fitting logarithms aims at the median, which is what an absolute error rewards. Ranges beyond
+    ``credible_pct`` are mostly bad prices, so features and training labels count them as that
+    much; infinity turns this off. Results and errors always use the true range.
     """
     high, low = F.col("high"), F.col("low")
     ranges = bars.where((F.col("open") > 0) & (low > 0) & (high >= low)).select(
         "symbol", "date", (100 * (high - low) / F.col("open")).alias("range_pct")
     )
     examples = ranges.withColumn("baseline_pct", F.lag("range_pct").over(history()))
-    training, test = _split_examples(bars, examples, F.col("range_pct"))
+    training, test = _split_examples(bars, examples, F.col("range_pct"), credible_pct)
 
     if training.isEmpty():
         expected_size = F.element_at("features", -1)
@@ -48,15 +47,20 @@ def forecast_next_range(bars: DataFrame) -> Evaluated:
     return Evaluated(predictions, mean_scores(predictions, "mean_absolute_error", *errors))
 
 
-def predict_big_move(bars: DataFrame, threshold: float = 2.0) -> Evaluated:
-    """Estimate the chance that each test day's open-to-close move reaches ``threshold`` percent."""
+def predict_big_move(
+    bars: DataFrame, threshold: float = 2.0, credible_pct: float = 100.0
+) -> Evaluated:
+    """Estimate the chance that each test day's open-to-close move reaches ``threshold`` percent.
+
+    Features count a move beyond ``credible_pct`` as that much; infinity turns this off.
+    """
     happened = F.col("big_move").cast("double")
     examples = (
         daily_returns(bars)
         .withColumn("big_move", F.abs("pct") >= threshold)
         .withColumn("baseline", _recent_mean(_earlier_total(happened), MIN_EARLIER_BARS))
     )
-    training, test = _split_examples(bars, examples, F.abs("pct"))
+    training, test = _split_examples(bars, examples, F.abs("pct"), credible_pct)
 
     if training.isEmpty():
         probability = F.col("baseline")
@@ -72,10 +76,10 @@ def predict_big_move(bars: DataFrame, threshold: float = 2.0) -> Evaluated:
 
 
 def _split_examples(
-    bars: DataFrame, examples: DataFrame, move: Column
+    bars: DataFrame, examples: DataFrame, move: Column, credible_pct: float
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test rows with ``size``, the log of ``move``, and its past means as features."""
-    size = F.log1p(F.least(move, F.lit(_GREATEST_CREDIBLE_MOVE)))
+    size = F.log1p(F.least(move, F.lit(credible_pct)))
     n_earlier, total = F.col("n_earlier"), F.col("total")
     running = {
         "n_earlier": F.row_number().over(history()) - 1,

@@ -1,8 +1,8 @@
 """Each symbol's most similar peers by the correlation of daily returns.
 
-A small market is searched in full. A large one is clustered into cells, and a symbol visits only
-the cells nearest to it. How many it must visit depends on the data, so that number is measured
-against the true peers of a trial set of symbols.
+The market is clustered into cells. Every symbol searches its nearest cell, and then ever more
+cells, until one widening has brought it no better peer. A member of a tight group thus stops
+early, and a loner, whose peers may be anywhere, goes on.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.models.tiles import Tile, in_one_bucket, part_size, tiles_between
+from quotemill.models.tiles import Tile, part_size, tiles_between
 from quotemill.models.vectors import (
     MAX_MATRIX_CELLS,
     ReturnVectors,
@@ -24,93 +24,66 @@ from quotemill.models.vectors import (
     return_vectors,
     with_buckets,
 )
-from quotemill.session import ship_with_tasks
-from quotemill.sources.scratch import checkpoint
+from quotemill.session import ship_with_tasks, small_table
+from quotemill.sources.scratch import written
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-# Up to this many symbols, building cells costs more than it saves.
-FULL_SEARCH_SYMBOLS = 32_768
+# By how much each widening multiplies the number of cells that a symbol has searched.
+_WIDENING = 4
+_FOUND = "symbol STRING, peer STRING, correlation DOUBLE"
 
-# Sending a vector to a cell costs about as much as comparing it with this many symbols there, so
-# smaller cells, of which it would have to visit more, save nothing.
-SYMBOLS_PER_CELL = 2_048
 
-_TRIAL_SYMBOLS = 512
-_TRAINING_SYMBOLS_PER_CELL = 256
+def similar_stocks(bars: DataFrame, n_peers: int = 5, seed: int = 0) -> DataFrame:
+    """``n_peers`` peers per symbol, or all others if there are fewer, with true correlations.
 
-
-def similar_stocks(
-    bars: DataFrame, n_peers: int = 5, recall: float = 0.95, seed: int = 0
-) -> DataFrame:
-    """``n_peers`` peers per symbol with true correlations; the share ``recall`` are the best."""
+    A symbol that has stopped may have a better peer in a distant cell; few do.
+    """
     vectors = return_vectors(bars)
-    search = partial(_best_peers, n_peers=n_peers, size=part_size(vectors))
-    # Further copies of a series can never be chosen, since ties go to the symbols that sort first.
-    candidates = first_copies(vectors.rows, n_peers + 1)
-    if vectors.count <= FULL_SEARCH_SYMBOLS:
-        return search(in_one_bucket(vectors.rows), in_one_bucket(candidates))
+    best = _best(small_table(bars.sparkSession, [], f"{_FOUND}, reach INT"), n_peers)
+    if vectors.count == 0:
+        return best.drop("reach")
 
     centres = _cell_centres(vectors, seed)
-    residents = _in_nearest_cells(candidates, centres, 1)
-    trial = checkpoint(_about(_TRIAL_SYMBOLS, vectors, seed + 1))
-    true_peers = search(in_one_bucket(trial), in_one_bucket(residents))
-    visits = _visits_needed(trial, true_peers, residents, centres, recall)
-    log.info("each symbol visits %d of %d cells", visits, len(centres))
-    return search(_in_nearest_cells(vectors.rows, centres, visits), residents)
-
-
-def _about(count: int, vectors: ReturnVectors, seed: int) -> DataFrame:
-    """A repeatable draw of about ``count`` vectors, used only to tune the search."""
-    return vectors.rows.where(F.pmod(F.xxhash64(F.lit(seed), "symbol"), vectors.count) < count)
+    # Further copies of a series can never be chosen, since ties go to the symbols that sort first.
+    residents = _in_cells(first_copies(vectors.rows, n_peers + 1), centres, slice(0, 1))
+    seekers, searched = vectors.rows, 0
+    while searched < len(centres) and (n_seekers := seekers.count()):
+        reach = min(max(_WIDENING * searched, 1), len(centres))
+        log.info("%d symbols search %d more of %d cells", n_seekers, reach - searched, len(centres))
+        visitors = _in_cells(seekers, centres, slice(searched, reach))
+        found = tiles_between(visitors, residents, part_size(vectors)).applyInArrow(
+            lambda rows: _tile_peers(rows, n_peers), _FOUND
+        )
+        rivals = best.drop("place").union(found.withColumn("reach", F.lit(reach)))
+        best, searched = written(_best(rivals, n_peers)), reach
+        unbeaten = best.where(F.col("reach") < reach).groupBy("symbol").count()
+        seekers = vectors.rows.join(unbeaten.where(F.col("count") == n_peers), "symbol", "anti")
+    return best.drop("reach")
 
 
 def _cell_centres(vectors: ReturnVectors, seed: int) -> np.ndarray:
-    useful = min(vectors.count // SYMBOLS_PER_CELL, 2 * math.isqrt(vectors.count))
-    cells = max(2, min(useful, MAX_MATRIX_CELLS // len(vectors.dates)))
-    training = _about(cells * _TRAINING_SYMBOLS_PER_CELL, vectors, seed)
+    cells = max(2, min(math.isqrt(vectors.count) // 2, MAX_MATRIX_CELLS // len(vectors.dates)))
     clustering = KMeans(k=cells, initMode="random", maxIter=5, distanceMeasure="cosine", seed=seed)
-    model = clustering.fit(training.select(array_to_vector("vector").alias("features")))
+    model = clustering.fit(vectors.rows.select(array_to_vector("vector").alias("features")))
     return np.array(model.clusterCenters())
 
 
-def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    assigned = with_buckets(vectors, centres, partial(_greatest_columns, count))
+def _in_cells(vectors: DataFrame, centres: np.ndarray, nearest: slice) -> DataFrame:
+    """Each vector once for each of some cells, which are counted from the nearest to it."""
+    assigned = with_buckets(vectors, centres, partial(_greatest_columns, nearest))
     return assigned.select("symbol", "vector", F.explode("buckets").alias("bucket"))
 
 
-def _greatest_columns(count: int, products: np.ndarray) -> np.ndarray:
-    return np.argpartition(-products, count - 1, axis=1)[:, :count]
+def _greatest_columns(places: slice, products: np.ndarray) -> np.ndarray:
+    return np.argsort(-products.round(9), axis=1, kind="stable")[:, places]
 
 
-def _visits_needed(
-    trial: DataFrame,
-    true_peers: DataFrame,
-    residents: DataFrame,
-    centres: np.ndarray,
-    recall: float,
-) -> int:
-    """How many of their nearest cells hold the share ``recall`` of the trial symbols' peers."""
-    nearest_first = with_buckets(trial, centres, lambda products: np.argsort(-products, axis=1))
-    visits = (
-        true_peers.join(residents.select(F.col("symbol").alias("peer"), "bucket"), "peer")
-        .join(nearest_first.select("symbol", "buckets"), "symbol")
-        .select(F.array_position("buckets", F.col("bucket")).alias("visits"))
-    )
-    return math.ceil(visits.agg(F.percentile("visits", recall)).first()[0])
-
-
-def _best_peers(seekers: DataFrame, candidates: DataFrame, n_peers: int, size: int) -> DataFrame:
-    def best_in_tile(rows: pa.Table) -> pa.Table:
-        return _tile_peers(rows, n_peers)
-
-    found = tiles_between(seekers, candidates, size).applyInArrow(
-        best_in_tile, "symbol STRING, peer STRING, correlation DOUBLE"
-    )
+def _best(found: DataFrame, n_peers: int) -> DataFrame:
     best_first = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer")
     placed = found.select(
-        "symbol", F.row_number().over(best_first).alias("place"), "peer", "correlation"
+        "symbol", F.row_number().over(best_first).alias("place"), "peer", "correlation", "reach"
     )
     return placed.where(F.col("place") <= n_peers)
 

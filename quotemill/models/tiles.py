@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.models.vectors import MAX_MATRIX_CELLS, ReturnVectors, to_matrix
+from quotemill.operators.skew import salted_join
 from quotemill.session import ship_with_tasks, shuffle_partitions
 from quotemill.sources.scratch import written
 
@@ -59,26 +60,16 @@ def part_size(vectors: ReturnVectors) -> int:
     return max(1, min(shared_out, MAX_MATRIX_CELLS // max(len(vectors.dates), 1)))
 
 
-def in_one_bucket(vectors: DataFrame) -> DataFrame:
-    """Vectors as the members of a single bucket, for a market small enough to compare in full."""
-    return vectors.select("symbol", "vector", F.lit(0).alias("bucket"))
-
-
 def tiles_of_parts(members: DataFrame, size: int) -> GroupedData:
     """Tiles in which ``members`` meet only their own part of a ``bucket``, at linear cost."""
-    parted = members.join(_crowded(members, size, parts=F.lit(True)), "bucket", "left")
+    parted = _with_parts(members, size, parts=F.lit(True))
     sides = dict.fromkeys(["is_left", "is_right"], F.lit(True))
     return parted.withColumns({"part": _own_part("parts"), **sides}).groupBy("bucket", "part")
 
 
 def tiles_within(members: DataFrame, size: int) -> GroupedData:
     """Tiles in which every two ``members`` of a ``bucket`` meet."""
-    return _paired_parts(members.join(_crowded(members, size, parts=F.lit(True)), "bucket", "left"))
-
-
-def tiles_of_all(vectors: DataFrame, count: int, size: int) -> GroupedData:
-    """Tiles in which every two of up to ``count`` vectors meet."""
-    return _paired_parts(in_one_bucket(vectors).withColumn("parts", F.lit(math.ceil(count / size))))
+    return _paired_parts(_with_parts(members, size, parts=F.lit(True)))
 
 
 def tiles_between(left: DataFrame, right: DataFrame, size: int) -> GroupedData:
@@ -87,7 +78,7 @@ def tiles_between(left: DataFrame, right: DataFrame, size: int) -> GroupedData:
     both = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False))
     )
-    parted = both.join(_crowded(both, size, rows=is_left, columns=~is_left), "bucket", "left")
+    parted = _with_parts(both, size, rows=is_left, columns=~is_left)
     opposite = F.when(is_left, F.col("columns")).otherwise(F.col("rows"))
     placed = parted.withColumn("other", _every_part(opposite)).select(
         *("bucket", "symbol", "vector"),
@@ -112,10 +103,11 @@ def _paired_parts(parted: DataFrame) -> GroupedData:
     return placed.groupBy("bucket", "row", "column")
 
 
-def _crowded(members: DataFrame, size: int, **sides: Column) -> DataFrame:
-    """For the buckets that need more than one part, how many each named side needs."""
+def _with_parts(members: DataFrame, size: int, **sides: Column) -> DataFrame:
+    """Add how many parts each named side of the bucket needs; null if one is enough for all."""
     parts = [F.ceil(F.count_if(side) / size).alias(name) for name, side in sides.items()]
-    return written(members.groupBy("bucket").agg(*parts).where(F.greatest(*sides, F.lit(1)) > 1))
+    crowded = members.groupBy("bucket").agg(*parts).where(F.greatest(*sides, F.lit(1)) > 1)
+    return salted_join(members, written(crowded), "bucket", "left")
 
 
 def _own_part(parts: Column | str) -> Column:

@@ -68,13 +68,17 @@ def with_buckets(
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row for each."""
+    """A column of equally long lists, or of packed signs, as a matrix with one row for each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        packed = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(len(vectors), -1)
+        return (2.0 * np.unpackbits(packed, axis=1) - 1) / np.sqrt(8 * packed.shape[1])
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _to_lists(matrix: np.ndarray) -> pa.Array:
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column with one list for each row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
@@ -98,7 +102,7 @@ def _unit_vectors(calendar: np.ndarray, batches: Batches) -> Batches:
             matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
             digests = [hashlib.sha256(vector).digest() for vector in matrix]
             yield pa.record_batch(
-                {"symbol": piece["symbol"], "vector": _to_lists(matrix), "digest": digests}
+                {"symbol": piece["symbol"], "vector": to_lists(matrix), "digest": digests}
             )
 
 
@@ -108,4 +112,4 @@ def _assign_buckets(
     for batch in batches:
         for piece in in_pieces(batch, len(directions)):
             buckets = choose(to_matrix(piece["vector"]) @ directions.T)
-            yield piece.append_column("buckets", _to_lists(buckets.astype(np.int64)))
+            yield piece.append_column("buckets", to_lists(buckets.astype(np.int64)))

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import comovement, factors, peers, tiles
+from quotemill.models.vectors import return_vectors, to_lists
 from quotemill.operators.components import connected_components
 from quotemill.session import small_table
+from quotemill.sources.tables import read_bars
 from tests.support import bars_with_returns, tuples, unordered
 
 N_DAYS = 120
@@ -39,26 +43,26 @@ def bars(spark, returns):
     return bars_with_returns(spark, returns[0] | returns[1]).checkpoint()
 
 
-@pytest.fixture(scope="module")
-def truth(returns):
-    """The qualifying symbols, sorted, and their centred unit vectors."""
-    symbols = sorted(returns[0])
-    matrix = np.array([[pct or 0.0 for pct in returns[0][symbol]] for symbol in symbols])
+def unit_vectors(series):
+    """The symbols, sorted, and their centred unit vectors."""
+    symbols = sorted(series)
+    matrix = np.array([[pct or 0.0 for pct in series[symbol]] for symbol in symbols])
     matrix -= matrix.mean(axis=1, keepdims=True)
     return symbols, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+@pytest.fixture(scope="module")
+def truth(returns):
+    return unit_vectors(returns[0])
+
+
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "MAX_MATRIX_CELLS", 60 * N_DAYS)
 
 
-@pytest.mark.parametrize("hashed", [False, True])
-def test_groups_are_the_components_of_the_true_links(bars, truth, small_tiles, monkeypatch, hashed):
+def test_groups_are_the_components_of_the_true_links(bars, truth, small_tiles):
     symbols, vectors = truth
-    if hashed:
-        monkeypatch.setattr(comovement, "_COMPARISONS_PER_MOVE", 0.2)
-    assert (comovement.cheapest_hashing(len(symbols), N_DAYS, 0.9, 1e-9).bits > 0) == hashed
     reached = vectors @ vectors.T >= 0.9
     for _ in range(6):
         reached = reached.astype(float) @ reached > 0
@@ -67,12 +71,25 @@ def test_groups_are_the_components_of_the_true_links(bars, truth, small_tiles, m
     assert unordered(comovement.comovement_groups(bars)) == expected
 
 
-def test_hashing_keeps_its_promise_and_is_subquadratic():
-    agreement = 1 - math.acos(0.9) / math.pi
-    plans = [comovement.cheapest_hashing(n, 300, 0.9, 1e-9) for n in (10**6, 10**8)]
-    assert 0 < plans[0].bits < plans[1].bits
-    assert all((1 - agreement**bits) ** bands <= 1e-9 for bits, bands in plans)
-    assert comovement.cheapest_hashing(10**8, 300, 0.9, miss_chance=0) == (0, 1)
+@pytest.mark.parametrize("n_symbols", [0, 10**3, 10**6, 10**8])
+def test_hashing_keeps_its_promise_at_every_size(n_symbols):
+    differs, length = Fraction(math.acos(0.9) / math.pi), comovement.SIGNATURE_BITS
+    bits, bands, differences = comovement.plan_hashing(n_symbols, 0.9, 1e-9)
+    odds = (math.comb(length, n) * differs**n * (1 - differs) ** (length - n) for n in range(999))
+    too_different = sum(map(float, islice(odds, differences + 1, differences + 60)))
+    assert bits > 0 and (1 - float(1 - differs) ** bits) ** bands + too_different <= 1e-9
+
+
+def test_comparisons_grow_much_more_slowly_than_all_pairs():
+    def comparisons(n_symbols):
+        draw = np.random.default_rng(0)
+        matrix = draw.normal(size=N_DAYS) / 2 + draw.normal(size=(n_symbols, N_DAYS))
+        batch = pa.record_batch({"symbol": np.arange(n_symbols), "vector": to_lists(matrix)})
+        signed = comovement._sign(comovement.plan_hashing(n_symbols, 0.9, 1e-9), N_DAYS, 0, [batch])
+        buckets = np.concatenate([piece["buckets"].flatten() for piece in signed])
+        return (np.bincount(buckets) ** 2).sum()
+
+    assert math.log(comparisons(64_000) / comparisons(4_000), 16) < 1.5
 
 
 def test_a_crowded_bucket_becomes_many_bounded_tiles(spark):
@@ -82,9 +99,8 @@ def test_a_crowded_bucket_becomes_many_bounded_tiles(spark):
     def size_of(rows: pa.Table) -> pa.Table:
         return pa.table({"size": [rows.num_rows]})
 
-    for grouped in (tiles.tiles_within(members, 100), tiles.tiles_of_all(members, 1_000, 100)):
-        sizes = unordered(grouped.applyInArrow(size_of, "size BIGINT"))
-        assert len(sizes) == 55 and sizes[-1][0] < 260
+    sizes = unordered(tiles.tiles_within(members, 100).applyInArrow(size_of, "size BIGINT"))
+    assert len(sizes) == 55 and sizes[-1][0] < 260
 
 
 def test_the_members_of_a_large_group_are_not_all_compared_with_each_other(spark):
@@ -105,27 +121,8 @@ def test_the_members_of_a_large_group_are_not_all_compared_with_each_other(spark
     assert sum(comparisons) < n_members**2 / 4
 
 
-def test_a_full_search_finds_exactly_the_best_peers(bars, truth, small_tiles):
-    symbols, vectors = truth
-    correlations = (vectors @ vectors.T).round(10) - 9 * np.eye(len(symbols))
-    expected = [
-        (symbol, place, symbols[peer])
-        for symbol, row in zip(symbols, correlations)
-        for place, peer in enumerate(np.argsort(-row, kind="stable")[:5], start=1)
-    ]
-    assert unordered(peers.similar_stocks(bars).drop("correlation")) == expected
-
-
-def test_a_search_by_cells_reaches_its_recall(bars, truth, small_tiles, monkeypatch, caplog):
-    monkeypatch.setattr(peers, "FULL_SEARCH_SYMBOLS", 0)
-    monkeypatch.setattr(peers, "SYMBOLS_PER_CELL", 1)
-    symbols, vectors = truth
+def assert_good_peers(found, symbols, vectors):
     correlations = vectors @ vectors.T - 9 * np.eye(len(symbols))
-    with caplog.at_level("INFO", peers.log.name):
-        found = tuples(peers.similar_stocks(bars))
-    visits, cells = caplog.records[-1].args
-    assert visits < cells / 2
-
     own, peer = ([symbols.index(row[column]) for row in found] for column in (0, 2))
     assert Counter(own) == dict.fromkeys(range(len(symbols)), 5)
     assert len(set(zip(own, peer))) == len(found)
@@ -133,6 +130,27 @@ def test_a_search_by_cells_reaches_its_recall(bars, truth, small_tiles, monkeypa
     assert np.mean(correlations[own, peer] >= np.sort(correlations)[own, -5] - 1e-9) >= 0.93
 
 
+def test_peers_among_sectors_chains_and_crowds(bars, truth, small_tiles):
+    assert_good_peers(tuples(peers.similar_stocks(bars)), *truth)
+
+
+def test_peers_in_a_realistic_market(spark, large_sample_dir):
+    bars = read_bars(spark, large_sample_dir)
+    symbols, vectors = zip(*unordered(return_vectors(bars).rows, "symbol", "vector"))
+    assert_good_peers(tuples(peers.similar_stocks(bars)), symbols, np.array(vectors))
+
+
+def test_members_of_tight_groups_stop_early_and_loners_search_on(spark, caplog):
+    draw = np.random.default_rng(3)
+    leaders = np.repeat(draw.normal(size=(60, N_DAYS)), 8, axis=0)
+    moves = np.vstack([leaders, np.zeros((100, N_DAYS))]) + draw.normal(size=(580, N_DAYS)) / 5
+    series = {f"S{n}": values.round(2).tolist() for n, values in enumerate(moves)}
+    with caplog.at_level("INFO", peers.log.name):
+        found = tuples(peers.similar_stocks(bars_with_returns(spark, series)))
+    assert_good_peers(found, *unit_vectors(series))
+    assert 50 < caplog.records[-1].args[0] <= 100
+
+
 def test_few_symbols_give_fewer_peers_and_no_factors(spark, returns):
     two = bars_with_returns(spark, {symbol: returns[0][symbol] for symbol in ("S1", "S2")})
     found = unordered(peers.similar_stocks(two), "symbol", "place", "peer")
@@ -140,12 +158,20 @@ def test_few_symbols_give_fewer_peers_and_no_factors(spark, returns):
     assert factors.return_factors(two).count() == 0
 
 
-@pytest.mark.parametrize("one_pass_dates", [N_DAYS, 0], ids=["one pass", "iterated"])
-def test_factors_are_the_leading_eigenvectors(bars, truth, monkeypatch, one_pass_dates):
-    monkeypatch.setattr(factors, "ONE_PASS_DATES", one_pass_dates)
+def test_factors_are_the_leading_eigenvectors(bars, truth):
     _, vectors = truth
     found = np.array([row[2:] for row in unordered(factors.return_factors(bars))])
     loadings, shares = found[:, 0].reshape(3, N_DAYS), found[::N_DAYS, 1]
     assert loadings @ loadings.T == pytest.approx(np.eye(3), abs=1e-8)
     assert shares == pytest.approx(((vectors @ loadings.T) ** 2).mean(axis=0))
     assert shares == pytest.approx(np.linalg.eigvalsh(vectors.T @ vectors)[:-4:-1] / len(vectors))
+
+
+def test_weak_factors_are_exact_beside_a_dominant_one(spark):
+    draw = np.random.default_rng(5)
+    moves = 20 * draw.normal(size=250) + 0.05 * draw.normal(size=(300, 250))
+    series = {f"S{n}": values.round(2).tolist() for n, values in enumerate(moves)}
+    found = factors.return_factors(bars_with_returns(spark, series))
+    shares = [share for _, share in unordered(found.select("factor", "explained_share").distinct())]
+    singular_values = np.linalg.svd(unit_vectors(series)[1], compute_uv=False)
+    assert shares == pytest.approx(singular_values[:3] ** 2 / 300, rel=1e-5)
