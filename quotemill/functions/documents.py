@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
+from quotemill.functions.binding import let
 from quotemill.functions.parsing import parse_date
 
 # Keys of the quote service's documents.
@@ -29,6 +30,14 @@ THROTTLED = "throttled"
 # A key that no body can contain, so that none can imitate the frame it is checked in.
 _FRAME_KEY = uuid4().hex
 
+# These patterns go on from their last match, so they always know whether they are inside a string.
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^":]++|"{_REST_OF_STRING}|:\s*+(?!"))*+:\s*+")({_REST_OF_STRING})'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)([0-9-][0-9.eE+-]*+)'
+_UNQUOTED_FRACTION = r":\s*+-?[0-9]++[.eE]"
+
+_KINDS_BY_INITIAL = {"{": "object", "[": "array", " ": "string", "t": "boolean", "f": "boolean"}
+
 
 def response_status(http_status: Column, body: Column) -> Column:
     """The first that applies of http_error, malformed, api_error, throttled and accepted.
@@ -73,7 +82,10 @@ def metadata(body: Column) -> Column:
 
 def series(body: Column) -> Column:
     """A document's map from date text to its five value texts; null without a series object."""
-    return _series(body, _texts(BAR_FIELDS))
+    # Spark would pass an unquoted fraction through a double, and lose digits of a large volume.
+    quoted = F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
+    exact = F.when(body.rlike(_UNQUOTED_FRACTION), quoted).otherwise(body)
+    return _series(exact, _texts(BAR_FIELDS))
 
 
 def date_keys(body: Column) -> Column:
@@ -105,13 +117,42 @@ def distinct_entries(parsed: Column) -> Column:
     return F.when(has_repeats, without_repeats).otherwise(F.map_entries(parsed))
 
 
+def with_marked_strings(body: Column) -> Column:
+    """A JSON text with a space put at the start of every member that is a string.
+
+    Spark gives a string and an object alike as text. The mark keeps them apart.
+    """
+    return F.regexp_replace(F.btrim(body, F.lit(" \t\r\n")), _NEXT_STRING_VALUE, "$1 $2")
+
+
+def members(marked: Column) -> Column:
+    """The map from key to text of a value with marked strings; null unless it is an object."""
+    return F.when(marked.startswith("{"), F.from_json(marked, MapType(StringType(), StringType())))
+
+
+def kind_of(marked: Column) -> Column:
+    """The JSON type of a value from :func:`members`."""
+    kinds = F.create_map(*(F.lit(text) for pair in _KINDS_BY_INITIAL.items() for text in pair))
+    kind = F.coalesce(kinds[F.left(marked, F.lit(1))], F.lit("number"))
+    return F.when(marked.isNull(), "null").otherwise(kind)
+
+
 def _series(body: Column, entry: StructType) -> Column:
-    """Parse the series, falling back on its entries one by one if any of them is no object."""
-    entry_texts = _member(body, SERIES_KEY, MapType(StringType(), StringType()))
-    return F.coalesce(
-        _member(body, SERIES_KEY, MapType(StringType(), entry)),
-        F.transform_values(entry_texts, lambda _, text: F.from_json(text, entry)),
+    """Parse the series in one reading, or level by level if it or an entry is ever no object."""
+    declared = StructType().add(SERIES_KEY, MapType(StringType(), entry)).add(_FRAME_KEY, "string")
+    at_once = let(
+        F.from_json(body, declared, {"columnNameOfCorruptRecord": _FRAME_KEY}),
+        lambda parsed: F.when(parsed[_FRAME_KEY].isNull(), parsed[SERIES_KEY]),
     )
+    top_level = F.map_entries(members(with_marked_strings(body)))
+    last = F.try_element_at(F.filter(top_level, lambda pair: pair["key"] == SERIES_KEY), F.lit(-1))
+
+    def parsed_entry(_: Column, marked: Column) -> Column:
+        # Spark has written the object anew, without any spaces of its own.
+        as_sent = F.replace(marked, F.lit('":" '), F.lit('":"'))
+        return F.when(marked.startswith("{"), F.from_json(as_sent, entry))
+
+    return F.coalesce(at_once, F.transform_values(members(last["value"]), parsed_entry))
 
 
 def _member(body: Column, key: str, declared: DataType) -> Column:

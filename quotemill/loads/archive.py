@@ -2,13 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.operators.groups import newest
 from quotemill.schemas import RESPONSE_ORDER
 from quotemill.sources.incremental import MergedTable
 
-_SCHEMA = "symbol STRING, response_id BIGINT, run_date DATE, fetched_at TIMESTAMP_NTZ, body STRING"
+_SCHEMA = (
+    "symbol STRING, response_id BIGINT, run_date DATE, fetched_at TIMESTAMP_NTZ, body STRING, "
+    "archived_at TIMESTAMP"
+)
 
 
 def document_archive(spark: SparkSession, root: str) -> MergedTable:
@@ -17,5 +21,10 @@ def document_archive(spark: SparkSession, root: str) -> MergedTable:
     Documents are rows of a table, since a file or folder per symbol would swamp the file system
     of a large market.
     """
-    resolve = partial(newest, keys=["symbol"], order=["run_date", *RESPONSE_ORDER])
+    resolve = partial(newest, keys=["symbol"], order=["run_date", *RESPONSE_ORDER, "archived_at"])
     return MergedTable(spark, root, _SCHEMA, ["symbol"], resolve)
+
+
+def as_of_now(documents: DataFrame) -> DataFrame:
+    """Stamp documents, so that a repaired one displaces what was archived under its id."""
+    return documents.withColumn("archived_at", F.current_timestamp())

@@ -7,14 +7,16 @@ within a row, without a shuffle.
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import documents as json
+from quotemill.functions.binding import let
 from quotemill.functions.dates import seconds
 from quotemill.functions.parsing import parse_date, parse_price, parse_volume
 from quotemill.operators.groups import newest
 from quotemill.operators.ordering import OrderedGroups, number_within
+from quotemill.operators.sieve import sift
 from quotemill.schemas import BAR_VALUES, PRICES, RESPONSE_ORDER
 
 VALUE_TEXTS = tuple(f"{name}_text" for name in BAR_VALUES)
@@ -34,7 +36,7 @@ def accepted(responses: DataFrame) -> DataFrame:
 
 def distinct_documents(responses: DataFrame) -> DataFrame:
     """Every document once, however often its response was delivered."""
-    return accepted(responses).dropDuplicates(["response_id"])
+    return accepted(_once_each(responses))
 
 
 def newest_documents(responses: DataFrame) -> DataFrame:
@@ -78,6 +80,31 @@ def document_bars(documents: DataFrame) -> DataFrame:
     return typed_bars(document_entries(documents))
 
 
+def invalid_date_keys(responses: DataFrame) -> DataFrame:
+    """Each key of a document's series that is no date, as ``date_text``; no value is parsed."""
+    keys = F.filter(json.date_keys(F.col("body")), lambda key: parse_date(key).isNull())
+    found = responses.withColumn("keys", _computed_once(keys)).where(F.size("keys") > 0)
+    date_text = F.explode("keys").alias("date_text")
+    return accepted(found).select("response_id", "symbol", date_text).distinct()
+
+
+def schema_drift(responses: DataFrame) -> DataFrame:
+    """Count the members of all JSON answers by run, level, name and JSON type.
+
+    The levels are 'top', 'meta', 'entry' (all named '*') and 'field'. Of a repeated key only the
+    last value counts. Each answer is reduced to its few distinct members before any shuffle.
+    """
+    screened = with_status(_once_each(responses))
+    member = ["level", "name", "kind"]
+    return (
+        screened.where(~F.col("status").isin("http_error", "malformed"))
+        .select("run_date", "response_id", F.inline(_all_members()))
+        .groupBy("run_date", *member)
+        .agg(F.count("*").alias("n_members"), F.count_distinct("response_id").alias("n_responses"))
+        .withColumn("first_run_date", F.min("run_date").over(Window.partitionBy(*member)))
+    )
+
+
 def metadata_audit(responses: DataFrame) -> DataFrame:
     """Compare each document's symbol and newest date with what its metadata claims."""
     claims = accepted(responses).withColumn("claims", json.metadata(F.col("body")))
@@ -143,6 +170,46 @@ def retry_matches(outcomes: DataFrame, max_wait_seconds: int) -> DataFrame:
     )
 
 
+def _once_each(responses: DataFrame) -> DataFrame:
+    """The ids alone tell which responses were repeated, and only those bodies are shuffled."""
+    repeated = responses.groupBy("response_id").count().where(F.col("count") > 1).drop("count")
+    suspects, single = sift(responses, F.col("response_id"), repeated)
+    return single.union(suspects.dropDuplicates(["response_id"]))
+
+
+def _all_members() -> Column:
+    """The level, the name and the kind of every member of the body."""
+
+    def entries(value: Column) -> Column:
+        return F.coalesce(let(json.members(value), json.distinct_entries), F.array())
+
+    def value_of(pairs: Column, key: str) -> Column:
+        return F.get(F.filter(pairs, lambda pair: pair["key"] == key), 0)["value"]
+
+    def described(level: str, pairs: Column) -> Column:
+        return F.transform(
+            pairs,
+            lambda pair: F.struct(
+                F.lit(level).alias("level"),
+                (F.lit("*") if level == "entry" else pair["key"]).alias("name"),
+                json.kind_of(pair["value"]).alias("kind"),
+            ),
+        )
+
+    def of_series(days: Column) -> Column:
+        fields = F.flatten(F.transform(days, lambda day: entries(day["value"])))
+        return F.concat(described("entry", days), described("field", fields))
+
+    def of_body(top: Column) -> Column:
+        return F.concat(
+            described("top", top),
+            described("meta", entries(value_of(top, json.METADATA_KEY))),
+            let(entries(value_of(top, json.SERIES_KEY)), of_series),
+        )
+
+    return let(entries(json.with_marked_strings(F.col("body"))), of_body)
+
+
 # The expressions below take long to build from Python, and streams need them for every batch.
 
 

@@ -106,14 +106,14 @@ def stage_counts(responses: DataFrame, companies: DataFrame) -> DataFrame:
     documents = newest(registered(good, companies), ["run_date", "symbol"], RESPONSE_ORDER)
     bars = documents.select("run_date", "symbol", F.explode("dates").alias("date"))
     days = bars.select("run_date", "date").distinct()
-    dated = bars.join(F.broadcast(days), ["run_date", "date"], "left_semi")
+    joined = bars.join(F.broadcast(days), ["run_date", "date"]).join(companies, "symbol")
     stages = {
         "responses": answers,
         "accepted": good,
         "documents": documents,
         "fact_stock_prices": bars,
         "dim_date": days,
-        "flat_view": dated,
+        "flat_view": joined,
     }
     counts = (
         _stacked(stages, "run_date")

@@ -64,3 +64,35 @@ REPLAY_ARCHIVE_FILES = f"""WITH {ENTRIES}, landed AS (
     QUALIFY row_number() OVER (PARTITION BY symbol {NEWEST_RESPONSE}) = 1
 )
 SELECT symbol, date, {VALUES} FROM document_bars SEMI JOIN landed USING (response_id)"""
+
+
+def _members(parents: str) -> str:
+    """The members of those ``value``s that are objects; of a repeated key, the last."""
+    return f"""SELECT * FROM (
+        SELECT run_date, response_id, name AS parent, unnest(json_keys(value)) AS key,
+            unnest(json_extract(value, '$.*')) AS member,
+            generate_subscripts(json_keys(value), 1) AS place
+        FROM (SELECT run_date, response_id, key AS name, member AS value FROM {parents})
+        WHERE json_type(value) = 'OBJECT'
+    ) QUALIFY place = max(place) OVER (PARTITION BY response_id, parent, key)"""
+
+
+PAYLOAD_SCHEMA_DRIFT = f"""WITH {SCREENED}, bodies AS (
+    SELECT *, '' AS key, doc AS member FROM screened WHERE status <> 'http_error'
+), tops AS ({_members("bodies")}
+), days AS ({_members("tops WHERE key = 'Time Series (Daily)'")}
+), levels AS (
+    SELECT 'top' AS level, * FROM tops
+    UNION ALL SELECT 'meta', * FROM ({_members("tops WHERE key = 'Meta Data'")})
+    UNION ALL SELECT 'entry', * REPLACE ('*' AS key) FROM days
+    UNION ALL SELECT 'field', * FROM ({_members("days")})
+), kinds AS (
+    SELECT *, CASE coalesce(json_type(member), 'NULL') WHEN 'VARCHAR' THEN 'string'
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+    FROM levels
+)
+SELECT run_date, level, key AS name, kind, count(*) AS n_members,
+    count(DISTINCT response_id) AS n_responses,
+    min(run_date) OVER (PARTITION BY level, key, kind) AS first_run_date
+FROM kinds GROUP BY run_date, level, key, kind"""

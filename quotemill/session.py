@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Responses compress fortyfold, so even a small file of them is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,5 +1,9 @@
-"""A folder of raw quote documents, one ``<symbol>_raw.json`` file per symbol."""
+"""A folder of raw quote documents, one ``<symbol>_raw.json`` file per symbol.
 
+Files may lie in subfolders. A symbol too long for one name starts in folders ending in ``.part~``.
+"""
+
+import posixpath
 from collections.abc import Iterator
 from datetime import date, datetime, timezone
 from functools import partial
@@ -9,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.session import ship_with_tasks, small_table
+from quotemill.session import ship_with_tasks, shuffle_partitions, small_table
 from quotemill.sources.files import Folder, in_task
 
 ship_with_tasks(__name__)
@@ -17,6 +21,9 @@ ship_with_tasks(__name__)
 _SUFFIX = "_raw.json"
 # Spark skips files whose names start with "." or "_"; such names get this mark in front.
 _VISIBLE = "="
+# URL encoding leaves no "~" in a symbol, so this can only mean that the name goes on.
+_CONTINUED = ".part~/"
+_NAME_LENGTH = 200
 
 
 def land_documents(documents: DataFrame, path: str) -> int:
@@ -26,22 +33,25 @@ def land_documents(documents: DataFrame, path: str) -> int:
     through Arrow's file systems. A repeated task writes the same files again.
     """
     folder = Folder(documents.sparkSession, path).path
-    files = documents.select(_file_name(F.col("symbol")).alias("name"), "body")
+    subfolder = F.pmod(F.xxhash64("symbol"), shuffle_partitions(documents.sparkSession))
+    name = F.concat_ws("/", subfolder, _file_name(F.col("symbol")))
+    files = documents.select(name.alias("name"), "body")
     written = files.mapInArrow(partial(_write_files, folder), "n_files BIGINT")
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The ``symbol`` and ``body`` of every file; the symbol comes from the file's name."""
+    """The ``symbol`` and ``body`` of every file; the symbol comes from the file's path."""
     if not Folder(spark, path).exists("."):
         return small_table(spark, [], "symbol STRING, body STRING")
     files = spark.read.schema("body STRING").text(
-        path, wholetext=True, pathGlobFilter=f"*{_SUFFIX}"
+        path, wholetext=True, pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True
     )
     # Spark reports names as they stand in a URI, which encodes them a second time.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    stem = F.regexp_extract(name, rf"\A{_VISIBLE}?(.*)\Q{_SUFFIX}\E\z", 1)
-    return files.select(F.url_decode(stem).alias("symbol"), "body")
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    stem = F.regexp_extract(name, rf"/((?:[^/]*\Q{_CONTINUED}\E)*[^/]*)\Q{_SUFFIX}\E\z", 1)
+    encoded = F.regexp_replace(stem, rf"(?:\A|\Q{_CONTINUED}\E){_VISIBLE}?", "")
+    return files.select(F.url_decode(encoded).alias("symbol"), "body")
 
 
 def read_as_responses(spark: SparkSession, path: str, run_date: date) -> DataFrame:
@@ -58,7 +68,8 @@ def read_as_responses(spark: SparkSession, path: str, run_date: date) -> DataFra
 
 
 def _file_name(symbol: Column) -> Column:
-    return F.regexp_replace(F.concat(F.url_encode(symbol), F.lit(_SUFFIX)), r"\A(?=[._])", _VISIBLE)
+    cut = F.regexp_replace(F.url_encode(symbol), rf".{{{_NAME_LENGTH}}}(?=.)", f"$0{_CONTINUED}")
+    return F.regexp_replace(F.concat(cut, F.lit(_SUFFIX)), r"(?<![^/])(?=[._])", _VISIBLE)
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,5 +80,6 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for name, body in zip(batch["name"], batch["body"]):
             with system.open_output_stream(draft) as stream:
                 stream.write(body.as_buffer())
+            system.create_dir(posixpath.dirname(f"{root}/{name}"))
             system.move(draft, f"{root}/{name}")
         yield pa.record_batch({"n_files": [batch.num_rows]})

@@ -65,6 +65,50 @@ def test_odd_entries_give_bars_and_bad_dates_do_not(spark):
     assert tuples(responses.undated(entries), "date_text", "open_text") == [("2024-02-30", "1")]
 
 
+def test_values_keep_their_json_type_and_their_digits(spark):
+    series = '"Time Series (Daily)"'
+    bodies = [
+        document([("2024-01-01", '{"1. open": "5"}'), ("2024-01-02", entry("6"))]),
+        '{%s: {"2024-01-03": {"1. open": -1.5e0, "5. volume": 9007199254740993.0}}}' % series,
+        '{%s: {"2024-01-04": {"x\\": 1.": ":\\"", "5. volume": 9.007199254740993e15}}}' % series,
+        *(f"{GOOD[:-1]}, {series}: {last}}}" for last in ("7", "null", '"{}"', "[]")),
+        f' \n{{{series}: 7, {document([("2024-01-05", entry("7"))])[1:]}',
+    ]
+    bars = responses.document_bars(answers(spark, *bodies))
+    assert unordered(bars, "date", "open", "volume") == [
+        (day(0), None, None),
+        (day(1), 6.0, None),
+        (day(2), -1.5, 2**53 + 1),
+        (day(3), None, 2**53 + 1),
+        (day(4), 7.0, None),
+    ]
+
+
+def test_invalid_date_keys_of_documents_are_listed_once(spark):
+    body = document([("soon", None), ("2024-01-01", None), ("soon", None)])
+    received = answers(spark, body, f'{body[:-1]}, "Note": 1}}', GOOD)
+    assert tuples(responses.invalid_date_keys(received.union(received))) == [(0, "A", "soon")]
+
+
+def test_members_are_counted_by_level_name_and_type(spark):
+    days = [("a", {"p": "1"}), ("a", {"p": 1e3, "q": [{}]}), ("b", {"p": 2}), ("c", '{"p": 1}')]
+    body = document(days, metadata={"é": True, "n": None})
+    rows = [(1, day(1), "A", at(0), 200, body)] * 2 + [(2, day(1), "A", at(0), 500, body)]
+    rows += [(3 + n, day(n), "A", at(0), 200, '{"Note": 1e999, "Note": ""}') for n in range(2)]
+    assert unordered(responses.schema_drift(table(spark, "responses", rows))) == [
+        (day(0), "top", "Note", "string", 1, 1, day(0)),
+        (day(1), "entry", "*", "object", 2, 1, day(1)),
+        (day(1), "entry", "*", "string", 1, 1, day(1)),
+        (day(1), "field", "p", "number", 2, 1, day(1)),
+        (day(1), "field", "q", "array", 1, 1, day(1)),
+        (day(1), "meta", "n", "null", 1, 1, day(1)),
+        (day(1), "meta", "é", "boolean", 1, 1, day(1)),
+        (day(1), "top", "Meta Data", "object", 1, 1, day(1)),
+        (day(1), "top", "Note", "string", 1, 1, day(0)),
+        (day(1), "top", "Time Series (Daily)", "object", 1, 1, day(1)),
+    ]
+
+
 def test_a_long_document_is_read_whole_and_its_last_entries_win(spark):
     body = document((str(day(n % 20_000)), entry(str(n))) for n in range(40_000))
     bars = responses.document_bars(answers(spark, body))

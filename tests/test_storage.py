@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quotemill.operators.groups import newest
-from quotemill.plans import warehouse
+from quotemill.plans import ingest, warehouse
 from quotemill.session import small_table
 from quotemill.sources import scratch
 from quotemill.sources.files import CommitLog, Folder
@@ -19,7 +19,16 @@ from quotemill.sources.outputs import read_csv, write_csv, write_parquet
 from quotemill.sources.raw_files import land_documents, read_documents
 from quotemill.sources.retention import superseded_folders
 from tests import awkward_market
-from tests.support import Crash, crashing, day, settings, unordered
+from tests.support import (
+    Crash,
+    at,
+    closes_document,
+    crashing,
+    day,
+    settings,
+    unordered,
+    write_tables,
+)
 
 VERSIONS = "day DATE, version INT"
 
@@ -75,13 +84,31 @@ def test_an_uncommitted_write_is_invisible(spark, tmp_path):
     assert unordered(table.read()) == [(day(0), 1)]
 
 
-def test_only_the_groups_that_a_batch_touched_are_read_again(spark, tmp_path):
-    table = version_table(spark, tmp_path)
+def test_only_the_periods_that_a_batch_touched_are_read_again(spark, tmp_path):
+    table, wanted = version_table(spark, tmp_path), F.col("day") != day(1)
     table.merge(versions(spark, (0, 5), (1, 1), (40, 1)))
     added = table.merge(versions(spark, (0, 2), (70, 1)))
-    assert unordered(table.touched_groups(added, ["day"])) == [(day(0), 5), (day(70), 1)]
+    assert unordered(table.read_near(added, wanted)) == [(day(0), 5), (day(70), 1)]
     table.compact()
-    assert {(day(0), 5), (day(70), 1)} <= set(unordered(table.touched_groups(added, ["day"])))
+    assert unordered(table.read_near(added, wanted)) == [(day(0), 5), (day(70), 1)]
+
+
+def test_small_batches_are_combined_without_rewriting_a_large_table(spark, tmp_path):
+    table = version_table(spark, tmp_path, period=None)
+    table.max_pending = 2
+    table.merge(versions(spark, *((number, 0) for number in range(30_000))))
+    large = set(table.read().inputFiles())
+    for version in range(1, 6):
+        table.merge(versions(spark, (0, version)))
+        assert large < set(files := table.read().inputFiles()) and len(files) <= len(large) + 2
+    assert unordered(table.read().groupBy("version").count()) == [(0, 29_999), (5, 1)]
+
+
+def test_a_replayed_batch_is_appended_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), VERSIONS)
+    for batch_id in (0, 0, 1):
+        table.append(versions(spark, (0, batch_id)), batch_id)
+    assert unordered(table.read()) == [(day(0), 0), (day(0), 1)]
 
 
 @pytest.mark.parametrize("period", [None, Period("month", "day")])
@@ -162,13 +189,21 @@ def test_exports_are_sorted_across_their_files(spark, awkward_dir, tmp_path):
 
 def test_raw_documents_and_their_symbols_survive_the_file_system(spark, tmp_path):
     symbols = [*awkward_market.REGISTERED, "..", "=", "a*b?", "x_raw.json", "C:\\"]
+    symbols += ["株" * 90, "a" * 200, "a" * 200 + "_b", "x.part~/y"]
     rows = sorted((symbol, f'{{\r\n "é": {number}\n}} ') for number, symbol in enumerate(symbols))
     folder = tmp_path / "raw documents"
-    assert land_documents(small_table(spark, rows, "symbol STRING, body STRING"), str(folder)) == 17
-    assert (folder / "BRK.B_raw.json").read_bytes() == dict(rows)["BRK.B"].encode()
+    assert land_documents(small_table(spark, rows, "symbol STRING, body STRING"), str(folder)) == 21
+    assert next(folder.glob("*/BRK.B_raw.json")).read_bytes() == dict(rows)["BRK.B"].encode()
     assert unordered(read_documents(spark, str(folder))) == rows
 
 
+def test_a_replay_does_not_see_the_files_of_the_one_before(spark, tmp_path):
+    for symbol in ("FIRST", "SECOND"):
+        write_tables(tmp_path, responses=[(1, day(0), symbol, at(0), 200, closes_document(1))])
+        replayed = ingest.replay_archive_files(spark, str(tmp_path), f"{tmp_path}/output")
+        assert unordered(replayed, "symbol") == [(symbol,)]
+
+
 def test_scratch_output_goes_to_the_configured_folder(spark):
     assert scratch.output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
 
