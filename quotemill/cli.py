@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from quotemill.plans import (
     quality,
     reports,
     series,
+    serving,
     steps,
     streams,
     warehouse,
@@ -24,7 +26,19 @@ from quotemill.plans import (
 from quotemill.session import start_session
 from quotemill.sources.outputs import write_csv, write_parquet
 
-_MODULES = (warehouse, ingest, reports, quality, history, market, series, models, streams, steps)
+_MODULES = (
+    warehouse,
+    serving,
+    ingest,
+    reports,
+    quality,
+    history,
+    market,
+    series,
+    models,
+    streams,
+    steps,
+)
 
 # What the optional parameters of jobs mean; each becomes an option of the jobs that have it.
 _OPTIONS = {
@@ -40,19 +54,23 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the modules in :mod:`quotemill.plans`."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of some modules, by default the market's."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _MODULES,
+    meanings: Mapping[str, str] = _OPTIONS,
+) -> None:
     """Run the named job, and print the start of its result or store all of it."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules, meanings).parse_args(arguments))
     job, parquet, csv = (options.pop(name) for name in ("job", "parquet", "csv"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
@@ -66,29 +84,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType], meanings: Mapping[str, str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quotemill", description="A warehouse of daily stock prices.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+            _add_option(command, parameter, meanings.get(parameter.name, ""))
         sinks = command.add_mutually_exclusive_group()
         sinks.add_argument("--parquet", metavar="PATH", help="store the result as Parquet")
         sinks.add_argument("--csv", metavar="PATH", help="store the result as CSV")
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, meaning: str
+) -> None:
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     default_note = "" if parameter.default is None else " (default: %(default)s)"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=date.fromisoformat if kind is date else kind,
         default=parameter.default,
-        help=_OPTIONS.get(parameter.name, "") + default_note,
+        help=meaning + default_note,
     )

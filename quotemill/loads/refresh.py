@@ -5,22 +5,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import daily_measures
-from quotemill.loads.archive import document_archive
+from quotemill.loads.archive import as_of_now, document_archive
 from quotemill.loads.quarantine import type_entries
-from quotemill.loads.star import StarLoad, export_tables
-from quotemill.operators.reports import STANDING_REPORTS
+from quotemill.loads.star import StarLoad, export_star, write_reports
 from quotemill.operators.responses import document_bars, document_entries, newest_documents
 from quotemill.operators.runs import of_run, row_counts
-from quotemill.operators.star import Star, flat_view, registered
+from quotemill.operators.star import Star, registered
+from quotemill.schemas import BAR_VALUES, MEASURES
 from quotemill.session import run_together
-from quotemill.sources.outputs import write_csv, write_parquet
 from quotemill.sources.scratch import written
 from quotemill.sources.warehouse import Warehouse
 
@@ -71,17 +70,18 @@ class Run:
         if bars.isEmpty():
             raise EmptyRunError(f"the run of {self.run_date} gave no bars")
         measured = bars.withColumns(daily_measures())
-        return StarLoad(warehouse, measured, self.dim_company, self._load_id, self.run_date)
+        load_id = self._load_id(measured)
+        return StarLoad(warehouse, measured, self.dim_company, load_id, self.run_date)
 
-    @cached_property
-    def _load_id(self) -> str:
-        """A fingerprint of the inputs, which is cheap because an id stands for its response.
+    def _load_id(self, bars: DataFrame) -> str:
+        """A fingerprint of everything that the load would store.
 
-        A restart thus finds its staged tables, while late answers or a changed registry start a
-        new load instead of mixing with the old one.
+        A restart thus finds its staged tables, while late or repaired answers or a changed
+        registry start a new load instead of mixing with the old one.
         """
-        answers = of_run(self.responses, self.run_date).select(F.xxhash64("response_id"))
-        hashes = answers.union(self.dim_company.select(F.xxhash64("*"))).toDF("hash")
+        facts = bars.select(F.xxhash64("symbol", "date", *_null_marked(*BAR_VALUES, *MEASURES)))
+        companies = self.dim_company.select(F.xxhash64(*_null_marked(*self.dim_company.columns)))
+        hashes = facts.union(companies).toDF("hash")
         total = hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0]
         return f"{self.run_date}-{hashlib.sha256(str(total).encode()).hexdigest()[:16]}"
 
@@ -109,35 +109,28 @@ def refresh(run: Run, to: Destinations) -> Refreshed:
 
     After a failure at any point, call it again with the same arguments.
     """
-    spark = run.responses.sparkSession
-    archive = document_archive(spark, to.archive)
-    documents = archive.scan(archive.merge_resolved(run.documents()))
-
-    entries = document_entries(documents.select("response_id", "symbol", "body"))
-    bars, rejected = type_entries(entries, f"{to.entries}/{run.run_date}")
-    star = run.load(bars, Warehouse(spark, to.warehouse)).publish()
-
-    ingested, exported, n_flat_rows, _ = run_together(
-        spark,
-        row_counts({"documents": documents, "quarantined": rejected}).collect,
-        partial(export_tables, star, to.exports),
-        partial(write_csv, flat_view(star.joined()), f"{to.exports}/flat_view"),
+    star, stages = refresh_star(run, to)
+    ingested, exported, _ = run_together(
+        run.responses.sparkSession,
+        row_counts(stages).collect,
+        partial(export_star, star, to.exports),
         partial(write_reports, star, to.reports),
     )
-    counts = {**dict(ingested), **exported, "flat_view": n_flat_rows}
+    counts = dict(ingested) | exported
     log.info("published the run of %s with rows %s", run.run_date, counts)
     return Refreshed(star, counts)
 
 
-def write_reports(star: Star, reports_dir: str) -> None:
-    """Replace the five standing reports, each a Parquet table ``<reports_dir>/<report>``."""
-    facts = star.dated_facts()
-
-    def write(report) -> None:
-        rows = report(facts, star.dim_company, key="symbol_id")
-        write_parquet(rows, f"{reports_dir}/{report.__name__}")
+def refresh_star(run: Run, to: Destinations) -> tuple[Star, dict[str, DataFrame]]:
+    """A refresh without reports and exports: the published star, and the stages before it."""
+    spark = run.responses.sparkSession
+    archive = document_archive(spark, to.archive)
+    documents = archive.scan(archive.merge_resolved(as_of_now(run.documents())))
 
-    run_together(facts.sparkSession, *(partial(write, report) for report in STANDING_REPORTS))
+    entries = document_entries(documents.select("response_id", "symbol", "body"))
+    bars, rejected = type_entries(entries, f"{to.entries}/{run.run_date}")
+    star = run.load(bars, Warehouse(spark, to.warehouse)).publish()
+    return star, {"documents": documents, "quarantined": rejected}
 
 
 def load_in_order(runs: Sequence[Run], warehouse: Warehouse) -> list[RunOutcome]:
@@ -167,3 +160,8 @@ def _prepare(run: Run, warehouse: Warehouse) -> tuple[int, int, StarLoad | None]
     load = run.load(bars, warehouse)
     load.stage()
     return n_symbols, n_bars, load
+
+
+def _null_marked(*names: str) -> list[Column]:
+    """Spark's hashes skip nulls, and would miss a value that moves to an empty neighbour."""
+    return [part for name in names for part in (F.col(name), F.isnull(name))]

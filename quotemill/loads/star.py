@@ -1,4 +1,4 @@
-"""Loading, extending and exporting the stored star."""
+"""Loading and extending the stored star, and writing what is served from it."""
 
 from dataclasses import dataclass, field
 from datetime import date
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.measures import daily_measures
 from quotemill.operators import star
+from quotemill.operators.reports import standing_reports
 from quotemill.operators.versions import newest_versions
 from quotemill.session import run_together
 from quotemill.sources.files import unique_name
-from quotemill.sources.outputs import write_csv
+from quotemill.sources.outputs import write_csv, write_parquet
 from quotemill.sources.warehouse import Warehouse
 
 _EXPORT_ORDER = {
@@ -54,7 +55,7 @@ class StarLoad:
         """Store whichever of the three tables are lacking out of readers' sight."""
         if not self.warehouse.is_staged(self.load_id):
             dimensions = run_together(self.warehouse.spark, self.stage_companies, self.stage_dates)
-            facts = star.fact_stock_prices(self.bars, *dimensions)
+            facts = _clustered(star.fact_stock_prices(self.bars, *dimensions))
             self.warehouse.stage(self.load_id, "fact_stock_prices", facts)
 
     def publish(self) -> star.Star:
@@ -62,6 +63,8 @@ class StarLoad:
         if self.warehouse.load_id() != self.load_id:
             self.stage()
             self.warehouse.publish(self.load_id, self.run_date)
+        else:
+            self.warehouse.update_names()
         return self.warehouse.read()
 
 
@@ -82,9 +85,11 @@ def append_new_dates(warehouse: Warehouse, updates: DataFrame) -> int:
     load_id = unique_name()
     dates = warehouse.stage(load_id, "dim_date", star.dim_date(bars, after_id=last_id))
     if not dates.isEmpty():
-        facts = star.fact_stock_prices(bars, stored.dim_company, dates)
+        facts = _clustered(star.fact_stock_prices(bars, stored.dim_company, dates))
         warehouse.stage(load_id, "fact_stock_prices", facts)
         warehouse.extend(base_id, load_id, ["dim_date", "fact_stock_prices"])
+    else:
+        warehouse.update_names()
     return last_id
 
 
@@ -100,3 +105,27 @@ def export_tables(tables: star.Star, export_dir: str) -> dict[str, int]:
         for name, rows in tables.tables().items()
     }
     return dict(zip(writes, run_together(tables.dim_company.sparkSession, *writes.values())))
+
+
+def export_star(tables: star.Star, export_dir: str) -> dict[str, int]:
+    """Like :func:`export_tables`, with the flat view of the same load as a fourth export."""
+    counts, n_flat_rows = run_together(
+        tables.dim_company.sparkSession,
+        partial(export_tables, tables, export_dir),
+        partial(write_csv, star.flat_view(tables.joined()), f"{export_dir}/flat_view"),
+    )
+    return counts | {"flat_view": n_flat_rows}
+
+
+def write_reports(tables: star.Star, reports_dir: str) -> dict[str, DataFrame]:
+    """Replace the five standing reports ``<reports_dir>/<report>``, and return them as stored."""
+    writes = {
+        name: partial(write_parquet, rows, f"{reports_dir}/{name}")
+        for name, rows in standing_reports(tables).items()
+    }
+    return dict(zip(writes, run_together(tables.dim_company.sparkSession, *writes.values())))
+
+
+def _clustered(facts: DataFrame) -> DataFrame:
+    """Keep each day's facts together, so that a scan for some days can skip the others."""
+    return facts.hint("rebalance", "date_id").sortWithinPartitions("date_id", "symbol_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.means import pooled_mean, rounded_mean, tally
 from quotemill.operators.groups import rows_at_maximum
+from quotemill.operators.star import Star
 
 
 def latest_date(bars: DataFrame) -> Column:
@@ -25,17 +26,7 @@ def on_latest_date(bars: DataFrame) -> DataFrame:
 
 def latest_close(bars: DataFrame, companies: DataFrame, key: str = "symbol") -> DataFrame:
     """Each company's close on the latest date, highest first; stale companies are absent."""
-    return (
-        on_latest_date(bars)
-        .join(companies, key)
-        .select(
-            "symbol",
-            "company_name",
-            F.col("date").alias("latest_date"),
-            F.col("close").alias("latest_close"),
-        )
-        .orderBy(F.desc_nulls_last("latest_close"), "symbol")
-    )
+    return _closes(on_latest_date(bars).join(companies, key))
 
 
 def monthly_means(bars: DataFrame, key: str = "symbol") -> DataFrame:
@@ -118,4 +109,18 @@ def sector_performance(bars: DataFrame, companies: DataFrame, key: str = "symbol
     )
 
 
-STANDING_REPORTS = (latest_close, monthly_returns, volatility_ranking, best_day, sector_performance)
+def standing_reports(star: Star) -> dict[str, DataFrame]:
+    """All five reports by name, from the stored measures of one load."""
+    reports = {"latest_close": _closes(star.latest_day().joined())}
+    for report in (monthly_returns, volatility_ranking, best_day, sector_performance):
+        reports[report.__name__] = report(star.dated_facts(), star.dim_company, key="symbol_id")
+    return reports
+
+
+def _closes(company_bars: DataFrame) -> DataFrame:
+    return company_bars.select(
+        "symbol",
+        "company_name",
+        F.col("date").alias("latest_date"),
+        F.col("close").alias("latest_close"),
+    ).orderBy(F.desc_nulls_last("latest_close"), "symbol")

@@ -34,6 +34,11 @@ class Star(NamedTuple):
         days = self.dim_date.withColumnRenamed("full_date", "date")
         return self.fact_stock_prices.join(F.broadcast(days), "date_id")
 
+    def latest_day(self) -> "Star":
+        """The star with only the facts of its last date, which a scan finds by their key."""
+        is_latest = F.col("date_id") == self.dim_date.agg(F.max("date_id")).first()[0]
+        return self._replace(fact_stock_prices=self.fact_stock_prices.where(is_latest))
+
     def joined(self) -> DataFrame:
         """The facts that find both dimensions, with all columns of the three tables."""
         return self.dated_facts().join(self.dim_company, "symbol_id")

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from quotemill.loads import star as star_loads
 from quotemill.loads.refresh import Destinations, EmptyRunError, Run, load_in_order, refresh
 from quotemill.operators import runs, star
+from quotemill.operators.skew import salted_join
 from quotemill.schemas import BAR_VALUES, EXPORTS, MEASURES, STAR_TABLES
 from quotemill.session import run_together, small_table
 from quotemill.sources.outputs import read_csv, write_csv
 from quotemill.sources.raw_files import read_as_responses
-from quotemill.sources.scratch import output_folder
+from quotemill.sources.scratch import output_folder, persisted
 from quotemill.sources.tables import read_bars, read_table, read_tables
 from quotemill.sources.warehouse import Warehouse
 
+DATABASE = "quotemill"
+
 _RUN_OUTCOMES = (
     "run_date DATE, n_symbols BIGINT, n_bars BIGINT, published BOOLEAN, served_run_date DATE, "
     "served_bars BIGINT"
@@ -53,6 +56,7 @@ def refresh_warehouse(
     output_dir: str | None = None,
     run_date: date | None = None,
     documents_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Turn a run, by default the latest, into archive, star, reports and exports; return facts.
 
@@ -66,7 +70,10 @@ def refresh_warehouse(
         responses = read_table(spark, data_dir, "responses")
         run_date = run_date or runs.latest_run_date(responses)
     run = Run(run_date, responses, dim_company(spark, data_dir))
-    return refresh(run, Destinations.under(output_folder(spark, output_dir))).star.fact_stock_prices
+    places = Destinations.under(output_folder(spark, output_dir))
+    refreshed = refresh(run, places)
+    _name_tables(Warehouse(spark, places.warehouse), output_dir, database)
+    return refreshed.star.fact_stock_prices
 
 
 def refresh_empty_guard(
@@ -109,13 +116,13 @@ def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "quotemill"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = DATABASE
 ) -> DataFrame:
     """Store the star as named tables, reload it to prove that loads replace, and describe it."""
     warehouse, companies = _warehouse(spark, output_dir), dim_company(spark, data_dir)
     for _ in ("load", "reload"):
         star_loads.StarLoad(warehouse, read_bars(spark, data_dir), companies).publish()
-        warehouse.register(database)
+    warehouse.register(database)
     described = [_describe(name, spark.table(f"{database}.{name}")) for name in STAR_TABLES]
     return reduce(DataFrame.unionByName, described)
 
@@ -126,11 +133,12 @@ def scan_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def append_new_dates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Extend the stored star by the feed's new trading days, and return the added facts."""
     warehouse = _loaded_warehouse(spark, data_dir, output_dir)
     last_id = star_loads.append_new_dates(warehouse, read_table(spark, data_dir, "bar_updates"))
+    _name_tables(warehouse, output_dir, database)
     added = warehouse.read().dated_facts().where(F.col("date_id") > last_id)
     return added.select(
         "date_id", "symbol_id", F.col("date").alias("full_date"), *BAR_VALUES, *MEASURES
@@ -143,11 +151,14 @@ def export_tables_csv(
     """Export the star as three CSV tables, and join them back as a dashboard tool would."""
     folder = f"{output_folder(spark, output_dir)}/exports"
     registry = read_tables(spark, data_dir, "companies", "sectors")
-    star_loads.export_tables(star.build_star(read_bars(spark, data_dir), *registry), folder)
+    tables = star.build_star(read_bars(spark, data_dir), *registry)
+    # A sort reads its rows twice, the first time to choose its ranges.
+    with persisted(tables.fact_stock_prices):
+        star_loads.export_tables(tables, folder)
     companies, dates, facts = (
         read_csv(spark, f"{folder}/{name}", schema) for name, schema in STAR_TABLES.items()
     )
-    joined = facts.join(F.broadcast(dates), "date_id").join(companies, "symbol_id", "left")
+    joined = salted_join(facts.join(F.broadcast(dates), "date_id"), companies, "symbol_id", "left")
     return joined.select(
         "date_id", "symbol_id", *dates.columns[1:], *companies.columns[1:], *BAR_VALUES, *MEASURES
     )
@@ -170,6 +181,12 @@ def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, Destinations.under(output_folder(spark, output_dir)).warehouse)
 
 
+def _name_tables(warehouse: Warehouse, output_dir: str | None, database: str | None) -> None:
+    """A lasting warehouse gets the default names if it has none; a scratch one only if asked."""
+    if database or (output_dir and not warehouse.databases()):
+        warehouse.register(database or DATABASE)
+
+
 def _loaded_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     warehouse = _warehouse(spark, output_dir)
     if warehouse.load_id() is None:

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 from quotemill.sources.files import COMMITS, CommitLog, Folder
 from quotemill.sources.outputs import SUPERSEDED
+from quotemill.sources.warehouse import STILL_NAMED
 
 # Where incremental tables and the warehouse keep what they have written.
 _WRITES = ("data/*/period=*", "loads/*")
 
 
 def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
-    """The folders under ``output_dir`` that are no part of any table's present content.
+    """The folders under ``output_dir`` that no table and no name in the catalog still uses.
 
     Ask while no job is running or waiting to be restarted: its unfinished work would be listed.
     """
@@ -31,7 +32,8 @@ def _superseded_in(spark: SparkSession, folder: Folder) -> Iterator[str]:
 
 
 def _unreferenced(table: Folder) -> Iterator[str]:
-    committed = CommitLog(table).latest().get("folders", {}).values()
+    entry = CommitLog(table).latest()
+    committed = [*entry.get("folders", {}).values(), entry.get(STILL_NAMED, [])]
     needed = [f"{name}/" for names in committed for name in names]
     for pattern in _WRITES:
         for write in table.matching(pattern):

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.star import Star
 from quotemill.schemas import STAR_TABLES
-from quotemill.sources.files import CommitLog, Folder, unique_name
+from quotemill.sources.catalog import point_names_at
+from quotemill.sources.files import CommitLog, Folder, as_pattern, unique_name
+
+# The entry of a commit that lists replaced folders to which named tables may still point.
+STILL_NAMED = "still_named"
 
 
 class Warehouse:
@@ -54,7 +58,7 @@ class Warehouse:
         """Replace everything that readers see by a load whose three tables are staged."""
         tables = self._require_staged(load_id, STAR_TABLES)
         run = run_date and run_date.isoformat()
-        self._log.commit(self._log.latest(), load_id=load_id, run_date=run, folders=tables)
+        self._switch(self._log.latest(), load_id=load_id, run_date=run, folders=tables)
 
     def extend(self, base_id: str, load_id: str, tables: Iterable[str]) -> None:
         """Add the staged rows of some tables to the load ``base_id``, whose keys they continue."""
@@ -63,24 +67,38 @@ class Warehouse:
             raise RuntimeError(f"load {base_id} was replaced while it was being extended")
         staged = self._require_staged(load_id, tables)
         extended = {name: found + staged.get(name, []) for name, found in base["folders"].items()}
-        self._log.commit(base, load_id=load_id, folders=extended)
+        self._switch(base, load_id=load_id, folders=extended)
+
+    def databases(self) -> list[str]:
+        """The databases of Spark's catalog in which the tables have names."""
+        return self._log.latest().get("databases", [])
 
     def register(self, database: str) -> None:
-        """Make the published tables readable as ``<database>.<table>`` in Spark's catalog.
-
-        A catalog changes one table at a time, so call this while no SQL user is starting a join.
-        """
-        root = _quoted(self._folder.path)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {root}", {"name": database}
-        )
-        for table, folders in self._published()["folders"].items():
-            name = {"name": f"{database}.{table}"}
-            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-            location = f"LOCATION {_quoted(f'{self._folder.path}/{pattern}')}"
-            definition = f"({STAR_TABLES[table]}) USING parquet {location}"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", name)
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {location}", name)
+        """Make the tables readable as ``<database>.<table>``, now and after every later load."""
+        entry = self._published()
+        if database not in self.databases():
+            self._log.commit(entry, databases=[*self.databases(), database])
+        self.update_names()
+
+    def update_names(self) -> None:
+        """Switch the named tables to the published load, all three in one step."""
+        entry = self._published()
+        paths = {table: self._pattern(folders) for table, folders in entry["folders"].items()}
+        for database in entry.get("databases", []):
+            point_names_at(self.spark, database, f"{self._folder.path}/_catalog", paths)
+        if entry.get(STILL_NAMED):
+            self._log.commit(entry, **{STILL_NAMED: []})
+
+    def _switch(self, base: dict, **changes) -> None:
+        """Commit a load. Until the names have followed it, the folders before it stay in use."""
+        if base.get("databases"):
+            earlier = {folder for folders in base["folders"].values() for folder in folders}
+            changes[STILL_NAMED] = sorted({*base.get(STILL_NAMED, []), *earlier})
+        self._log.commit(base, **changes)
+        self.update_names()
+
+    def _pattern(self, folders: list[str]) -> str:
+        return f"{as_pattern(self._folder.path)}/{{{','.join(folders)}}}"
 
     def _published(self) -> dict:
         entry = self._log.latest()
@@ -101,7 +119,3 @@ class Warehouse:
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
         return self.spark.read.schema(STAR_TABLES[table]).parquet(*paths)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,12 +2,13 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quotemill.cli import jobs
 from quotemill.operators import responses
-from quotemill.plans import market, reports, series, steps, warehouse
+from quotemill.plans import market, reports, series, serving, steps, warehouse
 from quotemill.sources.tables import read_table
 from tests.support import assert_matches_sql, settings, statement
 
@@ -17,8 +18,9 @@ READ_ONLY = [
     for job in jobs().values()
     if "output_dir" not in inspect.signature(job).parameters
     and job.__module__.rpartition(".")[2] not in ("models", "steps")
-    and job is not warehouse.refresh_restart
+    and job not in (warehouse.refresh_restart, serving.serve_named_tables)
 ]
+STORING = [job for job in jobs().values() if job not in [*READ_ONLY, *vars(steps).values()]]
 
 
 @pytest.fixture(autouse=True)
@@ -41,15 +43,35 @@ def operators(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?(?=\n\n)", plan, re.MULTILINE | re.DOTALL)
 
 
-@pytest.mark.parametrize("job", READ_ONLY)
-def test_nothing_that_grows_with_the_market_meets_in_one_place(spark, awkward_dir, plan_of, job):
-    plan = plan_of(job(spark, awkward_dir))
+def assert_nothing_large_is_gathered(plan):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     gathered = [step for step in operators(plan, "Exchange") if "SinglePartition" in step]
     for step in gathered + operators(plan, "BroadcastExchange"):
         assert not re.search(r"\b(symbol|symbol_id|update_id|response_id)#", step), step
 
 
+@pytest.mark.parametrize("job", READ_ONLY)
+def test_nothing_that_grows_with_the_market_meets_in_one_place(spark, awkward_dir, plan_of, job):
+    assert_nothing_large_is_gathered(plan_of(job(spark, awkward_dir)))
+
+
+def test_nor_in_anything_that_a_load_a_stream_or_a_model_stores(spark, awkward_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def checked(rows):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        assert_nothing_large_is_gathered(plan)
+        plans.append(plan)
+        return rows
+
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(checked(rows))))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(checked(rows)))
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda job: checked(job(spark, awkward_dir)), STORING))
+    assert len(plans) > 2 * len(STORING)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,5 +1,6 @@
 """The nightly refresh from end to end, and its behaviour when things go wrong."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from quotemill.loads.archive import document_archive
 from quotemill.loads.refresh import Destinations, EmptyRunError, Run, refresh
 from quotemill.loads.star import StarLoad, append_new_dates
+from quotemill.operators.reports import standing_reports
 from quotemill.operators.star import dim_company
+from quotemill.plans import serving
 from quotemill.plans import warehouse as warehouse_jobs
 from quotemill.schemas import EXPORTS
 from quotemill.sources.files import Folder
@@ -60,6 +63,14 @@ def served(warehouse):
     return unordered(warehouse.read().joined(), "symbol", "date", "close")
 
 
+def served_by_name(spark, database):
+    joined = spark.sql(
+        f"SELECT symbol, full_date, close FROM {database}.fact_stock_prices "
+        f"JOIN {database}.dim_date USING (date_id) JOIN {database}.dim_company USING (symbol_id)"
+    )
+    return unordered(joined)
+
+
 def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -128,6 +139,60 @@ def test_a_run_without_bars_touches_nothing_that_is_served(spark, after_two_refr
     assert list(map(files_in, folders)) == before
 
 
+def test_the_latest_close_asks_the_fact_scan_for_one_day(spark, after_two_refreshes, capsys):
+    standing_reports(after_two_refreshes[1].star)["latest_close"].explain("formatted")
+    (filters,) = re.findall(r"fact_stock_prices.*\nPushedFilters: (.*)", capsys.readouterr().out)
+    assert "EqualTo(date_id,2)" in filters
+
+
+def test_a_stored_warehouse_is_served_without_its_inputs(spark, tmp_path):
+    folder = Destinations.under(str(tmp_path)).warehouse
+    publish(run_of(spark, FIRST), Warehouse(spark, folder))
+    before = files_in(folder)
+    assert unordered(serving.serve_dashboard(spark, "nowhere", str(tmp_path))) == [
+        ("close_series", "OLD", "2024-01-01", 13.0, None),
+        ("close_series", "ZED", "2024-01-01", 11.0, None),
+        ("close_series", "ZED", "2024-01-02", 12.0, None),
+        ("latest_close_kpi", "OLD", "2024-01-01", 13.0, None),
+        ("latest_close_kpi", "ZED", "2024-01-02", 12.0, None),
+        ("range_ranking", "OLD", "all", 15.0, 1),
+        ("range_ranking", "ZED", "all", 15.0, 1),
+        ("return_by_company", "OLD", "2024-01", 30.0, None),
+        ("return_by_company", "OLD", "all", 30.0, None),
+        ("return_by_company", "ZED", "2024-01", 15.0, None),
+        ("return_by_company", "ZED", "all", 15.0, None),
+    ]
+    figures = unordered(serving.report_stored_warehouse(spark, "nowhere", str(tmp_path)))
+    assert len(figures) == 19 and ("best_day", "ZED", "2024-01-02", "pct_gain", 20.0) in figures
+    assert files_in(folder) == before
+
+
+def test_a_repaired_body_under_the_same_id_is_served_by_name_and_archived(spark, tmp_path):
+    for close in (11, 99, 11):
+        responses = [(1, FIRST, "ZED", at(1), 200, closes_document(close))]
+        data_dir = write_tables(tmp_path, companies=COMPANIES, responses=responses)
+        warehouse_jobs.refresh_warehouse(spark, data_dir, f"{data_dir}/output")
+        assert served_by_name(spark, warehouse_jobs.DATABASE) == [("ZED", day(0), close)]
+        archived = document_archive(spark, f"{data_dir}/output/archive").read()
+        assert tuples(archived, "body") == [(closes_document(close),)]
+
+
+def test_names_stay_on_one_load_and_keep_it_from_expiring_until_they_move(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    publish(run_of(spark, FIRST), warehouse)
+    warehouse.register("stopped")
+    with crashing(Warehouse, "update_names", on_call=1), pytest.raises(Crash):
+        publish(run_of(spark, SECOND), warehouse)
+    assert served_by_name(spark, "stopped") == FIRST_BARS
+    assert superseded_folders(spark, str(tmp_path)) == []
+
+    publish(run_of(spark, SECOND), warehouse)
+    assert served_by_name(spark, "stopped") == SECOND_BARS
+    (expired,) = superseded_folders(spark, str(tmp_path))
+    assert f"/loads/{FIRST}" in expired
+    assert all("/dim_date/" in file for file in spark.table("stopped.dim_date").inputFiles())
+
+
 def test_a_folder_of_raw_documents_can_stand_in_for_the_responses(spark, tmp_path):
     data_dir, raw = write_tables(tmp_path, companies=COMPANIES), tmp_path / "raw"
     raw.mkdir()
@@ -192,6 +257,7 @@ def test_new_dates_are_appended_once_and_reach_sql_users(spark, tmp_path):
     warehouse, run = Warehouse(spark, str(tmp_path / "the team's star")), run_of(spark, FIRST)
     history = bars_of(spark, [("ZED", day(1), 1.0, 1.0, 1.0, 1.0, 1)])
     StarLoad(warehouse, history, run.dim_company).publish()
+    warehouse.register("appended")
     versions = [("ZED", 1), ("ACE", 5), ("ACE", 5), ("UNLISTED", 3)]
     rows = [
         (n, symbol, day(number), at(n), at(0), 1.0, 1.0, 1.0, n + 5.0, 1)
@@ -203,7 +269,6 @@ def test_new_dates_are_appended_once_and_reach_sql_users(spark, tmp_path):
     assert warehouse.read().dim_date.count() == 1
 
     assert [append_new_dates(warehouse, updates) for _ in range(2)] == [1, 2]
-    warehouse.register("appended")
     facts = spark.sql(
         "SELECT date_id, symbol_id, full_date, close "
         "FROM appended.fact_stock_prices JOIN appended.dim_date USING (date_id)"
