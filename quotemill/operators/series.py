@@ -56,7 +56,7 @@ def period_bars(
 ) -> DataFrame:
     """Roll daily bars up into one bar per symbol, grain and calendar period, skipping nulls.
 
-    A volume beyond 64 bits is null.
+    A total volume beyond 64 bits is null.
     """
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
@@ -70,7 +70,7 @@ def period_bars(
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))).alias("close"),
-            F.try_sum("volume").alias("volume"),
+            F.sum(F.col("volume").cast("decimal(19,0)")).try_cast("bigint").alias("volume"),
             F.count("*").alias("n_bars"),
         )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import series, smoothing, splits, versions
+from quotemill.operators import backtest, series, smoothing, splits, versions
 from quotemill.sources.tables import read_bars, read_bars_with, read_table
 
 
@@ -74,3 +74,8 @@ def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
 def strength_and_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 14-day relative strength index and average true range."""
     return smoothing.strength_and_true_range(read_bars(spark, data_dir))
+
+
+def backtest_trend_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every symbol by nine moving-average rules, and compare each with buying and holding."""
+    return backtest.trend_rules(read_bars(spark, data_dir))

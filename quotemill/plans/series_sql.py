@@ -7,7 +7,7 @@ _HISTORY = "history AS (PARTITION BY symbol ORDER BY date)"
 PERIOD_BARS = f"""WITH {BARS}
 SELECT symbol, grain, date_trunc(grain, date)::DATE AS period_start, arg_min(open, date) AS open,
     max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
-    sum(volume)::BIGINT AS volume, count(*) AS n_bars
+    TRY_CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_bars
 FROM (SELECT *, unnest(['week', 'month', 'quarter']) AS grain FROM bars) GROUP BY ALL"""
 
 HOURLY_BARS = """WITH hours AS (
@@ -146,3 +146,28 @@ STRENGTH_AND_TRUE_RANGE = f"""WITH RECURSIVE {BARS}, steps AS (
 )
 SELECT symbol, date, if(gains + losses = 0, 50, 100 * gains / (gains + losses)) AS rsi, atr
 FROM walk"""
+
+BACKTEST_TREND_RULES = f"""WITH signals AS (
+    SELECT symbol, fast, slow, open, close, row_number() OVER rule AS age,
+        age >= slow AND sum({ticks("close")}) OVER (rule ROWS fast - 1 PRECEDING) * slow
+            > sum({ticks("close")}) OVER (rule ROWS slow - 1 PRECEDING) * fast AS is_on
+    FROM price_bars, (VALUES (5), (10), (20)) f(fast), (VALUES (50), (100), (200)) s(slow)
+    WHERE open > 0 AND close > 0
+    WINDOW rule AS (PARTITION BY symbol, fast, slow ORDER BY trade_date)
+), deals AS (
+    SELECT *, lag(is_on, 1, false) OVER rule AS buys FROM signals
+    WINDOW rule AS (PARTITION BY symbol, fast, slow ORDER BY age)
+    QUALIFY buys <> lag(is_on, 2, false) OVER rule
+), trades AS (
+    SELECT symbol, fast, slow, open AS bought,
+        lead(open) OVER (PARTITION BY symbol, fast, slow ORDER BY age) AS sold
+    FROM deals QUALIFY buys
+), held AS (
+    SELECT symbol, fast, slow, arg_min(open, age) AS first_open, arg_max(close, age) AS last_close
+    FROM signals WHERE age > slow GROUP BY ALL
+)
+SELECT symbol, fast, slow, count(bought) AS n_trades,
+    count(*) FILTER (coalesce(sold, last_close) > bought) AS n_wins,
+    coalesce(product(coalesce(sold, last_close) / bought), 1) AS strategy_growth,
+    last_close / first_open AS hold_growth
+FROM held LEFT JOIN trades USING (symbol, fast, slow) GROUP BY ALL"""

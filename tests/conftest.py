@@ -30,13 +30,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Input tables of a realistic market with about 80 symbols."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Input tables of a realistic market with about 800 symbols."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +49,9 @@ def awkward_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     """Input tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
