@@ -23,8 +23,8 @@ from quotemill.llm.blocks import (
     starts_of_runs,
     text_of,
 )
-from quotemill.llm.sieve import Sieve, sift
 from quotemill.llm.words import BY_PUNCTUATION, hash_ngrams, hash_words, mix
+from quotemill.operators.sieve import Sieve, sift
 from quotemill.operators.skew import salted_join
 from quotemill.sources.scratch import written
 

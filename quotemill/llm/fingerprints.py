@@ -5,12 +5,13 @@ This is one-permutation MinHash (Li, Owen and Zhang, 2012) with optimal densific
 so it runs in the JVM and needs no shuffle.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.binding import let
+
 _PACK_BITS = 32
 _PACK_DIGITS = _PACK_BITS // 4
 # An expression cannot loop until it succeeds, so only the first probes are drawn one by one.
@@ -38,9 +39,9 @@ class MinHash:
         words is one shingle, so null, empty and blank texts all have the same fingerprint.
         """
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
-        hashes = _let(words, self._sorted_shingle_hashes)
-        minima = _let(hashes, self._least_of_each_bin)
-        return _let(_let(minima, self._densified), self._packed)
+        hashes = let(words, self._sorted_shingle_hashes)
+        minima = let(hashes, self._least_of_each_bin)
+        return let(let(minima, self._densified), self._packed)
 
     def likeness(self, one: Column, other: Column) -> Column:
         """The Jaccard similarity that two fingerprints suggest, from 0 to 1; null if either is.
@@ -63,8 +64,8 @@ class MinHash:
             return 1 - unequal / self.bins
 
         chance = 0.5**self.bits
-        corrected = (_let(F.array(one, other), share_equal) - chance) / (1 - chance)
-        return _let(corrected, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        corrected = (let(F.array(one, other), share_equal) - chance) / (1 - chance)
+        return let(corrected, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _sorted_shingle_hashes(self, words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.width, F.lit(0)))
@@ -101,7 +102,7 @@ class MinHash:
             return F.coalesce(*(F.get(slots, probe) for probe in (own, *draws, first_filled)))
 
         numbers = F.sequence(F.lit(0), F.lit(self.bins - 1))
-        return _let(
+        return let(
             F.flatten(F.transform(minima, with_gap_before)),
             lambda slots: F.transform(numbers, lambda own: filled(slots, own)),
         )
@@ -136,8 +137,3 @@ def fingerprint_documents(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def _unpacked(fingerprint: Column, number: Column) -> Column:
     digits = F.substring(fingerprint, number * _PACK_DIGITS + 1, _PACK_DIGITS)
     return F.conv(digits, 16, 10).cast("bigint")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Inside a lambda, Spark would evaluate it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
