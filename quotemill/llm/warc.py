@@ -26,9 +26,10 @@ from quotemill.operators.sieve import sift
 from quotemill.operators.skew import salted_join
 from quotemill.session import shuffle_partitions
 from quotemill.sources.files import Folder, in_task, unique_name
+from quotemill.sources.outputs import write_parquet
 from quotemill.sources.scratch import written
 
-SUFFIX = ".warc.zst"
+SUFFIX, MANIFEST = ".warc.zst", "manifest"
 
 _RECORD = (
     "path STRING, offset BIGINT, headers MAP<STRING, STRING>, stored_bytes BIGINT, "
@@ -49,7 +50,8 @@ def write_archives(
     all others, and a null ``url`` is written as ``about:blank``. No rows give no archives.
 
     A task starts a new archive after ``archive_bytes``, and trains its dictionary on its first
-    pages. A failed task may leave files behind, so read the returned list rather than the folder.
+    pages. The returned list is also stored, as the Parquet table ``<path>/manifest``. Unlike the
+    folder, it holds nothing that a failed task or an earlier write left behind.
     """
     payloads = pages.select(F.col("page_id").cast("bigint"), "url", text_of("html")).withColumns(
         {
@@ -75,7 +77,8 @@ def write_archives(
     date = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_task, folder, date, archive_bytes)
     as_bytes = records.withColumn("text", F.col("text").cast("binary"))
-    return written(as_bytes.mapInArrow(write, "path STRING, n_records BIGINT"))
+    archives = as_bytes.mapInArrow(write, "path STRING, n_records BIGINT")
+    return write_parquet(archives, f"{folder}/{MANIFEST}")
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -4,11 +4,14 @@ import base64
 import io
 from hashlib import sha1
 from pathlib import Path
+from unittest import mock
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
-from quotemill.llm import warc
+from quotemill.llm import plans, warc
+from quotemill.llm.tables import read_text_table
 from quotemill.llm.warc_format import dictionary_frame, format_record, read_records
 from tests.llm.support import made_up_prose, text_table
 from tests.support import tuples, unordered
@@ -60,6 +63,28 @@ def test_small_payloads_may_be_stored_again(spark, tmp_path):
     assert unordered(found, "page_id", "refers_to") == [(0, None), (1, None), (2, None), (3, 2)]
 
 
+def test_a_task_that_fails_after_some_archives_adds_no_record_twice(spark, tmp_path):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+
+    rows = [(number, "u", made_up_prose(2_000, number)) for number in range(100)]
+    pages = text_table(spark, "pages", rows).select("page_id", "url", "html").coalesce(1)
+    write = warc._write_task
+    with mock.patch.object(warc, "_write_task", lambda *given: failing_once(write(*given))):
+        warc.write_archives(pages, str(tmp_path), archive_bytes=50_000)
+    manifest = spark.read.parquet(f"{tmp_path}/{warc.MANIFEST}")
+    assert warc.list_archives(spark, str(tmp_path)).count() > manifest.count()
+    assert unordered(warc.read_archives(manifest), "page_id") == [row[:1] for row in rows]
+
+
+def test_the_job_reads_back_what_it_was_given(spark, sample_dir):
+    pages = unordered(read_text_table(spark, sample_dir, "pages"), "page_id", "html")
+    expected = [(page_id, *described(html), "response", None, None) for page_id, html in pages]
+    assert unordered(plans.archive_pages(spark, sample_dir)) == expected
+
+
 def test_no_pages(spark, tmp_path):
     archives = warc.write_archives(text_table(spark, "pages"), str(tmp_path))
     assert archives.count() == warc.read_archives(archives).count() == 0
