@@ -187,7 +187,8 @@ def _search(texts: DataFrame, visits: DataFrame, order: ShingleOrder, percent: i
     load = F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_TOKENS)
     crowds = visits.groupBy("host").agg(F.least(F.ceil(load), F.count("*")).alias("n_parts"))
     parted = salted_join(visits, crowds, "host").withColumn("part", F.pmod("set_id", "n_parts"))
-    visitors, _ = sift(texts, F.col("doc_id"), visits.select("doc_id"))
+    suspects, _ = sift(texts, F.col("doc_id"), visits.select("doc_id"))
+    visitors = suspects.groupBy("doc_id").agg(F.explode(F.collect_set("text")).alias("text"))
     tiled = (
         parted.join(visitors, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
@@ -203,7 +204,7 @@ def _search_tile(tile: pa.Table, order: ShingleOrder, percent: int) -> pa.Table:
     sets = order.sets(tile["text"].combine_chunks())
     doc_ids, set_ids = tile["doc_id"].to_numpy(), tile["set_id"].to_numpy()
 
-    # A repeated id brings its text twice, or brings other texts along.
+    # A repeated id brings all its texts along.
     rows = np.lexsort((set_ids, doc_ids))
     rows = rows[(sets.digests() == set_ids)[rows]]
     rows = rows[starts_of_runs(doc_ids[rows]) | starts_of_runs(set_ids[rows])]
