@@ -1,11 +1,15 @@
 """Templates are learned from a site's pages, and articles stay whole. The pages are made up."""
 
+import html
 import math
+import re
 
 import pytest
 
+from quotemill.llm import plans
 from quotemill.llm.dom import Page
 from quotemill.llm.site_style import extract_main_text, style_tree
+from quotemill.llm.tables import read_text_table
 from tests.llm.support import made_up_prose, text_table
 from tests.support import settings, unordered
 
@@ -75,3 +79,14 @@ def test_copies_of_a_page_are_not_a_template(spark):
 def test_numbers_in_names_do_not_tell_templates_apart():
     one, other = (Page(f"<div id=post-{number}><div>x</div></div>") for number in (1, 22))
     assert [element.key for element in one.elements] == [element.key for element in other.elements]
+
+
+def test_the_job_gives_exactly_the_articles_of_the_sample(spark, sample_dir):
+    def article(source):
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", source, re.S)[1])
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
+
+    pages = unordered(read_text_table(spark, sample_dir, "pages"))
+    expected = [(*page[:2], text := article(page[2]), len(text)) for page in pages]
+    assert unordered(plans.page_texts(spark, sample_dir)) == expected
