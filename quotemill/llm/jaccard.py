@@ -86,12 +86,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     groups = jaccard_groups(docs, width, percent).where(F.col("n_links") > 0)
     stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
-    verdicts = written(groups.groupBy("doc_id").agg(stays))
+    decisions = written(groups.groupBy("doc_id").agg(stays))
 
     doc_id = F.col("doc_id").cast("bigint")
-    suspects, others = sift(docs, doc_id, verdicts.select("doc_id"))
+    suspects, others = sift(docs, doc_id, decisions.select("doc_id"))
     packed = suspects.select(doc_id, F.struct("*").alias("row"))
-    judged = packed.join(verdicts, "doc_id", "left")
+    judged = packed.join(decisions, "doc_id", "left")
     kept = judged.where("stays").dropDuplicates(["doc_id"]).union(judged.where("stays IS NULL"))
     return others.union(kept.select("row.*"))
 

@@ -65,8 +65,12 @@ class PersonalDataModel:
         redacted = []
         for block in blocks([pa.record_batch({"text": texts})]):
             for text, exact, learned in zip(block["text"], *self.find(block["text"])):
-                spans = exact + learned
-                redacted.append(_replace(text.as_py(), spans) if spans else None)
+                spans, cleaned = exact + learned, None
+                # Digits of an address may have spoilt the check of a card number next to it.
+                while spans:
+                    cleaned = _replace(cleaned or text.as_py(), spans)
+                    spans = pattern_spans(cleaned)
+                redacted.append(cleaned)
         return pa.array(redacted, pa.string())
 
     def _passages(self, text: str) -> Iterator[tuple[int, int]]:
@@ -115,11 +119,14 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
 def redact_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """Keep all rows and columns, but replace each span in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one, of the kind that starts first. A text without spans, or a null
-    one, stays exactly as it is.
+    Overlapping spans become one, of the kind that starts first, and no pattern matches what is
+    left. A column ``n_chars`` follows the text. A row without spans stays exactly as it is.
     """
     redacted = F.arrow_udf(lambda texts: model.redact(texts), "string")(text_of())
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    changes = {"text": redacted, "n_chars": F.length(redacted)}
+    return docs.withColumns(
+        {name: F.coalesce(value, name) for name, value in changes.items() if name in docs.columns}
+    )
 
 
 def _find_in_block(model: PersonalDataModel, block: pa.RecordBatch) -> dict:

@@ -40,11 +40,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and measure the texts anew."""
-    redacted = redact_personal_data(docs, train_personal_data_model(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Replace personal data by the name of its kind."""
+    return redact_personal_data(docs, train_personal_data_model(docs))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -113,6 +113,7 @@ def test_redaction_of_odd_rows(spark, model):
         (6, f'token = "{"3fa9" * 10}" ba', 'token = "[SECRET]" ba'),
         (7, "7" * 20_000 + " " + "a" * 200_000, "7" * 20_000 + " " + "a" * 200_000),
         *[(8, "ba 1.2.3.4@a.example ke", "ba [EMAIL] ke")] * 2,
+        (9, "10.0.0.1 4111111111111111", "[IP] [CARD]"),
     ]
     docs = docs_of(spark, [case[:2] for case in cases])
     expected = docs_of(spark, [case[::2] for case in cases])
