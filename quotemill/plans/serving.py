@@ -6,7 +6,6 @@ the warehouse as it is. Otherwise they first store one from the latest run.
 
 import logging
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +71,14 @@ def serve_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(points, layouts))
 
 
-def serve_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_named_tables(
+    spark: SparkSession, data_dir: str, database: str = "quotemill_rehearsal"
+) -> DataFrame:
     """Rehearse a load, an append and a refresh, and show what SQL users see after each.
 
     The rehearsal has a warehouse and a database of its own.
     """
-    places, database = Destinations.under(output_folder(spark, None)), f"rehearsal_{uuid4().hex}"
+    places = Destinations.under(output_folder(spark, None))
     warehouse = Warehouse(spark, places.warehouse)
 
     StarLoad(warehouse, read_bars(spark, data_dir), dim_company(spark, data_dir)).publish()
