@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.blocks import blocks, id_and_text, map_blocks, text_of
 from quotemill.llm.learning import sample_per_label
-from quotemill.llm.pii_examples import GIVEN_NAMES, planted_examples
+from quotemill.llm.pii_examples import GIVEN_NAMES, WORD_CLASSES, planted_examples
 from quotemill.llm.pii_patterns import Span, pattern_spans
 from quotemill.llm.semi_crf import SemiCRF
 
@@ -101,7 +101,7 @@ def train_personal_data_model(
     prose = sorted(sample.toArrow()["text"].to_pylist())
     examples = [*planted_examples(prose, n_planted), *annotated]
     shuffled = [examples[number] for number in np.random.default_rng(0).permutation(len(examples))]
-    return PersonalDataModel(SemiCRF(shuffled, frozenset(GIVEN_NAMES)))
+    return PersonalDataModel(SemiCRF(shuffled, WORD_CLASSES))
 
 
 def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:

@@ -19,6 +19,9 @@ GIVEN_NAMES = tuple(
     "Patricia Paul Peter Philippe Pierre Richard Robert Sarah Sophie Stefan Susan Thomas Ursula "
     "William Wolfgang".split()
 )
+# The words that end an English street name.
+STREET_TYPES = ("Avenue", "Boulevard", "Drive", "Lane", "Road", "Street")
+WORD_CLASSES = dict.fromkeys(GIVEN_NAMES, "given") | dict.fromkeys(STREET_TYPES, "street")
 
 # In a form, a class in angle brackets stands for so many of its characters, or for one word.
 _CHARACTERS = {
@@ -61,8 +64,8 @@ _FORMS = {
         "|Ms. {<Word>}|Dr. {<Word> <Word>}|Prof. {<Word>}|my name is {<Word> <Word>}"
     ),
     "address": (
-        "<d3> <Word> Street|<d2> <Word> Road|<d4> <Word> <Word> Avenue|<d2> <Word> Lane"
-        "|<d2> rue <Word>|<d1> <Word> Street|<d3> <Word> Avenue"
+        "<d1> <Word> <street>|<d2> <Word> <street>|<d3> <Word> <street>|<d4> <Word> <street>"
+        "|<d3> <Word> <Word> <street>"
     ),
 }
 _HARMLESS_FORMS = (
@@ -71,7 +74,8 @@ _HARMLESS_FORMS = (
     "|<d1>,<d3>,<d3>|<d4>-<d4>|<d3>-<d3>|pages <d3>-<d4>|ISBN <d3>-<d1>-<d2>-<d6>-<d1>"
     "|<d4> <d4> <d4> <d4>|<d4>-<d4>-<d4>-<d4>|<A2>-<A2> <d1>.<d1>|<word><d1>|<A1><d3>|<d2> <Word>"
     "|<d3> <Word> <Word>|<Word> <Word>|<Word> <Word> <Word>, <Word> <d1>.<d1>|@<word>|<x40>"
-    "|<d2> <d2> <d2>"
+    "|<d2> <d2> <d2>|<d1> <Word> <Word>|<d2> <Word> <Word>|<d4> <Word> <Word>|the <street>"
+    f"|{' '.join(['<Word>'] * 14)}|{' '.join(['<d4>'] * 14)}|{' '.join(['<d3>', '<d2>'] * 7)}"
     '|commit <x40>|sha256: <x64>|md5 = "<x32>"|<x8>-<x4>-<x4>-<x4>-<x12>|<word> = "<word>"'
     "|+<d1>|+<d2> <d2>|(<d4>)|the token <word>|password <word>|<word> @ <word>|<d3>.<d3>.<d3>"
 )
@@ -95,12 +99,13 @@ def planted_examples(
         name, length = placeholder.groups()
         if name in _CHARACTERS:
             return "".join(draw.choices(_CHARACTERS[name], k=int(length)))
-        word = draw.choice(GIVEN_NAMES if name == "given" else plain)
+        word = draw.choice({"given": GIVEN_NAMES, "street": STREET_TYPES}.get(name, plain))
         return word if name == "word" else word.title()
 
     def context() -> list[str]:
         first = draw.randrange(len(words))
-        return words[first : first + draw.randint(0, _CONTEXT_WORDS)]
+        run = words[first : first + draw.randint(0, _CONTEXT_WORDS)]
+        return list(map(draw.choice([str, str, str, str.title, str.upper]), run))
 
     examples = []
     for _ in range(count):

@@ -7,7 +7,7 @@ tokens score 0, and only an entity directly after another has a transition score
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +31,7 @@ _NEVER = -1e4
 class Tokens:
     """The tokens of some texts in one sequence, with blanks before, between and after the texts."""
 
-    def __init__(self, texts: Sequence[str], known_words: frozenset[str]):
+    def __init__(self, texts: Sequence[str], word_classes: Mapping[str, str]):
         rows, described = [], {}
         blanks = [(-1,) + (0,) * 7] * CONTEXT
         for number, text in enumerate(texts):
@@ -39,7 +39,7 @@ class Tokens:
             for match in _TOKEN.finditer(text.rstrip()):
                 gap, token = match.groups()
                 if token not in described:
-                    described[token] = _describe(token, known_words)
+                    described[token] = _describe(token, word_classes)
                 spacing = 2 if "\n" in gap else int(bool(gap) or match.start() == 0)
                 rows.append((number, *match.span(2), spacing, *described[token]))
         self.size = len(rows)
@@ -88,18 +88,20 @@ class Tokens:
 
 
 class SemiCRF:
-    """Finds spans of the ``kinds`` of its examples; ``known_words`` get a shape of their own."""
+    """Finds spans of the ``kinds`` of its examples; ``word_classes`` count as shapes."""
 
-    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], known_words: frozenset[str]):
+    def __init__(
+        self, examples: Sequence[tuple[str, Sequence[Span]]], word_classes: Mapping[str, str]
+    ):
         """Maximise the likelihood of the examples' spans, by AdaGrad."""
         self.kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
-        self._known_words = known_words
+        self._word_classes = word_classes
         self._weights = np.zeros((1 << _FEATURE_BITS, len(self.kinds)), np.float32)
         self._transitions = np.zeros((len(self.kinds), len(self.kinds)), np.float32)
 
         steps = range(0, len(examples) if self.kinds else 0, _EXAMPLES_AT_ONCE)
         batches = [examples[first : first + _EXAMPLES_AT_ONCE] for first in steps]
-        prepared = [(Tokens([text for text, _ in batch], known_words), batch) for batch in batches]
+        prepared = [(Tokens([text for text, _ in batch], word_classes), batch) for batch in batches]
         squares = np.full_like(self._weights, 0.01), np.full_like(self._transitions, 0.01)
         for tokens, batch in prepared * _EPOCHS:
             if (tokens.texts >= 0).any():
@@ -107,7 +109,7 @@ class SemiCRF:
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of the best segmentation of each text, in order."""
-        tokens = Tokens(texts, self._known_words)
+        tokens = Tokens(texts, self._word_classes)
         # Outside tokens beat any entity that even the best transitions cannot lift above 0.
         floor = -2 * self._transitions.max(initial=0)
         candidates = []
@@ -259,7 +261,7 @@ def _hash(template: int, *parts: np.ndarray) -> np.ndarray:
     return (mix(hashed) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
 
-def _describe(token: str, known_words: frozenset[str]) -> tuple[int, int, int, int]:
+def _describe(token: str, word_classes: Mapping[str, str]) -> tuple[int, int, int, int]:
     """Hashes of a token's word, shape and outline, from fine to coarse, and its digit count."""
     n_digits = sum(map(str.isdigit, token))
     if not token.isalnum():
@@ -267,9 +269,11 @@ def _describe(token: str, known_words: frozenset[str]) -> tuple[int, int, int, i
     elif n_digits == len(token):
         shape, outline = f"digits {min(len(token), 20)}", "digits"
     elif n_digits:
-        shape = f"mixed {min(len(token).bit_length(), 6)} {token[:2].isalpha() and token.isupper()}"
+        shape = f"mixed {min(len(token).bit_length(), 6)}"
+        if token[:2].isalpha() and token.isupper():
+            shape += " prefixed number" if n_digits > 0.8 * len(token) else " code"
         outline = "long mix" if len(token) >= 16 else "short mix"
     else:
-        outline = "lower" if token.islower() else "title" if token.istitle() else "upper"
-        shape = f"{outline} {token in known_words}"
+        case = "lower" if token.islower() else "title" if token.istitle() else "upper"
+        shape = outline = word_classes.get(token, case)
     return *(crc32(name.encode()) for name in (token.lower(), shape, outline)), n_digits
