@@ -6,7 +6,7 @@ one *witness* of each toxic sentence on the other. Words are compared by the sub
 misspelt and inflected insults count too, and one insult is not diluted by a long text around it.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,9 @@ class ToxicityModel:
         return pa.array(np.concatenate(scores))
 
 
+_NOTHING_TOXIC = ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), -1.0)
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -74,16 +77,19 @@ def train_toxicity_model(
     of both classes, the model finds nothing toxic.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-    verdicts = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("label"))
+    classes = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("label"))
     toxic, clean = (
-        verdicts.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_texts)
+        classes.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_texts)
         for label in (True, False)
     )
     examples = docs.select("doc_id", text_of()).join(F.broadcast(toxic.union(clean)), "doc_id")
-    sample = sample_per_label(examples, max_texts, max_bytes).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
-    sentences = label_sentences(sample["text"].combine_chunks(), sample["label"].to_numpy())
-    return fit_sentences(*sentences, n_landmarks)
+    sample = sample_per_label(examples, max_texts, max_bytes)
+    fitted = sample.groupBy().applyInArrow(
+        lambda rows: _fit_sample(rows, n_landmarks),
+        "hashes ARRAY<BIGINT>, weights ARRAY<FLOAT>, bias DOUBLE",
+    )
+    hashes, weights, bias = (fitted.collect() or [astuple(_NOTHING_TOXIC)])[0]
+    return ToxicityModel(np.array(hashes, np.int64), np.array(weights, np.float32), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,16 +129,15 @@ def fit_sentences(sentences: pa.Array, is_toxic: np.ndarray, n_landmarks: int) -
     """Fit the SVM to labelled sentences.
 
     Each pass takes the witnesses and the clean words that were most mistaken for them as
-    landmarks, fits a linear SVM to the Nyström vectors, and then chooses both groups anew. Frequent
-    witnesses must stay toxic with a letter inserted, which makes their gapped matches count, while
-    their halves alone must be clean.
+    landmarks, fits a linear SVM to the Nyström vectors, and then chooses both groups anew.
+    Frequent witnesses must stay toxic with a letter inserted, which makes their gapped matches
+    count, while their halves alone must be clean.
     """
     bags = _Bags(sentences)
     in_toxic = is_toxic[bags.texts]
     clean_counts = np.bincount(bags.words[~in_toxic], minlength=len(bags.vocabulary))
-    model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), -1.0)
     if not (in_toxic.any() and clean_counts.any()):
-        return model
+        return _NOTHING_TOXIC
 
     spellings, clean = Spellings(bags.vocabulary), np.flatnonzero(clean_counts)
     candidates, owners = bags.words[in_toxic], bags.texts[in_toxic]
@@ -163,6 +168,13 @@ def fit_sentences(sentences: pa.Array, is_toxic: np.ndarray, n_landmarks: int) -
     return model
 
 
+def _fit_sample(sample: pa.Table, n_landmarks: int) -> pa.Table:
+    sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
+    texts = sample["text"].combine_chunks().cast(pa.string())
+    model = fit_sentences(*label_sentences(texts, sample["label"].to_numpy()), n_landmarks)
+    return pa.table({"hashes": [model.hashes], "weights": [model.weights], "bias": [model.bias]})
+
+
 def _score(model: ToxicityModel) -> Column:
     return F.arrow_udf(lambda texts: model.scores(texts), "double")(text_of())
 
