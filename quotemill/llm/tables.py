@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TEXT_TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
