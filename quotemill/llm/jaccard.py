@@ -8,14 +8,17 @@
 4. At each host the sets are stored in a prefix tree and searched. A crowded host is divided into
    tiles of bounded size. Only link counts and a spanning forest leave a tile, never its pairs.
 5. The forests are merged into connected components.
+
+Counting the links of a crowd of near copies takes all its tiles. Merely grouping it does not: a
+linear number of tiles connects most of its members, and those need not meet each other again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.blocks import as_lists, blocks, id_and_text, map_blocks, starts_of_runs
@@ -31,9 +34,13 @@ from quotemill.sources.scratch import written
 STEPS_AT_ONCE = 1_000_000
 TILE_SETS = 1_000
 TILE_TOKENS = 250_000
+# With fewer parts, a host has so few tiles that scouting it would save nothing.
+_SCOUTED_PARTS = 8
 
 _SET = ["set_id", "set_check"]
 
+Search = Callable[[DataFrame, Column], DataFrame]
+
 
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Give every row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -48,6 +55,27 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     A row without an id is measured, but has no links and a null component. Different texts under
     one id get a row each, and groups that this id stands for become one.
     """
+    return _groups(docs, width, percent, _every_link)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep, with all its columns, one row of each group: that of the least ``doc_id``.
+
+    Rows without links stay, which includes all those without words or without an id.
+    """
+    is_first = F.col("doc_id") == F.col("component_id")
+    grouped = _groups(docs, width, percent, _enough_links).where(~is_first | (F.col("n_links") > 0))
+    decisions = written(grouped.groupBy("doc_id").agg(F.bool_or(is_first).alias("stays")))
+
+    doc_id = F.col("doc_id").cast("bigint")
+    suspects, others = sift(docs, doc_id, decisions.select("doc_id"))
+    packed = suspects.select(doc_id, F.struct("*").alias("row"))
+    judged = packed.join(decisions, "doc_id", "left")
+    kept = judged.where("stays").dropDuplicates(["doc_id"]).union(judged.where("stays IS NULL"))
+    return others.union(kept.select("row.*"))
+
+
+def _groups(docs: DataFrame, width: int, percent: int, find_links: Callable) -> DataFrame:
     if width < 1 or not 50 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must lie above 50 percent")
     texts = id_and_text(docs)
@@ -61,7 +89,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .groupBy(*_SET, "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    found = written(_search(texts, _visits(texts, classes, order, percent), order, percent))
+    visits = _visits(texts, classes, order, percent).withColumn("is_settled", F.lit(False))
+    suspects, _ = sift(texts, F.col("doc_id"), visits.select("doc_id"))
+    found = find_links(visits, partial(_search, suspects, order, percent))
     roots = connected_components(found.select("doc_id", "root")).toDF("doc_id", "root")
     partners = found.groupBy("doc_id", "set_id").agg(F.sum("partners").alias("partners"))
     linked = (
@@ -79,23 +109,6 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep, with all its columns, one row of each group: that of the least ``doc_id``.
-
-    Rows without links stay, which includes all those without words or without an id.
-    """
-    groups = jaccard_groups(docs, width, percent).where(F.col("n_links") > 0)
-    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
-    decisions = written(groups.groupBy("doc_id").agg(stays))
-
-    doc_id = F.col("doc_id").cast("bigint")
-    suspects, others = sift(docs, doc_id, decisions.select("doc_id"))
-    packed = suspects.select(doc_id, F.struct("*").alias("row"))
-    judged = packed.join(decisions, "doc_id", "left")
-    kept = judged.where("stays").dropDuplicates(["doc_id"]).union(judged.where("stays IS NULL"))
-    return others.union(kept.select("row.*"))
-
-
 def _describe_sets(order: ShingleOrder, block: pa.RecordBatch) -> dict:
     sets = order.sets(block["text"])
     return {
@@ -182,22 +195,63 @@ def _shared_steps(parcels: pa.Table) -> pa.Table:
     return pa.table({"step": steps[is_shared] & ~1, "set_id": set_ids[is_shared]})
 
 
-def _search(texts: DataFrame, visits: DataFrame, order: ShingleOrder, percent: int) -> DataFrame:
+def _every_link(visits: DataFrame, search: Search) -> DataFrame:
+    """Every part of a host meets every other, unless both are settled."""
+    n_met = F.when(F.col("is_settled"), F.col("n_open")).otherwise(F.col("n_parts"))
+    return search(_in_parts(visits).where(n_met > 0), F.sequence(F.lit(0), n_met - 1))
+
+
+def _enough_links(visits: DataFrame, search: Search) -> DataFrame:
+    """Links that give the same components. The largest known group of a host counts as settled."""
+    crowded = _in_parts(visits).where(F.col("n_parts") >= _SCOUTED_PARTS)
+    if crowded.isEmpty():
+        return _every_link(visits, search)
+    # The parts meet along the edges of a binary tree.
+    part = F.col("part")
+    adjacent = F.array_distinct(F.array(F.shiftright(part, 1), 2 * part, 2 * part + 1))
+    scouted = search(crowded, F.filter(adjacent, lambda other: other < F.col("n_parts")))
+
+    known = connected_components(scouted.select("doc_id", "root")).toDF("doc_id", "group")
+    labelled = written(visits.join(known, "doc_id", "left"))
+    shares = labelled.dropna(subset="group").groupBy("host", "group").count()
+    leaders = written(shares.groupBy("host").agg(F.max_by("group", "count").alias("leader")))
+    is_settled = (F.col("group") == F.col("leader")).eqNullSafe(True)
+    settled = salted_join(labelled, leaders, "host", "left").withColumn("is_settled", is_settled)
+    return scouted.union(_every_link(settled, search))
+
+
+def _in_parts(visits: DataFrame) -> DataFrame:
+    """Add each set's ``part`` among the ``n_parts`` of its host; the first ``n_open`` are open."""
+
+    def n_parts(is_counted: Column) -> Column:
+        n_sets, n_tokens = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("n_shingles")))
+        return F.least(F.ceil(F.greatest(n_sets / TILE_SETS, n_tokens / TILE_TOKENS)), n_sets)
+
+    is_settled, n_open = F.col("is_settled"), F.col("n_open")
+    sizes = visits.groupBy("host").agg(
+        n_parts(~is_settled).alias("n_open"), n_parts(is_settled).alias("n_settled")
+    )
+    part = F.when(is_settled, n_open + F.pmod("set_id", "n_settled"))
+    return salted_join(visits, sizes, "host").withColumns(
+        {"part": part.otherwise(F.pmod("set_id", n_open)), "n_parts": n_open + F.col("n_settled")}
+    )
+
+
+def _search(
+    texts: DataFrame, order: ShingleOrder, percent: int, parted: DataFrame, parts_met: Column
+) -> DataFrame:
     """For each linked set and tile, its ``root`` there and its number of ``partners``."""
-    load = F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_TOKENS)
-    crowds = visits.groupBy("host").agg(F.least(F.ceil(load), F.count("*")).alias("n_parts"))
-    parted = salted_join(visits, crowds, "host").withColumn("part", F.pmod("set_id", "n_parts"))
-    suspects, _ = sift(texts, F.col("doc_id"), visits.select("doc_id"))
-    visitors = suspects.groupBy("doc_id").agg(F.explode(F.collect_set("text")).alias("text"))
+    visitors = texts.groupBy("doc_id").agg(F.explode(F.collect_set("text")).alias("text"))
     tiled = (
         parted.join(visitors, "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumn("other", F.explode(parts_met))
         .withColumns({"stored": F.least("part", "other"), "probing": F.greatest("part", "other")})
     )
-    return tiled.groupBy("host", "stored", "probing").applyInArrow(
+    found = tiled.groupBy("host", "stored", "probing").applyInArrow(
         lambda tile: _search_tile(tile, order, percent),
         "doc_id BIGINT, set_id BIGINT, root BIGINT, partners BIGINT",
     )
+    return written(found)
 
 
 def _search_tile(tile: pa.Table, order: ShingleOrder, percent: int) -> pa.Table:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quotemill.llm import jaccard, plans, plans_sql
 from quotemill.llm.blocks import bounds_of
@@ -33,8 +34,8 @@ def brute_force(texts, width, percent):
         if are_similar(sets[one], sets[other], percent):
             n_links[one] += 1
             n_links[other] += 1
-            joined = {roots[one], roots[other]}
-            roots = [min(joined) if root in joined else root for root in roots]
+            if len(joined := {roots[one], roots[other]}) > 1:
+                roots = [min(joined) if root in joined else root for root in roots]
     return [(n, len(sets[n]), roots[n], n_links[n]) for n in range(len(texts))]
 
 
@@ -114,6 +115,22 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert unordered(found) == unordered(docs_of(spark, kept))
 
 
+def test_a_crowd_is_grouped_exactly_without_most_of_its_tiles(spark, monkeypatch):
+    template, n_sent, search = " ".join(made_up_words(60, seed=7)), [], jaccard._search
+    texts = [*(f"{template} {number}" for number in range(600)), *drifting_copies(1)]
+    texts += [" ".join(template.split()[cut:]) + " end" for cut in (8, 16, 23)]
+
+    def counted_search(*given):
+        n_sent.append(given[-2].agg(F.sum(F.size(given[-1]))).first()[0])
+        return search(*given)
+
+    monkeypatch.setattr(jaccard, "TILE_SETS", 10)
+    monkeypatch.setattr(jaccard, "_search", counted_search)
+    kept = jaccard.drop_near_duplicates(docs_of(spark, enumerate(texts)))
+    assert unordered(kept, "doc_id") == sorted({row[2:3] for row in brute_force(texts, 5, 80)})
+    assert sum(n_sent) < 10 * len(texts)
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard.jaccard_groups(docs_of(spark, [])).count() == 0
 
