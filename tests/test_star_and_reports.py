@@ -98,12 +98,13 @@ def test_facts_carry_keys_and_measures(tables):
     ]
 
 
-@pytest.mark.parametrize("report", reports.STANDING_REPORTS)
+@pytest.mark.parametrize("report", REPORTS)
 def test_report_on_the_star(tables, report):
     assert tuples(report(tables.dated_facts(), tables.dim_company, "symbol_id")) == REPORTS[report]
+    assert tuples(reports.standing_reports(tables)[report.__name__]) == REPORTS[report]
 
 
-@pytest.mark.parametrize("report", reports.STANDING_REPORTS)
+@pytest.mark.parametrize("report", REPORTS)
 def test_report_on_the_input_tables(inputs, report):
     bars, companies, sectors = inputs
     assert tuples(report(bars, star.with_sector(companies, sectors))) == REPORTS[report]
