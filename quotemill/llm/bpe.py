@@ -9,7 +9,6 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +28,7 @@ _STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
 # Visible Latin characters, on whose forms, cases and classes all versions of Unicode agree.
 _LATIN = re.compile("[!-~¡-ſ]+")
 # What a task remembers: so many encoded strings of at most such a length.
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 500_000, 48
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 340_000, 48
 
 
 class WordTokenizer:
@@ -63,18 +62,21 @@ class WordTokenizer:
 
     def encoder(self) -> Callable[[bytes], bytes]:
         """A function from UTF-8 text to packed ids, which remembers the words that it has seen."""
-        words = _Memo(lambda word: _packed(self._automaton.encode(word)))
-        chunks = _Memo(partial(self._encode_chunk, words))
-        return lambda text: b"".join(map(chunks.__getitem__, text.split()))
+        memo = _Memo(self._encode_chunk)
+        return lambda text: b"".join(map(memo.__getitem__, text.split()))
 
-    def _encode_chunk(self, words: dict[str, bytes], chunk: bytes) -> bytes:
+    def _encode_chunk(self, chunk: bytes, memo: dict[bytes, bytes]) -> bytes:
         """Encode what lies between two spaces, across which no step of the tokenizer looks."""
+        if chunk.isalpha() and chunk.islower():
+            return _packed(self._automaton.encode(chunk.decode()))
         ids = []
         for piece in self._special_pattern.split(chunk.decode()):
             if piece in self._special:
                 ids.append(_packed([self._special[piece]]))
-            else:
-                ids += map(words.__getitem__, self._split(piece))
+                continue
+            for word in self._split(piece):
+                key = word.encode()
+                ids.append(memo[key] if key.isalpha() else _packed(self._automaton.encode(word)))
         return b"".join(ids)
 
     def _split(self, piece: str) -> list[str]:
@@ -147,13 +149,13 @@ def _byte_symbols() -> str:
 
 
 class _Memo(dict):
-    """The results of a function, forgotten all at once when they grow too many."""
+    """The results of a function of a key and this memo, forgotten when they grow too many."""
 
     def __init__(self, function: Callable):
         self._function = function
 
     def __missing__(self, key):
-        value = self._function(key)
+        value = self._function(key, self)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
         if len(key) <= _MEMO_KEY_LENGTH:

@@ -18,7 +18,6 @@ LENGTHS = (3, 4)
 DECAY = 0.7
 # A subsequence is known by its length and a hash of so many bits.
 _HASH_BITS = 22
-N_FEATURES = len(LENGTHS) << _HASH_BITS
 
 # Each pattern lists the steps from letter to letter; a step skips one letter at most.
 _PATTERNS = [steps for length in LENGTHS for steps in product((1, 2), repeat=length - 1)]
@@ -49,8 +48,10 @@ class Spellings:
         for rows, features, gaps in self._subsequences():
             yield rows, features, _GAP_WEIGHTS[gaps][:, None] / self._norms[rows]
 
-    def dot(self, table: np.ndarray) -> np.ndarray:
-        """The inner product of every word with a vector that has a value for each hash."""
+    def dot(self, hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The inner product of every word with a vector that has ``values`` at ``hashes``."""
+        table = np.zeros(len(LENGTHS) << _HASH_BITS, np.float32)
+        table[hashes] = values
         products = np.zeros(len(self), np.float32)
         for rows, features, gaps in self._subsequences():
             products[rows] = _GAP_WEIGHTS[gaps] @ table.take(features)
@@ -101,15 +102,15 @@ class Landmarks:
         """The Nyström vector of each word."""
         return self.kernel(words) @ self._whitening
 
-    def unfold(self, weights: np.ndarray) -> np.ndarray:
-        """A linear function of Nyström vectors as a table for :meth:`Spellings.dot`.
+    def unfold(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A linear function of Nyström vectors as the arguments of :meth:`Spellings.dot`.
 
         The values are the same, but their cost no longer depends on the number of landmarks.
         """
         shares = (self._whitening @ weights)[self._owners] * self._weights
-        table = np.zeros(N_FEATURES, np.float32)
-        np.add.at(table, self._features, shares.astype(np.float32))
-        return table
+        firsts = np.flatnonzero(starts_of_runs(self._features))
+        sums = np.add.reduceat(shares, firsts).astype(np.float32)
+        return self._features[firsts].astype(np.int64), sums
 
 
 def _hash_patterns(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

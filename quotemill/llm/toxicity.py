@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.blocks import blocks, bounds_of, owners_of, starts_of_runs, text_of
 from quotemill.llm.learning import fit_linear_svm, sample_per_label, sigmoid
-from quotemill.llm.subsequence_kernel import N_FEATURES, Landmarks, Spellings
+from quotemill.llm.subsequence_kernel import Landmarks, Spellings
 from quotemill.llm.words import BY_NON_LETTERS, BY_WHITE_SPACE, folded_bytes, word_spans
 
 # Each distinct word of a block is scored once, so large blocks save work.
@@ -42,9 +42,7 @@ class ToxicityModel:
 
     def margins(self, spellings: Spellings) -> np.ndarray:
         """The decision value of each word; toxic words lie above 0."""
-        table = np.zeros(N_FEATURES, np.float32)
-        table[self.hashes] = self.weights
-        return spellings.dot(table) + self.bias
+        return spellings.dot(self.hashes, self.weights) + self.bias
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score of each non-null text, from 0 to 1."""
@@ -112,7 +110,7 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np
     pieces = pc.split_pattern_regex(pc.utf8_trim_whitespace(texts), _SENTENCE_END)
     sentences, text_of_sentence = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
     bags = _Bags(sentences)
-    owners = text_of_sentence[bags.texts]
+    owners = text_of_sentence.astype(np.int32)[bags.texts]
     evidence = _evidence(bags.vocabulary, bags.words, owners, is_toxic)
 
     # Among so many words, chance alone gives some the logarithm of their number as evidence.
@@ -161,8 +159,7 @@ def fit_sentences(sentences: pa.Array, is_toxic: np.ndarray, n_landmarks: int) -
             np.arange(len(counts)) >= len(halves) + len(rivals),
             _COST * np.sqrt(counts),
         )
-        table = landmarks.unfold(weights)
-        model = ToxicityModel(np.flatnonzero(table), table[table != 0], bias)
+        model = ToxicityModel(*landmarks.unfold(weights), bias)
         blame = model.margins(spellings)
         rivals = np.union1d(rivals, _greatest(clean, blame, _CLEAN_WORDS_PER_PASS))
     return model
@@ -200,13 +197,16 @@ def _evidence(
 
     The result is a log-likelihood ratio against occurring in both classes alike.
     """
-    pairs = np.sort(owners.astype(np.int64) << 32 | words)
-    pairs = pairs[starts_of_runs(pairs)]
-    words, in_toxic = pairs & 0xFFFFFFFF, is_toxic[pairs >> 32]
-    usual = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
+    pairs = owners.astype(np.int64)
+    pairs <<= 32
+    pairs |= words
+    pairs.sort()
+    words, owners = pairs[starts_of_runs(pairs)].view("<i4").reshape(-1, 2).T
+    counts = np.zeros((2, len(vocabulary)), np.int32)
+    np.add.at(counts.ravel(), words + is_toxic[owners] * np.int32(len(vocabulary)), np.int32(1))
+    usual = (counts[1].sum() + 1) / (len(words) + 2)
     marking = 1 - (1 - usual) / 20
-    gains = np.where(in_toxic, np.log(marking / usual), np.log((1 - marking) / (1 - usual)))
-    own = np.bincount(words, gains, len(vocabulary))
+    own = np.log([(1 - marking) / (1 - usual), marking / usual]) @ counts
 
     evidence = own
     for length in _STEM_LENGTHS:
@@ -220,22 +220,32 @@ class _Bags:
     """The words of some texts: entry ``words[i]`` of ``vocabulary`` is in text ``texts[i]``."""
 
     def __init__(self, texts: pa.Array):
-        spelt, owners, done = [], [np.zeros(0, np.int32)], 0
+        found, done = [], 0
         for block in blocks([pa.record_batch({"text": texts})]):
             for words, rows in _readings(block["text"]):
-                spelt.append(words)
-                owners.append((rows + done).astype(np.int32))
+                found.append((words.dictionary_encode(), (rows + done).astype(np.int32)))
             done += block.num_rows
-        raw = pa.concat_arrays([pa.array([], pa.string()), *spelt]).dictionary_encode()
-        letters = pc.utf8_lower(raw.dictionary)
-        has_others = pc.invert(pc.utf8_is_alpha(letters))
-        cleaned = pc.replace_substring_regex(letters.filter(has_others), r"\PL+", "")
-        letters = pc.replace_with_mask(letters, has_others, cleaned)
-        coded = pc.if_else(pc.equal(letters, ""), None, letters).dictionary_encode()
-
-        words = coded.indices.fill_null(-1).to_numpy()[raw.indices.to_numpy()]
-        self.vocabulary = coded.dictionary
-        self.words, self.texts = words[words >= 0], np.concatenate(owners)[words >= 0]
+        spelt = pa.chunked_array([own.dictionary for own, _ in found], pa.string())
+        self.vocabulary, entries = _letters_only(spelt.combine_chunks())
+
+        size, pairs = 0, np.empty((2, sum(len(own) for own, _ in found)), np.int32)
+        for own, rows in found:
+            words, entries = entries[own.indices.to_numpy()], entries[len(own.dictionary) :]
+            kept = np.flatnonzero(words >= 0)
+            pairs[:, size : size + len(kept)] = words[kept], rows[kept]
+            size += len(kept)
+        self.words, self.texts = pairs[:, :size]
+
+
+def _letters_only(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words in lower-case letters, and the entry of each; -1 if no letter is left."""
+    raw = words.dictionary_encode()
+    letters = pc.utf8_lower(raw.dictionary)
+    has_others = pc.invert(pc.utf8_is_alpha(letters))
+    cleaned = pc.replace_substring_regex(letters.filter(has_others), r"\PL+", "")
+    letters = pc.replace_with_mask(letters, has_others, cleaned)
+    coded = pc.if_else(pc.equal(letters, ""), None, letters).dictionary_encode()
+    return coded.dictionary, coded.indices.fill_null(-1).take(raw.indices).to_numpy()
 
 
 def _readings(texts: pa.Array) -> list[tuple[pa.Array, np.ndarray]]:

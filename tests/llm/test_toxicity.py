@@ -61,7 +61,7 @@ def test_the_kernel_and_its_nystrom_map():
     np.testing.assert_allclose(vectors @ vectors.T, expected, atol=1e-4)
 
     others, weights = pa.array(["bananas", "idiots", "zzz"]), np.arange(vectors.shape[1])
-    folded = Spellings(others).dot(landmarks.unfold(weights))
+    folded = Spellings(others).dot(*landmarks.unfold(weights))
     np.testing.assert_allclose(folded, landmarks.embed(others) @ weights, atol=1e-4)
 
 
