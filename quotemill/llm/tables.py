@@ -10,7 +10,15 @@ TEXT_TABLES = {
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
+# Spark's default lets a batch of texts grow to 64 MB, and keeps several copies outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a text table with its declared schema."""
+    """Read a text table with its declared schema.
+
+    A session that has not chosen a size for its Arrow batches gets one that suits whole texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.schema(TEXT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -47,7 +47,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score of each non-null text, from 0 to 1."""
         scores = [np.zeros(0)]
-        for block in blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
+        for block in blocks([_as_batch(texts)], _BLOCK_BYTES):
             bags = _Bags(block["text"])
             worst = np.full(block.num_rows, -np.inf, np.float32)
             np.maximum.at(worst, bags.texts, self.margins(Spellings(bags.vocabulary))[bags.words])
@@ -107,7 +107,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut labelled texts into sentences, and return those whose label can be told, with it."""
-    pieces = pc.split_pattern_regex(pc.utf8_trim_whitespace(texts), _SENTENCE_END)
+    trimmed = (pc.utf8_trim_whitespace(part[0]) for part in blocks([_as_batch(texts)]))
+    pieces = pa.concat_arrays([pc.split_pattern_regex(part, _SENTENCE_END) for part in trimmed])
     sentences, text_of_sentence = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
     bags = _Bags(sentences)
     owners = text_of_sentence.astype(np.int32)[bags.texts]
@@ -172,6 +173,10 @@ def _fit_sample(sample: pa.Table, n_landmarks: int) -> pa.Table:
     return pa.table({"hashes": [model.hashes], "weights": [model.weights], "bias": [model.bias]})
 
 
+def _as_batch(texts: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"text": texts})
+
+
 def _score(model: ToxicityModel) -> Column:
     return F.arrow_udf(lambda texts: model.scores(texts), "double")(text_of())
 
@@ -221,7 +226,7 @@ class _Bags:
 
     def __init__(self, texts: pa.Array):
         found, done = [], 0
-        for block in blocks([pa.record_batch({"text": texts})]):
+        for block in blocks([_as_batch(texts)]):
             for words, rows in _readings(block["text"]):
                 found.append((words.dictionary_encode(), (rows + done).astype(np.int32)))
             done += block.num_rows
