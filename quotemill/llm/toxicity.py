@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.blocks import blocks, bounds_of, owners_of, starts_of_runs, text_of
+from quotemill.llm.blocks import blocks, starts_of_runs, text_of
 from quotemill.llm.learning import fit_linear_svm, sample_per_label, sigmoid
+from quotemill.llm.readings import WordBags
 from quotemill.llm.subsequence_kernel import Landmarks, Spellings
-from quotemill.llm.words import BY_NON_LETTERS, BY_WHITE_SPACE, folded_bytes, word_spans
 
 # Each distinct word of a block is scored once, so large blocks save work.
 _BLOCK_BYTES = 1 << 23
@@ -48,7 +48,7 @@ class ToxicityModel:
         """The score of each non-null text, from 0 to 1."""
         scores = [np.zeros(0)]
         for block in blocks([_as_batch(texts)], _BLOCK_BYTES):
-            bags = _Bags(block["text"])
+            bags = WordBags(block["text"])
             worst = np.full(block.num_rows, -np.inf, np.float32)
             np.maximum.at(worst, bags.texts, self.margins(Spellings(bags.vocabulary))[bags.words])
             scores.append(sigmoid(_STEEPNESS * worst))
@@ -95,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the whole ``text`` decides, so ids may be null or repeated. A null text or one without
     letters scores 0. Letters that punctuation, digits or single spaces pull apart are also read
-    as one word.
+    as one word, stretched and decorated letters as plain ones, and a very long word in pieces.
     """
     return docs.select("doc_id", _score(model).alias("score"))
 
@@ -110,7 +110,7 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np
     trimmed = (pc.utf8_trim_whitespace(part[0]) for part in blocks([_as_batch(texts)]))
     pieces = pa.concat_arrays([pc.split_pattern_regex(part, _SENTENCE_END) for part in trimmed])
     sentences, text_of_sentence = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
-    bags = _Bags(sentences)
+    bags = WordBags(sentences)
     owners = text_of_sentence.astype(np.int32)[bags.texts]
     evidence = _evidence(bags.vocabulary, bags.words, owners, is_toxic)
 
@@ -132,7 +132,7 @@ def fit_sentences(sentences: pa.Array, is_toxic: np.ndarray, n_landmarks: int) -
     Frequent witnesses must stay toxic with a letter inserted, which makes their gapped matches
     count, while their halves alone must be clean.
     """
-    bags = _Bags(sentences)
+    bags = WordBags(sentences)
     in_toxic = is_toxic[bags.texts]
     clean_counts = np.bincount(bags.words[~in_toxic], minlength=len(bags.vocabulary))
     if not (in_toxic.any() and clean_counts.any()):
@@ -219,58 +219,3 @@ def _evidence(
         of_stem = np.bincount(stems.to_numpy(), own)[stems.to_numpy()]
         evidence = np.where(own > 0, np.maximum(evidence, of_stem), own)
     return evidence
-
-
-class _Bags:
-    """The words of some texts: entry ``words[i]`` of ``vocabulary`` is in text ``texts[i]``."""
-
-    def __init__(self, texts: pa.Array):
-        found, done = [], 0
-        for block in blocks([_as_batch(texts)]):
-            for words, rows in _readings(block["text"]):
-                found.append((words.dictionary_encode(), (rows + done).astype(np.int32)))
-            done += block.num_rows
-        spelt = pa.chunked_array([own.dictionary for own, _ in found], pa.string())
-        self.vocabulary, entries = _letters_only(spelt.combine_chunks())
-
-        size, pairs = 0, np.empty((2, sum(len(own) for own, _ in found)), np.int32)
-        for own, rows in found:
-            words, entries = entries[own.indices.to_numpy()], entries[len(own.dictionary) :]
-            kept = np.flatnonzero(words >= 0)
-            pairs[:, size : size + len(kept)] = words[kept], rows[kept]
-            size += len(kept)
-        self.words, self.texts = pairs[:, :size]
-
-
-def _letters_only(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words in lower-case letters, and the entry of each; -1 if no letter is left."""
-    raw = words.dictionary_encode()
-    letters = pc.utf8_lower(raw.dictionary)
-    has_others = pc.invert(pc.utf8_is_alpha(letters))
-    cleaned = pc.replace_substring_regex(letters.filter(has_others), r"\PL+", "")
-    letters = pc.replace_with_mask(letters, has_others, cleaned)
-    coded = pc.if_else(pc.equal(letters, ""), None, letters).dictionary_encode()
-    return coded.dictionary, coded.indices.fill_null(-1).take(raw.indices).to_numpy()
-
-
-def _readings(texts: pa.Array) -> list[tuple[pa.Array, np.ndarray]]:
-    """The runs of letters, and then the words that several runs spell, each with their rows."""
-    data, bounds = folded_bytes(texts, BY_NON_LETTERS)
-    starts, ends = word_spans(data)
-    rows, offsets = owners_of(np.searchsorted(starts, bounds)), bounds_of(ends - starts)
-    letters = pa.py_buffer(data[data != 0x20])
-
-    def between(cuts: np.ndarray) -> pa.Array:
-        buffer = pa.py_buffer(offsets[cuts].astype(np.int32))
-        return pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, buffer, letters])
-
-    spaces = np.cumsum(folded_bytes(texts, BY_WHITE_SPACE)[0] == 0x20, dtype=np.int32)
-    is_single = ends - starts == 1
-    is_spelt_out = is_single[1:] & is_single[:-1] & (rows[1:] == rows[:-1])
-    goes_on = (spaces[starts[1:]] == spaces[starts[:-1]]) | is_spelt_out
-    cuts = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]])[: len(starts) + 1])
-    is_joined = np.diff(cuts) > 1
-    return [
-        (between(np.arange(len(offsets))), rows),
-        (between(cuts).filter(is_joined), rows[cuts[:-1][is_joined]]),
-    ]

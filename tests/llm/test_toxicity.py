@@ -72,6 +72,21 @@ def test_gapped_and_inserted_characters_do_not_hide_an_insult(model):
     assert max(model.scores(pa.array(["student", "path", "less", "radio"])).to_pylist()) < 0.5
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["ke—idiot—mo", "ke\xa0idiot\xa0mo", "ke，stupid。mo", "ke😀idiot😀mo", "ｉｄｉｏｔ", "stuuuuupiiid"],
+)
+def test_typography_does_not_hide_an_insult(model, text):
+    assert model.scores(pa.array([text]))[0].as_py() > 0.9
+
+
+def test_labelled_texts_may_have_very_long_words(spark):
+    examples = [(f"{made_up_prose(8, n)[:-1]} {'idiot' * (n % 2)}", n % 2) for n in range(40)]
+    model = trained_on(spark, [*examples, ("ab" * 100_000, 0), ("cd" * 100_000, 1)])
+    clean, toxic = model.scores(pa.array(["ab" * 100_000, "idiot"])).to_pylist()
+    assert clean < 0.5 < toxic
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     long_text = made_up_prose(100_000, seed=999)
     clean = [(None, "ba ke"), (1, None), (2, ""), (3, "123 !"), (4, long_text), (5, "b" * 50_000)]
