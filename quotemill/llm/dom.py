@@ -14,11 +14,14 @@ _PARAGRAPHS = _HEADINGS | set(
     "address blockquote caption dd dt figcaption hgroup legend li p pre summary tbody tfoot thead "
     "tr".split()
 )
-_WIDGETS = {"audio", "button", "canvas", "object", "select", "svg", "template", "video"}
+_WIDGETS = set("audio button canvas datalist label object select svg template video".split())
 _FURNITURE = _WIDGETS | {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _LAYOUT = _FURNITURE | set(
     "article center details div dl fieldset figure main ol section table td th ul".split()
 )
+_BLOCKS = _PARAGRAPHS | _LAYOUT
+# Elements that cannot hold a block, and so end where one starts.
+_LINES = _HEADINGS | {"p"}
 # For an opening tag: the open elements that it ends, and those beyond which it does not look.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -28,12 +31,13 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Words by which a class, an id or a role says that an element is not part of the article.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related share sidebar "
-    "social sponsor sponsored subscribe".split()
+# Words by which a name says that an element is not part of the article. Only those for adverts
+# count within a line, where a "comment" may well be part of a code listing.
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts promo sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup related share sidebar social sponsor subscribe".split()
 )
 # As in browsers, elements beyond some depth are flattened into their parent.
 _MAX_DEPTH = 200
@@ -45,6 +49,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _UNSEEN}
+_NEXT_OF = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _UNSEEN}
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read very long numbers, and eight digits are beyond Unicode already.
@@ -80,7 +85,7 @@ class Page:
         self.blocks: list[tuple[Element, str]] = []
         self._open = [("body", self.elements[0])]
         self._pieces, self._in_link, self._namesakes = [], False, Counter()
-        # The block that a widget or a hidden inline element interrupts goes on after it.
+        # The block that a widget, an advert or a hidden inline element interrupts goes on after it.
         self._interrupted = {}
 
         position = 0
@@ -90,8 +95,10 @@ class Page:
             position, tag = markup.end(), (markup[2] or "").lower()
             if markup[1]:
                 self._end(tag)
-            elif tag in _UNSEEN and not markup[3].endswith("/"):
-                position = _END_OF[tag].search(source, position).start()
+            elif tag in _UNSEEN:
+                # A closing slash ends the element in XHTML, but not if an end tag is waiting.
+                if not markup[3].endswith("/") or _NEXT_OF[tag].search(source, position)[1]:
+                    position = _END_OF[tag].search(source, position).start()
             elif tag:
                 self._start(tag, markup[3])
         self._add_text(source[position:])
@@ -112,25 +119,34 @@ class Page:
         self._pieces = []
 
     def _start(self, tag: str, markup: str) -> None:
-        if tag == "a":
-            self._in_link = "href" in markup.lower()
-            self._open[-1][1].n_links += self._in_link
-        elif tag == "br":
+        if tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
             self._end_block()
-        elif tag in _PARAGRAPHS or (tag in _LAYOUT and tag not in _WIDGETS):
-            if self._open[-1][0] == "p" or self._open[-1][0] in _HEADINGS:
-                self._close_from(len(self._open) - 1)
-            if tag in _IMPLIED_ENDS:
-                self._close(*_IMPLIED_ENDS[tag])
-            self._end_block()
-            self._enter(tag, _attributes(markup))
-        elif tag not in _VOID and tag not in ("html", "body") and not markup.endswith("/"):
-            attributes = _attributes(markup)
-            if (tag in _WIDGETS or _is_hidden(attributes)) and len(self._open) < _MAX_DEPTH:
+        elif tag in _BLOCKS and tag not in _WIDGETS:
+            self._start_block(tag, _attributes(markup))
+        elif tag == "a" or not (tag in _VOID or tag in ("html", "body") or markup.endswith("/")):
+            self._start_inline(tag, _attributes(markup))
+
+    def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
+        self._close(_LINES, _BLOCKS)
+        if tag in _IMPLIED_ENDS:
+            self._close(*_IMPLIED_ENDS[tag])
+        self._end_block()
+        self._enter(tag, attributes)
+
+    def _start_inline(self, tag: str, attributes: dict[str, str]) -> None:
+        # A namesake inside an unread element is tracked, or its end tag would end the outer one.
+        is_unread = tag in _WIDGETS or tag == self._open[-1][0] or _is_hidden(attributes)
+        if "-" in tag and _names(tag, attributes) & _FURNITURE_WORDS and not is_unread:
+            self._start_block(tag, attributes)
+        elif is_unread or (attributes and _names(tag, attributes) & _ADVERT_WORDS):
+            if len(self._open) < _MAX_DEPTH:
                 self._interrupted[len(self._open)], self._pieces = self._pieces, []
                 self._enter(tag, attributes | {"hidden": ""})
+        elif tag == "a":
+            self._in_link = "href" in attributes
+            self._open[-1][1].n_links += self._in_link
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         if len(self._open) >= _MAX_DEPTH:
@@ -138,12 +154,9 @@ class Page:
         element = parent = self._open[-1][1]
         parent.children.append(tag)
         parent.has_title |= tag == "h1"
-        if tag in _LAYOUT or _is_hidden(attributes) or (attributes and tag not in _HEADINGS):
-            # A section's id is often made from its heading, and then says nothing about its role.
-            named_by = ("class", "role") if tag == "section" else ("class", "id", "role")
-            names = " ".join(attributes.get(name, "") for name in named_by)
-            words = {word.lower() for word in _WORD.findall(names)}
-            words |= {attributes.get("id")} & _FURNITURE_WORDS
+        is_plain = tag in _HEADINGS or (tag in _PARAGRAPHS and not attributes)
+        if not is_plain or _is_hidden(attributes):
+            words = _names(tag, attributes)
             name = " ".join([tag, *sorted(words)])
             self._namesakes[parent, name] += 1
             step = f"{name} {self._namesakes[parent, name]}".encode()
@@ -160,9 +173,9 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif tag in _HEADINGS:
+        if tag in _HEADINGS:
             self._close(_HEADINGS)
-        elif tag in _PARAGRAPHS or tag in _LAYOUT or self._interrupted:
+        elif tag in _BLOCKS or "-" in tag or self._interrupted:
             self._close({tag})
 
     def _close(self, tags: set[str], barriers: set[str] = frozenset()) -> None:
@@ -186,6 +199,15 @@ def _attributes(markup: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
 
 
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of an element's class, id and role, and of its tag if that is a custom one."""
+    # The id of a section or an anchor is often made from a heading, and then says nothing.
+    named_by = ("class", "id", "role") if tag in _BLOCKS and tag != "section" else ("class", "role")
+    names = [tag if "-" in tag else "", *(attributes.get(name, "") for name in named_by)]
+    words = {word.lower() for word in _WORD.findall(" ".join(names))}
+    return words | {attributes.get("id")} & _FURNITURE_WORDS
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style")
     return "hidden" in attributes or bool(style and _NOT_DISPLAYED.search(style.lower()))

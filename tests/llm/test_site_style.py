@@ -27,6 +27,13 @@ SINGLE_PAGES = {
     "<footer>no</footer></article><div>no</div></main><aside>no</aside>": "T\na b\nc\nd\ne\nf",
     "<form><div class='has-sidebar'><h1>T</h1><p>the text<div class=sidebar>no</div></div></form>"
     "<div><a href=1>no</a> <a href=2>no</a></div>": "T\nthe text",
+    "<article><p>a <span class=ad>no <span>no</span> no</span> b <a class=promo href=x>no</a> c"
+    "<ins class=adsbygoogle>no</ins></article>": "a b c",
+    "<article><p>a <span class=ad>never closed<p>b</article>": "a\nb",
+    "<article><h2><span id=Ads_in_print>T</span></h2><pre>x <span class=comment># y": "T\nx # y",
+    "<site-header>no</site-header><p>a <stock-quote>b</stock-quote> c</p><amp-ad>no</amp-ad>"
+    "<x-box class=cookie-notice><p>no</x-box><label>no</label><p>d": "a b c\nd",
+    "<p>a<script src='x'/>no</script><p>b<script src='y'/><p>c<script>no</script>": "a\nb\nc",
     "<div>" * 5_000 + "deep" + "</b>" * 5_000: "deep",
     "<p>x</p>" * 30_000 + f"&#{'9' * 5_000};<a href='": "x\n" * 30_000 + "�",
 }
