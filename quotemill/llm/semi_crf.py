@@ -7,7 +7,9 @@ tokens score 0, and only an entity directly after another has a transition score
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +23,8 @@ CONTEXT = 3
 
 _TOKEN = re.compile(r"(\s*)([^\W_]+|\S)")
 _FEATURE_BITS = 18
-_TOKENS_AT_ONCE = 2_048
+_TOKENS_AT_ONCE, _TOKENS_REMEMBERED = 2_048, 50_000
+_BLANK = (-1,) + (0,) * 7
 _EXAMPLES_AT_ONCE, _EPOCHS, _LEARNING_RATE = 32, 2, 0.4
 # Every entity starts from this score, so that what training never saw is not personal data.
 _PRIOR = -5.0
@@ -29,21 +32,11 @@ _NEVER = -1e4
 
 
 class Tokens:
-    """The tokens of some texts in one sequence, with blanks before, between and after the texts."""
-
-    def __init__(self, texts: Sequence[str], word_classes: Mapping[str, str]):
-        rows, described = [], {}
-        blanks = [(-1,) + (0,) * 7] * CONTEXT
-        for number, text in enumerate(texts):
-            rows += blanks
-            for match in _TOKEN.finditer(text.rstrip()):
-                gap, token = match.groups()
-                if token not in described:
-                    described[token] = _describe(token, word_classes)
-                spacing = 2 if "\n" in gap else int(bool(gap) or match.start() == 0)
-                rows.append((number, *match.span(2), spacing, *described[token]))
+    """Consecutive rows of :func:`_token_rows`, as columns that end in blanks."""
+
+    def __init__(self, rows: list[tuple]):
         self.size = len(rows)
-        table = np.array(rows + blanks[:1] * (MAX_TOKENS + CONTEXT), np.int64).T.copy()
+        table = np.array(rows + [_BLANK] * (MAX_TOKENS + CONTEXT), np.int64).T.copy()
         self.texts, self.starts, self.ends = table[:3]
         table[3, self.texts < 0] = 1
         self._spacing, self._word, self._shape, self._outline, self._digits = table[3:].view("u8")
@@ -101,7 +94,8 @@ class SemiCRF:
 
         steps = range(0, len(examples) if self.kinds else 0, _EXAMPLES_AT_ONCE)
         batches = [examples[first : first + _EXAMPLES_AT_ONCE] for first in steps]
-        prepared = [(Tokens([text for text, _ in batch], word_classes), batch) for batch in batches]
+        rows = (list(_token_rows((text for text, _ in batch), word_classes)) for batch in batches)
+        prepared = list(zip(map(Tokens, rows), batches))
         squares = np.full_like(self._weights, 0.01), np.full_like(self._transitions, 0.01)
         for tokens, batch in prepared * _EPOCHS:
             if (tokens.texts >= 0).any():
@@ -109,21 +103,23 @@ class SemiCRF:
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of the best segmentation of each text, in order."""
-        tokens = Tokens(texts, self._word_classes)
         # Outside tokens beat any entity that even the best transitions cannot lift above 0.
         floor = -2 * self._transitions.max(initial=0)
-        candidates = []
-        for first in range(CONTEXT, tokens.size, _TOKENS_AT_ONCE):
-            at = np.arange(first, min(first + _TOKENS_AT_ONCE, tokens.size))
+        candidates, places = [], {}
+        for done, tokens in _windows(_token_rows(texts, self._word_classes)):
+            at = np.arange(CONTEXT, min(CONTEXT + _TOKENS_AT_ONCE, tokens.size))
             scores = self.span_scores(*tokens.features(at))
             start, extra, kind = np.nonzero(scores > floor)
-            columns = at[start], at[start] + extra + 1, kind, scores[start, extra, kind]
-            candidates += zip(*(column.tolist() for column in columns))
+            first, last = at[start], at[start] + extra
+            ends = done + first, done + last + 1
+            candidates += _rows(*ends, kind, scores[start, extra, kind])
+            in_text = _rows(tokens.texts[first], tokens.starts[first], tokens.ends[last])
+            places.update(zip(_rows(*ends), in_text))
 
         found = [[] for _ in texts]
         for start, end, kind in best_segments(candidates, self._transitions.tolist()):
-            span = self.kinds[kind], int(tokens.starts[start]), int(tokens.ends[end - 1])
-            found[tokens.texts[start]].append(span)
+            number, *span = places[start, end]
+            found[number].append((self.kinds[kind], *span))
         return found
 
     def span_scores(self, features: list[np.ndarray], may_exist: np.ndarray) -> np.ndarray:
@@ -249,6 +245,29 @@ def marginals(
     return probabilities, pairs
 
 
+def _token_rows(texts: Iterable[str], word_classes: Mapping[str, str]) -> Iterator[tuple]:
+    """Each token's text, start, end, spacing and description. Blanks go before every text."""
+    describe = lru_cache(_TOKENS_REMEMBERED)(partial(_describe, word_classes=word_classes))
+    for number, text in enumerate(texts):
+        yield from [_BLANK] * CONTEXT
+        for match in _TOKEN.finditer(text.rstrip()):
+            gap, token = match.groups()
+            spacing = 2 if "\n" in gap else int(bool(gap) or match.start() == 0)
+            yield number, *match.span(2), spacing, *describe(token)
+
+
+def _windows(rows: Iterator[tuple]) -> Iterator[tuple[int, Tokens]]:
+    """Windows with the number of rows before them. They overlap by all that one span can see."""
+    window, done = list(islice(rows, MAX_TOKENS + 2 * CONTEXT)), 0
+    while len(window := window + list(islice(rows, _TOKENS_AT_ONCE))) > CONTEXT:
+        yield done, Tokens(window)
+        window, done = window[_TOKENS_AT_ONCE:], done + _TOKENS_AT_ONCE
+
+
+def _rows(*columns: np.ndarray) -> Iterator[tuple]:
+    return zip(*(column.tolist() for column in columns))
+
+
 def _log_sum(logs: np.ndarray) -> np.ndarray:
     top = logs.max(axis=0)
     return top + np.log(np.exp(np.maximum(logs - top, -50)).sum(axis=0))

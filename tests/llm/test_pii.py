@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotemill.llm import plans
+from quotemill.llm import plans, semi_crf
 from quotemill.llm.pii import find_personal_data, redact_personal_data, train_personal_data_model
 from quotemill.llm.pii_examples import planted_examples
 from quotemill.llm.pii_patterns import PATTERN_KINDS, pattern_spans
@@ -101,6 +101,15 @@ def test_held_out_entities_get_their_kind_and_boundaries(model):
     assert len(wanted & by_crf) > 0.95 * len(by_crf) > 300
 
 
+@pytest.mark.parametrize("window", [1, 7, 100_000])
+def test_spans_do_not_depend_on_where_windows_of_tokens_end(model, monkeypatch, window):
+    snippets = [text for text, _ in planted_examples([made_up_prose(500, 6)], 90, 6)]
+    texts = pa.array([" ".join(snippets), "", *snippets[:20]])
+    expected = model.find(texts)
+    monkeypatch.setattr(semi_crf, "_TOKENS_AT_ONCE", window)
+    assert model.find(texts) == expected and len(expected[1][0]) > 20
+
+
 def test_redaction_of_odd_rows(spark, model):
     long_text, harmless = made_up_prose(80_000), "Version 2.0 of 2024-03-08 costs $12.50, 999.1.1.1"
     cases = [
