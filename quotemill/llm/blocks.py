@@ -32,8 +32,12 @@ def blocks(
         cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
         for start, end in zip(cuts, [*cuts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
-        # Workers are reused, and Arrow would keep what it has freed from NumPy and later tasks.
-        pa.default_memory_pool().release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed, which it would keep from NumPy and a worker's later tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def map_blocks(

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.blocks import blocks, bounds_of, owners_of, ranges
+from quotemill.llm.blocks import blocks, bounds_of, owners_of, ranges, release_memory
 from quotemill.llm.words import BY_NON_LETTERS, BY_WHITE_SPACE, folded_bytes, word_spans
 
 # A longer run of letters is read in overlapping pieces, which bounds the cost of any one word.
@@ -40,6 +40,7 @@ class WordBags:
             done += block.num_rows
         spelt = pa.chunked_array([own.dictionary for own, _ in found], pa.string())
         self.vocabulary, entries = _plain_forms(spelt.combine_chunks())
+        release_memory()
 
         size, pairs = 0, np.empty((2, sum(len(own) for own, _ in found)), np.int32)
         for own, rows in found:
@@ -111,6 +112,7 @@ def _pieces(word: str) -> list[str]:
 def _plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct plain forms of words, and the entry of each word; -1 if no letter is left."""
     raw = words.dictionary_encode()
+    release_memory()
     forms = pc.utf8_lower(raw.dictionary)
 
     # Only a few words have accents of their own, ligatures, or wide or decorated letters.

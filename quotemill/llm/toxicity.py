@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.blocks import blocks, starts_of_runs, text_of
+from quotemill.llm.blocks import blocks, release_memory, starts_of_runs, text_of
 from quotemill.llm.learning import fit_linear_svm, sample_per_label, sigmoid
 from quotemill.llm.readings import WordBags
 from quotemill.llm.subsequence_kernel import Landmarks, Spellings
@@ -170,6 +170,7 @@ def _fit_sample(sample: pa.Table, n_landmarks: int) -> pa.Table:
     sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
     texts = sample["text"].combine_chunks().cast(pa.string())
     model = fit_sentences(*label_sentences(texts, sample["label"].to_numpy()), n_landmarks)
+    release_memory()
     return pa.table({"hashes": [model.hashes], "weights": [model.weights], "bias": [model.bias]})
 
 
