@@ -4,8 +4,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.session import small_table
-
 _DRAWS = 1 << 40
 _NEWTON_STEPS, _TOLERANCE = 30, 1e-4
 # A classifier here tells so many labels apart at most, which bounds what is gathered per label.
@@ -27,15 +25,13 @@ def sample_per_label(examples: DataFrame, max_rows: int, max_bytes: int) -> Data
     counts = labelled.groupBy("label").count().take(MOST_LABELS + 1)
     if len(counts) > MOST_LABELS:
         raise ValueError(f"there are more than {MOST_LABELS} labels")
-    limits = small_table(
-        examples.sparkSession,
-        [(label, min(_DRAWS * max_rows // count, _DRAWS)) for label, count in counts],
-        f"label {examples.schema['label'].dataType.simpleString()}, limit BIGINT",
-    )
+    limits = F.map_from_arrays(
+        F.lit([label for label, _ in counts]),
+        F.lit([min(_DRAWS * max_rows // count, _DRAWS) for _, count in counts]),
+    ).cast(f"MAP<{examples.schema['label'].dataType.simpleString()}, BIGINT>")
     drawn = (
         labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)))
-        .join(F.broadcast(limits), "label")
-        .where(F.col("draw") < F.col("limit"))
+        .where(F.col("draw") < limits[F.col("label")])
         .groupBy("label", "text")
         .agg(F.min("draw").alias("draw"))
     )
