@@ -6,7 +6,7 @@ phone numbers, IPv6 addresses and disguised e-mail addresses.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -17,48 +17,28 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.blocks import blocks, id_and_text, map_blocks, text_of
 from quotemill.llm.learning import sample_per_label
-from quotemill.llm.pii_examples import GIVEN_NAMES, WORD_CLASSES, planted_examples
+from quotemill.llm.pii_examples import WORD_CLASSES, planted_examples
 from quotemill.llm.pii_patterns import Span, pattern_spans
 from quotemill.llm.semi_crf import SemiCRF
 
-# Every kind of personal data that the default model knows has one of these in it or before it.
-CUES = r"[0-9@]|[\[(]at[\])]|(?:Mr|Mrs|Ms|Dr|Prof)\. |name is |" + "|".join(GIVEN_NAMES)
-
-# Candidate segments lie within so many characters of a cue, and on to the ends of words.
-_REACH = 80
-_SPACE = re.compile(r"\s|\Z")
 _DOTTED_NUMBER = re.compile(r"[0-9.]+")
 _SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 class PersonalDataModel:
-    """The patterns, and a ``crf`` that reads the passages around the matches of ``cues``."""
+    """The patterns and a ``crf``, which both read every text from its start to its end."""
 
-    def __init__(self, crf: SemiCRF, cues: str = CUES):
-        self._crf, self._cues = crf, re.compile(cues)
+    def __init__(self, crf: SemiCRF):
+        self._crf = crf
 
     def find(self, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
         """For each text, the spans of the patterns and the further ones of the CRF."""
-        exact, learned = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
-        is_suspect = pc.match_substring_regex(texts, f"[0-9@]|{self._cues.pattern}")
-        suspects = np.flatnonzero(is_suspect.to_numpy(zero_copy_only=False))
-        places, passages, taken = [], [], {}
-        for row, text in zip(suspects, texts.take(suspects).to_pylist()):
-            exact[row], taken[row] = pattern_spans(text), np.zeros(len(text), bool)
-            for _, start, end in exact[row]:
-                taken[row][start:end] = True
-            for start, end in self._passages(text):
-                places.append((row, start))
-                passages.append(text[start:end])
-
-        for (row, offset), passage, spans in zip(places, passages, self._crf.find(passages)):
-            for kind, start, end in spans:
-                # Shapes cannot tell whether a dotted number is in range; the pattern has.
-                is_settled = kind == "ip" and _DOTTED_NUMBER.fullmatch(passage, start, end)
-                if not is_settled and not taken[row][offset + start : offset + end].all():
-                    learned[row].append((kind, offset + start, offset + end))
-        return exact, learned
+        whole = [text or "" for text in texts.to_pylist()]
+        # No pattern can match without one of these characters.
+        may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+        exact = [pattern_spans(text) if may else [] for text, may in zip(whole, may_match)]
+        return exact, list(map(_further_spans, whole, exact, self._crf.find(whole)))
 
     def redact(self, texts: pa.Array) -> pa.Array:
         """The texts with each span replaced by its kind; null for a text that has none."""
@@ -73,17 +53,6 @@ class PersonalDataModel:
                 redacted.append(cleaned)
         return pa.array(redacted, pa.string())
 
-    def _passages(self, text: str) -> Iterator[tuple[int, int]]:
-        start = end = 0
-        for cue in self._cues.finditer(text):
-            if (gap := text.rfind(" ", end, max(cue.start() - _REACH, 0))) > 0:
-                if end:
-                    yield start, end
-                start = gap
-            if cue.end() + _REACH > end:
-                end = _SPACE.search(text, cue.end() + _REACH).start()
-        yield start, end
-
 
 def train_personal_data_model(
     docs: DataFrame,
@@ -134,6 +103,18 @@ def _find_in_block(model: PersonalDataModel, block: pa.RecordBatch) -> dict:
     return {"doc_id": block["doc_id"], "pattern_spans": exact, "learned_spans": learned}
 
 
+def _further_spans(text: str, exact: Sequence[Span], learned: Sequence[Span]) -> list[Span]:
+    taken, further = np.zeros(len(text), bool), []
+    for _, start, end in exact:
+        taken[start:end] = True
+    for kind, start, end in learned:
+        # Shapes cannot tell whether a dotted number is in range; the pattern has.
+        is_settled = kind == "ip" and _DOTTED_NUMBER.fullmatch(text, start, end)
+        if not is_settled and not taken[start:end].all():
+            further.append((kind, start, end))
+    return further
+
+
 def _replace(text: str, spans: Sequence[Span]) -> str:
     pieces, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: span[1]):

@@ -79,6 +79,10 @@ _HARMLESS_FORMS = (
     '|commit <x40>|sha256: <x64>|md5 = "<x32>"|<x8>-<x4>-<x4>-<x4>-<x12>|<word> = "<word>"'
     "|+<d1>|+<d2> <d2>|(<d4>)|the token <word>|password <word>|<word> @ <word>|<d3>.<d3>.<d3>"
 )
+# Sentences of one or two words look like a title and a name, and only their words differ.
+_SHORT_SENTENCES = ("<Word>.", "<Word>.", "<Word> <Word>.", "<Word> <word>.", "<Word>", "<Word>,")
+# What introduces a name is all that tells it from those, in whichever case it is written.
+_INTRODUCTIONS = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "my name is")
 _WORD = re.compile(r"[^\W\d_]{3,12}")
 _CONTEXT_WORDS = 3
 
@@ -88,6 +92,7 @@ def planted_examples(
 ) -> list[tuple[str, list[Span]]]:
     """So many snippets of ``prose``, each with a value planted in it; a third are harmless.
 
+    Further snippets set introduced names against capitalised words that are nobody's name.
     Words of the prose that have a digit or an @ are left out, as they may be personal data.
     """
     draw = random.Random(seed)
@@ -117,4 +122,13 @@ def planted_examples(
         punctuation = draw.choice(["", "", ".", ",", draw.choice(string.punctuation) * 2])
         text = " ".join([before + value + closing + punctuation, *context()])
         examples.append((text, [(kind, len(before), len(before + value))] if kind else []))
+
+    for _ in range(count // 10):
+        introduction = draw.choice([str, str.title, str.upper])(draw.choice(_INTRODUCTIONS))
+        before = " ".join([*context(), introduction, ""])
+        name = _PLACEHOLDER.sub(fill, draw.choice(["<Word>", "<Word> <Word>"]))
+        after = _PLACEHOLDER.sub(fill, draw.choice(["", ".", " <word>", ", <word>", ". <Word>"]))
+        examples.append((before + name + after, [("name", len(before), len(before + name))]))
+        sentences = " ".join([draw.choice(_SHORT_SENTENCES)] * draw.randint(1, 8))
+        examples.append((" ".join([*context(), _PLACEHOLDER.sub(fill, sentences), *context()]), []))
     return examples

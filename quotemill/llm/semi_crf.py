@@ -7,13 +7,15 @@ tokens score 0, and only an entity directly after another has a transition score
 """
 
 import re
+import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache, partial
-from itertools import islice
+from functools import cache
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
+from quotemill.llm.blocks import bounds_of
 from quotemill.llm.pii_patterns import Span
 from quotemill.llm.words import GOLDEN, mix
 
@@ -21,22 +23,31 @@ MAX_TOKENS = 15
 # How many tokens before a span its features see.
 CONTEXT = 3
 
-_TOKEN = re.compile(r"(\s*)([^\W_]+|\S)")
-_FEATURE_BITS = 18
-_TOKENS_AT_ONCE, _TOKENS_REMEMBERED = 2_048, 50_000
-_BLANK = (-1,) + (0,) * 7
+_TOKEN = re.compile(r"\s*(?:[^\W_]+|\S)")
+_MAX_DIGITS = 40
+# The rows of weights for the features of tokens, and for the shapes, outlines and sizes of spans.
+# Keeping them apart gives a close bound on what the last three can add to a score.
+_OF_TOKENS, _OF_SHAPES = range(4 << 16), range(4 << 16, 5 << 16)
+_OF_OUTLINES, _OF_SIZES = range(5 << 16, 11 << 15), range(11 << 15, 6 << 16)
+# A feature is its row and so many further bits of its hash. They keep an unknown word from taking
+# the weight of a known one, which among millions of words would turn some into titles of names.
+_CHECK_BITS = 6
+_TOKENS_AT_ONCE, _CHARS_AT_ONCE = 2_048, 1 << 18
+_BLANKS = np.array([(-1,) + (0,) * 7] * (MAX_TOKENS + CONTEXT), np.int64)
 _EXAMPLES_AT_ONCE, _EPOCHS, _LEARNING_RATE = 32, 2, 0.4
 # Every entity starts from this score, so that what training never saw is not personal data.
 _PRIOR = -5.0
 _NEVER = -1e4
+# More than rounding can add to a score, so that a bound holds in floating point too.
+_ROUNDING = 1e-3
 
 
 class Tokens:
     """Consecutive rows of :func:`_token_rows`, as columns that end in blanks."""
 
-    def __init__(self, rows: list[tuple]):
+    def __init__(self, rows: np.ndarray):
         self.size = len(rows)
-        table = np.array(rows + [_BLANK] * (MAX_TOKENS + CONTEXT), np.int64).T.copy()
+        table = np.concatenate([rows, _BLANKS]).T.copy()
         self.texts, self.starts, self.ends = table[:3]
         table[3, self.texts < 0] = 1
         self._spacing, self._word, self._shape, self._outline, self._digits = table[3:].view("u8")
@@ -47,15 +58,13 @@ class Tokens:
         The four groups of features belong to a span's first token, to its last, to each further
         token inside it, and to the whole span.
         """
+        whole, may_exist = self.whole_features(at)
+        return [*self.token_features(at), whole], may_exist
+
+    def token_features(self, at: np.ndarray) -> list[np.ndarray]:
+        """The first three groups of :meth:`features`, which spans of all lengths share."""
         wide = np.arange(at[0], at[-1] + MAX_TOKENS)
         word, shape, gap = self._word, self._shape, np.minimum(self._spacing, 1)
-        lasts = at[:, None] + np.arange(MAX_TOKENS)
-        inner_gaps = gap[lasts] * (lasts > at[:, None])
-        places = mix(np.arange(1, MAX_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-        whole_shape = np.cumsum((shape[lasts] * 2 + inner_gaps) * places, axis=1)
-        whole_outline = np.cumsum((self._outline[lasts] * 2 + inner_gaps) * places, axis=1)
-        n_digits = np.minimum(np.cumsum(self._digits[lasts], axis=1), 40)
-        n_tokens = (lasts - at[:, None]).astype(np.uint64)
         groups = [
             [
                 (shape[at],),
@@ -70,14 +79,28 @@ class Tokens:
                 (gap[wide + 1], self._outline[wide + 1], gap[wide + 2]),
             ],
             [(word[wide],), (shape[wide - 1], gap[wide], shape[wide])],
-            [(whole_shape,), (whole_outline,), (n_digits, n_tokens)],
         ]
-        hashed = [
-            np.stack([_hash(8 * g + f, *parts) for f, parts in enumerate(group)])
+        return [
+            np.stack([_hash(_OF_TOKENS, 8 * g + f, *parts) for f, parts in enumerate(group)])
             for g, group in enumerate(groups)
         ]
+
+    def whole_features(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last group of :meth:`features`, and which spans may exist, ``at`` any tokens."""
+        lasts = at[:, None] + np.arange(MAX_TOKENS)
+        inner_gaps = np.minimum(self._spacing[lasts], 1) * (lasts > at[:, None])
+        places = mix(np.arange(1, MAX_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
+        whole_shape = np.cumsum((self._shape[lasts] * 2 + inner_gaps) * places, axis=1)
+        whole_outline = np.cumsum((self._outline[lasts] * 2 + inner_gaps) * places, axis=1)
+        n_digits = np.minimum(np.cumsum(self._digits[lasts], axis=1), _MAX_DIGITS)
+        n_tokens = (lasts - at[:, None]).astype(np.uint64)
+        hashed = [
+            _hash(_OF_SHAPES, 0, whole_shape),
+            _hash(_OF_OUTLINES, 0, whole_outline),
+            _hash(_OF_SIZES, 0, n_digits, n_tokens),
+        ]
         breaks = (self.texts[lasts] < 0) | (self._spacing[lasts] == 2) & (lasts > at[:, None])
-        return hashed, np.cumsum(breaks, axis=1) == 0
+        return np.stack(hashed), np.cumsum(breaks, axis=1) == 0
 
 
 class SemiCRF:
@@ -89,17 +112,20 @@ class SemiCRF:
         """Maximise the likelihood of the examples' spans, by AdaGrad."""
         self.kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
         self._word_classes = word_classes
-        self._weights = np.zeros((1 << _FEATURE_BITS, len(self.kinds)), np.float32)
+        # The last row stays 0, for the features that training has not met.
+        self._weights = np.zeros((_OF_SIZES.stop + 1, len(self.kinds)), np.float32)
+        self._known = np.zeros(_OF_SIZES.stop, np.int64)
         self._transitions = np.zeros((len(self.kinds), len(self.kinds)), np.float32)
 
         steps = range(0, len(examples) if self.kinds else 0, _EXAMPLES_AT_ONCE)
         batches = [examples[first : first + _EXAMPLES_AT_ONCE] for first in steps]
         rows = (list(_token_rows((text for text, _ in batch), word_classes)) for batch in batches)
-        prepared = list(zip(map(Tokens, rows), batches))
+        prepared = list(zip(map(Tokens, map(np.concatenate, rows)), batches))
         squares = np.full_like(self._weights, 0.01), np.full_like(self._transitions, 0.01)
         for tokens, batch in prepared * _EPOCHS:
             if (tokens.texts >= 0).any():
                 self._learn(tokens, self._segments(tokens, batch), *squares)
+        self._whole_bound = self._most_of_whole_features()
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of the best segmentation of each text, in order."""
@@ -108,7 +134,11 @@ class SemiCRF:
         candidates, places = [], {}
         for done, tokens in _windows(_token_rows(texts, self._word_classes)):
             at = np.arange(CONTEXT, min(CONTEXT + _TOKENS_AT_ONCE, tokens.size))
-            scores = self.span_scores(*tokens.features(at))
+            opening, closing = self._end_scores(tokens.token_features(at))
+            viable = self._viable_starts(opening, closing, floor)
+            if not len(at := at[viable]):
+                continue
+            scores = self._scores_from(viable, opening, closing, *tokens.whole_features(at))
             start, extra, kind = np.nonzero(scores > floor)
             first, last = at[start], at[start] + extra
             ends = done + first, done + last + 1
@@ -124,13 +154,45 @@ class SemiCRF:
 
     def span_scores(self, features: list[np.ndarray], may_exist: np.ndarray) -> np.ndarray:
         """The score of every span, by its start, its length and its kind."""
-        first, last, inside, whole = (self._weights[group].sum(axis=0) for group in features)
+        opening, closing = self._end_scores(features[:3])
+        return self._scores_from(np.arange(len(opening)), opening, closing, features[3], may_exist)
+
+    def _weight_of(self, group: np.ndarray) -> np.ndarray:
+        rows, checks = _rows_and_checks(group)
+        rows = np.where(self._known.take(rows) & checks, rows, _OF_SIZES.stop)
+        return self._weights.take(rows, axis=0).sum(axis=0)
+
+    def _end_scores(self, features: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """All but a span's whole features, as one term for its first token and one for its last."""
+        first, last, inside = map(self._weight_of, features)
         so_far = np.cumsum(inside, axis=0, dtype=np.float64)
-        lasts = np.arange(len(first))[:, None] + np.arange(MAX_TOKENS)
-        scores = (first - so_far[: len(first)] + _PRIOR)[:, None] + (last + so_far)[lasts] + whole
+        return first - so_far[: len(first)] + _PRIOR, last + so_far
+
+    def _scores_from(
+        self,
+        starts: np.ndarray,
+        opening: np.ndarray,
+        closing: np.ndarray,
+        whole: np.ndarray,
+        may_exist: np.ndarray,
+    ) -> np.ndarray:
+        scores = opening[starts, None] + closing[starts[:, None] + np.arange(MAX_TOKENS)]
+        scores += self._weight_of(whole)
         scores[~may_exist] = _NEVER
         return scores
 
+    def _viable_starts(self, opening: np.ndarray, closing: np.ndarray, floor: float) -> np.ndarray:
+        """All starts but those whose best end and best whole features cannot exceed ``floor``."""
+        best, seen = closing, 1
+        while step := min(seen, MAX_TOKENS - seen):
+            best, seen = np.maximum(best[:-step], best[step:]), seen + step
+        return np.flatnonzero((opening + best + self._whole_bound > floor).any(axis=1))
+
+    def _most_of_whole_features(self) -> np.ndarray:
+        """For each kind, a bound on what any shape, outline and size add to a span's score."""
+        parts = (_OF_SHAPES, _OF_OUTLINES, _OF_SIZES)
+        return _ROUNDING + sum(self._weights[rows].max(axis=0, initial=0) for rows in parts)
+
     def _segments(self, tokens: Tokens, examples: Sequence[tuple]) -> list[tuple[int, int, int]]:
         """The examples' spans in whole tokens; a span too long for a segment becomes several."""
         segments = []
@@ -167,7 +229,9 @@ class SemiCRF:
             matters = np.abs(pull).max(axis=-1) > 1e-3
             rows += list(group[:, matters])
             pulls += [pull[matters]] * len(group)
-        touched, places = np.unique(np.concatenate(rows), return_inverse=True)
+        rows, checks = _rows_and_checks(np.concatenate(rows))
+        np.bitwise_or.at(self._known, rows, checks)
+        touched, places = np.unique(rows, return_inverse=True)
         gradient = np.zeros((len(touched), len(self.kinds)))
         np.add.at(gradient, places, np.concatenate(pulls))
         squares[touched] += gradient**2
@@ -245,23 +309,60 @@ def marginals(
     return probabilities, pairs
 
 
-def _token_rows(texts: Iterable[str], word_classes: Mapping[str, str]) -> Iterator[tuple]:
-    """Each token's text, start, end, spacing and description. Blanks go before every text."""
-    describe = lru_cache(_TOKENS_REMEMBERED)(partial(_describe, word_classes=word_classes))
-    for number, text in enumerate(texts):
-        yield from [_BLANK] * CONTEXT
-        for match in _TOKEN.finditer(text.rstrip()):
-            gap, token = match.groups()
-            spacing = 2 if "\n" in gap else int(bool(gap) or match.start() == 0)
-            yield number, *match.span(2), spacing, *describe(token)
-
-
-def _windows(rows: Iterator[tuple]) -> Iterator[tuple[int, Tokens]]:
+def _token_rows(texts: Iterable[str], word_classes: Mapping[str, str]) -> Iterator[np.ndarray]:
+    """Tables of each token's text, start, end, spacing and description; blanks precede a text."""
+    texts = list(texts)
+    joined, origins = " ".join(["", *texts]).rstrip(), bounds_of([len(t) + 1 for t in texts]) + 1
+    yield _BLANKS[:CONTEXT]
+    done = number = 0
+    while done < len(joined):
+        last = _TOKEN.match(joined, min(done + _CHARS_AT_ONCE, len(joined) - 1))
+        starts, ends, *columns = _token_columns(joined[done : last.end()], word_classes)
+        numbers = np.searchsorted(origins, done + starts, "right") - 1
+        places = np.arange(len(starts)) + CONTEXT * (numbers - number)
+        shift = done - origins[numbers]
+        table = np.repeat(_BLANKS[:1], places[-1] + 1, axis=0)
+        table[places] = np.column_stack([numbers, starts + shift, ends + shift, *columns])
+        yield table
+        done, number = last.end(), numbers[-1]
+
+
+def _token_columns(text: str, word_classes: Mapping[str, str]) -> tuple[np.ndarray, ...]:
+    """The starts, ends, spacings and descriptions of the tokens of a text that ends in one."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    is_visible, is_alnum = (table.take(codes) for table in _character_classes())
+    goes_on = np.pad(is_alnum[1:] & is_alnum[:-1], 1)
+    starts = np.flatnonzero(is_visible & ~goes_on[:-1])
+    ends = np.flatnonzero(is_visible & ~goes_on[1:]) + 1
+    spacing = np.minimum(starts - np.append(0, ends[:-1]), 1)
+    spacing[np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))] = 2
+
+    buffers = map(pa.py_buffer, (bounds_of(ends - starts) * codes.itemsize, codes[is_visible]))
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *buffers])
+    which = encoded.dictionary_encode().indices.to_numpy()
+    one_of_each = np.zeros(which.max() + 1, np.int64)
+    one_of_each[which] = np.arange(len(which))
+    distinct = [text[start:end] for start, end in _rows(starts[one_of_each], ends[one_of_each])]
+    return starts, ends, spacing, _describe_all(distinct, word_classes).take(which, axis=0)
+
+
+@cache
+def _character_classes() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, whether it is other than white space, and a letter or a digit."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    return ~np.strings.isspace(characters), np.strings.isalnum(characters)
+
+
+def _windows(tables: Iterable[np.ndarray]) -> Iterator[tuple[int, Tokens]]:
     """Windows with the number of rows before them. They overlap by all that one span can see."""
-    window, done = list(islice(rows, MAX_TOKENS + 2 * CONTEXT)), 0
-    while len(window := window + list(islice(rows, _TOKENS_AT_ONCE))) > CONTEXT:
-        yield done, Tokens(window)
-        window, done = window[_TOKENS_AT_ONCE:], done + _TOKENS_AT_ONCE
+    rows, done, size = _BLANKS[:0], 0, _TOKENS_AT_ONCE + MAX_TOKENS + 2 * CONTEXT
+    for table in tables:
+        rows = np.concatenate([rows, table])
+        while len(rows) >= size:
+            yield done, Tokens(rows[:size])
+            rows, done = rows[_TOKENS_AT_ONCE:], done + _TOKENS_AT_ONCE
+    for first in range(0, len(rows) - CONTEXT, _TOKENS_AT_ONCE):
+        yield done + first, Tokens(rows[first:])
 
 
 def _rows(*columns: np.ndarray) -> Iterator[tuple]:
@@ -273,16 +374,35 @@ def _log_sum(logs: np.ndarray) -> np.ndarray:
     return top + np.log(np.exp(np.maximum(logs - top, -50)).sum(axis=0))
 
 
-def _hash(template: int, *parts: np.ndarray) -> np.ndarray:
+def _rows_and_checks(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return features >> _CHECK_BITS, 1 << (features & (1 << _CHECK_BITS) - 1)
+
+
+def _hash(rows: range, template: int, *parts: np.ndarray) -> np.ndarray:
     hashed = np.full(parts[0].shape, template + 1, np.uint64)
     for part in parts:
         hashed = hashed * GOLDEN + part
-    return (mix(hashed) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+    n_bits = (len(rows) - 1).bit_length() + _CHECK_BITS
+    return (mix(hashed) >> np.uint64(64 - n_bits)).view(np.int64) + (rows.start << _CHECK_BITS)
+
+
+def _describe_all(tokens: Sequence[str], word_classes: Mapping[str, str]) -> np.ndarray:
+    """A row of :func:`_describe` for each. Plain lower-case words differ only in the first hash."""
+    rows = np.tile(np.array(_describe("a", {}), np.int64), (len(tokens), 1))
+    rows[:, 0] = np.fromiter(map(crc32, map(str.encode, tokens)), np.int64, len(tokens))
+    others = [
+        place
+        for place, token in enumerate(tokens)
+        if not (token.islower() and token.isalpha()) or token in word_classes
+    ]
+    if others:
+        rows[others] = [_describe(tokens[place], word_classes) for place in others]
+    return rows
 
 
 def _describe(token: str, word_classes: Mapping[str, str]) -> tuple[int, int, int, int]:
     """Hashes of a token's word, shape and outline, from fine to coarse, and its digit count."""
-    n_digits = sum(map(str.isdigit, token))
+    n_digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
     if not token.isalnum():
         shape = outline = token
     elif n_digits == len(token):
@@ -295,4 +415,4 @@ def _describe(token: str, word_classes: Mapping[str, str]) -> tuple[int, int, in
     else:
         case = "lower" if token.islower() else "title" if token.istitle() else "upper"
         shape = outline = word_classes.get(token, case)
-    return *(crc32(name.encode()) for name in (token.lower(), shape, outline)), n_digits
+    return crc32(token.lower().encode()), crc32(shape.encode()), crc32(outline.encode()), n_digits

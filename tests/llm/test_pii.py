@@ -110,6 +110,48 @@ def test_spans_do_not_depend_on_where_windows_of_tokens_end(model, monkeypatch,
     assert model.find(texts) == expected and len(expected[1][0]) > 20
 
 
+@pytest.mark.parametrize(
+    ("phrase", "redacted"),
+    [
+        ("My Name Is Ravi Kumar", "My Name Is [NAME]"),
+        ("DR. Okafor", "DR. [NAME]"),
+        ("Dr.\nOkafor", "Dr.\n[NAME]"),
+        ("bob [AT] example [DOT] com", "[EMAIL]"),
+    ],
+)
+def test_entities_far_from_any_digit_or_common_name_are_redacted(model, phrase, redacted):
+    # The people and the address are made up for the test.
+    frame = f"{made_up_prose(300, 1)} ba %s ke {made_up_prose(300, 2)}"
+    assert model.redact(pa.array([frame % phrase])).to_pylist() == [frame % redacted]
+
+
+def test_plain_prose_and_short_sentences_have_no_names(model):
+    texts = [made_up_prose(300_000, 9, syllables="pro an is gu th er on ly".split()), "Eran. " * 40]
+    assert model.find(pa.array(texts)) == ([[], []], [[], []])
+
+
+def test_the_score_bound_loses_no_span(model, monkeypatch):
+    snippets = [text for text, _ in planted_examples([made_up_prose(500, 7)], 600, 7)]
+    texts = pa.array([made_up_prose(30).join(snippets), *snippets])
+    bounded = model.find(texts)
+    monkeypatch.setattr(model._crf, "_whole_bound", np.inf)
+    assert model.find(texts) == bounded and any(bounded[1])
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aZé1٣²_.\0 \n\x1c\u2003👋") | st.text(), max_size=4), st.integers(1, 30))
+def test_tokens_equal_a_plain_search_wherever_pieces_of_text_end(texts, n_chars):
+    classes = {"a": "given"}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(semi_crf, "_CHARS_AT_ONCE", n_chars)
+        rows = np.concatenate(list(semi_crf._token_rows(texts, classes)))
+    assert np.delete(rows[rows[:, 0] >= 0], 3, axis=1).tolist() == [
+        [number, *token.span(), *semi_crf._describe(token[0], classes)]
+        for number, text in enumerate(texts)
+        for token in re.finditer(r"[^\W_]+|\S", text)
+    ]
+
+
 def test_redaction_of_odd_rows(spark, model):
     long_text, harmless = made_up_prose(80_000), "Version 2.0 of 2024-03-08 costs $12.50, 999.1.1.1"
     cases = [
