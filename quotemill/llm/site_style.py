@@ -3,7 +3,7 @@
 The element trees of a host's pages are merged by path. Where the pages agree on an element's
 presentation and on its content, it belongs to the template, and both entropies are low. Where they
 differ, it carries what each page is about. The merge is an aggregation, so no task ever holds a
-site, and only the list of its low-importance elements travels to its pages.
+site, and each page is sent only the list of its own elements that belong to the template.
 """
 
 from hashlib import blake2b
@@ -19,6 +19,15 @@ from quotemill.sources.scratch import written
 
 # A page's own markup weighs the importance of an element, which matters most on a small site.
 _WEIGHT_OF_FURNITURE, _WEIGHT_IN_ARTICLE = 0.25, 2.0
+_FEATURES = {
+    "host": "STRING",
+    "page": "BIGINT",
+    "digest": "BINARY",
+    "element": "BINARY",
+    "feature": "BIGINT",
+    "n_chars": "BIGINT",
+    "weight": "DOUBLE",
+}
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
@@ -29,13 +38,58 @@ def style_tree(pages: DataFrame) -> DataFrame:
     text spread over the pages. ``importance`` is low only if both are. All lie from 0 to 1. Pages
     with the same text outside their menus, adverts and other furniture count as one.
     """
-    features = map_blocks(
-        pages.select(_host(), text_of("html")).where(F.col("host").isNotNull()),
+    return _merged(_features(pages))
+
+
+def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Give every row its ``page_id``, ``url`` and the ``text`` of its important elements.
+
+    Blocks are in page order, a line each, with character references decoded and white space made
+    single spaces. An element stays if its importance in the :func:`style_tree` reaches
+    ``threshold``, after weighing by the page's markup: up inside the article, and down outside it,
+    for links, and for what calls itself a menu, an advert, a comment and the like. What holds most
+    of a marked article always stays, and what is hidden never does. An element that no other page
+    of the site has gets an importance of 1.
+
+    Null ``html`` gives an empty text. A page without a host, or alone on it, is judged by its
+    markup only. Ids may be null, and a repeated row is extracted again but counted once.
+    """
+    features = written(_features(pages))
+    tree = written(_merged(features).select("host", "element", "importance"))
+    # No importance exceeds 1, so what the markup alone removes needs no look at the tree.
+    undecided = features.where(F.col("weight") >= threshold)
+    undecided = undecided.select("host", "digest", "element", "weight").distinct()
+    templates = written(
+        salted_join(undecided, tree, ["host", "element"])
+        .where(F.col("importance") * F.col("weight") < threshold)
+        .groupBy("host", "digest")
+        .agg(F.collect_list("element").alias("template"))
+    )
+    rows = _sources(pages, F.col("page_id").cast("bigint"), "url")
+
+    def extract(block: pa.RecordBatch) -> dict:
+        texts = [
+            _main_text(Page(source.as_py()), set(template.as_py() or ()), threshold)
+            for source, template in zip(block["text"], block["template"])
+        ]
+        return {"page_id": block["page_id"], "url": block["url"], "text": texts}
+
+    with_templates = salted_join(rows, templates, ["host", "digest"], "left")
+    return map_blocks(with_templates, extract, "page_id BIGINT, url STRING, text STRING")
+
+
+def _features(pages: DataFrame) -> DataFrame:
+    return map_blocks(
+        _sources(pages).where(F.col("host").isNotNull()),
         _features_of_pages,
-        "host STRING, page BIGINT, element BINARY, feature BIGINT, n_chars BIGINT",
+        ", ".join(f"{name} {kind}" for name, kind in _FEATURES.items()),
     )
+
+
+def _merged(features: DataFrame) -> DataFrame:
     spread = (
-        features.distinct()
+        features.drop("digest", "weight")
+        .distinct()
         .groupBy("host", "element", "feature", "n_chars")
         .agg(F.count("*").alias("n"))
     )
@@ -58,40 +112,10 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_main_text(
-    pages: DataFrame, threshold: float = 0.5, min_template_share: float = 0.001
-) -> DataFrame:
-    """Give every row its ``page_id``, ``url`` and the ``text`` of its important elements.
-
-    Blocks are in page order, a line each, with character references decoded and white space made
-    single spaces. An element stays if its importance in the :func:`style_tree` reaches
-    ``threshold``, after weighing by the page's markup: up inside the article, and down outside it,
-    for links, and for what calls itself a menu, an advert, a comment and the like. What holds most
-    of a marked article always stays, and what is hidden never does. An element on less than
-    ``min_template_share`` of a site's pages is not part of its template and has an importance of 1.
-
-    Null ``html`` gives an empty text. A page without a host, or alone on it, is judged by its
-    markup only. Ids may be null, and a repeated row is extracted again but counted once.
-    """
-    tree = written(style_tree(pages))
-    sites = tree.groupBy("host").agg(F.max("n_pages").alias("site_pages"))
-    templates = written(
-        salted_join(tree.where(F.col("importance") < 1), sites, "host")
-        .where(F.col("n_pages") >= min_template_share * F.col("site_pages"))
-        .groupBy("host")
-        .agg(F.map_from_entries(F.collect_list(F.struct("element", "importance"))).alias("known"))
-    )
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", _host(), text_of("html"))
-
-    def extract(block: pa.RecordBatch) -> dict:
-        texts = [
-            _main_text(Page(source.as_py()), dict(known.as_py() or ()), threshold)
-            for source, known in zip(block["text"], block["known"])
-        ]
-        return {"page_id": block["page_id"], "url": block["url"], "text": texts}
-
-    with_templates = salted_join(rows, templates, "host", "left")
-    return map_blocks(with_templates, extract, "page_id BIGINT, url STRING, text STRING")
+def _sources(pages: DataFrame, *others: Column | str) -> DataFrame:
+    """Ids may be null or repeated, so a page goes by its host and the digest of its HTML."""
+    rows = pages.select(*others, _host(), text_of("html"))
+    return rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 def _host() -> Column:
@@ -100,30 +124,40 @@ def _host() -> Column:
 
 
 def _features_of_pages(block: pa.RecordBatch) -> dict:
-    """A row for each element's style, which has no characters, and for each block of its text."""
+    """A row for each element's style, which has no characters, and for each block of its text.
+
+    A style has its element's ``weight`` if the importance decides about any text.
+    """
     rows = []
-    for host, source in zip(block["host"].to_pylist(), block["text"].to_pylist()):
+    for host, digest, source in zip(*(block[n].to_pylist() for n in ("host", "digest", "text"))):
         page = Page(source)
-        weights = _markup_weights(page)[0]
-        texts = [(element, _hash(text), len(text)) for element, text in page.blocks]
-        styles = [(element, _hash(" ".join(element.children)), 0) for element in page.elements]
-        identity = _hash(str([text for element, text, _ in texts if weights[element] >= 1]))
-        rows += [(host, identity, element.key, *feature) for element, *feature in styles + texts]
-    return dict(zip(("host", "page", "element", "feature", "n_chars"), map(list, zip(*rows))))
+        weights, bodies = _markup_weights(page)
+        judged = {element for element, _ in page.blocks if not element.is_hidden} - bodies
+        deciding = {element: _without_links(element, weights[element]) for element in judged}
+        texts = [(element, _hash(text), len(text), None) for element, text in page.blocks]
+        styles = [(e, _hash(" ".join(e.children)), 0, deciding.get(e)) for e in page.elements]
+        identity = _hash(str([text for element, text, *_ in texts if weights[element] >= 1]))
+        rows += [(host, identity, digest, element.key, *rest) for element, *rest in styles + texts]
+    columns = dict(zip(_FEATURES, map(list, zip(*rows))))
+    return columns | {"weight": pa.array(columns["weight"], pa.float64())}
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _main_text(page: Page, importances: dict[bytes, float], threshold: float) -> str:
+def _without_links(element: Element, weight: float) -> float:
+    is_reference = element.n_links < 2 and weight == _WEIGHT_IN_ARTICLE
+    link_share = 0 if is_reference else element.n_link_chars / max(element.n_chars, 1)
+    return weight * (1 - link_share)
+
+
+def _main_text(page: Page, template: set[bytes], threshold: float) -> str:
     weights, bodies = _markup_weights(page)
 
     def stays(element: Element) -> bool:
-        is_reference = element.n_links < 2 and weights[element] == _WEIGHT_IN_ARTICLE
-        link_share = 0 if is_reference else element.n_link_chars / max(element.n_chars, 1)
-        importance = importances.get(element.key, 1) * weights[element] * (1 - link_share)
-        return importance >= threshold or element in bodies
+        is_prose = _without_links(element, weights[element]) >= threshold
+        return (is_prose and element.key not in template) or element in bodies
 
     kept = {element for element in page.elements if not element.is_hidden and stays(element)}
     return "\n".join(text for element, text in page.blocks if element in kept)

@@ -63,6 +63,17 @@ def test_a_hot_site_without_any_hints_in_its_markup(spark):
     assert found == [*enumerate(text for _, text in pages), (900, "Welcome to our site")]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_small_section_of_a_large_site_loses_its_own_template(spark, broadcast_limit):
+    layouts = ["<section>Archive notice</section><section>%s</section>"] * 3
+    layouts += ["<div>Welcome to our site</div><div>%s</div>"] * 4_000
+    texts = [made_up_prose(10, number) for number in range(len(layouts))]
+    rows = [(n, "http://a.example", layout % texts[n]) for n, layout in enumerate(layouts)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = extracted(spark, rows + [(None, *rows[0][1:])] * 2)
+    assert found == [*[(None, texts[0])] * 2, *enumerate(texts)]
+
+
 def test_entropies_by_hand(spark):
     sources = ["<p>aa", "<p>aa<p>bb", "<p>cc", "<p>dd<p>ee"]
     rows = [(n, "http://a.example", source) for n, source in enumerate(sources * 2)]
