@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.ordering import OrderedGroups
+from quotemill.operators.skew import salted_join
+from quotemill.sources.scratch import written
 
 # The markers of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -23,8 +25,10 @@ def rotate_perspectives(
     points from 0 without the ``end``.
 
     A dialogue of more than ``turns_per_part`` turns goes on in further parts, each rendered for
-    those who speak in it, so no turn is lost and no row grows with the dialogue. A part in which
-    only the system speaks is rendered once, for a null speaker and with an empty mask.
+    all participants of the dialogue, with an empty mask for those who are silent in it. Later parts
+    repeat the system turns that open the first, which count in ``n_turns`` and are never trained.
+    So no turn is lost and no row grows with the dialogue. A dialogue in which only the system
+    speaks is rendered once, for a null speaker and with an empty mask.
 
     Repeated rows count once. Turns without a number come last, and ties go by speaker, then text.
     A null text is empty, a null or blank speaker is ``unknown``, and turns without a ``conv_id``
@@ -39,20 +43,17 @@ def rotate_perspectives(
         F.when(name.rlike(r"\S"), name).otherwise(UNKNOWN_SPEAKER).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    numbered = OrderedGroups(cleaned, ["conv_id"]).scan(
-        cleaned,
-        [F.asc_nulls_last("turn"), "speaker", "text"],
-        totals={"place": F.lit(1)},
-        distinct=True,
-    )
-    part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
-    entry = F.struct("place", "speaker", _defused(F.col("text")).alias("text"))
-    parts = numbered.groupBy("conv_id", part).agg(
-        F.sort_array(F.collect_list(entry)).alias("turns")
-    )
+    long_sides = _sides_of_long_dialogues(cleaned, turns_per_part)
+    parts = salted_join(_parts(cleaned, turns_per_part), long_sides, "dialogue", "left")
 
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    sides = parts.withColumn("speaker", F.explode_outer(participants))
+    participants = F.when(F.col("speaker").isNull(), _participants()).otherwise(F.array("speaker"))
+    reopened = F.when(F.col("part") > 0, F.concat("opening", "turns"))
+    sides = parts.select(
+        "conv_id",
+        "part",
+        F.coalesce(reopened, "turns").alias("turns"),
+        F.explode_outer(participants).alias("speaker"),
+    )
     rendered = sides.withColumn("turns", F.transform("turns", _as_seen_by_speaker))
     return rendered.select(
         "conv_id",
@@ -67,6 +68,46 @@ def rotate_perspectives(
     )
 
 
+def _dialogue() -> Column:
+    """A key on which the dialogue without a ``conv_id`` can be joined too."""
+    return F.struct("conv_id").alias("dialogue")
+
+
+def _participants() -> Column:
+    return F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+
+
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    numbered = OrderedGroups(turns, ["conv_id"]).scan(
+        turns,
+        [F.asc_nulls_last("turn"), "speaker", "text"],
+        totals={"place": F.lit(1)},
+        distinct=True,
+    )
+    part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
+    entry = F.struct("place", "speaker", _defused(F.col("text")).alias("text"))
+    parts = numbered.groupBy("conv_id", part).agg(
+        F.sort_array(F.collect_list(entry)).alias("turns")
+    )
+    return parts.select("*", _dialogue())
+
+
+def _sides_of_long_dialogues(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``speaker`` of every ``dialogue`` that may have several parts, with its ``opening``."""
+    keyed = turns.select("*", _dialogue())
+    long = written(keyed.groupBy("dialogue").count().where(F.col("count") > turns_per_part))
+    long_turns = salted_join(keyed, long, "dialogue", "left_semi").drop("dialogue")
+    parts = _parts(long_turns, turns_per_part)
+
+    spoken = F.filter("turns", lambda turn: turn["speaker"] != SYSTEM)
+    n_opening = F.coalesce(F.get(spoken, 0)["place"] - 1, F.size("turns")).cast("int")
+    openings = parts.where(F.col("part") == 0).select(
+        "dialogue", F.slice("turns", 1, n_opening).alias("opening")
+    )
+    speakers = long_turns.where(F.col("speaker") != SYSTEM).select(_dialogue(), "speaker")
+    return written(salted_join(speakers.distinct(), written(openings), "dialogue"))
+
+
 def _defused(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
 

@@ -56,5 +56,23 @@ def test_a_huge_dialogue_goes_on_in_parts(spark, monkeypatch):
     assert said == [str(number) for number in range(1, 1_000, 2)]
 
 
+def test_later_parts_keep_the_opening_and_silent_participants(spark):
+    # The turns are made up for the test.
+    turns = [("system", "Be kind."), ("system", "Be brief."), ("ann", "Hi")]
+    turns += [("system", "Bo is in."), ("bo", "Yo")]
+    rows = [(conv_id, n, *turn) for conv_id in (1, None) for n, turn in enumerate(turns)]
+    rows += [(2, n, *turn) for n, turn in enumerate(turns[::-1])]
+    sides = rendered(spark, rows, turns_per_part=4)
+    for conv_id in (1, None):
+        said = {side[1:]: trained(row) for side, row in sides.items() if side[0] == conv_id}
+        assert said == {(0, "ann"): ["Hi"], (0, "bo"): [], (1, "ann"): [], (1, "bo"): ["Yo"]}
+        assert sides[conv_id, 1, "ann"].text == (
+            "<|im_start|>system\nBe kind.<|im_end|>\n"
+            "<|im_start|>system\nBe brief.<|im_end|>\n"
+            "<|im_start|>user name=bo\nYo<|im_end|>\n"
+        )
+    assert [sides[2, 1, name].n_turns for name in ("ann", "bo")] == [1, 1]
+
+
 def test_no_turns(spark):
     assert rendered(spark, []) == {}
