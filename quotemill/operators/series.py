@@ -167,34 +167,24 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 def trailing_extremes(bars: DataFrame, days: int = 364) -> DataFrame:
     """The extreme positive prices of the ``days`` calendar days before each bar, and records.
 
-    Spark would rescan a sliding frame for every bar. With the calendar cut into blocks of
-    ``days``, a window is the start of the bar's own block plus the end of the block before, and
-    both are running extremes (van Herk, 1992). Each bar lends its prices to the next block.
+    A task holds each bar once, in a single sort of four columns. Spark scans the window anew for
+    every bar, but it has ``days`` bars at most, however long the history or large the market.
     """
-    day, is_lent = F.unix_date("date"), F.col("lent") == 1
-    placed = (
-        bars.repartition("symbol")
-        .withColumn("lent", F.explode(F.lit([0, 1])))
-        .withColumns({"block": F.floor(day / days) + F.col("lent"), "offset": F.pmod(day, days)})
+    high, low = F.col("high"), F.col("low")
+    prices = bars.select(
+        "symbol",
+        F.unix_date("date").alias("day"),
+        F.when(high > 0, high).alias("high"),
+        F.when(low > 0, low).alias("low"),
     )
-    block = Window.partitionBy("symbol", "block")
-    start = block.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    end = block.orderBy(F.desc("offset"), F.desc("lent")).rowsBetween(Window.unboundedPreceding, -1)
-
-    high, low = (F.when(F.col(name) > 0, F.col(name)) for name in ("high", "low"))
-    parts = ((~is_lent, start), (is_lent, end))
-    extremes = {
-        "prior_high": F.greatest(*(F.max(F.when(rows, high)).over(part) for rows, part in parts)),
-        "prior_low": F.least(*(F.min(F.when(rows, low)).over(part) for rows, part in parts)),
-    }
-    return (
-        placed.withColumns(extremes)
-        .where(~is_lent)
-        .select(
-            *("symbol", "date", *extremes),
-            (high > F.col("prior_high")).eqNullSafe(True).alias("is_new_high"),
-            (low < F.col("prior_low")).eqNullSafe(True).alias("is_new_low"),
-        )
+    trailing = Window.partitionBy("symbol").orderBy("day").rangeBetween(-days, -1)
+    extremes = {"prior_high": F.max(high).over(trailing), "prior_low": F.min(low).over(trailing)}
+    return prices.withColumns(extremes).select(
+        "symbol",
+        F.date_from_unix_date("day").alias("date"),
+        *extremes,
+        (high > F.col("prior_high")).eqNullSafe(True).alias("is_new_high"),
+        (low < F.col("prior_low")).eqNullSafe(True).alias("is_new_low"),
     )
 
 

@@ -1,5 +1,7 @@
 """Statistics on histories short enough to work out by hand."""
 
+import random
+
 import pytest
 
 from quotemill.operators import market, quality, series, smoothing
@@ -30,6 +32,27 @@ def test_a_high_counts_for_exactly_364_days(spark):
     assert found == [(day(0), None, False), (day(364), 50.0, False), (day(365), 10.0, True)]
 
 
+@pytest.mark.parametrize("days", [1, 30, 364])
+def test_extremes_equal_a_search_of_each_window_across_gaps_and_bad_prices(spark, days):
+    draw = random.Random(days)
+
+    def price():
+        return draw.choice([None, 0.0, -1.0, *map(float, draw.sample(range(1, 200), 5))])
+
+    rows, expected = [], []
+    for symbol, n_bars in (("A", 900), ("B", 60), ("a", 3)):
+        prices = {n: (price(), price()) for n in draw.sample(range(1_200), n_bars)}
+        for n, (high, low) in prices.items():
+            window = [prices[earlier] for earlier in range(n - days, n) if earlier in prices]
+            top = max((x for x, _ in window if x and x > 0), default=None)
+            bottom = min((x for _, x in window if x and x > 0), default=None)
+            is_high = None not in (high, top) and high > top
+            is_low = None not in (low, bottom) and 0 < low < bottom
+            rows.append((symbol, day(n), 1.0, high, low, 1.0, 1))
+            expected.append((symbol, day(n), top, bottom, is_high, is_low))
+    assert unordered(series.trailing_extremes(bars_of(spark, rows), days)) == sorted(expected)
+
+
 def test_a_day_on_which_nothing_traded_neither_makes_nor_splits_a_gap(spark):
     returns = {"A": [1.0, None, None, None, 1.0], "B": [1.0, 1.0, None, 1.0, 1.0]}
     gaps = quality.missing_trading_days(bars_with_returns(spark, returns))

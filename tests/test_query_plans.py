@@ -93,6 +93,12 @@ def test_a_series_statistic_shuffles_once(spark, awkward_dir, plan_of, job):
     assert len(operators(plan_of(job(spark, awkward_dir)), "Exchange")) == 1
 
 
+def test_yearly_extremes_hold_each_bar_in_memory_once(spark, awkward_dir, plan_of):
+    plan = plan_of(series.yearly_highs_lows(spark, awkward_dir))
+    assert len(operators(plan, "Sort")) == 1
+    assert not operators(plan, "(?:Generate|Expand|Union)")
+
+
 @pytest.mark.parametrize("job", [reports.best_day, market.daily_top_movers])
 def test_top_rows_are_chosen_before_the_shuffle(spark, awkward_dir, plan_of, job):
     limits = operators(plan_of(job(spark, awkward_dir)), "WindowGroupLimit")
