backtest_trend_rules: sort only what the rules need

Symptom: On a large market the backtest fills each task's memory and spills to disk.
Evidence: Collecting the trades made Spark sort every bar again for each rule, and the first sort carried each close twice. On 2.0 million bars one task held 344 MB of execution memory.
Fix: Only a rule's first bar, last bar and trades reach the grouping, and closes become ticks after the sort. Results are unchanged.
Effect: at 1 GB of input CPU 348 -> 237 s, shuffle 0.40 -> 0.32 GB, spill 1.20 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1298 -> 657 s, shuffle 2.43 -> 1.89 GB, spill 8.66 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 357 -> 216 s, shuffle 0.40 -> 0.32 GB, spill 1.20 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.means import ticks
@@ -33,8 +33,7 @@ def trend_rules(
     deals = F.sort_array(F.collect_list(F.when(F.col("trades"), F.struct("date", "open"))))
     last_close = F.max_by("close", "date")
     histories = (
-        rules.select("symbol", "date", "age", "open", "close", F.inline("rules"))
-        .where(F.col("age") > F.col("slow"))
+        _priced_bars(rules)
         .groupBy("symbol", "fast", "slow")
         .agg(
             F.array_append(deals["open"], last_close).alias("prices"),
@@ -58,13 +57,33 @@ def trend_rules(
     )
 
 
+def _priced_bars(bars: DataFrame) -> DataFrame:
+    """For each of the ``rules``, the bars it takes a price from: its first, its last, its trades.
+
+    To collect lists for many groups Spark sorts all their rows, so the other bars are left out.
+    Bars that share a date stay together, and one without a date is never the first or the last.
+    """
+    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_end = F.col("date").isin(F.min("date").over(whole), F.max("date").over(whole))
+    placed = bars.withColumns({"date_rank": F.rank().over(history()), "is_end": is_end})
+    is_start = F.col("date_rank") <= F.col("slow") + 1
+    return (
+        placed.select("*", F.inline("rules"))
+        .where(F.col("age") > F.col("slow"))
+        .where(F.col("trades") | is_start | F.col("is_end"))
+        .select("symbol", "fast", "slow", "date", "open", "close", "trades")
+    )
+
+
 def _with_earlier_sums(bars: DataFrame, lengths: set[int]) -> DataFrame:
     """Add each bar's ``age`` and, as ``sum_<n>``, the ticks of the ``n`` closes before it.
 
     Spark adds up a sliding frame anew for every row, so long sums are made of short ones.
     """
     unit = math.gcd(*lengths)
-    short = bars.withColumn("short_sum", F.sum(ticks(F.col("close"))).over(last_bars(unit)))
+    # Left to the window, the shuffle and the sort would carry each close twice, once as ticks.
+    ordered = bars.repartition("symbol").sortWithinPartitions("symbol", "date")
+    short = ordered.withColumn("short_sum", F.sum(ticks(F.col("close"))).over(last_bars(unit)))
     earlier = [F.lag("short_sum", 1 + n).over(history()) for n in range(0, max(lengths), unit)]
     parts = short.withColumns({"parts": F.array(*earlier), "age": F.row_number().over(history())})
     return parts.withColumns(
