@@ -152,13 +152,15 @@ def export_tables_csv(
     folder = f"{output_folder(spark, output_dir)}/exports"
     registry = read_tables(spark, data_dir, "companies", "sectors")
     tables = star.build_star(read_bars(spark, data_dir), *registry)
-    # A sort reads its rows twice, the first time to choose its ranges.
-    with persisted(tables.fact_stock_prices):
+    # The dates are cached first, so that the facts take their keys from them. The facts are read
+    # twice by their sort, and once more to count their keys without parsing the export for it.
+    with persisted(tables.dim_date), persisted(tables.fact_stock_prices) as cached_facts:
         star_loads.export_tables(tables, folder)
-    companies, dates, facts = (
-        read_csv(spark, f"{folder}/{name}", schema) for name, schema in STAR_TABLES.items()
-    )
-    joined = salted_join(facts.join(F.broadcast(dates), "date_id"), companies, "symbol_id", "left")
+        companies, dates, facts = (
+            read_csv(spark, f"{folder}/{name}", schema) for name, schema in STAR_TABLES.items()
+        )
+        dated = facts.join(F.broadcast(dates), "date_id")
+        joined = salted_join(dated, companies, "symbol_id", "left", counted=cached_facts)
     return joined.select(
         "date_id", "symbol_id", *dates.columns[1:], *companies.columns[1:], *BAR_VALUES, *MEASURES
     )
