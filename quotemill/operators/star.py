@@ -114,15 +114,16 @@ def build_star(bars: DataFrame, companies: DataFrame, sectors: DataFrame) -> Sta
 
 def flat_view(company_bars: DataFrame) -> DataFrame:
     """The dashboard's 16 columns by date and symbol, from bars that carry name and sector."""
+    # A sort computes its input twice and shuffles all of it, so the calendar is added afterwards.
     return (
-        company_bars.withColumns(calendar_attributes(F.col("date")))
+        company_bars.orderBy("date", "symbol")
+        .withColumns(calendar_attributes(F.col("date")))
         .select(
             *("date", "symbol", "company_name", "sector"),
             *("year", "month", "quarter", "day_of_week"),
             *BAR_VALUES,
             *MEASURES,
         )
-        .orderBy("date", "symbol")
     )
 
 

@@ -83,3 +83,11 @@ def test_table_export_keeps_copies_and_unregistered_bars(spark, odd_dir):
         (3, 2, day(91), "B", None, "Unknown", None),
         (3, 3, day(91), "B", None, "Unknown", None),
     ]
+
+
+def test_flat_export_keeps_copies_and_only_registered_bars(spark, odd_dir):
+    exported = warehouse.export_flat_csv(spark, odd_dir)
+    assert unordered(exported, *exported.columns[:8], "daily_change") == [
+        *[(day(0), "A", "Alpha", "Energy", 2024, 1, 1, "Monday", 1.0)] * 2,
+        *[(day(91), "B", None, "Unknown", 2024, 4, 2, "Monday", None)] * 2,
+    ]

@@ -99,6 +99,12 @@ def test_yearly_extremes_hold_each_bar_in_memory_once(spark, awkward_dir, plan_o
     assert not operators(plan, "(?:Generate|Expand|Union)")
 
 
+def test_the_flat_view_is_sorted_before_it_gets_its_calendar(spark, awkward_dir, plan_of):
+    exchanges = operators(plan_of(warehouse.flat_view(spark, awkward_dir)), "Exchange")
+    (by_range,) = (step for step in exchanges if "rangepartitioning" in step)
+    assert not re.search(r"\b(year|month|quarter|day_of_week|list_position)#", by_range)
+
+
 @pytest.mark.parametrize("job", [reports.best_day, market.daily_top_movers])
 def test_top_rows_are_chosen_before_the_shuffle(spark, awkward_dir, plan_of, job):
     limits = operators(plan_of(job(spark, awkward_dir)), "WindowGroupLimit")
